@@ -1,0 +1,217 @@
+"""Joins on similarity that never compare all pairs.
+
+Each one gives every value some *signatures*, chosen so that similar values share one and others
+seldom do. An equi-join on the signature yields candidates, and those are then measured exactly.
+Equal values are reduced to one beforehand, so a value that fills half the table costs nothing.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollcall.functions.text import character_runs
+from rollcall.operators.frames import spread
+from rollcall.operators.lookup import keep_present, lookup
+from rollcall.sources.scratch import materialize
+
+# Texts are cut into this many segments, all but two of which make a signature.
+_SEGMENTS = 8
+
+# A signature is this many of a text's rarest trigrams.
+_TRIGRAMS_PER_SIGNATURE = 3
+# Longer texts combine trigrams only within classes, to keep their signatures few.
+_TRIGRAMS_PER_CLASS = 40
+
+# Sets with similarity 0.8 agree on at least one of these bands with probability 0.999.
+_BANDS = 18
+_HASHES_PER_BAND = 5
+
+# Guards products such as 0.6 * 15 against floating-point error before they are rounded.
+_SLACK = 1e-9
+
+
+def within_two_edits(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``(left, right, distance)`` for all pairs of texts at Levenshtein distance 2 or less.
+
+    Both tables have one column. Put the smaller on the left, which gets more signatures.
+
+    Two edits damage at most two segments of the right text. What remains is a head, a middle
+    and a tail that the left text must hold too, each damaged segment having grown or shrunk by
+    at most one character. (Two edits in one segment count as one there and one next door.)
+    """
+    probes = _texts(left)
+    for growth in ("growth1", "growth2"):
+        probes = probes.withColumn(growth, F.explode(F.lit([-1, 0, 1])))
+    entries = _texts(right).withColumns({"growth1": F.lit(0), "growth2": F.lit(0)})
+    candidates = _join_signatures(_undamaged_parts(probes), _undamaged_parts(entries))
+    measured = candidates.withColumn("distance", F.levenshtein("left", "right", 2))
+    return measured.where(F.col("distance") >= 0).distinct()
+
+
+def similar_trigrams(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """``(left, right, similarity)`` for all pairs of texts that are at least this similar.
+
+    Both tables have one column. Similarity is the Jaccard index of the texts' trigram sets.
+
+    Such a pair overlaps so much that its rarest shared trigrams lie near the front of both
+    texts' trigrams, sorted rarest first. Signatures are drawn from there, which keeps the
+    trigrams of a popular first name out of them.
+    """
+    if not 0.1 <= threshold <= 1:
+        raise ValueError("the threshold must lie between 0.1 and 1")
+    sides = _texts(left).withColumn("is_left", F.lit(True))
+    sides = sides.unionByName(_texts(right).withColumn("is_left", F.lit(False)))
+    trigrams = sides.withColumn("trigram", F.explode(character_runs("text", 3)))
+    frequencies = trigrams.groupBy("trigram").count()
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("trigram").alias("id"))))
+    ranked = materialize(
+        lookup(trigrams, frequencies, ["trigram"])
+        .groupBy("is_left", "text")
+        .agg(rarest_first["id"].alias("tokens"))
+    )
+    candidates = _join_signatures(
+        _rare_combinations(ranked.where("is_left"), threshold),
+        _rare_combinations(ranked.where(~F.col("is_left")), threshold),
+    )
+    # Written down so that a pair is measured once, not once for each signature it shares.
+    pairs = spread(materialize(candidates.distinct()))
+    runs = pairs.withColumns({"a": character_runs("left", 3), "b": character_runs("right", 3)})
+    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
+    measured = runs.select("left", "right", similarity.alias("similarity"))
+    return measured.where(F.col("similarity") >= threshold)
+
+
+def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``(left, right, similarity)`` for pairs of sets with at least this Jaccard index.
+
+    ``members`` has the columns ``set_id`` and ``element``. Similarities are exact and equal sets
+    are always found. Other pairs are found by MinHash, which is tuned for thresholds from 0.8
+    up. No set is ever gathered in one place: sketches and overlaps are partial aggregates.
+    """
+    members = materialize(members.select("set_id", "element").distinct())
+    sketches = materialize(_sketches(members))
+    originals = sketches.groupBy("content", "size", "bands").agg(F.min("set_id").alias("set_id"))
+
+    # A set too small to gain an element and stay similar can only pair with its equals.
+    can_vary = F.col("size") / (F.col("size") + 1) >= threshold
+    banded = originals.where(can_vary).select(
+        F.struct("set_id", "content", "size").alias("set"), F.explode("bands").alias("band")
+    )
+    candidates = materialize(
+        banded.toDF("a", "band")
+        .join(banded.toDF("b", "band"), "band")
+        .where(F.col("a.set_id") < F.col("b.set_id"))
+        .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold)
+        .select("a", "b")
+        .distinct()
+    )
+    near = _measure_sets(candidates, members).where(F.col("similarity") >= threshold)
+    repeated = sketches.groupBy("content").count().where(F.col("count") > 1)
+    equal = repeated.select(
+        F.col("content").alias("a"), F.col("content").alias("b"), F.lit(1.0).alias("similarity")
+    )
+
+    holders = sketches.select("content", "set_id")
+    return (
+        spread(near.unionByName(equal).join(holders.toDF("a", "one"), "a"))
+        .join(holders.toDF("b", "other"), "b")
+        .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("left"),
+            F.greatest("one", "other").alias("right"),
+            "similarity",
+        )
+    )
+
+
+def _texts(values: DataFrame) -> DataFrame:
+    return spread(values.toDF("text").dropna().distinct())
+
+
+def _join_signatures(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Spark's size estimates miss how much signatures multiply rows, so broadcast is ruled out."""
+    entries = right.toDF("right", "signature").hint("merge")
+    return left.toDF("left", "signature").join(entries, "signature").drop("signature")
+
+
+def _undamaged_parts(texts: DataFrame) -> DataFrame:
+    """One signature per choice of two segments, of a text as it was before the given growth."""
+    length = F.length("text") - F.col("growth1") - F.col("growth2")
+
+    def start_of(segment: Column) -> Column:
+        return (segment * length.cast("long") / _SEGMENTS).cast("int")
+
+    first, second = F.col("first"), F.col("second")
+    head = F.left("text", start_of(first))
+    middle = F.col("text").substr(
+        start_of(first + 1) + F.col("growth1") + 1, start_of(second) - start_of(first + 1)
+    )
+    tail = F.right("text", length - start_of(second + 1))
+    return (
+        texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 2))))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.lit(_SEGMENTS - 1))))
+        .select("text", F.xxhash64(length, first, second, head, middle, tail))
+    )
+
+
+def _rare_combinations(ranked: DataFrame, threshold: float) -> DataFrame:
+    """Signatures from ``tokens``, a text's trigram ids with the rarest first.
+
+    Both texts of a pair must use the same number of classes, so each offers every number from
+    that of its smallest possible partner up to its own. Among ``spare * classes + 1`` shared
+    tokens, some class then has enough for a signature. Filler tokens, common to all, serve
+    texts that are too short to share that many.
+    """
+    spare = _TRIGRAMS_PER_SIGNATURE - 1
+    size = F.size("tokens")
+    overlap = F.ceil(size * threshold - _SLACK).cast("int")
+
+    def class_bits(tokens: Column) -> Column:
+        return F.greatest(F.ceil(F.log2(tokens / _TRIGRAMS_PER_CLASS)), F.lit(0))
+
+    padded = F.concat("tokens", F.lit(list(range(spare))).cast("array<bigint>"))
+    front = F.slice(padded, 1, size - overlap + 1 + spare * F.col("classes"))
+    rows = (
+        spread(ranked)
+        .withColumn("bits", F.explode(F.sequence(class_bits(overlap), class_bits(size))))
+        .withColumn("classes", F.pow(F.lit(2), "bits").cast("int"))
+        .withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
+        .select(
+            "text",
+            F.col("bits").alias("signature"),
+            F.filter(front, lambda token: F.pmod(token, "classes") == F.col("class")).alias("rest"),
+        )
+    )
+    for _ in range(_TRIGRAMS_PER_SIGNATURE):
+        rows = rows.select("*", F.posexplode("rest").alias("position", "token")).select(
+            "text",
+            F.xxhash64("signature", "token").alias("signature"),
+            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+        )
+    return rows.drop("rest")
+
+
+def _sketches(members: DataFrame) -> DataFrame:
+    """Per set: its size, a 128-bit digest of its content, and one MinHash key per band."""
+    hashed = members.select(
+        "set_id", F.xxhash64("element").alias("low"), F.xxhash64(F.lit(1), "element").alias("high")
+    )
+    minima = [F.min(F.xxhash64("low", F.lit(seed))) for seed in range(_BANDS * _HASHES_PER_BAND)]
+    bands = [F.xxhash64(*minima[band::_BANDS]) for band in range(_BANDS)]
+    return hashed.groupBy("set_id").agg(
+        F.count("*").alias("size"),
+        F.concat_ws(":", F.hex(F.bit_xor("low")), F.hex(F.bit_xor("high"))).alias("content"),
+        F.array(*bands).alias("bands"),
+    )
+
+
+def _measure_sets(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The exact Jaccard index of each candidate pair, by the sets' content digests."""
+    elements = candidates.join(members, F.col("a.set_id") == F.col("set_id"))
+    shared = keep_present(elements, members, {"set_id": "b.set_id", "element": "element"})
+    either = F.col("a.size") + F.col("b.size") - F.col("count")
+    return (
+        shared.groupBy("a", "b")
+        .count()
+        .select("a.content", "b.content", F.col("count") / either)
+        .toDF("a", "b", "similarity")
+    )
