@@ -148,9 +148,10 @@ def refresh_phones(team: DataFrame, contacts: DataFrame) -> DataFrame:
 def turnover(team: DataFrame, contacts: DataFrame, policy: TeamPolicy = STANDARD) -> DataFrame:
     """Headcount, joiners and leavers that a sync would give each team, and all teams together."""
     export_counts = F.lit(not contacts.isEmpty())
+    was_active = F.col("_departed") | in_scope({"status": [ACTIVE]}, policy.compare)
     stored = _trace_departures(team, contacts, policy).select(
         "team",
-        in_scope({"status": [ACTIVE]}, policy.compare).cast("long").alias("active_before"),
+        was_active.cast("long").alias("active_before"),
         (F.col("_departed") & export_counts).cast("long").alias("departed"),
     )
     joining = _newcomers(team, contacts, policy).select(

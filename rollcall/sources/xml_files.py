@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.xml_values import record_vars
+from rollcall.operators.frames import small_frame
 from rollcall.operators.xml_parser import OK, var_fields
 from rollcall.operators.xml_tables import parse_xml
 from rollcall.sources.files import FileSystem
@@ -12,6 +13,7 @@ from rollcall.sources.warehouse import Release, Warehouse
 _DECLARATION = 'version="1.0" encoding="UTF-8"'
 # Most consumers parse a document whole, so none may grow with the table.
 _RECORDS_PER_FILE = 100_000
+_EMPTY_FILE = "path string, content binary"
 
 
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,8 +22,13 @@ def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
     A file named like ``123.xml`` has that ``doc_id``; any other gets a hash of its path. The
     ``feed`` is the name of the file's own folder, and ``xml_text`` holds the undecoded bytes.
     """
+    files = _xml_bytes(spark, folder)
+    filled = files.withColumn("path", F.input_file_name())
+    # Spark lists files without bytes but gives no row for them. They are failed transfers.
+    listed = small_frame(spark, [(path, b"") for path in files.inputFiles()], _EMPTY_FILE)
+    empty = listed.join(filled, "path", "left_anti")
     number = F.regexp_extract("path", r"/(-?[0-9]+)\.xml$", 1).try_cast("bigint")
-    return _xml_bytes(spark, folder).select(
+    return filled.unionByName(empty, allowMissingColumns=True).select(
         F.coalesce(number, F.xxhash64("path")).alias("doc_id"),
         F.regexp_extract("path", r"([^/]*)/[^/]*$", 1).alias("feed"),
         F.col("modificationTime").alias("received_at"),
