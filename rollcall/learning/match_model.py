@@ -21,11 +21,13 @@ from rollcall.sources.scratch import materialize
 from rollcall.sources.warehouse import Draft, Release
 
 AGREEMENTS = ("mailbox", "phone", "stem", "last", "former", "swapped", "spelling")
+# The parts of a member's profile that a stored record may have as its first and last name.
+NAME_FORMS = (("first", "last"), ("first", "former"), ("last", "first"))
 
 # Short forms of a first name mostly keep this many of its letters.
 _STEM_LETTERS = 3
 _FOLDS = 3
-_REGULARISATION = 0.002
+_REGULARISATION = 0.001
 # Scores are cut to a precision that the order of floating-point sums cannot affect.
 _SCORE_DECIMALS = 6
 _SAVED_MODEL = "match_model.folder"
@@ -106,16 +108,17 @@ def _pattern() -> Column:
     member, record = F.col("member"), F.col("record")
     stored_name = spelled(record["first"], record["last"])
     distances = [
-        F.levenshtein(spelled(member["first"], member[surname]), stored_name, 2)
-        for surname in ("last", "former")
+        F.levenshtein(spelled(member[first], member[last]), stored_name, 2)
+        for first, last in NAME_FORMS
     ]
+    stored_stem = stem(record["first"])
     tests = {
         "mailbox": member["mailbox"] == record["mailbox"],
         "phone": member["phone"] == record["phone"],
-        "stem": stem(member["first"]) == stem(record["first"]),
+        "stem": stem(member["first"]) == stored_stem,
         "last": member["last"] == record["last"],
         "former": member["former"] == record["last"],
-        "swapped": (stem(member["last"]) == stem(record["first"])) & (member["first"] == record["last"]),
+        "swapped": (stem(member["last"]) == stored_stem) & (member["first"] == record["last"]),
         "spelling": F.greatest(*distances) >= 0,
     }
     return F.array(*[tests[name].eqNullSafe(True).cast("double") for name in AGREEMENTS])

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.learning.match_model import profile, score_pairs, spelled, stem
+from rollcall.learning.match_model import NAME_FORMS, profile, score_pairs, spelled, stem
 from rollcall.operators.frames import spread
 from rollcall.operators.lookup import lookup
 from rollcall.operators.similarity import within_two_edits
@@ -71,18 +71,13 @@ def propose_links(
 
 def _name_variants(members: DataFrame, records: DataFrame) -> DataFrame:
     """Each member under every ``first`` and ``last`` name that the model would credit."""
-    member = F.col("member")
-
-    def named(first: str, last: str) -> DataFrame:
-        names = [member[first].alias("first"), member[last].alias("last")]
-        return members.select("member_no", "member", *names)
-
-    whole = spelled(F.col("first"), F.col("last"))
-    own = named("first", "last").unionByName(named("first", "former"))
+    member, whole = F.col("member"), spelled(F.col("first"), F.col("last"))
+    forms = [F.struct(member[a].alias("first"), member[b].alias("last")) for a, b in NAME_FORMS]
+    own = members.select("member_no", "member", F.inline(F.array(*forms)))
     stored = records.select("record.first", "record.last").distinct().withColumn("right", whole)
     near = within_two_edits(own.select(whole), stored.select("right")).join(stored, "right")
     respelled = own.select("member_no", "member", whole.alias("left")).join(near, "left")
-    return own.unionByName(named("last", "first")).unionByName(respelled.select(own.columns))
+    return own.unionByName(respelled.select(own.columns))
 
 
 def _value_keys(person: Column, first: Column, last: Column) -> Column:

@@ -26,9 +26,13 @@ class KeyRing:
         self._keys = keys.select("key_id", "key_bytes")
         self._count, self.newest_id = keys.agg(F.count("*"), F.max("key_id")).first()
 
+    def ids(self) -> DataFrame:
+        return self._keys.select("key_id")
+
     def newest_key(self) -> Column:
+        """The key for new values. If the ring is empty, the first value to be sealed fails."""
         if self.newest_id is None:
-            raise ValueError("the key ring is empty")
+            return F.raise_error("the key ring is empty").cast("binary")
         return self._keys.where(F.col("key_id") == self.newest_id).select("key_bytes").scalar()
 
     def with_key(self, rows: DataFrame, key_id: str, name: str) -> DataFrame:
@@ -98,5 +102,24 @@ def rotate_keys(
     )
 
 
+def key_usage(rows: DataFrame, ring: KeyRing, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per key of the ring, how many values in the (sealed, key id) columns it does or cannot open.
+
+    A key is ``retirable`` once a newer one exists and no readable value depends on it.
+    """
+    pairs = [F.struct(F.col(s).alias("sealed"), F.col(k).alias("key_id")) for s, k in columns]
+    counts = (
+        decrypt_with_outcome(rows.select(F.inline(F.array(*pairs))), ring)
+        .groupBy("key_id")
+        .agg(
+            F.count_if(F.col("outcome") == "ok").alias("readable"),
+            F.count_if(F.col("outcome") == "corrupt").alias("corrupt"),
+        )
+    )
+    usage = ring.ids().join(counts, "key_id", "left").fillna(0)
+    unneeded = (F.col("readable") == 0) & (F.col("key_id") != ring.newest_id)
+    return usage.withColumn("retirable", unneeded)
+
+
 def _targets(columns: Targets) -> Mapping[str, str]:
     return columns if isinstance(columns, Mapping) else {name: name for name in columns}

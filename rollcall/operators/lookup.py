@@ -19,8 +19,6 @@ from rollcall.functions.columns import ColumnOrName, as_column
 # Key columns of the table, each with the value that probes it; a list if the names are equal.
 Keys = Mapping[str, ColumnOrName] | Sequence[str]
 
-_FOUND = "_lookup_found"
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", nulls_match: bool = False
@@ -29,9 +27,9 @@ def lookup(
     probes = keys if isinstance(keys, Mapping) else {key: key for key in keys}
     if not nulls_match:
         table = table.dropna(subset=list(probes))
-    left = {f"_probe_{key}": as_column(probe) for key, probe in probes.items()}
-    right = {key: f"_entry_{key}" for key in probes}
-    equal = [F.col(probe).eqNullSafe(F.col(entry)) for probe, entry in zip(left, right.values())]
+    left = {f"_probe{n}": as_column(probe) for n, probe in enumerate(probes.values())}
+    right = {key: f"_entry{n}" for n, key in enumerate(probes)}
+    equal = F.expr(" AND ".join(f"_probe{n} <=> _entry{n}" for n in range(len(probes))))
     joined = rows.withColumns(left).join(table.withColumnsRenamed(right), equal, how)
     return joined.drop(*left, *right.values())
 
@@ -40,9 +38,8 @@ def flag_present(
     rows: DataFrame, other: DataFrame, keys: Keys, flag: str, nulls_match: bool = False
 ) -> DataFrame:
     """Add the never-null column ``flag``: does the row's key occur in ``other``?"""
-    present = other.select(*keys).distinct().withColumn(_FOUND, F.lit(True))
-    found = lookup(rows, present, keys, nulls_match=nulls_match)
-    return found.withColumn(flag, F.col(_FOUND).isNotNull()).drop(_FOUND)
+    present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, present, keys, nulls_match=nulls_match).fillna(False, [flag])
 
 
 def keep_present(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
@@ -55,4 +52,4 @@ def keep_absent(
 ) -> DataFrame:
     """The rows whose key does not occur in ``other``: the matching anti join."""
     flagged = flag_present(rows, other, keys, "_present", nulls_match)
-    return flagged.where(~F.col("_present")).drop("_present")
+    return flagged.where("NOT _present").drop("_present")

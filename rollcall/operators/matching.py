@@ -75,12 +75,12 @@ def semi_match_any(
     within: Sequence[str] = (),
 ) -> DataFrame:
     """The left rows that ``anti_match_any`` drops. With ``flag``: all rows, marked instead."""
-    matched = flag or "_matched"
-    left = left.withColumn(matched, F.lit(False))
+    hits = []
     for keys, probes in _key_tables(right, rules, compare, within):
-        left = flag_present(left, keys, probes, "_hit")
-        left = left.withColumn(matched, F.col(matched) | F.col("_hit")).drop("_hit")
-    return left if flag else left.where(matched).drop(matched)
+        hits.append(f"_hit{len(hits)}")
+        left = flag_present(left, keys, probes, hits[-1])
+    matched = F.expr(" OR ".join(hits) or "false")
+    return (left.withColumn(flag, matched) if flag else left.where(matched)).drop(*hits)
 
 
 def count_matches(

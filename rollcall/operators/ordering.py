@@ -5,15 +5,14 @@ summary row per block is carried across the cuts.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 from math import inf
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import ColumnOrName
-from rollcall.operators.frames import small_frame
 from rollcall.operators.lookup import lookup
 from rollcall.session import shuffle_partitions
 from rollcall.sources.scratch import materialize
@@ -38,9 +37,8 @@ def row_ordinal(
         .withColumn("_block", F.spark_partition_id())
         .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
     )
-    sizes = blocks.groupBy("_block").agg(F.count("*").alias("_total"))
-    placed = lookup(blocks, _sums_before_each_block(sizes), ["_block"])
-    return placed.withColumn(name, F.col(name) + F.col("_carry") + start).drop("_block", "_carry")
+    before = _sum_of_earlier_blocks(blocks, F.lit(1)) + start
+    return blocks.withColumn(name, before + F.col(name)).drop("_block")
 
 
 def running_sum(
@@ -51,14 +49,14 @@ def running_sum(
     ``order`` is a numeric column without nulls or repeats. Null group keys equal each other.
     """
     blocks = _in_blocks(rows, order)
-    totals = blocks.groupBy(*by, "_block").agg(F.sum(value).alias("_total"))
+    local = F.sum(value).over(_preceding([*by, "_block"], F.asc(order)))
+    placed = blocks.withColumn(name, local)
     if by:
+        totals = blocks.groupBy(*by, "_block").agg(F.sum(value).alias("_total"))
         carry = F.sum("_total").over(_preceding(by, F.asc("_block")))
-        carried = totals.withColumn("_carry", carry).drop("_total")
+        placed = _with_carry(placed, totals, carry, by)
     else:
-        carried = _sums_before_each_block(totals)
-    local = blocks.withColumn(name, F.sum(value).over(_preceding([*by, "_block"], F.asc(order))))
-    placed = lookup(local, carried, [*by, "_block"], nulls_match=True)
+        placed = placed.withColumn("_carry", _sum_of_earlier_blocks(blocks, F.col(value)))
     total = F.zeroifnull(name) + F.zeroifnull("_carry")
     return placed.withColumn(name, total).drop("_block", "_carry")
 
@@ -73,12 +71,16 @@ def following_min(
     blocks = _in_blocks(rows, order)
     totals = blocks.groupBy(*by, "_block").agg(F.min(value).alias("_total"))
     carry = F.min("_total").over(_preceding(by, F.desc("_block")))
-    carried = totals.withColumn("_carry", carry).drop("_total").dropna(subset=["_carry"])
-    local = blocks.withColumn(name, F.min(value).over(_preceding([*by, "_block"], F.desc(order))))
-    placed = lookup(local, carried, [*by, "_block"], nulls_match=True)
+    local = F.min(value).over(_preceding([*by, "_block"], F.desc(order)))
+    placed = _with_carry(blocks.withColumn(name, local), totals, carry, by)
     return placed.withColumn(name, F.least(name, "_carry")).drop("_block", "_carry")
 
 
+def _with_carry(rows: DataFrame, totals: DataFrame, carry: Column, by: Sequence[str]) -> DataFrame:
+    carried = totals.select(*by, "_block", carry.alias("_carry")).dropna(subset=["_carry"])
+    return lookup(rows, carried, [*by, "_block"], nulls_match=True)
+
+
 def _preceding(partition: Sequence[str], order: Column) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -92,9 +94,8 @@ def _in_blocks(rows: DataFrame, order: str) -> DataFrame:
     return blocks.withColumn("_block", F.col("_bucket").cast("int")).drop("_bucket")
 
 
-def _sums_before_each_block(totals: DataFrame) -> DataFrame:
-    """There is one row per block, so never more than there are shuffle partitions."""
-    ordered = sorted(totals.select("_block", F.zeroifnull("_total")).collect())
-    sums = accumulate((total for _, total in ordered), initial=0)
-    carried = [(block, before) for (block, _), before in zip(ordered, sums)]
-    return F.broadcast(small_frame(totals.sparkSession, carried, "_block int, _carry bigint"))
+def _sum_of_earlier_blocks(blocks: DataFrame, value: Column) -> Column:
+    """Collects one number per block, so never more than there are shuffle partitions."""
+    totals = dict(blocks.groupBy("_block").agg(F.sum(value)).collect())
+    in_order = [totals.get(block) or 0 for block in range(max(totals, default=0))]
+    return F.get(F.lit(np.cumsum([0, *in_order])), "_block")

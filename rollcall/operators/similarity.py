@@ -178,16 +178,18 @@ def _rare_combinations(ranked: DataFrame, threshold: float) -> DataFrame:
         .select(
             "text",
             F.col("bits").alias("signature"),
-            F.filter(front, lambda token: F.pmod(token, "classes") == F.col("class")).alias("rest"),
+            F.filter(front, lambda token: F.pmod(token, "classes") == F.col("class")).alias("pool"),
+            F.lit(-1).alias("taken"),
         )
     )
     for _ in range(_TRIGRAMS_PER_SIGNATURE):
-        rows = rows.select("*", F.posexplode("rest").alias("position", "token")).select(
-            "text",
-            F.xxhash64("signature", "token").alias("signature"),
-            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+        rows = (
+            rows.select("*", F.posexplode("pool").alias("position", "token"))
+            .where(F.col("position") > F.col("taken"))
+            .select("text", F.xxhash64("signature", "token"), "pool", "position")
+            .toDF(*rows.columns)
         )
-    return rows.drop("rest")
+    return rows.select("text", "signature")
 
 
 def _sketches(members: DataFrame) -> DataFrame:

@@ -139,15 +139,15 @@ def reconcile_lists(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Who joined, stayed on or left each list since its last export, by the roster's rules."""
     pages, snapshots = mailing_lists(pages), mailing_lists(snapshots)
     within = ["entry_name"]
-    last_exports = keep_present(
-        snapshots.groupBy(within).agg(F.max("snapshot_date").alias("snapshot_date")), pages, within
-    )
+    newest = snapshots.groupBy(within).agg(F.max("snapshot_date").alias("snapshot_date"))
+    # With its true size known, this is broadcast if it fits, and the history is not shuffled.
+    last_exports = materialize(keep_present(newest, pages, within))
 
     def people(members: DataFrame) -> DataFrame:
         return normalize_contacts(members, within, keep_nulls=True).drop("phone").distinct()
 
     old = materialize(people(lookup(snapshots, last_exports, last_exports.columns, how="inner")))
-    new = materialize(people(directory_members(keep_present(pages, old, within))))
+    new = materialize(people(directory_members(keep_present(pages, last_exports, within))))
     current = semi_match_any(new, old, CONTACT_TO_ROW, "matched", within=within)
     current = current.withColumn("change", F.when(F.col("matched"), "stayed").otherwise("joined"))
     gone = anti_match_any(old, new, ROW_TO_CONTACT, within=within).withColumn("change", F.lit("left"))

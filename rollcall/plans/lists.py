@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.people import address
+from rollcall.functions.text import fold
 from rollcall.operators.graph import loops, shortest_paths
-from rollcall.operators.lookup import lookup
+from rollcall.operators.lookup import keep_absent, lookup
 from rollcall.operators.ordering import running_sum
 from rollcall.operators.similarity import similar_sets
 from rollcall.plans.contacts import directory_members, mailing_lists
@@ -53,6 +54,18 @@ def containment(pages: DataFrame) -> DataFrame:
     return named.toDF("src", "dst").dropna()
 
 
+def dangling_sublists(pages: DataFrame) -> DataFrame:
+    """Names under which lists include a list that does not exist, so that mail reaches nobody.
+
+    ``probably_meant`` is a list whose name differs only by case or trailing spaces, if any.
+    """
+    known = mailing_lists(pages).select(F.col("entry_name").alias("dst"))
+    spellings = known.groupBy(fold("dst").alias("key")).agg(F.min("dst").alias("probably_meant"))
+    dangling = keep_absent(containment(pages).distinct(), known, ["dst"])
+    suggested = lookup(dangling, spellings, {"key": fold("dst")})
+    return suggested.toDF("entry_name", "sublist", "probably_meant")
+
+
 def expand_lists(pages: DataFrame) -> DataFrame:
     """Every address that each list reaches, with the fewest lists to pass through."""
     direct = list_addresses(pages).distinct()

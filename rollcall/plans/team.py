@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.people import NO_PHONE, full_name, initials
+from rollcall.functions.people import NO_PHONE, address, full_name, initials
 from rollcall.functions.text import Comparison, fold, is_filled
-from rollcall.operators.frames import in_scope, project_new_rows, repeat_rows
+from rollcall.operators.frames import in_scope, project_new_rows, repeat_rows, scope_filter
 from rollcall.operators.lookup import lookup
 from rollcall.operators.matching import (
     MatchRule,
@@ -145,6 +145,18 @@ def refresh_phones(team: DataFrame, contacts: DataFrame) -> DataFrame:
     return update_from(team, of_group(contacts, TEAM_GROUP).where(reachable), SAME_EMAIL, ["phone"])
 
 
+def returners(team: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Inactive rows of people who are listed again and have no active row either.
+
+    A sync neither reactivates them nor adds them anew, so they stay off the team until someone
+    steps in. The contacts must have kept their nulls; blank emails identify nobody here.
+    """
+    listed = with_full_names(of_group(contacts, TEAM_GROUP).where(is_recognisable()), STRICT)
+    listed = listed.withColumn("email", address("email"))
+    stranded = anti_match_any(listed, scope_filter(team, {"status": [ACTIVE]}), PERSON_TO_ROW)
+    return semi_match_any(scope_filter(team, {"status": [INACTIVE]}), stranded, ROW_TO_PERSON)
+
+
 def turnover(team: DataFrame, contacts: DataFrame, policy: TeamPolicy = STANDARD) -> DataFrame:
     """Headcount, joiners and leavers that a sync would give each team, and all teams together."""
     export_counts = F.lit(not contacts.isEmpty())

@@ -64,6 +64,11 @@ def nested_list_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.list_loops(Dataset(spark, data_dir).pages())
 
 
+def dangling_sublists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists that include a list which does not exist."""
+    return lists.dangling_sublists(Dataset(spark, data_dir).pages())
+
+
 def approx_similar_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of lists with nearly the same members, as candidates for merging."""
     return lists.similar_lists(Dataset(spark, data_dir).pages())

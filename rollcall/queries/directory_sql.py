@@ -10,6 +10,7 @@ from rollcall.queries.common_sql import (
     TABLE_TYPE,
     address,
     maiden_name,
+    same,
     upper,
 )
 
@@ -77,6 +78,14 @@ FROM paths there JOIN paths back ON there.src = back.dst AND there.dst = back.sr
 GROUP BY there.src
 """
 
+DANGLING_SUBLISTS = f"""
+WITH lists AS (FROM address_book WHERE {IS_LIST})
+SELECT *, (SELECT min(entry_name) FROM lists WHERE {same("entry_name", "sublist")})
+              AS probably_meant
+FROM (SELECT DISTINCT entry_name, unnest(sublists) AS sublist FROM lists)
+WHERE sublist NOT IN (SELECT entry_name FROM lists)
+"""
+
 # The true similarity of all lists that share a member, which the estimate is measured against.
 LIST_SIMILARITIES = f"""
 WITH sets AS (SELECT *, count(*) OVER (PARTITION BY entry_name) AS size FROM {LIST_ADDRESSES})

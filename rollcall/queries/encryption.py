@@ -6,6 +6,9 @@ from rollcall.jobs.key_rotation import rotate_table
 from rollcall.operators import encryption
 from rollcall.queries.dataset import Dataset
 
+_PRESENT = ("sealed", "key_id")
+_PREVIOUS = ("prior_sealed", "prior_key_id")
+
 
 def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seal the team's emails, phones and ids, and open them again to show that nothing is lost."""
@@ -28,9 +31,8 @@ def decrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def encrypted_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sealed field holds the same text as its previous version."""
     data = Dataset(spark, data_dir)
-    present, previous = ("sealed", "key_id"), ("prior_sealed", "prior_key_id")
     compared = encryption.compare_sealed(
-        data["sealed_fields"], data.key_ring(), present, previous, "same_text"
+        data["sealed_fields"], data.key_ring(), _PRESENT, _PREVIOUS, "same_text"
     )
     return compared.select("value_id", "field_name", "same_text")
 
@@ -40,3 +42,9 @@ def key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     with data.warehouse("sealed_fields").transaction() as draft:
         return rotate_table(draft, "sealed_fields", data.key_ring())
+
+
+def key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many present and previous values still need each key, and so which can be retired."""
+    data = Dataset(spark, data_dir)
+    return encryption.key_usage(data["sealed_fields"], data.key_ring(), [_PRESENT, _PREVIOUS])

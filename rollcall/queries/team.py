@@ -52,6 +52,12 @@ def team_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return team.turnover(data["team"], data.contacts())
 
 
+def team_returners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactive team rows whose person is back on the list, which no sync will ever reactivate."""
+    data = Dataset(spark, data_dir)
+    return team.returners(data["team"], data.contacts(keep_nulls=True))
+
+
 def unique_initials(spark: SparkSession, data_dir: str) -> DataFrame:
     """New initials for the whole team table, such that no two rows share them."""
     return team.unique_initials(Dataset(spark, data_dir)["team"])

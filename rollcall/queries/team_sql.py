@@ -76,6 +76,14 @@ SELECT if(name IS NULL, 'total', 'team') AS level, coalesce(name, '(all)') AS te
 FROM compared GROUP BY ROLLUP (name)
 """
 
+TEAM_RETURNERS = f"""
+WITH stranded AS (
+    FROM (SELECT * REPLACE (if(contains(email, '@'), email, NULL) AS email) FROM {_RECOGNISABLE}) c
+    WHERE NOT EXISTS (FROM team t WHERE {fold("status")} = 'active' AND {_STRICT_RULES})
+)
+FROM team t WHERE {fold("status")} = 'inactive' AND EXISTS (FROM stranded c WHERE {_STRICT_RULES})
+"""
+
 UNIQUE_INITIALS = f"""
 WITH named AS (
     SELECT member_id, initials, regexp_extract_all(full_name, '[^ ]+') AS words,

@@ -64,6 +64,7 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
 
     def remove_on_exit(self) -> None:
         self._fs.deleteOnExit(self._location)

@@ -42,10 +42,10 @@ def quarantine_append(draft: Draft, items: DataFrame, bucket: str | None = None)
 
     An empty batch leaves no trace. Ids rise across all buckets and are never used again.
     """
-    numbered = row_ordinal(items.toDF("item"), ["item"], "item_pos")
-    count = numbered.count()
+    count = items.count()
     if not count:
         return None
+    numbered = row_ordinal(items.toDF("item"), ["item"], "item_pos")
     bucket = bucket or DEFAULT_BUCKET
     batch_id = draft.marks[_LAST_BATCH] = draft.marks.get(_LAST_BATCH, 0) + 1
     batch = project_new_rows(numbered, _schema(), {"bucket": bucket, "batch_id": batch_id})

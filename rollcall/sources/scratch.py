@@ -39,15 +39,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the block. Lost pieces are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class Spool:
     """A table that grows with each pass of a loop, yet is always read by a single scan."""
 

@@ -55,12 +55,15 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with warehouse.transaction() as draft:
-            if batch_id > draft.marks.get(mark, -1):
+            published = draft.marks.get(mark, -1)
+            if batch_id > published:
                 write(draft, batch)
                 draft.marks[mark] = batch_id
-            else:
+            elif batch_id == published:
                 # The stream's own state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"the checkpoint of {name} is older than its tables")
         if after_batch:
             after_batch()
 

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from rollcall.functions.sealing import seal, unseal
 from rollcall.jobs.key_rotation import rotate_table
-from rollcall.operators.encryption import KeyRing, encrypt_columns
+from rollcall.operators.encryption import KeyRing, encrypt_columns, key_usage, rotate_keys
 from rollcall.plans import settings
 from rollcall.queries import audits, encryption, settings_sql
 from rollcall.queries.dataset import Dataset
@@ -70,8 +71,8 @@ def test_encryption_refuses_other_types_and_an_empty_ring(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     with pytest.raises(TypeError, match="hired_on"):
         encrypt_columns(data["employees"], ["name", "hired_on"], data.key_ring())
-    with pytest.raises(ValueError, match="empty"):
-        encrypt_columns(data["employees"], ["name"], KeyRing(data["key_ring"].limit(0)))
+    with pytest.raises(SparkRuntimeException, match="ring is empty"):
+        encrypt_columns(data["employees"], ["name"], KeyRing(data["key_ring"].limit(0))).collect()
 
 
 def test_unreadable_values_are_reported(spark, sealed_dir):
@@ -116,6 +117,14 @@ def test_rotation_changes_no_text_and_leaves_nothing_to_rotate(spark, warehouse,
     assert bag(warehouse.read("sealed_fields")) == bag(expected)
 
 
+def test_a_key_is_retirable_once_no_readable_value_needs_it(spark, sealed_dir):
+    assert bag(encryption.key_usage(spark, sealed_dir)) == bag([(1, 10, 2, False), (2, 4, 2, False)])
+    data = Dataset(spark, sealed_dir)
+    rotated = rotate_keys(data["sealed_fields"], data.key_ring())
+    usage = key_usage(rotated, data.key_ring(), [("sealed", "key_id")])
+    assert bag(usage) == bag([(1, 0, 2, True), (2, 5, 1, False)])
+
+
 def test_keys_do_not_show_in_query_plans(spark, sealed_dir):
     data = Dataset(spark, sealed_dir)
     plans = [
