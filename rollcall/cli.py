@@ -37,6 +37,12 @@ _STREAMS = {
     "settings": settings.follow_changes,
     "xml": feeds.load_arriving_feeds,
 }
+# Tables that are kept by upserts, each with the function that reads its current rows.
+_READERS = {
+    exports.LATEST_CONTACTS.name: exports.LATEST_CONTACTS.read,
+    exports.LIST_SIZES.name: exports.LIST_SIZES.read,
+    settings.MERGED_SETTINGS: settings.current_settings,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -54,7 +60,14 @@ def _attach(spark: SparkSession, args: Namespace) -> None:
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a table."""
-    Warehouse(spark, args.warehouse).read(args.table).show()
+    release, reader = Warehouse(spark, args.warehouse).latest(), _READERS.get(args.table)
+    (reader(release) if reader else release.read(args.table)).show()
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that the latest release does not need."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
 
 
 def _sync(spark: SparkSession, args: Namespace) -> None:
@@ -116,6 +129,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     _STREAMS[args.job](Warehouse(spark, args.warehouse), inbox).awaitTermination()
 
 
+def _finish_stream(spark: SparkSession, args: Namespace) -> None:
+    """Apply the newest export that the roster stream is holding back."""
+    roster.finish_exports(Warehouse(spark, args.warehouse))
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -159,6 +177,7 @@ def _parser() -> ArgumentParser:
 
     command("attach", _attach, "warehouse", "table", "path")
     command("show", _show, "warehouse", "table")
+    command("unused", _unused, "warehouse")
     sync = command("sync", _sync, "warehouse", "export")
     sync.add_argument("--export-id", help="the name under which to record the export as applied")
     database = command("sync-database", _sync_database, "url", "export")
@@ -173,6 +192,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--poll-every", help='such as "5 minutes"; by default, catch up and end')
     stream.add_argument("--files-per-batch", type=int)
+    command("finish-stream", _finish_stream, "warehouse")
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="a new folder for the result; by default, print some rows")

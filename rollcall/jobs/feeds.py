@@ -24,7 +24,7 @@ def load_feeds(
 
 
 def upsert_employees(draft: Draft, files: DataFrame, table: str = "employees") -> DataFrame:
-    """Merge the files into the employees table. Returns its new rows with their ``merge_action``."""
+    """Merge the files into the employees table. Returns its rows with their ``merge_action``."""
     with staged(feeds.check_records(files.select("doc_id", "received_at", "xml_text"))) as checked:
         merged = materialize(feeds.merge_employees(draft.read(table), feeds.valid_records(checked)))
         draft.replace(table, merged.drop("merge_action"))

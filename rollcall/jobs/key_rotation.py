@@ -23,6 +23,7 @@ def rotate_table(draft: Draft, table: str, ring: KeyRing, id_column: str = "valu
         .when(F.col("key_id") == F.col("old_key_id"), "current")
         .otherwise("rotated")
     )
-    return after.join(before.select(id_column, F.col("key_id").alias("old_key_id")), id_column).select(
+    old_keys = before.select(id_column, F.col("key_id").alias("old_key_id"))
+    return after.join(old_keys, id_column).select(
         id_column, "key_id", "sealed", outcome.alias("outcome"), "text_sha256"
     )

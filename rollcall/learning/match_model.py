@@ -126,7 +126,8 @@ def _pattern() -> Column:
 
 def _described(reviews: DataFrame) -> DataFrame:
     """Each review with its ``pattern``, and with a ``fold`` if it has been decided."""
-    member = profile("c_email", "c_first_name", maiden_name("c_display_name"), "c_last_name", "c_phone")
+    former = maiden_name("c_display_name")
+    member = profile("c_email", "c_first_name", former, "c_last_name", "c_phone")
     record = profile("r_email", "r_first_name", "r_maiden_name", "r_last_name", "r_phone")
     fold = F.when(F.col("same_person").isin(0, 1), F.pmod(F.xxhash64("member", "record"), _FOLDS))
     pairs = reviews.withColumns({"member": member, "record": record})
@@ -145,7 +146,9 @@ def _fit(counts: DataFrame) -> LogisticRegressionModel:
     prior = small_frame(
         counts.sparkSession, extremes, "pattern array<double>, same_person int, count bigint"
     )
-    examples = counts.drop("fold").unionByName(prior).coalesce(1).sortWithinPartitions(prior.columns)
+    # The few hundred rows are summed in one fixed order, so the same input gives the same model.
+    examples = counts.drop("fold").unionByName(prior).coalesce(1)
+    examples = examples.sortWithinPartitions(prior.columns)
     regression = LogisticRegression(
         labelCol="same_person",
         weightCol="count",
@@ -159,5 +162,6 @@ def _fit(counts: DataFrame) -> LogisticRegressionModel:
 
 def _probability(model: LogisticRegressionModel) -> Column:
     """The model as an expression over ``pattern``, so that scoring runs in generated code."""
-    terms = [F.get("pattern", index) * float(weight) for index, weight in enumerate(model.coefficients)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [F.get("pattern", index) * weight for index, weight in enumerate(weights)]
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), _SCORE_DECIMALS)

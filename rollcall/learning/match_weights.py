@@ -32,11 +32,16 @@ def match_weights(pairs: DataFrame, iterations: int = 25) -> DataFrame:
         share, m, u = _fit(table[:, :-1], table[:, -1], iterations)
         rows = [(name, share, *probabilities) for name, *probabilities in zip(FIELDS, m, u)]
     fitted = small_frame(
-        pairs.sparkSession, rows, "field_name string, match_share double, m_prob double, u_prob double"
+        pairs.sparkSession,
+        rows,
+        "field_name string, match_share double, m_prob double, u_prob double",
     )
     m_prob, u_prob = F.col("m_prob"), F.col("u_prob")
     return fitted.withColumns(
-        {"agree_weight": F.log2(m_prob / u_prob), "disagree_weight": F.log2((1 - m_prob) / (1 - u_prob))}
+        {
+            "agree_weight": F.log2(m_prob / u_prob),
+            "disagree_weight": F.log2((1 - m_prob) / (1 - u_prob)),
+        }
     )
 
 
@@ -49,7 +54,9 @@ def _agrees(field: str) -> Column:
     return (comparable(f"c_{field}") == comparable(f"r_{field}")).eqNullSafe(True).alias(field)
 
 
-def _fit(agrees: np.ndarray, counts: np.ndarray, iterations: int) -> tuple[float, np.ndarray, np.ndarray]:
+def _fit(
+    agrees: np.ndarray, counts: np.ndarray, iterations: int
+) -> tuple[float, np.ndarray, np.ndarray]:
     share, m, u = _START[0], np.full(len(FIELDS), _START[1]), np.full(len(FIELDS), _START[2])
     for _ in range(iterations):
         as_match = share * np.where(agrees, m, 1 - m).prod(axis=1)

@@ -49,7 +49,8 @@ def _trait_odds(members: DataFrame) -> DataFrame:
     """The ``log_odds`` of a surname for each trait. A name counts once, however many bear it."""
     examples = materialize(
         members.unpivot([], ["first_name", "last_name"], "kind", "name")
-        .select((F.col("kind") == "last_name").alias("surname"), F.lower(strip("name")).alias("name"))
+        .select(F.col("kind") == "last_name", F.lower(strip("name")))
+        .toDF("surname", "name")
         .where(is_filled("name"))
         .distinct()
     )

@@ -13,7 +13,8 @@ from pyspark.sql.types import IntegralType, StringType
 from rollcall.functions.sealing import encrypted_equals, seal, unseal
 from rollcall.operators.lookup import lookup
 
-_BROADCAST_KEYS = 100_000
+# A ring up to this size goes to every task as one map. A larger one is joined.
+_SMALL_RING = 100
 
 # Columns to change in place, or source columns each with the column to put the result in.
 Targets = Sequence[str] | Mapping[str, str]
@@ -37,10 +38,10 @@ class KeyRing:
 
     def with_key(self, rows: DataFrame, key_id: str, name: str) -> DataFrame:
         """Add each row's key as the column ``name``, null if unknown. Drop it after use."""
-        keys = self._keys.withColumnRenamed("key_bytes", name)
-        if self._count <= _BROADCAST_KEYS:
-            keys = F.broadcast(keys)
-        return lookup(rows, keys, {"key_id": key_id})
+        if self._count > _SMALL_RING:
+            return lookup(rows, self._keys.withColumnRenamed("key_bytes", name), {"key_id": key_id})
+        by_id = self._keys.coalesce(1).agg(F.map_from_entries(F.collect_list(F.struct("*"))))
+        return rows.withColumn(name, F.try_element_at(by_id.scalar(), key_id))
 
 
 def encrypt_columns(

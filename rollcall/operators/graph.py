@@ -82,7 +82,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.least(_shuffled("src", len(layers)), F.min(_shuffled("dst", len(layers))))
         merged = materialize(edges.groupBy("src").agg(first["node"]).toDF("node", "component"))
         for end in ("src", "dst"):
-            edges = lookup(edges, merged, {"node": end}).drop(end).withColumnRenamed("component", end)
+            edges = lookup(edges, merged, {"node": end})
+            edges = edges.drop(end).withColumnRenamed("component", end)
         edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
         layers.append(merged)
 

@@ -25,11 +25,12 @@ def lookup(
 ) -> DataFrame:
     """Give each row the non-key columns of its entry in ``table``, which has unique keys."""
     probes = keys if isinstance(keys, Mapping) else {key: key for key in keys}
-    if not nulls_match:
-        table = table.dropna(subset=list(probes))
     left = {f"_probe{n}": as_column(probe) for n, probe in enumerate(probes.values())}
     right = {key: f"_entry{n}" for n, key in enumerate(probes)}
-    equal = F.expr(" AND ".join(f"_probe{n} <=> _entry{n}" for n in range(len(probes))))
+    tests = [f"{probe} <=> {entry}" for probe, entry in zip(left, right.values())]
+    if not nulls_match:
+        tests += [f"{entry} IS NOT NULL" for entry in right.values()]
+    equal = F.expr(" AND ".join(tests))
     joined = rows.withColumns(left).join(table.withColumnsRenamed(right), equal, how)
     return joined.drop(*left, *right.values())
 

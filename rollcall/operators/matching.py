@@ -155,5 +155,5 @@ def _key_tables(
         key = F.struct(*_aliased(_keys(rule.right, compare)))
         offers[rule.left].append(F.when(F.expr(rule.right_filter or "true"), key))
     for left_columns, keys in offers.items():
-        probes = {name: name for name in within} | _keys(left_columns, compare)
+        probes = _keys(left_columns, compare) | {name: name for name in within}
         yield right.select(*within, F.inline(F.array(*keys))), probes

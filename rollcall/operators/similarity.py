@@ -62,19 +62,22 @@ def similar_trigrams(left: DataFrame, right: DataFrame, threshold: float) -> Dat
     sides = sides.unionByName(_texts(right).withColumn("is_left", F.lit(False)))
     trigrams = sides.withColumn("trigram", F.explode(character_runs("text", 3)))
     frequencies = trigrams.groupBy("trigram").count()
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("trigram").alias("id"))))
+    token = F.struct("count", F.xxhash64("trigram").alias("id"))
+    rarest_first = F.sort_array(F.collect_list(token))
     ranked = materialize(
         lookup(trigrams, frequencies, ["trigram"])
         .groupBy("is_left", "text")
         .agg(rarest_first["id"].alias("tokens"))
     )
+    lefts, rights = (ranked.where(side).drop("is_left") for side in ("is_left", "NOT is_left"))
     candidates = _join_signatures(
-        _rare_combinations(ranked.where("is_left"), threshold),
-        _rare_combinations(ranked.where(~F.col("is_left")), threshold),
+        _rare_combinations(lefts, threshold), _rare_combinations(rights, threshold)
+    )
+    runs = (
+        candidates.distinct()
+        .join(lefts.toDF("left", "a"), "left")
+        .join(rights.toDF("right", "b"), "right")
     )
-    # Written down so that a pair is measured once, not once for each signature it shares.
-    pairs = spread(materialize(candidates.distinct()))
-    runs = pairs.withColumns({"a": character_runs("left", 3), "b": character_runs("right", 3)})
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
     measured = runs.select("left", "right", similarity.alias("similarity"))
     return measured.where(F.col("similarity") >= threshold)

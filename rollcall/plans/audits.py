@@ -4,19 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import named
-from rollcall.functions.people import address, full_name
+from rollcall.functions.people import address
 from rollcall.functions.text import exact, fold, null_if_any
 from rollcall.operators.encryption import KeyRing, decrypt_columns
 from rollcall.operators.lookup import keep_absent, lookup
 from rollcall.operators.matching import MatchRule, anti_match_any, count_matches, semi_match_any
 from rollcall.operators.similarity import similar_trigrams, within_two_edits
-from rollcall.plans.roster import (
-    CONTACT_TO_ROW,
-    SAME_EMAIL,
-    SAME_NAME,
-    newcomers,
-    personnel_name,
-)
+from rollcall.plans.contacts import with_address
+from rollcall.plans.roster import CONTACT_TO_ROW, SAME_EMAIL, SAME_NAME, newcomers, personnel_name
 from rollcall.plans.team import PERSON_TO_ROW, ROW_TO_PERSON, with_full_names
 
 # Among duplicates an active row survives; then these columns decide, each with nulls last.
@@ -153,11 +148,11 @@ def check_sealed_emails(sealed_fields: DataFrame, ring: KeyRing, roster: DataFra
 
     An email is hashed in the task that decrypts it, so its text never reaches a shuffle file.
     """
-    digest = F.unhex(F.sha2(address("email"), 256)).alias("digest")
+    digest = F.unhex(F.sha2("address", 256)).alias("digest")
     emails = sealed_fields.where(F.col("field_name") == "email")
     opened = decrypt_columns(emails, {"sealed": "email"}, ring)
-    personnel = opened.select("value_id", "employee_id", digest).dropna(subset=["digest"])
-    stored = roster.select(digest, "employee_id")
+    personnel = with_address(opened).select("value_id", "employee_id", digest)
+    stored = with_address(roster).select(digest, "employee_id")
     holders = stored.groupBy("digest").agg(
         F.count("*").alias("roster_rows"), F.count("employee_id").alias("linked_rows")
     )

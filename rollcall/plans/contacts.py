@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.people import clean_email, clean_phone, maiden_name
+from rollcall.functions.text import fold
 
 # Values of ``table_type``: the table that a contact's list feeds.
 ROSTER_GROUP = 0
@@ -34,6 +35,11 @@ def mailing_lists(entries: DataFrame) -> DataFrame:
     return entries.where((F.col("entry_type") == LIST_TYPE) & F.col("entry_name").isNotNull())
 
 
+def with_address(members: DataFrame) -> DataFrame:
+    """Keep the rows whose email can identify someone, and add it, folded, as ``address``."""
+    return members.where(F.col("email").contains("@")).withColumn("address", fold("email"))
+
+
 def tag_groups(
     entries: DataFrame, groups: Mapping[str, int] = SYNCED_LISTS, entry_type: str = LIST_TYPE
 ) -> DataFrame:

@@ -17,6 +17,8 @@ LOADED_COLUMNS = ("linenumber", "employee_id", "name", "email", "department", "h
 
 _LOADED_FIELDS = ("id", "name", "email", "department", "hired")
 _CHECKS = ("bad_id", "bad_name", "bad_date")
+_ID_PATTERN = r"\A[0-9]{1,18}\z"
+_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def content_hash() -> Column:
@@ -31,8 +33,8 @@ def check_records(files: DataFrame) -> DataFrame:
     written as yyyy-MM-dd. A file without records keeps one row, with a null ``linenumber``.
     """
     record_id, name, email, department, hired = map(field_value, _LOADED_FIELDS)
-    employee_id = F.when(record_id.rlike(r"\A[0-9]{1,18}\z"), record_id.try_cast("long"))
-    hired_on = F.when(hired.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), hired.try_cast("date"))
+    employee_id = F.when(record_id.rlike(_ID_PATTERN), record_id.try_cast("long"))
+    hired_on = F.when(hired.rlike(_DATE_PATTERN), hired.try_cast("date"))
     is_record = F.col("record_pos").isNotNull()
     return parse_xml(files, "xml_text", RECORD_PATH, _LOADED_FIELDS).select(
         *files.drop("xml_text").columns,
@@ -100,7 +102,8 @@ def merge_employees(employees: DataFrame, records: DataFrame) -> DataFrame:
     action = F.when(F.col("_updated"), "updated").otherwise("kept")
     stored = merged.withColumn("merge_action", action).drop("_updated")
     unknown = keep_absent(winners, employees, ["employee_id"])
-    return stored.unionByName(project_new_rows(unknown, stored.schema, {"merge_action": "inserted"}))
+    inserted = project_new_rows(unknown, stored.schema, {"merge_action": "inserted"})
+    return stored.unionByName(inserted)
 
 
 def _is_valid() -> Column:

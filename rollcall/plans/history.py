@@ -3,8 +3,8 @@
 A person is followed by their *address*: an email with an ``@``, folded for comparison. A list's
 *exports* are the dates on which it has any row; on other dates nobody joins or leaves it.
 
-Rows are first reduced to one per key and date. The arrays and windows below therefore hold at
-most one entry per calendar day, however many rows a list or an address has.
+The sets and windows below hold at most one entry per calendar day, however many rows a list or
+an address has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +21,7 @@ from rollcall.plans.contacts import (
     directory_members,
     mailing_lists,
     normalize_contacts,
+    with_address,
 )
 from rollcall.plans.roster import CONTACT_TO_ROW, ROW_TO_CONTACT
 from rollcall.sources.scratch import materialize
@@ -87,7 +88,7 @@ def contact_history(snapshots: DataFrame) -> DataFrame:
     """The periods in which each address had one name and phone, taken from all lists."""
     by_date = Window.partitionBy("address").orderBy("valid_from")
     days = (
-        _with_address(snapshots)
+        with_address(snapshots)
         .groupBy("address", F.col("snapshot_date").alias("valid_from"))
         .agg(_newest_details().alias("version"))
         .withColumn("previous", F.lag("version").over(by_date))
@@ -105,7 +106,7 @@ def contact_history(snapshots: DataFrame) -> DataFrame:
 def latest_contacts(snapshots: DataFrame) -> DataFrame:
     """Each address with its newest name and phone. Works on a stream as well."""
     return (
-        _with_address(snapshots)
+        with_address(snapshots)
         .groupBy("address")
         .agg(
             _newest_details().alias("version"),
@@ -150,15 +151,12 @@ def reconcile_lists(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     new = materialize(people(directory_members(keep_present(pages, last_exports, within))))
     current = semi_match_any(new, old, CONTACT_TO_ROW, "matched", within=within)
     current = current.withColumn("change", F.when(F.col("matched"), "stayed").otherwise("joined"))
-    gone = anti_match_any(old, new, ROW_TO_CONTACT, within=within).withColumn("change", F.lit("left"))
+    gone = anti_match_any(old, new, ROW_TO_CONTACT, within=within)
+    gone = gone.withColumn("change", F.lit("left"))
     shown = ["entry_name", "change", "email", "first_name", "maiden_name", "last_name"]
     return current.select(shown).unionByName(gone.select(shown))
 
 
-def _with_address(snapshots: DataFrame) -> DataFrame:
-    return snapshots.where(F.col("email").contains("@")).withColumn("address", address("email"))
-
-
 def _newest_details() -> Column:
     """Aggregate: the details from the latest export and arrival, the lowest of them on a tie."""
     age = [-F.unix_date("snapshot_date"), -F.unix_micros("received_at")]
@@ -168,10 +166,9 @@ def _newest_details() -> Column:
 def _spells(snapshots: DataFrame) -> DataFrame:
     """Membership spells, each with the export before it and whether it is the person's first."""
     sightings = (
-        mailing_lists(snapshots)
-        .groupBy("entry_name", address("email").alias("address"))
+        with_address(mailing_lists(snapshots))
+        .groupBy("entry_name", "address")
         .agg(F.sort_array(F.collect_set("snapshot_date")).alias("seen"))
-        .dropna(subset=["address"])
     )
     calendars = (
         mailing_lists(snapshots)

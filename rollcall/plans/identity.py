@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.people import address, full_name
+from rollcall.functions.people import full_name
 from rollcall.functions.text import fold, is_filled, null_if_any
 from rollcall.operators.frames import union_distinct
 from rollcall.operators.graph import chain_ends, connected_components
 from rollcall.operators.lookup import lookup
+from rollcall.plans.contacts import with_address
 from rollcall.sources.scratch import materialize
 
 
@@ -18,8 +19,8 @@ def identity_clusters(members: DataFrame, roster: DataFrame, team: DataFrame) ->
     """
 
     def pairs_of(people: DataFrame, name: Column) -> DataFrame:
-        known_as = null_if_any(fold(name), "")
-        return people.select(address("email").alias("address"), known_as.alias("name")).dropna()
+        named = with_address(people).select("address", fold(name).alias("name"))
+        return named.where(is_filled("name"))
 
     present = full_name("first_name", "last_name")
     former = F.when(is_filled("maiden_name"), full_name("first_name", "maiden_name"))

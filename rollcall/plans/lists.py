@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.people import address
 from rollcall.functions.text import fold
 from rollcall.operators.graph import loops, shortest_paths
 from rollcall.operators.lookup import keep_absent, lookup
 from rollcall.operators.ordering import running_sum
 from rollcall.operators.similarity import similar_sets
-from rollcall.plans.contacts import directory_members, mailing_lists
+from rollcall.plans.contacts import directory_members, mailing_lists, with_address
 from rollcall.sources.scratch import materialize
 
 
@@ -22,7 +21,8 @@ def number_members(pages: DataFrame) -> DataFrame:
     places = F.transform(
         "members",
         lambda member, position: F.when(
-            member.isNotNull(), F.struct(position.alias("member_pos"), member["email"].alias("email"))
+            member.isNotNull(),
+            F.struct(position.alias("member_pos"), member["email"].alias("email")),
         ),
     )
     filled = (
@@ -44,8 +44,8 @@ def number_members(pages: DataFrame) -> DataFrame:
 
 def list_addresses(pages: DataFrame) -> DataFrame:
     """``(entry_name, address)`` for the direct members of every list, repeats kept."""
-    members = directory_members(mailing_lists(pages))
-    return members.select("entry_name", address("email").alias("address")).dropna()
+    emails = mailing_lists(pages).select("entry_name", F.explode("members.email").alias("email"))
+    return with_address(emails).drop("email")
 
 
 def containment(pages: DataFrame) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.people import NO_EMAIL, NO_PHONE, address, full_name
+from rollcall.functions.people import NO_EMAIL, NO_PHONE, full_name
 from rollcall.functions.text import fold
-from rollcall.plans.contacts import mailing_lists
+from rollcall.plans.contacts import mailing_lists, with_address
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
@@ -39,12 +39,11 @@ def delivery_delays(snapshots: DataFrame) -> DataFrame:
 def list_reach(snapshots: DataFrame) -> DataFrame:
     """The estimated number of different addresses ever on each list, and on any list."""
     sketches = (
-        mailing_lists(snapshots)
-        .where(F.col("email").contains("@"))
+        with_address(mailing_lists(snapshots))
         .groupBy("entry_name")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_agg(address("email"), _HLL_BITS).alias("sketch"),
+            F.hll_sketch_agg("address", _HLL_BITS).alias("sketch"),
         )
     )
     total = sketches.select(
@@ -61,7 +60,8 @@ def hot_match_keys(snapshots: DataFrame, share: float = 0.002) -> DataFrame:
     """The emails, phones and names found on at least this share of all rows.
 
     A frequent-items sketch names at most ``1 / share`` suspects of each kind and misses none.
-    A second scan counts just those, so the countless rare keys are never shuffled.
+    A second scan counts just those, so the countless rare keys are never shuffled. Spark refuses
+    a share below 0.0001, which bounds the suspects that are broadcast.
     """
     keys = snapshots.select(
         fold(F.coalesce("email", F.lit(NO_EMAIL))).alias("email"),

@@ -15,9 +15,10 @@ from rollcall.operators.frames import project_new_rows
 from rollcall.operators.matching import MatchRule, anti_match_any, semi_match_any, update_from
 from rollcall.plans.contacts import ROSTER_GROUP, of_group
 
-# The stored row is on the left and the contact on the right.
-SAME_NAME = MatchRule(("first_name", "last_name"), ("first_name", "last_name"))
-FORMER_NAME = MatchRule(("first_name", "last_name"), ("first_name", "maiden_name"))
+# The stored row is on the left and the contact on the right. Surnames lead because they vary
+# more, which speeds up the sort in a join.
+SAME_NAME = MatchRule(("last_name", "first_name"), ("last_name", "first_name"))
+FORMER_NAME = MatchRule(("last_name", "first_name"), ("maiden_name", "first_name"))
 SAME_EMAIL = MatchRule(("email",), ("email",))
 ROW_TO_CONTACT = (SAME_NAME, FORMER_NAME, SAME_EMAIL)
 CONTACT_TO_ROW = tuple(rule.flipped() for rule in ROW_TO_CONTACT)

@@ -42,7 +42,8 @@ def as_last_changes(store: DataFrame) -> DataFrame:
 
 def live_settings(last: DataFrame) -> DataFrame:
     """Those of the ``last_changes`` that are puts and that no later clear has wiped out."""
-    clears = last.where(F.col("op") == CLEAR).select("store_id", F.col("last_seq").alias("_cleared"))
+    cleared_at = F.col("last_seq").alias("_cleared")
+    clears = last.where(F.col("op") == CLEAR).select("store_id", cleared_at)
     survives = F.col("_cleared").isNull() | (F.col("last_seq") > F.col("_cleared"))
     puts = last.where(F.col("op") == PUT)
     return lookup(puts, clears, ["store_id"]).where(survives).drop("op", "_cleared")
@@ -86,7 +87,8 @@ def open_settings(saved: DataFrame, ring: KeyRing) -> DataFrame:
 
 def setting_versions(store: DataFrame, changes: DataFrame) -> DataFrame:
     """Every value that a key ever had, from the change that set it to the one that ended it."""
-    log = materialize(effective_changes(changes).select(*KEY, "setting_value", "seq", "op").distinct())
+    effective = effective_changes(changes).select(*KEY, "setting_value", "seq", "op")
+    log = materialize(effective.distinct())
     change = F.struct("seq", "op")
     clear = F.when(F.col("op") == CLEAR, change)
 

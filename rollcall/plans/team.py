@@ -169,7 +169,8 @@ def turnover(team: DataFrame, contacts: DataFrame, policy: TeamPolicy = STANDARD
     joining = _newcomers(team, contacts, policy).select(
         F.lit(policy.team).alias("team"), F.col("copies").alias("joined")
     )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("active_before", "joined", "departed")]
+    figures = ("active_before", "joined", "departed")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in figures]
     teams = (
         stored.unionByName(joining, allowMissingColumns=True)
         .groupBy(F.coalesce(policy.compare("team"), F.lit("(none)")).alias("team_name"))
@@ -207,7 +208,8 @@ def unique_initials(team: DataFrame) -> DataFrame:
     )
     ranked = running_sum(claims, "claims", "earlier", order="member_id", by=["key"])
     suffix = F.when(F.col("earlier") > 0, F.concat(F.lit("-"), F.col("earlier") + 1)).otherwise("")
-    return ranked.select("member_id", "old_initials", F.concat("form", suffix).alias("new_initials"))
+    issued = F.concat("form", suffix).alias("new_initials")
+    return ranked.select("member_id", "old_initials", issued)
 
 
 def _newcomers(team: DataFrame, contacts: DataFrame, policy: TeamPolicy) -> DataFrame:

@@ -81,7 +81,7 @@ WITH RECURSIVE pairs AS (
     FROM (
         SELECT email, {WHOLE_NAME} AS spelled FROM {MEMBERS}
         UNION ALL SELECT email, {WHOLE_NAME} FROM roster
-        UNION ALL SELECT email, concat(first_name, ' ', maiden_name) FROM roster WHERE maiden_name <> ''
+        UNION ALL SELECT email, concat(first_name, ' ') || nullif(maiden_name, '') FROM roster
         UNION ALL SELECT email, full_name FROM team
     )
     WHERE address IS NOT NULL AND name <> ''
@@ -93,7 +93,8 @@ reach AS (
     FROM reach JOIN pairs a ON a.address = reach.other JOIN pairs b ON b.name = a.name
 )
 SELECT address, name, cluster_address, count(*) OVER (PARTITION BY cluster_address) AS cluster_size
-FROM pairs JOIN (SELECT address, min(other) AS cluster_address FROM reach GROUP BY 1) USING (address)
+FROM pairs
+JOIN (SELECT address, min(other) AS cluster_address FROM reach GROUP BY 1) USING (address)
 """
 
 SURNAME_CHAINS = f"""

@@ -20,7 +20,9 @@ LIST_ADDRESSES = f"""(
 )"""
 
 _PATHS = f"""
-edges AS (SELECT DISTINCT entry_name AS src, unnest(sublists) AS dst FROM address_book WHERE {IS_LIST}),
+edges (src, dst) AS (
+    SELECT DISTINCT entry_name, unnest(sublists) FROM address_book WHERE {IS_LIST}
+),
 paths (src, dst, steps) USING KEY (src, dst) AS (
     SELECT src, dst, 1 FROM edges WHERE dst IS NOT NULL
     UNION ALL
@@ -31,7 +33,9 @@ paths (src, dst, steps) USING KEY (src, dst) AS (
 
 
 def _cleaning_table(column: str, cleaned: str) -> str:
-    return f"SELECT {column}, {cleaned} AS cleaned, count(*) AS row_count FROM list_snapshots GROUP BY 1"
+    return f"""
+SELECT {column}, {cleaned} AS cleaned, count(*) AS row_count FROM list_snapshots GROUP BY 1
+"""
 
 
 DIRECTORY_MEMBERS = f"FROM {MEMBERS}"
@@ -39,7 +43,8 @@ DIRECTORY_MEMBERS = f"FROM {MEMBERS}"
 CONTACTS_EXTRACT = f"FROM {CONTACTS}"
 
 TAG_GROUPS = f"""
-SELECT page_no, entry_name, {TABLE_TYPE} AS table_type, coalesce(list_count(members), 0)::INT AS users
+SELECT page_no, entry_name, {TABLE_TYPE} AS table_type,
+       coalesce(list_count(members), 0)::INT AS users
 FROM address_book WHERE {IS_SYNCED}
 """
 

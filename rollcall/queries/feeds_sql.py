@@ -14,7 +14,8 @@ def _number(column: str) -> str:
 def _var(column: str) -> str:
     value = _number(column) if column in ("active", "employee_id") else _text(column)
     escaped = f"replace(replace(replace({value}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-    return f"""'    <var var_name="{column}">' || replace({escaped}, chr(13), '&#13;') || '</var>'"""
+    opening = f'    <var var_name="{column}">'
+    return f"'{opening}' || replace({escaped}, chr(13), '&#13;') || '</var>'"
 
 
 _ROSTER_COLUMNS = "active email first_name maiden_name last_name phone employee_id notes".split()

@@ -140,4 +140,6 @@ SELECT {_NEW_ROW} FROM winners c WHERE NOT EXISTS (FROM roster r WHERE {BY_NAME}
 
 PROJECT_NEW_ROWS = f"SELECT {_NEW_ROW} FROM {CONTACTS} WHERE table_type = 0"
 
-LOOKUP_NAME = f"SELECT first_name, maiden_name, last_name, {PERSONNEL_NAME} AS lookup_name FROM roster"
+LOOKUP_NAME = f"""
+SELECT first_name, maiden_name, last_name, {PERSONNEL_NAME} AS lookup_name FROM roster
+"""

@@ -22,12 +22,17 @@ DATABASE_QUERY = "FROM employees WHERE contractor IS NOT TRUE"
 TABLE_APPEND = f"""
 SELECT upload, row_number() OVER (PARTITION BY upload ORDER BY {_UPLOAD_ORDER}) - 1 AS linenumber,
        * EXCLUDE (upload)
-FROM (SELECT *, if(epoch_us(received_at) < epoch_us(snapshot_date + 1), 1, 2) AS upload FROM list_snapshots)
+FROM (
+    SELECT *, if(epoch_us(received_at) < epoch_us(snapshot_date + 1), 1, 2) AS upload
+    FROM list_snapshots
+)
 """
 
 TABLE_REPLACE = "SELECT email, first_name, last_name, employee_id FROM roster WHERE active = 1"
 
-TABLE_CREATE = f'SELECT row_number() OVER (ORDER BY {_INDEX_ORDER}) - 1 AS "index", * FROM employees'
+TABLE_CREATE = f"""
+SELECT row_number() OVER (ORDER BY {_INDEX_ORDER}) - 1 AS "index", * FROM employees
+"""
 
 UNION_DISTINCT = """
 SELECT email, first_name, maiden_name, last_name, phone FROM roster

@@ -77,14 +77,15 @@ def update_from(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_initials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The initials that each member of the team's list would get if they joined today."""
     data = Dataset(spark, data_dir)
-    return team.resolve_initials(_listed(data).select("email", "first_name", "last_name"), data["team"])
+    members = _listed(data).select("email", "first_name", "last_name")
+    return team.resolve_initials(members, data["team"])
 
 
 def initials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two- and three-letter initials on the team's list, with how many members share each."""
     short, long = (people.initials("first_name", "last_name", letters) for letters in (1, 2))
-    forms = _listed(Dataset(spark, data_dir)).groupBy(short.alias("short_form"), long.alias("long_form"))
-    return forms.count().withColumnRenamed("count", "members")
+    forms = _listed(Dataset(spark, data_dir)).groupBy(short, long)
+    return forms.count().toDF("short_form", "long_form", "members")
 
 
 def full_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ FROM team t"""
 
 
 _RECOGNISABLE = f"""(
-    FROM {STRICT_CONTACTS} WHERE table_type = 1 AND coalesce(email, first_name, last_name) IS NOT NULL
+    FROM {STRICT_CONTACTS}
+    WHERE table_type = 1 AND coalesce(email, first_name, last_name) IS NOT NULL
 )"""
 _STRICT_RULES = team_rules(former_name_counts="c.maiden_name <> ''")
 
@@ -97,7 +98,9 @@ claimed AS (
     FROM named
 )
 SELECT member_id, initials AS old_initials, form || if(k > 1, '-' || k, '') AS new_initials
-FROM (SELECT *, row_number() OVER (PARTITION BY {lower("form")} ORDER BY member_id) AS k FROM claimed)
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY {lower("form")} ORDER BY member_id) AS k FROM claimed
+)
 """
 
 SCOPE_FILTER = f"FROM team WHERE {_IS_MANAGED}"

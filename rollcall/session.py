@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle further down the plan.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Replays and graph searches run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

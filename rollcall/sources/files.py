@@ -38,9 +38,6 @@ class FileSystem:
         with closing(self._fs.create(self._path(path))) as stream:
             stream.write(text.encode())
 
-    def make_folder(self, path: str) -> None:
-        self._fs.mkdirs(self._path(path))
-
     def rename(self, source: str, target: str) -> None:
         """Rename in one step, never onto something that exists."""
         if self.exists(target):

@@ -176,6 +176,14 @@ class Warehouse:
         with self.transaction() as draft:
             draft.append(name, rows)
 
+    def unused_folders(self) -> list[str]:
+        """Data that the latest release does not need: replaced, or left by a job that was killed.
+
+        The library never deletes it. A retention job may, at a time when no job is running.
+        """
+        release, data = self.latest().to_json(), f"{self.root}/data"
+        return [f"{data}/{name}" for name in self._files.names(data) if name not in release]
+
     def _release_file(self, number: int) -> str:
         return f"{self.root}/releases/{number:012d}.json"
 

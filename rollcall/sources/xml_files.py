@@ -53,7 +53,9 @@ def xml_write(rows: DataFrame, folder: str, keep_falsy: bool = False) -> None:
             files.write_text(f"{folder}/{name}", f"<?xml {_DECLARATION}?>\n<records/>\n")
 
 
-def publish_export(warehouse: Warehouse, name: str, rows: DataFrame, keep_falsy: bool = False) -> str:
+def publish_export(
+    warehouse: Warehouse, name: str, rows: DataFrame, keep_falsy: bool = False
+) -> str:
     """Write an export that replaces the earlier one of that name when whole. Returns its folder."""
     with warehouse.transaction() as draft:
         folder = draft.new_folder()

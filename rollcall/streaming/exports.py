@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall import schemas
-from rollcall.functions.people import address
 from rollcall.plans import history
-from rollcall.plans.contacts import dated_contacts, mailing_lists
+from rollcall.plans.contacts import dated_contacts, mailing_lists, with_address
 from rollcall.plans.profiles import delay_seconds
 from rollcall.plans.roster import newcomers
 from rollcall.sources.warehouse import Draft, Warehouse
@@ -42,7 +41,7 @@ def ingest_contacts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 def alert_on_newcomers(
     warehouse: Warehouse, inbox: Inbox, roster_table: str = "roster"
 ) -> StreamingQuery:
-    """Add each member whom the roster does not know to ``NEWCOMER_ALERTS``, once, on first sight."""
+    """Add each member whom the roster does not know to ``NEWCOMER_ALERTS``, on first sight."""
 
     def write(draft: Draft, contacts: DataFrame) -> None:
         people = contacts.drop("snapshot_date", "phone").distinct()
@@ -62,7 +61,8 @@ def track_latest_contacts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
 def track_departures(warehouse: Warehouse, inbox: Inbox, grace_days: int = 7) -> StreamingQuery:
     """Keep in ``DEPARTURES`` who has been missing from a list for the grace period.
 
-    An entry is withdrawn when its person returns, or when a late row closes the gap.
+    An entry is withdrawn when its person returns, or when a late row closes the gap. Each new
+    export ages everyone absent from it, so departures are derived afresh from the last sightings.
     """
 
     def write(draft: Draft, updated: DataFrame) -> None:
@@ -81,7 +81,7 @@ def monitor_list_sizes(warehouse: Warehouse, inbox: Inbox, late_hours: int = 48)
     keys = LIST_SIZES.keys
 
     def write(draft: Draft, rows: DataFrame) -> None:
-        addresses = rows.select(*keys, address("email").alias("address")).dropna()
+        addresses = with_address(rows).select(*keys, "address")
         new_addresses = append_unseen(draft, _COUNTED_ADDRESSES, addresses, "snapshot_date")
         arrived = rows.groupBy(*keys).agg(
             F.count("*").alias("row_count"),
@@ -91,7 +91,8 @@ def monitor_list_sizes(warehouse: Warehouse, inbox: Inbox, late_hours: int = 48)
         gained = new_addresses.groupBy(*keys).agg(F.count("*").alias("addresses"))
         shares = arrived.unionByName(gained, allowMissingColumns=True)
         if draft.has(LIST_SIZES.name):
-            shares = shares.unionByName(LIST_SIZES.read(draft).join(arrived, list(keys), "left_semi"))
+            so_far = LIST_SIZES.read(draft).join(arrived, list(keys), "left_semi")
+            shares = shares.unionByName(so_far)
         counts = ("row_count", "addresses", "late_rows")
         totals = shares.groupBy(*keys).agg(
             *[F.zeroifnull(F.sum(count)).alias(count) for count in counts],

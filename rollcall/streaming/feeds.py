@@ -31,5 +31,6 @@ def load_arriving_feeds(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
         missing = files.where(F.col("xml_text").isNull())
         load_feeds(draft, new.unionByName(missing), RECORDS_BY_CONTENT, file_key="content_hash")
 
-    files = inbox.read(warehouse.spark, schemas.XML_FILES).withColumn("content_hash", content_hash())
+    landed = inbox.read(warehouse.spark, schemas.XML_FILES)
+    files = landed.withColumn("content_hash", content_hash())
     return publish_batches(files, inbox, warehouse, RECORDS_BY_CONTENT, write)

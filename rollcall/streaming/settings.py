@@ -13,7 +13,9 @@ from rollcall.sources.warehouse import Release, Warehouse
 from rollcall.streaming.runner import Inbox, publish_batches
 from rollcall.streaming.sinks import KeyedTable
 
-_LAST_CHANGES = KeyedTable("merged_settings", settings.KEY)
+MERGED_SETTINGS = "merged_settings"
+
+_LAST_CHANGES = KeyedTable(MERGED_SETTINGS, settings.KEY)
 
 
 def follow_changes(
@@ -21,11 +23,11 @@ def follow_changes(
 ) -> StreamingQuery:
     """Merge arriving changes into the stores, which on the first start are ``initial_table``."""
     with warehouse.transaction() as draft:
-        if not draft.has(_LAST_CHANGES.name):
+        if not draft.has(MERGED_SETTINGS):
             stored = draft.read(initial_table).select(*settings.KEY, "setting_value")
             _LAST_CHANGES.upsert(draft, settings.as_last_changes(stored))
     last = settings.last_changes(inbox.read(warehouse.spark, schemas.SETTING_CHANGES))
-    return publish_batches(last, inbox, warehouse, _LAST_CHANGES.name, _LAST_CHANGES.upsert)
+    return publish_batches(last, inbox, warehouse, MERGED_SETTINGS, _LAST_CHANGES.upsert)
 
 
 def current_settings(release: Release) -> DataFrame:

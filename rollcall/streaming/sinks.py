@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.lookup import keep_absent
 from rollcall.sources.warehouse import Draft, Release
 
-_RELEASE = "_release"
+_LAYER = "_layer"
 
 
 @dataclass(frozen=True)
@@ -25,32 +25,29 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Insert rows with unique keys, or replace the stored ones. Null keys equal each other."""
-        draft.append(self.name, _stamped(rows, draft))
-        if len(draft.folders(self.name)) >= self.max_layers:
-            draft.replace(self.name, _stamped(self.read(draft), draft))
+        layer = len(draft.folders(self.name)) if draft.has(self.name) else 0
+        draft.append(self.name, rows.withColumn(_LAYER, F.lit(layer)))
+        if layer + 1 >= self.max_layers:
+            draft.replace(self.name, self.read(draft).withColumn(_LAYER, F.lit(0)))
 
     def read(self, release: Release) -> DataFrame:
         layers = release.read(self.name)
-        values = F.struct(*layers.drop(_RELEASE, *self.keys).columns)
-        newest = layers.groupBy(*self.keys).agg(F.max_by(values, _RELEASE).alias("newest"))
-        return newest.select(*self.keys, "newest.*")
+        values = layers.drop(_LAYER, *self.keys).columns
+        newest = [F.max_by(name, _LAYER).alias(name) for name in values]
+        return layers.groupBy(*self.keys).agg(*newest)
 
 
 def append_unseen(
-    draft: Draft, table: str, rows: DataFrame, date_column: str | None = None
+    draft: Draft, table: str, rows: DataFrame, by_date: str | None = None
 ) -> DataFrame:
     """Append the distinct rows that a table lacks, and return them.
 
     Repeats can come any time later, so ``dropDuplicates`` would have to keep the whole table as
-    state. With ``date_column`` the table has a part per date, and only those of the batch are read.
+    state. With ``by_date`` the table has a part per date, and only those of the batch are read.
     """
-    part = F.col(date_column).cast("string") if date_column else None
+    part = F.col(by_date).cast("string") if by_date else None
     unseen = rows.distinct()
     if draft.has(table):
-        dates = None if part is None else [date for (date,) in rows.select(part).distinct().collect()]
+        dates = [date for (date,) in rows.select(part).distinct().collect()] if by_date else None
         unseen = keep_absent(unseen, draft.read(table, dates), rows.columns, nulls_match=True)
     return draft.append(table, unseen, part)
-
-
-def _stamped(rows: DataFrame, draft: Draft) -> DataFrame:
-    return rows.withColumn(_RELEASE, F.lit(draft.number).cast("long"))

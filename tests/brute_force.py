@@ -52,27 +52,32 @@ def by_date(snapshots):
 
 
 def has_surname(contact, row, surname):
-    return same(contact["first_name"], row["first_name"]) and same(contact[surname], row["last_name"])
+    same_first_name = same(contact["first_name"], row["first_name"])
+    return same_first_name and same(contact[surname], row["last_name"])
 
 
 def is_listed(contact, row):
     by_name = contact["table_type"] == 0 and has_surname(contact, row, "last_name")
-    return by_name or has_surname(contact, row, "maiden_name") or same(contact["email"], row["email"])
+    by_email = same(contact["email"], row["email"])
+    return by_name or by_email or has_surname(contact, row, "maiden_name")
 
 
 def newcomers(roster, contacts):
-    return [c for c in contacts if c["table_type"] == 0 and not any(is_listed(c, r) for r in roster)]
+    own = [contact for contact in contacts if contact["table_type"] == 0]
+    return [contact for contact in own if not any(is_listed(contact, row) for row in roster)]
 
 
 def sync_roster(roster, contacts, employees):
     if not contacts:
         return roster
     columns = "active email first_name maiden_name last_name phone employee_id notes".split()
-    added = [{name: c.get(name) for name in columns} | {"active": 1} for c in newcomers(roster, contacts)]
+    unknown = newcomers(roster, contacts)
+    added = [{name: contact.get(name) for name in columns} | {"active": 1} for contact in unknown]
     rows = [dict(row) for row in roster + added]
     for row in rows:
         surname = row["last_name"] if row["maiden_name"] is None else row["maiden_name"]
-        ids = {e["employee_id"] for e in employees if same(e["name"], joined(row["first_name"], surname))}
+        filed_as = joined(row["first_name"], surname)
+        ids = {e["employee_id"] for e in employees if same(e["name"], filed_as)}
         if ids:
             row["employee_id"] = min(ids - {None}, default=None)
         names = [
@@ -94,7 +99,7 @@ def sync_team_strictly(team, contacts):
         return team
 
     def matches(contact, row):
-        surnames = [contact["last_name"]] + ([contact["maiden_name"]] if contact["maiden_name"] else [])
+        surnames = [contact["last_name"], *filter(None, [contact["maiden_name"]])]
         by_name = any(same(row["full_name"], joined(contact["first_name"], s)) for s in surnames)
         return by_name or same(row["email"], contact["email"])
 
@@ -123,7 +128,8 @@ def edit_distance(left, right):
     for row, a in enumerate(left, 1):
         current = [row]
         for column, b in enumerate(right, 1):
-            current.append(min(previous[column] + 1, current[-1] + 1, previous[column - 1] + (a != b)))
+            replaced = previous[column - 1] + (a != b)
+            current.append(min(previous[column] + 1, current[-1] + 1, replaced))
         previous = current
     return previous[-1]
 

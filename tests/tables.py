@@ -71,10 +71,11 @@ LAYOUTS = {
     "key_ring": {"key_id": LONG, "key_bytes": pa.binary(), "issued_on": DATE},
 }
 
-FIRST_NAMES = ["Ann", "ANN", "ann ", " Ann", "Bo", "Éva", "Éva", "İda", "𝒜l", "A B", "", None]
+FIRST_NAMES = ["Ann", "ANN", "ann ", " Ann", "Bo", "Éva", "E\u0301va", "İda", "𝒜l", "A B", "", None]
 LAST_NAMES = ["Lee", "LEE  ", "Le", "Cole", "Ruiz", "Groß", "Ng\t", "Wu", "Ito", "😀", " ", "", None]
-PHONES = ["555-0101", " 555-0101\r\n", "- (555) 0102 x7\x1f", "None", "-", "", None]
-NOTES = ["a & <b>\r\n", " ", " padded​ ", "bell\x07", "\x07", "0", "", None]
+ODD_EMAILS = ["ß@x", "none", "", None]
+PHONES = ["555-0101", " 555-0101\r\n", "-\u00a0(555) 0102 x7\x1f", "None", "-", "", None]
+NOTES = ["a & <b>\r\n", " ", "\u2003padded\u200b ", "bell\x07", "\x07", "0", "", None]
 LISTS = ["strategic"] * 3 + ["CostAssurance"] * 3 + ["Strategic", "a", "b", "c", "d", "", None]
 TEAMS = ["CAT", "cat ", "Audit", "DART/CARP", " CAT", "Sales", "(none)", None]
 PEOPLE_XML = [
@@ -86,10 +87,10 @@ PEOPLE_XML = [
     '<person id="5"><name>Eve</name><hired>2021-2-3</hired></person>',
     '<person id="6"><name>Old</name><hired>1500-01-01</hired><department> </department></person>',
     '<person id="6"><name>Zero</name><hired>0000-01-01</hired></person>',
-    '<person id="٣"><name> </name><hired/></person>',
+    '<person id="٣"><name>\u00a0</name><hired/></person>',
     '<person id="1234567890123456789"><name>Long</name></person>',
     '<person id=" 77&#10;">\r\n <lead><person id="8"><name>Boss</name></person></lead></person>',
-    '<person xmlns:s="urn:s" s:id="9" id="99" department="D"><s:name>N</s:name><name>M</name></person>',
+    '<person xmlns:s="urn:s" s:id="9" id="99" department="D" name="M"><s:name>N</s:name></person>',
     '<person xmlns="urn:s" id="10"><name>Hidden</name></person>',
     "<person/>",
     "<header><name>Not a person</name></header>",
@@ -106,7 +107,7 @@ def awkward_tables(seed):
 
     def email():
         plain = f"p{rng.randrange(40)}@x.test"
-        return pick([plain, plain, plain.upper(), f"{plain} ", f" {plain}", "ß@x", "none", "", None])
+        return pick([plain, plain, plain.upper(), f"{plain} ", f" {plain}", *ODD_EMAILS])
 
     def name():
         return f"{pick(FIRST_NAMES) or ''} {pick(LAST_NAMES) or ''}" if rng.random() < 0.9 else None
@@ -116,7 +117,9 @@ def awkward_tables(seed):
         return email(), pick(FIRST_NAMES), display, pick(LAST_NAMES), pick(PHONES)
 
     def stored():
-        return email(), pick(FIRST_NAMES), pick([None, pick(LAST_NAMES)]), pick(LAST_NAMES), pick(PHONES)
+        address = email()
+        names = pick(FIRST_NAMES), pick([None, pick(LAST_NAMES)]), pick(LAST_NAMES)
+        return address, *names, pick(PHONES)
 
     def some(make, count):
         rows = [make() for _ in range(count)]
@@ -136,7 +139,8 @@ def awkward_tables(seed):
     def page(number):
         members = some(lambda: pick([member(), member(), pick(regulars), None]), rng.randrange(9))
         sublists = pick([None, [], [pick(LISTS)], [pick(LISTS), "unknown"]])
-        return number, entry_type(), pick(LISTS), pick([members] * 5 + [None, [(None,) * 5]]), sublists
+        entry = entry_type(), pick(LISTS)
+        return number, *entry, pick([members] * 5 + [None, [(None,) * 5]]), sublists
 
     def team_row():
         status = pick(["Active", "Active", "ACTIVE ", "InActive", None])
@@ -151,14 +155,18 @@ def awkward_tables(seed):
         op = pick(["put"] * 12 + ["delete"] * 3 + ["clear", "PUT", None])
         when = pick([None, START + timedelta(hours=rng.randrange(99))])
         key = pick(["a", "A", "a ", "b", "", None])
-        return seq, pick([1, 1, 1, 2, 3, 4, 9]), when, op, key, pick(NOTES), pick([True, False, None])
+        store = pick([1, 1, 1, 2, 3, 4, 9])
+        return seq, store, when, op, key, pick(NOTES), pick([True, False, None])
+
+    def document():
+        return f"<staff>{''.join(rng.choices(PEOPLE_XML, k=pick(range(6))))}</staff>"
 
     def item():
         values = [pick([value, value, value, 7, ["x"]]) for value in member()]
         return pick([json.dumps(dict(zip(MEMBER.split(), values)))] * 3 + [pick(BROKEN_JSON)])
 
     regulars = [member() for _ in range(40)] + [(None,) * 5]
-    documents = some(lambda: f"<staff>{''.join(rng.choices(PEOPLE_XML, k=pick(range(6))))}</staff>", 30)
+    documents = some(document, 30)
     changes = [change(seq) for seq in rng.sample(range(-20, 10**6), 120)]
     buckets = ["contacts"] * 5 + ["Contacts", "default", "a/b c", ""]
     return {
@@ -172,7 +180,7 @@ def awkward_tables(seed):
             (number, pick(["hr", "", None]), START + timedelta(days=pick(range(5))), text)
             for number, text in enumerate(documents + BROKEN_XML * 2)
         ],
-        "setting_store": [(store, key, pick(NOTES)) for store in range(6) for key in ("a", "c", "")],
+        "setting_store": [(n, key, pick(NOTES)) for n in range(6) for key in ("a", "c", "")],
         "setting_changes": changes + changes[:20],
         "error_store": [(pick(buckets), n // 5, n % 5, item()) for n in range(100)],
         "sealed_fields": [(n, an_id(), "email", an_id(), b"x" * n, None, None) for n in range(40)],

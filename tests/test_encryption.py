@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.sealing import seal, unseal
 from rollcall.jobs.key_rotation import rotate_table
-from rollcall.operators.encryption import KeyRing, encrypt_columns, key_usage, rotate_keys
+from rollcall.operators.encryption import (
+    KeyRing,
+    decrypt_with_outcome,
+    encrypt_columns,
+    key_usage,
+    rotate_keys,
+)
 from rollcall.plans import settings
 from rollcall.queries import audits, encryption, settings_sql
 from rollcall.queries.dataset import Dataset
@@ -49,7 +55,8 @@ def sealed_dir(spark, tmp_path_factory):
 
 def test_the_format_is_standard_aes_gcm(spark):
     # Test case 14 of the GCM specification: key, nonce and text are all zero bytes.
-    sealed = bytes(12) + bytes.fromhex("cea7403d4d606b6e074ec5d3baf39d18d0d1c8a799996bf0265b98b5d48ab919")
+    ciphertext, tag = "cea7403d4d606b6e074ec5d3baf39d18", "d0d1c8a799996bf0265b98b5d48ab919"
+    sealed = bytes(12) + bytes.fromhex(ciphertext + tag)
     assert spark.range(1).select(unseal(F.lit(sealed), F.lit(bytes(32)))).first()[0] == "\0" * 16
 
 
@@ -79,7 +86,16 @@ def test_unreadable_values_are_reported(spark, sealed_dir):
     rows = sorted(encryption.decrypt_columns(spark, sealed_dir).collect())
     texts = ["Ann@x.test ", "ann@x.test", "", "é@x.test", "bo@x.test"]
     assert [row.plain_text for row in rows] == texts + [None] * 6
-    assert [row.outcome for row in rows] == ["ok"] * 5 + ["missing"] + ["no_key"] * 2 + ["corrupt"] * 3
+    failures = ["missing"] + ["no_key"] * 2 + ["corrupt"] * 3
+    assert [row.outcome for row in rows] == ["ok"] * 5 + failures
+
+
+def test_a_large_ring_opens_the_same_values(spark, sealed_dir):
+    data = Dataset(spark, sealed_dir)
+    spare_keys = spark.range(100, 300).select("id", F.unhex(F.md5(F.bin("id"))), F.current_date())
+    large = KeyRing(data["key_ring"].union(spare_keys))
+    expected = decrypt_with_outcome(data["sealed_fields"], data.key_ring())
+    assert bag(decrypt_with_outcome(data["sealed_fields"], large)) == bag(expected)
 
 
 def test_each_side_of_a_comparison_uses_its_own_key(spark, sealed_dir):
@@ -96,15 +112,18 @@ def test_sealed_emails_confirm_or_dispute_links(spark, sealed_dir):
 def test_rotation_changes_no_text_and_leaves_nothing_to_rotate(spark, warehouse, request, folder):
     data_dir = request.getfixturevalue(folder)
     ring = Dataset(spark, data_dir).key_ring()
-    texts = dict(encryption.decrypt_columns(spark, data_dir).select("value_id", "plain_text").collect())
+    opened = encryption.decrypt_columns(spark, data_dir)
+    texts = dict(opened.select("value_id", "plain_text").collect())
     attach(warehouse, data_dir, "sealed_fields")
     with warehouse.transaction() as draft:
-        receipt = {row.value_id: row for row in rotate_table(draft, "sealed_fields", ring).collect()}
+        rotated = rotate_table(draft, "sealed_fields", ring)
+    receipt = {row.value_id: row for row in rotated.collect()}
 
     expected = []
     for old in read_rows(data_dir, "sealed_fields"):
         new, text = receipt[old["value_id"]], texts[old["value_id"]]
-        assert new.text_sha256 == (None if text is None else hashlib.sha256(text.encode()).hexdigest())
+        digest = None if text is None else hashlib.sha256(text.encode()).hexdigest()
+        assert new.text_sha256 == digest
         if text is None or old["key_id"] == ring.newest_id:
             assert new.outcome == ("skipped" if text is None else "current")
             expected.append(old)
@@ -118,7 +137,8 @@ def test_rotation_changes_no_text_and_leaves_nothing_to_rotate(spark, warehouse,
 
 
 def test_a_key_is_retirable_once_no_readable_value_needs_it(spark, sealed_dir):
-    assert bag(encryption.key_usage(spark, sealed_dir)) == bag([(1, 10, 2, False), (2, 4, 2, False)])
+    usage = encryption.key_usage(spark, sealed_dir)
+    assert bag(usage) == bag([(1, 10, 2, False), (2, 4, 2, False)])
     data = Dataset(spark, sealed_dir)
     rotated = rotate_keys(data["sealed_fields"], data.key_ring())
     usage = key_usage(rotated, data.key_ring(), [("sealed", "key_id")])

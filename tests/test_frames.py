@@ -69,7 +69,8 @@ def test_identical_rows_are_numbered_in_several_blocks(spark):
 def test_running_values_cross_block_borders(spark):
     rng = random.Random(2)
     positions = sorted(rng.sample(range(-50, 200), 150)) + [2**62 + n for n in range(50)]
-    rows = [(at, rng.choice(["a", "a", "b", None]), rng.choice([None, *range(99)])) for at in positions]
+    groups, values = ["a", "a", "b", None], [None, *range(99)]
+    rows = [(at, rng.choice(groups), rng.choice(values)) for at in positions]
     table = small_frame(spark, rng.sample(rows, len(rows)), "at bigint, g string, v int")
 
     overall = running_sum(table, "v", "before", order="at").select("at", "before")

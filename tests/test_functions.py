@@ -23,7 +23,7 @@ def apply(spark, function, values):
         (people.clean_phone, {" (555) 555-0100 ": "(555) 5550100", "- 1\n": "1", None: "None"}),
         (people.address, {" A@X ": " a@x", "NONE": None, None: None}),
         (people.phone_digits, {"(555) 01-٣ x2": "555012", "None": None}),
-        (text.fold, {" ÉVA  ": " éva", "A\t": "a\t", "İ": "i̇", "ΟΔΟΣ": "οδος"}),
+        (text.fold, {" ÉVA  ": " éva", "A\t": "a\t", "İ": "i\u0307", "ΟΔΟΣ": "οδος"}),
     ],
 )
 def test_cleaning(spark, function, cases):
@@ -46,7 +46,7 @@ def test_names_count_null_parts_as_empty(spark):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(text.WHITE_SPACE + "a​﻿à😀"), min_size=20))
+@given(st.lists(st.text(text.WHITE_SPACE + "a\u200b\ufeffà😀"), min_size=20))
 def test_strip_agrees_with_python(spark, values):
     assert apply(spark, text.strip, values) == [value.strip() for value in values]
 

@@ -48,7 +48,8 @@ def test_a_saved_model_can_be_loaded(warehouse, trained):
     with warehouse.transaction() as draft:
         match_model.save(draft, trained[0])
     loaded = match_model.load(warehouse.latest())
-    assert (loaded.coefficients, loaded.intercept) == (trained[0].coefficients, trained[0].intercept)
+    assert loaded.coefficients == trained[0].coefficients
+    assert loaded.intercept == trained[0].intercept
 
 
 def test_pairs_are_scored_even_without_any_decision(reviews):
@@ -58,10 +59,12 @@ def test_pairs_are_scored_even_without_any_decision(reviews):
 
 def test_proposed_links_score_as_high_as_the_best_of_all_pairs(spark, data_dir, trained):
     data, model = Dataset(spark, data_dir), trained[0]
-    members = newcomers(data["roster"], data.contacts()).withColumn("member", match_model.profile(*PERSON))
+    unknown = newcomers(data["roster"], data.contacts())
+    members = unknown.withColumn("member", match_model.profile(*PERSON))
     records = data["roster"].select(F.collect_list(match_model.profile(*PERSON))).scalar()
     all_pairs = members.withColumn("records", records).withColumn("record", F.explode("records"))
-    best = match_model.score_pairs(model, all_pairs).groupBy(*PERSON).agg(F.max("score").alias("score"))
+    scored = match_model.score_pairs(model, all_pairs)
+    best = scored.groupBy(*PERSON).agg(F.max("score").alias("score"))
     expected = bag(best.where("score >= 0.1"))
     proposed = propose_links(model, data["roster"], data.contacts(), min_score=0.1)
     assert expected
@@ -80,15 +83,17 @@ def test_match_weights_agree_with_a_fit_over_single_pairs(spark, data_dir):
     def likelihood(pair, probabilities):
         return math.prod(p if agreed else 1 - p for agreed, p in zip(pair, probabilities))
 
-    pairs = [[agrees(row, field) for field in fields] for row in read_rows(data_dir, "match_reviews")]
+    rows = read_rows(data_dir, "match_reviews")
+    pairs = [[agrees(row, field) for field in fields] for row in rows]
     share, m, u = 0.5, [0.9] * 4, [0.1] * 4
     for _ in range(25):
-        odds = np.array([share * likelihood(p, m) / ((1 - share) * likelihood(p, u)) for p in pairs])
+        odds = share / (1 - share) * np.array([likelihood(p, m) / likelihood(p, u) for p in pairs])
         match, other = odds / (1 + odds), 1 / (1 + odds)
         estimates = match.mean(), np.average(pairs, 0, match), np.average(pairs, 0, other)
         share, m, u = (np.clip(estimate, 0.000001, 0.999999) for estimate in estimates)
 
-    found = {name: values for name, *values in learned.learned_match_weights(spark, data_dir).collect()}
+    weights = learned.learned_match_weights(spark, data_dir).collect()
+    found = {name: values for name, *values in weights}
     assert found == {
         field: pytest.approx([share, a, b, math.log2(a / b), math.log2((1 - a) / (1 - b))])
         for field, a, b in zip(fields, m, u)
@@ -97,7 +102,8 @@ def test_match_weights_agree_with_a_fit_over_single_pairs(spark, data_dir):
 
 def test_former_surnames_score_high_and_first_names_low(spark, larger_dir):
     members = members_of(read_rows(larger_dir, "address_book"))
-    firsts, lasts = ({(m[part] or "").lower() for m in members} for part in ("first_name", "last_name"))
+    firsts = {(member["first_name"] or "").lower() for member in members}
+    lasts = {(member["last_name"] or "").lower() for member in members}
     rows = learned.learned_maiden_or_middle(spark, larger_dir).collect()
     assert np.mean([row.surname_score >= 0.5 for row in rows if row.bracketed_rows]) >= 0.85
     assert np.mean([r.surname_score < 0.5 for r in rows if r.middle_word in firsts - lasts]) >= 0.85
@@ -109,6 +115,7 @@ def test_middle_words_are_counted(spark, data_dir):
         pieces = (member["display_name"] or "").split(" ")
         if len(pieces) == 3 and (word := re.sub("[()]", "", pieces[1]).lower()):
             brackets.setdefault(word, []).append(pieces[1].startswith("("))
-    scored = learned.learned_maiden_or_middle(spark, data_dir).where("surname_score BETWEEN 0 AND 1")
+    scored = learned.learned_maiden_or_middle(spark, data_dir)
+    scored = scored.where("surname_score BETWEEN 0 AND 1")
     expected = [(word, len(flags), sum(flags)) for word, flags in brackets.items()]
     assert bag(scored.drop("surname_score")) == bag(expected)

@@ -27,7 +27,8 @@ def test_batches_keep_their_borders_and_ids_are_not_reused(spark, warehouse, cap
         taken = quarantine_drain(draft)
         assert quarantine_drain(draft).isEmpty()
         quarantine_append(draft, items(spark, "e4"), "other/bucket")
-    assert bag(taken) == bag([("default", 1, 0, None), ("default", 1, 1, "e2"), ("default", 2, 0, "e3")])
+    expected = [("default", 1, 0, None), ("default", 1, 1, "e2"), ("default", 2, 0, "e3")]
+    assert bag(taken) == bag(expected)
     assert warehouse.read(TABLE).collect() == [("other/bucket", 3, 0, "e4")]
 
 

@@ -19,4 +19,5 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     if sql := expected_sql(QUERIES[name]):
         assert_matches_sql(result, empty_dir, sql)
     else:
-        assert result.collect() == ([("total", "(all)", 0, 0)] if name == "approx_list_reach" else [])
+        totals = [("total", "(all)", 0, 0)] if name == "approx_list_reach" else []
+        assert result.collect() == totals

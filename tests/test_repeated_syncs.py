@@ -1,4 +1,5 @@
 import json
+from itertools import pairwise
 
 import pytest
 
@@ -23,7 +24,10 @@ def settled_roster(data_dir):
     rows, employees = read_rows(data_dir, "roster"), read_rows(data_dir, "employees")
     contacts = contacts_of(members_of(read_rows(data_dir, "address_book")))
     runs = 0
-    while runs < 10 and bag(synced := brute_force.sync_roster(rows, contacts, employees)) != bag(rows):
+    while runs < 10:
+        synced = brute_force.sync_roster(rows, contacts, employees)
+        if bag(synced) == bag(rows):
+            break
         rows, runs = synced, runs + 1
     return [row | {"changing_runs": runs} for row in rows]
 
@@ -75,7 +79,7 @@ def test_syncing_until_stable(spark, data_dir):
     ids=["circle", "long chain", "rows that trade places"],
 )
 def test_surnames_that_keep_changing(spark, tmp_path, surnames, stored, changing_runs):
-    members = [("a@x", "Al", f"Al ({old}) {new}", new, "1") for old, new in zip(surnames, surnames[1:])]
+    members = [("a@x", "Al", f"Al ({old}) {new}", new, "1") for old, new in pairwise(surnames)]
     tables = {
         "address_book": [(1, "EX", "strategic", members, None)],
         "roster": [(1, "A@X", "Al", maiden, last, "1", None, None) for maiden, last in stored],
@@ -90,7 +94,8 @@ def test_surnames_that_keep_changing(spark, tmp_path, surnames, stored, changing
 def test_strict_syncs_set_unrecognisable_contacts_aside(spark, warehouse, tmp_path):
     members = [(None, None, "Room 1", None, "1"), (None, "Al", "Al", None, "2")]
     pages = [(1, "EX", "strategic", members, None), (2, "EX", "CostAssurance", members, None)]
-    data_dir = write_tables(tmp_path, {"address_book": pages, "roster": [], "team": [], "employees": []})
+    tables = {"address_book": pages, "roster": [], "team": [], "employees": []}
+    data_dir = write_tables(tmp_path, tables)
     attach(warehouse, data_dir, "roster", "team", "employees")
     contacts = Dataset(spark, data_dir).contacts(keep_nulls=True)
     with warehouse.transaction() as draft:

@@ -27,6 +27,7 @@ def versions(spark, awkward_dir):
 
 @pytest.mark.parametrize("position", [0, 70, -1])
 def test_a_store_can_be_read_as_of_any_change(awkward_dir, versions, position):
-    store, changes = read_rows(awkward_dir, "setting_store"), read_rows(awkward_dir, "setting_changes")
+    store = read_rows(awkward_dir, "setting_store")
+    changes = read_rows(awkward_dir, "setting_changes")
     seq = sorted(change["seq"] for change in changes)[position]
     assert bag(settings.settings_as_of(versions, seq)) == bag(replayed(store, changes, seq))

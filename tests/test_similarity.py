@@ -23,7 +23,8 @@ def texts_and_misspellings(seed, letters, lengths, most_edits):
     for text in originals * 6:
         for _ in range(rng.randint(0, most_edits(text))):
             at = rng.randint(0, len(text))
-            text = text[:at] + rng.choice(["", rng.choice(letters)]) + text[at + rng.randint(0, 1) :]
+            inserted, removed = rng.choice(["", rng.choice(letters)]), rng.randint(0, 1)
+            text = text[:at] + inserted + text[at + removed :]
         misspelled.append(text)
     return set(originals), set(misspelled)
 

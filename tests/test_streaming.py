@@ -102,7 +102,7 @@ def test_resent_files_are_neither_loaded_nor_rejected_again(warehouse, deliver):
     texts = ['<staff><person id="1" name="Ann"/><person name="Bo"/></staff>', "<staff>", None]
     deliver(feeds.load_arriving_feeds, [(n, "hr", NOW, texts[n]) for n in range(3)], "xml_files")
     forget_last_commit(warehouse)
-    deliver(feeds.load_arriving_feeds, [(n + 3, "it", NOW, texts[n]) for n in range(2)], "xml_files")
+    deliver(feeds.load_arriving_feeds, [(n + 3, "it", NOW, texts[n]) for n in (0, 1)], "xml_files")
     assert [row.name for row in warehouse.read(feeds.RECORDS_BY_CONTENT).collect()] == ["Ann"]
     rejects = [(0, 1, "bad_id"), (1, None, "malformed"), (2, None, "missing")]
     assert bag(warehouse.read(REJECTS_TABLE)) == bag(rejects)

@@ -32,9 +32,9 @@ def test_a_failed_write_leaves_the_old_table_and_no_files(spark, warehouse):
     warehouse.replace("t", spark.range(2))
     before = set(local(warehouse.root).rglob("*"))
     with pytest.raises(Exception, match="broken row"):
-        warehouse.replace("t", spark.range(9).where(F.assert_true(F.expr("id < 8"), "broken row").isNull()))
+        warehouse.replace("t", spark.range(9).where("assert_true(id < 8, 'broken row') IS NULL"))
     assert ids(warehouse.read("t")) == [0, 1]
-    assert set(local(warehouse.root).rglob("*.json")) <= before
+    assert set(local(warehouse.root).rglob("*")) == before
 
 
 def test_a_reader_keeps_its_release_while_the_table_is_replaced(spark, warehouse):
@@ -43,6 +43,7 @@ def test_a_reader_keeps_its_release_while_the_table_is_replaced(spark, warehouse
     warehouse.replace("t", old.where("id = 1").withColumn("extra", F.lit("x")))
     assert ids(old) == [0, 1, 2]
     assert warehouse.read("t").collect() == [(1, "x")]
+    assert list(map(local, warehouse.unused_folders())) == [local(old.inputFiles()[0]).parent]
 
 
 def test_the_second_of_two_writers_fails(spark, warehouse):
@@ -63,7 +64,8 @@ def test_appends_go_by_column_name_and_must_fit(spark, warehouse):
     rows = spark.range(1).withColumn("text", F.lit("x"))
     warehouse.append("t", rows)
     warehouse.append("t", rows.select("text", "id"))
-    for unfit in (rows.drop("text"), rows.withColumn("more", F.lit(1)), rows.withColumn("id", rows.text)):
+    wider, retyped = rows.withColumn("more", F.lit(1)), rows.withColumn("id", rows.text)
+    for unfit in (rows.drop("text"), wider, retyped):
         with pytest.raises(SchemaError):
             warehouse.append("t", unfit)
     assert warehouse.read("t").collect() == [(0, "x"), (0, "x")]

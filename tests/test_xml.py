@@ -104,7 +104,8 @@ def test_merge(spark, data_dir):
     for file in read_rows(data_dir, "xml_files"):
         if (records := records_of(file)) is not None:
             layers = enumerate([{"action": "load", "feed": file["feed"]}, *records], -1)
-            pairs = [(k, (v, at)) for at, layer in layers for k, v in layer.items() if v is not None]
+            entries = [(k, (v, at)) for at, layer in layers for k, v in layer.items()]
+            pairs = [(name, entry) for name, entry in entries if entry[0] is not None]
             expected += [(file["doc_id"], name, *won) for name, won in first_wins(pairs).items()]
     assert bag(feeds.xml_merge(spark, data_dir)) == bag(expected)
 
@@ -126,8 +127,10 @@ def test_validate(spark, data_dir):
         text, records = file["xml_text"], records_of(file)
         outcome = "missing" if text is None else "malformed" if records is None else "ok"
         found = [faults(record) for record in records or []]
-        counts = [sum(check in each for each in found) for check in ("bad_id", "bad_name", "bad_date")]
-        earlier = [f["doc_id"] for f in files if f["xml_text"] == text and f["doc_id"] < file["doc_id"]]
+        checks = ("bad_id", "bad_name", "bad_date")
+        counts = [sum(check in each for each in found) for check in checks]
+        copies = [other["doc_id"] for other in files if other["xml_text"] == text]
+        earlier = [doc_id for doc_id in copies if doc_id < file["doc_id"]]
         original = min(earlier) if earlier and text is not None else None
         expected.append((file["doc_id"], outcome, len(found), found.count([]), *counts, original))
     assert bag(feeds.xml_validate(spark, data_dir)) == bag(expected)
@@ -140,7 +143,7 @@ def test_employee_upsert(spark, data_dir):
     expected = [(*row, "kept") for row in stored if row[0] not in winners]
     for number, (name, unit, hired) in winners.items():
         rows = [row for row in stored if row[0] == number]
-        updated = [(number, name, unit or row[2], hired or row[3], *row[4:], "updated") for row in rows]
+        updated = [(number, name, unit or r[2], hired or r[3], *r[4:], "updated") for r in rows]
         expected += updated or [(number, name, unit, hired, None, None, "inserted")]
     assert bag(feeds.xml_employee_upsert(spark, data_dir)) == bag(expected)
 
@@ -209,7 +212,8 @@ def test_falsy_values_are_left_out_unless_kept(spark):
 
 def test_an_export_replaces_the_last_and_every_file_is_a_document(spark, warehouse):
     publish_export(warehouse, "numbers", spark.range(100))
-    folder = publish_export(warehouse, "numbers", spark.range(0, 8, numPartitions=4).where("id > 5"))
+    mostly_empty_partitions = spark.range(0, 8, numPartitions=4).where("id > 5")
+    folder = publish_export(warehouse, "numbers", mostly_empty_partitions)
     assert bag(read_export(warehouse.latest(), "numbers")) == bag([("6",), ("7",)])
     files = list(Path(folder.removeprefix("file:")).glob("*.xml"))
     assert len(files) == 2
