@@ -7,6 +7,7 @@ negative: agreeing on more never makes a match less likely, which ``roster_links
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
@@ -88,7 +89,7 @@ def train_and_score(reviews: DataFrame) -> tuple[LogisticRegressionModel, DataFr
     folds = [*range(_FOLDS), None]
     training = [counts.where(~F.col("fold").eqNullSafe(fold)) for fold in folds]
     with ThreadPoolExecutor(len(folds)) as pool:
-        models = list(pool.map(_fit, training))
+        models = list(pool.map(inheritable_thread_target(reviews.sparkSession)(_fit), training))
     by_fold = [F.when(F.col("fold").eqNullSafe(f), _probability(m)) for f, m in zip(folds, models)]
     scored = described.select("review_id", "same_person", F.coalesce(*by_fold).alias("score"))
     return models[-1], scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -20,6 +20,11 @@ from rollcall.sources.scratch import materialize
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
+# Windows hash blocks to tasks, which evens out if there are several for each. The limit keeps
+# the quantile sketch that finds the cuts small.
+_BLOCKS_PER_PARTITION = 8
+_MAX_BLOCKS = 10_000
+
 
 def row_ordinal(
     rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 0
@@ -87,15 +92,15 @@ def _preceding(partition: Sequence[str], order: Column) -> WindowSpec:
 
 def _in_blocks(rows: DataFrame, order: str) -> DataFrame:
     """Add ``_block``, which rises with ``order`` and cuts the rows into about equal shares."""
-    count = shuffle_partitions(rows.sparkSession)
-    cuts = rows.approxQuantile(order, [share / count for share in range(count)], 0.25 / count)
+    count = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
+    cuts = rows.approxQuantile(order, [share / count for share in range(count)], 0.5 / count)
     splits = [-inf, *sorted(set(cuts or [0.0])), inf]
     blocks = Bucketizer(splits=splits, inputCol=order, outputCol="_bucket").transform(rows)
     return blocks.withColumn("_block", F.col("_bucket").cast("int")).drop("_bucket")
 
 
 def _sum_of_earlier_blocks(blocks: DataFrame, value: Column) -> Column:
-    """Collects one number per block, so never more than there are shuffle partitions."""
+    """Collects one number per block. How many there are depends on settings, not on data."""
     totals = dict(blocks.groupBy("_block").agg(F.sum(value)).collect())
     in_order = [totals.get(block) or 0 for block in range(max(totals, default=0))]
     return F.get(F.lit(np.cumsum([0, *in_order])), "_block")

@@ -68,18 +68,20 @@ def similar_trigrams(left: DataFrame, right: DataFrame, threshold: float) -> Dat
         lookup(trigrams, frequencies, ["trigram"])
         .groupBy("is_left", "text")
         .agg(rarest_first["id"].alias("tokens"))
+        .withColumn("number", F.monotonically_increasing_id())
     )
     lefts, rights = (ranked.where(side).drop("is_left") for side in ("is_left", "NOT is_left"))
     candidates = _join_signatures(
         _rare_combinations(lefts, threshold), _rare_combinations(rights, threshold)
     )
-    runs = (
+    pairs = (
         candidates.distinct()
-        .join(lefts.toDF("left", "a"), "left")
-        .join(rights.toDF("right", "b"), "right")
+        .toDF("left_number", "right_number")
+        .join(lefts.toDF("left", "a", "left_number"), "left_number")
+        .join(rights.toDF("right", "b", "right_number"), "right_number")
     )
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    measured = runs.select("left", "right", similarity.alias("similarity"))
+    measured = pairs.select("left", "right", similarity.alias("similarity"))
     return measured.where(F.col("similarity") >= threshold)
 
 
@@ -179,7 +181,7 @@ def _rare_combinations(ranked: DataFrame, threshold: float) -> DataFrame:
         .withColumn("classes", F.pow(F.lit(2), "bits").cast("int"))
         .withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
         .select(
-            "text",
+            "number",
             F.col("bits").alias("signature"),
             F.filter(front, lambda token: F.pmod(token, "classes") == F.col("class")).alias("pool"),
             F.lit(-1).alias("taken"),
@@ -189,10 +191,10 @@ def _rare_combinations(ranked: DataFrame, threshold: float) -> DataFrame:
         rows = (
             rows.select("*", F.posexplode("pool").alias("position", "token"))
             .where(F.col("position") > F.col("taken"))
-            .select("text", F.xxhash64("signature", "token"), "pool", "position")
+            .select("number", F.xxhash64("signature", "token"), "pool", "position")
             .toDF(*rows.columns)
         )
-    return rows.select("text", "signature")
+    return rows.select("number", "signature")
 
 
 def _sketches(members: DataFrame) -> DataFrame:

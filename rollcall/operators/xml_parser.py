@@ -42,7 +42,7 @@ def flat_fields(record: ElementTree.Element) -> dict[str, str]:
 
 def var_fields(record: ElementTree.Element) -> dict[str, str]:
     """The values of a record in the ``<var var_name="...">`` layout."""
-    return {var.get("var_name"): var.text or "" for var in record.iterfind("var[@var_name]")}
+    return {var.attrib["var_name"]: var.text or "" for var in record}
 
 
 def parse_batches(

@@ -11,6 +11,9 @@ from rollcall.plans.contacts import mailing_lists, with_address
 _HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
+# One task merges the frequent-items sketches, so there must not be one per file split.
+_MAX_SKETCHES = 4_000
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -68,10 +71,8 @@ def hot_match_keys(snapshots: DataFrame, share: float = 0.002) -> DataFrame:
         fold(F.coalesce("phone", F.lit(NO_PHONE))).alias("phone"),
         fold(full_name("first_name", "last_name")).alias("name"),
     )
-    # One task merges the sketches, so there is one per core rather than one per file split.
-    cores = snapshots.sparkSession.sparkContext.defaultParallelism
     suspects = (
-        keys.coalesce(cores)
+        keys.coalesce(_MAX_SKETCHES)
         .freqItems(keys.columns, share)
         .toDF(*keys.columns)
         .unpivot([], keys.columns, "kind", "suspects")

@@ -52,6 +52,7 @@ class TeamPolicy:
         who has no former surname.
     """
 
+    # The defaults are the team codes and the position that the stored team table uses.
     team: str = "CAT"
     position: str = "Member"
     managed_teams: tuple[str, ...] = ("CDA", "DART", "DART/CARP", "Audit", "PFA", "CARP", "CAT")

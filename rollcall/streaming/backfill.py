@@ -26,6 +26,7 @@ def backfill(
     """Land ``history`` in the inbox in equal spans of time, running the job after each.
 
     Every run resumes from the checkpoint of the one before, and so does the live job afterwards.
+    A second backfill of the same rows is a second delivery of them.
     """
     time = F.col(time_column).cast("timestamp").cast("long")
     first, last = history.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()

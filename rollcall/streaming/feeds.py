@@ -18,16 +18,16 @@ def load_arriving_feeds(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Append the valid records of each new content to ``RECORDS_BY_CONTENT``.
 
     A file that is sent again, under any id or feed, is recognised by its hash before it is
-    parsed. Only hashes are grouped, so a flood of copies moves no XML between executors.
+    parsed. Copies are counted out by hash and id alone, so a flood of them burdens no task.
     """
 
     def write(draft: Draft, files: DataFrame) -> None:
-        firsts = files.dropna(subset=["xml_text"]).groupBy("content_hash").agg(
-            F.min("doc_id").alias("doc_id")
-        )
+        hashes = files.dropna(subset=["content_hash"]).groupBy("content_hash")
+        firsts = hashes.agg(F.min("doc_id").alias("doc_id"))
         if draft.has(LOADED_FILES):
             firsts = firsts.join(draft.read(LOADED_FILES), "content_hash", "left_anti")
-        new = files.join(draft.append(LOADED_FILES, firsts), "doc_id", "left_semi")
+        firsts = draft.append(LOADED_FILES, firsts)
+        new = files.join(firsts, firsts.columns, "left_semi").dropDuplicates(firsts.columns)
         missing = files.where(F.col("xml_text").isNull())
         load_feeds(draft, new.unionByName(missing), RECORDS_BY_CONTENT, file_key="content_hash")
 

@@ -52,6 +52,12 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["larger", "awkward"])
+def estimated_dir(request):
+    """Like ``data_dir``, with enough rows for estimates to differ from exact counts."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -57,6 +57,12 @@ def test_pairs_are_scored_even_without_any_decision(reviews):
     assert {0 <= row.score <= 1 for row in scores.collect()} == {True}
 
 
+def test_odd_pairs_and_labels_all_get_a_score(spark, awkward_dir):
+    scored = learned.learned_match_scores(spark, awkward_dir).where("score BETWEEN 0 AND 1")
+    given = Dataset(spark, awkward_dir)["match_reviews"].select("review_id", "same_person")
+    assert bag(scored.select(given.columns)) == bag(given)
+
+
 def test_proposed_links_score_as_high_as_the_best_of_all_pairs(spark, data_dir, trained):
     data, model = Dataset(spark, data_dir), trained[0]
     unknown = newcomers(data["roster"], data.contacts())

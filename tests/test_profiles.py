@@ -4,9 +4,9 @@ from rollcall.queries import history, history_sql
 from tests.helpers import assert_matches_sql, bag, run_sql
 
 
-def test_reach_is_close_to_the_true_count(spark, larger_dir):
-    truth = sorted(bag(run_sql(larger_dir, history_sql.EXACT_LIST_REACH).to_pylist()))
-    estimates = sorted(history.approx_list_reach(spark, larger_dir).collect())
+def test_reach_is_close_to_the_true_count(spark, estimated_dir):
+    truth = sorted(bag(run_sql(estimated_dir, history_sql.EXACT_LIST_REACH).to_pylist()))
+    estimates = sorted(history.approx_list_reach(spark, estimated_dir).collect())
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
     for estimate, (*_, reach) in zip(estimates, truth):
         assert abs(estimate.reach - reach) <= max(2, 0.05 * reach)
@@ -17,15 +17,14 @@ def test_hot_keys_are_found_among_thousands_of_rare_ones(spark, larger_dir):
     assert_matches_sql(hot_keys, larger_dir, history_sql.APPROX_HOT_MATCH_KEYS)
 
 
-def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, awkward_dir, larger_dir):
-    for data_dir in (awkward_dir, larger_dir):
-        truth = dict(zip(*run_sql(data_dir, history_sql.SORTED_DELAYS).to_pydict().values()))
-        rows = history.approx_delivery_delay(spark, data_dir).collect()
-        assert sorted(row.snapshot_date for row in rows) == sorted(truth)
-        for day, count, *estimates, longest in rows:
-            delays = truth[day]
-            assert (count, longest) == (len(delays), delays[-1])
-            for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):
-                assert estimate in delays
-                assert bisect_left(delays, estimate) / count <= quantile + 0.005
-                assert bisect_right(delays, estimate) / count >= quantile - 0.005
+def test_delay_quantiles_are_real_delays_of_about_the_right_rank(spark, estimated_dir):
+    truth = dict(zip(*run_sql(estimated_dir, history_sql.SORTED_DELAYS).to_pydict().values()))
+    rows = history.approx_delivery_delay(spark, estimated_dir).collect()
+    assert sorted(row.snapshot_date for row in rows) == sorted(truth)
+    for day, count, *estimates, longest in rows:
+        delays = truth[day]
+        assert (count, longest) == (len(delays), delays[-1])
+        for quantile, estimate in zip((0.5, 0.95, 0.99), estimates):
+            assert estimate in delays
+            assert bisect_left(delays, estimate) / count <= quantile + 0.005
+            assert bisect_right(delays, estimate) / count >= quantile - 0.005

@@ -10,6 +10,7 @@ from rollcall.queries import audits, directory, directory_sql
 from tests import brute_force
 from tests.brute_force import edit_distance, fold, jaccard, joined, trigrams
 from tests.helpers import bag, read_rows, run_sql
+from tests.tables import write_tables
 
 
 def column(spark, values):
@@ -65,6 +66,24 @@ def test_similar_lists_are_found_with_their_true_similarity(spark, larger_dir):
     assert bag(directory.approx_similar_lists(spark, larger_dir)) == bag(truth.to_pylist())
 
 
+def test_lists_are_compared_by_the_real_addresses_on_all_their_pages(spark, tmp_path):
+    entries = [
+        ("EX", "a", ["x@t", "y@t", None]),
+        ("EX", "B", ["X@T ", "none"]),
+        ("EX", "B", ["y@t", "y@t"]),
+        ("SMTP", "c", ["x@t", "y@t"]),
+        ("EX", None, ["x@t", "y@t"]),
+        ("EX", "d", [""]),
+        ("EX", "e", [""]),
+    ]
+    pages = [
+        (number, kind, name, [None] + [(email, *[None] * 4) for email in emails], None)
+        for number, (kind, name, emails) in enumerate(entries)
+    ]
+    data_dir = write_tables(tmp_path, {"address_book": pages})
+    assert directory.approx_similar_lists(spark, data_dir).collect() == [("B", "a", 1.0)]
+
+
 def test_misspelled_newcomers(spark, data_dir):
     def names(people):
         folded = [(fold(person["first_name"]), fold(person["last_name"])) for person in people]

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rollcall.jobs.feeds import REJECTS_TABLE
 from rollcall.jobs.replay import last_applied
@@ -90,6 +91,26 @@ def test_half_an_export_deactivates_nobody(warehouse, empty_dir, deliver):
     assert late.bucket == roster.LATE_BUCKET and "straggler" in late.item
 
 
+def test_a_polling_job_takes_one_file_per_batch(warehouse, tmp_path):
+    for name in ("ann", "bo"):
+        (tmp_path / "inbox" / name).mkdir(parents=True)
+        write_tables(tmp_path / "inbox" / name, {"list_snapshots": [listed(1, name)]})
+    inbox = Inbox(str(tmp_path / "inbox"), poll_every="100 milliseconds", files_per_batch=1)
+    query = exports.ingest_contacts(warehouse, inbox)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.latest().number == warehouse.read(exports.DATED_CONTACTS).count() == 2
+
+
+def test_a_lost_checkpoint_is_an_error_rather_than_skipped_data(warehouse, deliver):
+    with warehouse.transaction() as draft:
+        draft.marks[f"{exports.DATED_CONTACTS}.last_batch"] = 5
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        deliver(exports.ingest_contacts, [listed(1, "ann")])
+
+
 def test_a_late_row_withdraws_a_departure(warehouse, deliver):
     deliver(exports.track_departures, [listed(1, "ann"), listed(8, "bo")])
     assert [row.address for row in warehouse.read(exports.DEPARTURES).collect()] == ["ann@x.test"]
@@ -100,7 +121,8 @@ def test_a_late_row_withdraws_a_departure(warehouse, deliver):
 def test_resent_files_are_neither_loaded_nor_rejected_again(warehouse, deliver):
     # The second text is cut off on purpose.
     texts = ['<staff><person id="1" name="Ann"/><person name="Bo"/></staff>', "<staff>", None]
-    deliver(feeds.load_arriving_feeds, [(n, "hr", NOW, texts[n]) for n in range(3)], "xml_files")
+    first_delivery = [(n, "hr", NOW, texts[n]) for n in (0, 0, 1, 2)]
+    deliver(feeds.load_arriving_feeds, first_delivery, "xml_files")
     forget_last_commit(warehouse)
     deliver(feeds.load_arriving_feeds, [(n + 3, "it", NOW, texts[n]) for n in (0, 1)], "xml_files")
     assert [row.name for row in warehouse.read(feeds.RECORDS_BY_CONTENT).collect()] == ["Ann"]
