@@ -1,33 +1,44 @@
-"""Strict reading of JSON objects."""
+"""Strict reading of JSON objects.
 
+Spark's ``from_json`` is lenient by design: it reads on after a syntax error, ignores trailing
+text and turns numbers into strings. Telling damaged items from sound ones needs the opposite,
+so this is Python on Arrow batches.
+"""
+
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
-
-from rollcall.functions.columns import ColumnOrName, as_column
+from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_text"
+from rollcall.functions.columns import ColumnOrName
 
 
 def json_strings(text: ColumnOrName, keys: Sequence[str]) -> Column:
     """A struct of an object's string values; null unless the text is exactly one valid object.
 
     A missing key, or a value of any other type, gives a null field. Of repeated keys the last
-    counts. ``from_json`` ignores whatever follows the first value, so the text is parsed as the
-    first of two array elements. The second holds the text's own digest, which the text cannot
-    contain: finding it in its place proves that the parser consumed all of the text.
+    counts. Half a surrogate pair, which JSON can spell but UTF-8 cannot hold, becomes ``?``.
     """
-    text = as_column(text)
-    digest = F.sha2(text, 256)
-    fields = [StructField(key, VariantType()) for key in keys] + [StructField(_END, StringType())]
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), digest, F.lit('"}]'))
-    parsed = F.from_json(wrapped, ArrayType(StructType(fields)), _STRICT)
-    found = F.get(parsed, 0)
-    strings = [
-        F.when(F.schema_of_variant(found[key]) == "STRING", found[key].cast("string")).alias(key)
-        for key in keys
-    ]
-    return F.when(found.isNotNull() & (F.get(parsed, 1)[_END] == digest), F.struct(*strings))
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def strings_of(item: str | None) -> dict[str, bytes] | None:
+        try:
+            value = json.loads(item or "", parse_int=float, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return None
+        if not isinstance(value, dict):
+            return None
+        found = (key for key in keys if isinstance(value.get(key), str))
+        return {key: value[key].encode(errors="replace") for key in found}
+
+    @F.arrow_udf(StructType([StructField(key, StringType()) for key in keys]))
+    def read_objects(items: pa.Array) -> pa.Array:
+        layout = pa.struct(dict.fromkeys(keys, pa.string()))
+        return pa.array([strings_of(item) for item in items.to_pylist()], layout)
+
+    return read_objects(text)

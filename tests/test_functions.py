@@ -71,6 +71,9 @@ def test_json_is_read_as_strictly_as_python_reads_it(spark):
         '{"a": "tab\there"}',
         '{"a": "x", "c": "\\q"}',
         '{"a": 01}',
+        '{"a": [}]}',
+        '{"b": "\t}',
+        '{"a": "x", "a": {"b": {"b": [], "b": "y"}}}',
         '{"a": NaN}',
         "{}",
         "null",
@@ -87,3 +90,8 @@ def test_json_is_read_as_strictly_as_python_reads_it(spark):
 
     parsed = apply(spark, lambda column: json_strings(column, ["a", "b"]), items)
     assert dict(zip(items, parsed)) == {item: expected(item) for item in items}
+
+
+def test_json_that_utf8_cannot_hold_does_not_stop_the_job(spark):
+    items = ['{"a": "x\\ud800"}', "[" * 100_000, None]
+    assert apply(spark, lambda column: json_strings(column, ["a"]), items) == [("x?",), None, None]
