@@ -73,7 +73,13 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
 def _sync(spark: SparkSession, args: Namespace) -> None:
     """Apply an export of the address book to the roster and the team table."""
     sync_settings = SyncSettings(
-        args.export, _names(args), args.export_format, args.export_id, _lists(args), _policy(args)
+        export_path=args.export,
+        tables=_names(args),
+        export_format=args.export_format,
+        export_id=args.export_id,
+        lists=_lists(args),
+        team_policy=_policy(args),
+        strict=args.strict,
     )
     sync_directory(Warehouse(spark, args.warehouse), sync_settings).show()
 
@@ -89,8 +95,8 @@ def _sync_database(spark: SparkSession, args: Namespace) -> None:
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Catch both tables up with the dated exports that they have not seen."""
     warehouse, snapshots = Warehouse(spark, args.warehouse), spark.read.parquet(args.snapshots)
-    replay_roster(warehouse, snapshots, _names(args))
-    replay_team(warehouse, snapshots, _names(args))
+    replay_roster(warehouse, snapshots, _names(args), _lists(args))
+    replay_team(warehouse, snapshots, _names(args), _lists(args))
 
 
 def _load_xml(spark: SparkSession, args: Namespace) -> None:
@@ -180,6 +186,7 @@ def _parser() -> ArgumentParser:
     command("unused", _unused, "warehouse")
     sync = command("sync", _sync, "warehouse", "export")
     sync.add_argument("--export-id", help="the name under which to record the export as applied")
+    sync.add_argument("--strict", action="store_true", help="turn the rules' pitfalls off")
     database = command("sync-database", _sync_database, "url", "export")
     database.add_argument("--properties", type=Path, help="a file of KEY=VALUE lines for JDBC")
     replay = command("replay", _replay, "warehouse", "snapshots")
@@ -197,13 +204,13 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="a new folder for the result; by default, print some rows")
 
+    default_lists = {group: name for name, group in SYNCED_LISTS.items()}
     for subparser in (sync, database, replay):
         for table in ("roster", "team", "employees"):
             subparser.add_argument(f"--{table}", default=table, metavar="TABLE")
-    default_lists = {group: name for name, group in SYNCED_LISTS.items()}
-    for subparser in (sync, database):
-        subparser.add_argument("--export-format", default="parquet")
         subparser.add_argument("--roster-list", default=default_lists[ROSTER_GROUP])
         subparser.add_argument("--team-list", default=default_lists[TEAM_GROUP])
+    for subparser in (sync, database):
+        subparser.add_argument("--export-format", default="parquet")
         subparser.add_argument("--add-once", action="store_true", help="one team row per newcomer")
     return parser

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.jobs.sync import DEFAULT_NAMES, TableNames, sync_roster_table, sync_team_table
+from rollcall.functions.text import Comparison, fold
+from rollcall.jobs import sync
+from rollcall.jobs.sync import DEFAULT_NAMES, TableNames
 from rollcall.operators.frames import small_frame
 from rollcall.plans.contacts import SYNCED_LISTS, export_contacts
 from rollcall.plans.team import STANDARD, TeamPolicy
@@ -35,6 +37,8 @@ class SyncSettings:
     export_id: the name under which the export is recorded as applied. By default it is derived
         from the export's files, so a restart finds it and a new delivery does not.
     lists: the mailing lists to read, each with the group of the table that it feeds.
+    strict: sync each table with its own list only, and skip it if that list is empty. Missing
+        emails then match nobody, and unrecognisable contacts go to the error store.
     """
 
     export_path: str
@@ -42,7 +46,9 @@ class SyncSettings:
     export_format: str = "parquet"
     export_id: str | None = None
     lists: Mapping[str, int] = field(default_factory=SYNCED_LISTS.copy)
+    roster_compare: Comparison = fold
     team_policy: TeamPolicy = STANDARD
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if not self.export_path or not self.lists:
@@ -59,6 +65,8 @@ def sync_directory(
     told of each finished stage, for a progress display or a heartbeat.
     """
     spark, names = warehouse.spark, settings.tables
+    write_roster = sync.sync_roster_strictly if settings.strict else sync.sync_roster_table
+    write_team = sync.sync_team_strictly if settings.strict else sync.sync_team_table
 
     def reached(stage: str) -> None:
         log.info("Sync of %s: %s", settings.export_path, stage)
@@ -76,12 +84,12 @@ def sync_directory(
             log.info("Export %s has been applied before; nothing to do", export_id)
             return _report(draft, export_id)
 
-        with staged(export_contacts(pages, settings.lists)) as contacts:
+        with staged(export_contacts(pages, settings.lists, keep_nulls=settings.strict)) as contacts:
             counts = {"contacts": contacts.count()}
             reached(CONTACTS_STAGED)
-            counts |= sync_roster_table(draft, contacts, names)
+            counts |= write_roster(draft, contacts, names, settings.roster_compare)
             reached(ROSTER_WRITTEN)
-            counts |= sync_team_table(draft, contacts, names, settings.team_policy)
+            counts |= write_team(draft, contacts, names, settings.team_policy)
             reached(TEAM_WRITTEN)
         rows = [(export_id, step, count) for step, count in counts.items()]
         report = small_frame(spark, rows, "export_id string, step string, row_count bigint")

@@ -5,14 +5,14 @@ therefore goes on with the next date, and one that is started twice changes noth
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.jobs.sync import DEFAULT_NAMES, TableNames, sync_roster_table, sync_team_strictly
-from rollcall.plans.contacts import TEAM_GROUP, dated_contacts, of_group
+from rollcall.plans.contacts import SYNCED_LISTS, TEAM_GROUP, dated_contacts, of_group
 from rollcall.sources.scratch import scratch_folder
 from rollcall.sources.warehouse import Draft, Release, Warehouse
 
@@ -25,18 +25,24 @@ log = logging.getLogger(__name__)
 
 
 def replay_roster(
-    warehouse: Warehouse, snapshots: DataFrame, names: TableNames = DEFAULT_NAMES
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    names: TableNames = DEFAULT_NAMES,
+    lists: Mapping[str, int] = SYNCED_LISTS,
 ) -> None:
     """Sync the roster with every export that is newer than the last one applied."""
     sync = partial(sync_roster_table, names=names)
-    _replay(warehouse, names.roster, dated_contacts(snapshots), sync)
+    _replay(warehouse, names.roster, dated_contacts(snapshots, lists), sync)
 
 
 def replay_team(
-    warehouse: Warehouse, snapshots: DataFrame, names: TableNames = DEFAULT_NAMES
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    names: TableNames = DEFAULT_NAMES,
+    lists: Mapping[str, int] = SYNCED_LISTS,
 ) -> None:
     """Likewise for the team table, strictly, so ids and initials follow the order of joining."""
-    contacts = of_group(dated_contacts(snapshots, keep_nulls=True), TEAM_GROUP)
+    contacts = of_group(dated_contacts(snapshots, lists, keep_nulls=True), TEAM_GROUP)
     _replay(warehouse, names.team, contacts, partial(sync_team_strictly, names=names))
 
 

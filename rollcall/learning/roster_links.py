@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollcall.learning.match_model import NAME_FORMS, profile, score_pairs, spelled, stem
 from rollcall.operators.frames import spread
 from rollcall.operators.lookup import lookup
-from rollcall.operators.similarity import within_two_edits
+from rollcall.operators.similarity.edits import within_two_edits
 from rollcall.plans.roster import newcomers
 from rollcall.sources.scratch import materialize
 

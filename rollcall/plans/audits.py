@@ -9,7 +9,8 @@ from rollcall.functions.text import exact, fold, null_if_any
 from rollcall.operators.encryption import KeyRing, decrypt_columns
 from rollcall.operators.lookup import keep_absent, lookup
 from rollcall.operators.matching import MatchRule, anti_match_any, count_matches, semi_match_any
-from rollcall.operators.similarity import similar_trigrams, within_two_edits
+from rollcall.operators.similarity.edits import within_two_edits
+from rollcall.operators.similarity.trigrams import similar_trigrams
 from rollcall.plans.contacts import with_address
 from rollcall.plans.roster import CONTACT_TO_ROW, SAME_EMAIL, SAME_NAME, newcomers, personnel_name
 from rollcall.plans.team import PERSON_TO_ROW, ROW_TO_PERSON, with_full_names

@@ -7,6 +7,8 @@ The sets and windows below hold at most one entry per calendar day, however many
 an address has.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,14 +31,16 @@ from rollcall.sources.scratch import materialize
 _DETAILS = ("first_name", "last_name", "phone")
 
 
-def guard_exports(snapshots: DataFrame, min_share: float = 0.5) -> DataFrame:
+def guard_exports(
+    snapshots: DataFrame, min_share: float = 0.5, lists: Mapping[str, int] = SYNCED_LISTS
+) -> DataFrame:
     """Per date: would a sync run, and would a missing or shrunken list deactivate people?
 
     A list has shrunk if it is below ``min_share`` of its size when it last had any members.
     """
 
     def contacts_of(group: int) -> Column:
-        names = [name for name, tag in SYNCED_LISTS.items() if tag == group]
+        names = [name for name, tag in lists.items() if tag == group]
         return F.count_if((F.col("entry_type") == LIST_TYPE) & F.col("entry_name").isin(names))
 
     earlier = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)

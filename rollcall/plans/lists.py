@@ -7,7 +7,7 @@ from rollcall.functions.text import fold
 from rollcall.operators.graph import loops, shortest_paths
 from rollcall.operators.lookup import keep_absent, lookup
 from rollcall.operators.ordering import running_sum
-from rollcall.operators.similarity import similar_sets
+from rollcall.operators.similarity.sets import similar_sets
 from rollcall.plans.contacts import mailing_lists, with_address
 from rollcall.sources.scratch import materialize
 

@@ -5,7 +5,7 @@ the contact's present or former one. Newcomers are added and leavers marked inac
 roster, the team table never sees anybody renamed or reactivated.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,9 +65,12 @@ class TeamPolicy:
         """The values of the rows that a sync may deactivate."""
         return {"status": (ACTIVE,), "team": self.managed_teams}
 
+    def strict(self) -> "TeamPolicy":
+        return replace(self, fan_out=False, match_first_name_alone=False)
+
 
 STANDARD = TeamPolicy()
-STRICT = TeamPolicy(fan_out=False, match_first_name_alone=False)
+STRICT = STANDARD.strict()
 
 
 def with_full_names(people: DataFrame, policy: TeamPolicy = STANDARD) -> DataFrame:

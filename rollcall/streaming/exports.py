@@ -4,13 +4,15 @@ Exports come days late and are sent again, so there is no watermark: no row is e
 being late, and neither batching nor restarts change a result.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall import schemas
 from rollcall.plans import history
-from rollcall.plans.contacts import dated_contacts, mailing_lists, with_address
+from rollcall.plans.contacts import SYNCED_LISTS, dated_contacts, mailing_lists, with_address
 from rollcall.plans.profiles import delay_seconds
 from rollcall.plans.roster import newcomers
 from rollcall.sources.warehouse import Draft, Warehouse
@@ -28,18 +30,23 @@ _COUNTED_ADDRESSES = "counted_addresses"
 _SECONDS_PER_HOUR = 3_600
 
 
-def ingest_contacts(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+def ingest_contacts(
+    warehouse: Warehouse, inbox: Inbox, lists: Mapping[str, int] = SYNCED_LISTS
+) -> StreamingQuery:
     """Clean the members of the synced lists into ``DATED_CONTACTS``, each once per date."""
 
     def write(draft: Draft, contacts: DataFrame) -> None:
         append_unseen(draft, DATED_CONTACTS, contacts, "snapshot_date")
 
-    contacts = dated_contacts(_snapshots(warehouse, inbox))
+    contacts = dated_contacts(_snapshots(warehouse, inbox), lists)
     return publish_batches(contacts, inbox, warehouse, DATED_CONTACTS, write)
 
 
 def alert_on_newcomers(
-    warehouse: Warehouse, inbox: Inbox, roster_table: str = "roster"
+    warehouse: Warehouse,
+    inbox: Inbox,
+    roster_table: str = "roster",
+    lists: Mapping[str, int] = SYNCED_LISTS,
 ) -> StreamingQuery:
     """Add each member whom the roster does not know to ``NEWCOMER_ALERTS``, on first sight."""
 
@@ -48,7 +55,7 @@ def alert_on_newcomers(
         unknown = newcomers(draft.read(roster_table), people)
         append_unseen(draft, NEWCOMER_ALERTS, unknown.select("email", "first_name", "last_name"))
 
-    contacts = dated_contacts(_snapshots(warehouse, inbox))
+    contacts = dated_contacts(_snapshots(warehouse, inbox), lists)
     return publish_batches(contacts, inbox, warehouse, NEWCOMER_ALERTS, write)
 
 

@@ -4,6 +4,7 @@ A sync reads absence as departure, so it must never see half an export. The rows
 until a later date arrives, which shows that the export is complete.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall import schemas
 from rollcall.jobs import replay
 from rollcall.jobs.sync import DEFAULT_NAMES, TableNames, sync_roster_table
-from rollcall.plans.contacts import dated_contacts
+from rollcall.plans.contacts import SYNCED_LISTS, dated_contacts
 from rollcall.sources.quarantine import as_items, quarantine_append
 from rollcall.sources.warehouse import Draft, Warehouse
 from rollcall.streaming.runner import Inbox, publish_batches
@@ -24,7 +25,10 @@ _NEWEST_DATE = f"{replay.WAITING_TABLE}.newest_date"
 
 
 def follow_exports(
-    warehouse: Warehouse, inbox: Inbox, names: TableNames = DEFAULT_NAMES
+    warehouse: Warehouse,
+    inbox: Inbox,
+    names: TableNames = DEFAULT_NAMES,
+    lists: Mapping[str, int] = SYNCED_LISTS,
 ) -> StreamingQuery:
     """Sync and publish the roster once for each date, as soon as that date is complete.
 
@@ -36,7 +40,8 @@ def follow_exports(
         oldest, newest = snapshots.agg(F.min(date), F.max(date)).first()
         if oldest is None:
             return
-        contacts, applied = dated_contacts(snapshots), replay.last_applied(draft, names.roster)
+        contacts = dated_contacts(snapshots, lists)
+        applied = replay.last_applied(draft, names.roster)
         if oldest <= applied:
             quarantine_append(draft, as_items(contacts.where(date <= applied)), LATE_BUCKET)
         replay.hold(draft, contacts.where(date > applied))

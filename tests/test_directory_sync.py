@@ -9,6 +9,7 @@ from rollcall.jobs.directory_sync import SyncSettings, sync_directory
 from rollcall.jobs.sync import TableNames
 from rollcall.queries import roster_sql, runs_sql, team_sql
 from rollcall.schemas import SchemaError
+from rollcall.sources import quarantine
 from rollcall.sources.warehouse import Draft, MissingTableError
 from tests.helpers import assert_matches_sql, attach, bag, read_rows
 
@@ -50,6 +51,19 @@ def test_a_new_delivery_of_the_same_members_is_applied(spark, warehouse, export,
     assert first["team_insert"] > second["team_insert"] == 0
 
 
+def test_a_strict_sync_publishes_its_rejects_with_the_tables(warehouse, awkward_dir, export):
+    sync_directory(warehouse, SyncSettings(export, strict=True))
+    assert_matches_sql(warehouse.read("roster"), awkward_dir, roster_sql.ROSTER_SYNC_STRICT)
+    assert_matches_sql(warehouse.read("team"), awkward_dir, team_sql.TEAM_SYNC_STRICT)
+    assert not warehouse.read(quarantine.TABLE).isEmpty()
+    assert warehouse.latest().number == 2
+
+
+def test_a_strict_sync_skips_a_table_whose_list_is_missing(warehouse, awkward_dir, export):
+    sync_directory(warehouse, SyncSettings(export, lists={"strategic": 0}, strict=True))
+    assert bag(warehouse.read("team")) == bag(read_rows(awkward_dir, "team"))
+
+
 def test_an_export_without_contacts_leaves_both_tables(warehouse, awkward_dir, export):
     report = sync_directory(warehouse, SyncSettings(export, lists={"no such list": 0}))
     assert {step for step, count in report.collect() if count} == {"roster_rows", "team_rows"}

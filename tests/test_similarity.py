@@ -5,7 +5,9 @@ from itertools import combinations, product
 import pytest
 
 from rollcall.operators.frames import small_frame
-from rollcall.operators.similarity import similar_sets, similar_trigrams, within_two_edits
+from rollcall.operators.similarity import sets
+from rollcall.operators.similarity.edits import within_two_edits
+from rollcall.operators.similarity.trigrams import similar_trigrams
 from rollcall.queries import audits, directory, directory_sql
 from tests import brute_force
 from tests.brute_force import edit_distance, fold, jaccard, joined, trigrams
@@ -50,16 +52,22 @@ def test_no_pair_with_similar_trigrams_is_missed(spark, threshold):
 
 def test_similar_and_equal_sets_are_paired(spark):
     rng = random.Random(3)
-    sets = []
+    held = []
     for size in [1, 2, 3, 5, 10, 20, 50, 300] * 3:
         base = {0, *rng.sample(range(1, 5_000), size - 1)}
-        sets += [base, base, base | {-1}, set(rng.sample(sorted(base), (size + 1) // 2))]
-    members = [(number, str(element)) for number, held in enumerate(sets) for element in held]
-    measured = [(a, b, jaccard(sets[a], sets[b])) for a, b in combinations(range(len(sets)), 2)]
-    found = similar_sets(small_frame(spark, members * 2, "set_id int, element string"))
+        held += [base, base, base | {-1}, set(rng.sample(sorted(base), (size + 1) // 2))]
+    members = [(number, str(element)) for number, each in enumerate(held) for element in each]
+    measured = [(a, b, jaccard(held[a], held[b])) for a, b in combinations(range(len(held)), 2)]
+    found = sets.similar_sets(small_frame(spark, members * 2, "set_id int, element string"))
     assert bag(found) == bag(pair for pair in measured if pair[2] >= 0.8)
 
 
+def test_an_element_that_is_in_every_set_pairs_none_of_them(spark):
+    members = spark.range(80_000).selectExpr("id div 4 set_id", "if(id % 4 = 0, 0, id) element")
+    bands = sets._sketches(members).selectExpr("explode(bands)")
+    assert bands.count() == bands.distinct().count() > 0
+
+
 def test_similar_lists_are_found_with_their_true_similarity(spark, larger_dir):
     truth = run_sql(larger_dir, f"FROM ({directory_sql.LIST_SIMILARITIES}) WHERE similarity >= 0.8")
     assert truth.num_rows > 10
