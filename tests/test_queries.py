@@ -6,6 +6,10 @@ from rollcall.queries.catalog import all_queries, expected_sql
 from tests.helpers import assert_matches_sql
 
 QUERIES = all_queries()
+ROWS_WITHOUT_INPUT = {
+    "approx_list_reach": [("total", "(all)", 0, 0)],
+    "key_usage": [(1, 0, 0, True), (2, 0, 0, True), (3, 0, 0, False)],
+}
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if expected_sql(query)])
@@ -19,5 +23,4 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     if sql := expected_sql(QUERIES[name]):
         assert_matches_sql(result, empty_dir, sql)
     else:
-        totals = [("total", "(all)", 0, 0)] if name == "approx_list_reach" else []
-        assert result.collect() == totals
+        assert sorted(result.collect()) == ROWS_WITHOUT_INPUT.get(name, [])
