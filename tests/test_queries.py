@@ -1,26 +1,45 @@
 """Every ready-made query against its SQL, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rollcall.queries.catalog import all_queries, expected_sql
 from tests.helpers import assert_matches_sql
 
 QUERIES = all_queries()
+WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
+CASES = [(name, tables) for tables in ("sample", "awkward") for name in WITH_SQL]
+CASES += [(name, "empty") for name in QUERIES]
+
 ROWS_WITHOUT_INPUT = {
     "approx_list_reach": [("total", "(all)", 0, 0)],
     "key_usage": [(1, 0, 0, True), (2, 0, 0, True), (3, 0, 0, False)],
 }
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if expected_sql(query)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, expected_sql(QUERIES[name]))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if sql := expected_sql(QUERIES[name]):
-        assert_matches_sql(result, empty_dir, sql)
+def check(spark, name, data_dir):
+    result = QUERIES[name](spark, data_dir)
+    if name in WITH_SQL:
+        assert_matches_sql(result, data_dir, expected_sql(QUERIES[name]))
     else:
         assert sorted(result.collect()) == ROWS_WITHOUT_INPUT.get(name, [])
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running side by side. On tables this small, each keeps one core busy."""
+    pool = ThreadPoolExecutor(max_workers=5)
+    running = {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            data_dir = request.getfixturevalue(f"{tables}_dir")
+            running[name, tables] = pool.submit(check, spark, name, data_dir)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_query_gives_the_expected_rows(checks, name, tables):
+    checks[name, tables].result()
