@@ -10,7 +10,7 @@ from rollcall.functions.columns import named
 
 # Everything outside the Char production of XML 1.0.
 _FORBIDDEN = r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
-# Character references for element text. A parser would turn a bare carriage return into "\n".
+# What element text must escape. A parser would turn a bare carriage return into "\n".
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
 

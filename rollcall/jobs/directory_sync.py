@@ -20,6 +20,7 @@ from rollcall.sources.warehouse import Release, Warehouse
 
 # One row per applied export and step. It is published with the tables that it describes.
 RUNS_TABLE = "sync_runs"
+_RUNS_COLUMNS = "export_id string, roster string, team string, step string, row_count bigint"
 
 CHECKED = "inputs checked"
 CONTACTS_STAGED = "contacts staged"
@@ -79,10 +80,11 @@ def sync_directory(
             spark, settings.export_path, settings.export_format, schemas.LIST_PAGES
         )
         export_id = settings.export_id or export_identity(spark, settings.export_path)
+        run = (export_id, names.roster, names.team)
         reached(CHECKED)
-        if draft.has(RUNS_TABLE) and not _report(draft, export_id).isEmpty():
+        if draft.has(RUNS_TABLE) and not _report(draft, run).isEmpty():
             log.info("Export %s has been applied before; nothing to do", export_id)
-            return _report(draft, export_id)
+            return _report(draft, run)
 
         with staged(export_contacts(pages, settings.lists, keep_nulls=settings.strict)) as contacts:
             counts = {"contacts": contacts.count()}
@@ -91,11 +93,10 @@ def sync_directory(
             reached(ROSTER_WRITTEN)
             counts |= write_team(draft, contacts, names, settings.team_policy)
             reached(TEAM_WRITTEN)
-        rows = [(export_id, step, count) for step, count in counts.items()]
-        report = small_frame(spark, rows, "export_id string, step string, row_count bigint")
-        draft.append(RUNS_TABLE, report.coalesce(1))
+        rows = [(*run, step, count) for step, count in counts.items()]
+        draft.append(RUNS_TABLE, small_frame(spark, rows, _RUNS_COLUMNS).coalesce(1))
     reached(PUBLISHED)
-    return _report(draft, export_id)
+    return _report(draft, run)
 
 
 def _check_tables(release: Release, names: TableNames) -> None:
@@ -108,5 +109,6 @@ def _check_tables(release: Release, names: TableNames) -> None:
         schemas.require_columns(release.read(name), declared, name)
 
 
-def _report(release: Release, export_id: str) -> DataFrame:
-    return release.read(RUNS_TABLE).where(F.col("export_id") == export_id).drop("export_id")
+def _report(release: Release, run: tuple[str, str, str]) -> DataFrame:
+    same_run = F.array("export_id", "roster", "team") == F.lit(list(run))
+    return release.read(RUNS_TABLE).where(same_run).select("step", "row_count")

@@ -17,8 +17,8 @@ def retry_rejected_contacts(draft: Draft, table: str = REPAIRED_TABLE) -> DataFr
     All three happen in one transaction, so no item is lost or ends up in both places. Returns
     the outcome for each drained item.
     """
-    judged = materialize(repair_contacts(quarantine_drain(draft, CONTACTS_BUCKET)))
+    examined = materialize(repair_contacts(quarantine_drain(draft, CONTACTS_BUCKET)))
     repaired = F.col("outcome") == LOADED
-    draft.append(table, judged.where(repaired).select(*CONTACT_FIELDS))
-    quarantine_append(draft, judged.where(~repaired).select("item"), CONTACTS_BUCKET)
-    return judged.select("batch_id", "item_pos", "outcome", *CONTACT_FIELDS)
+    draft.append(table, examined.where(repaired).select(*CONTACT_FIELDS))
+    quarantine_append(draft, examined.where(~repaired).select("item"), CONTACTS_BUCKET)
+    return examined.select("batch_id", "item_pos", "outcome", *CONTACT_FIELDS)

@@ -52,6 +52,8 @@ def propose_links(
         .select("record_no", _value_keys(record, record["first"], record["last"]).alias("key"))
         .groupBy("key")
         .agg(F.min("record_no").alias("record_no"))
+        # Spark's estimate of this table's size misses the explode, so broadcast is ruled out.
+        .hint("merge")
     )
     probes = spread(_name_variants(members, records)).select(
         "member_no", _value_keys(F.col("member"), F.col("first"), F.col("last")).alias("key")

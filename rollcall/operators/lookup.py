@@ -35,12 +35,10 @@ def lookup(
     return joined.drop(*left, *right.values())
 
 
-def flag_present(
-    rows: DataFrame, other: DataFrame, keys: Keys, flag: str, nulls_match: bool = False
-) -> DataFrame:
+def flag_present(rows: DataFrame, other: DataFrame, keys: Keys, flag: str) -> DataFrame:
     """Add the never-null column ``flag``: does the row's key occur in ``other``?"""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, present, keys, nulls_match=nulls_match).fillna(False, [flag])
+    return lookup(rows, present, keys).fillna(False, [flag])
 
 
 def keep_present(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
@@ -48,9 +46,6 @@ def keep_present(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
     return lookup(rows, other.select(*keys).distinct(), keys, how="inner")
 
 
-def keep_absent(
-    rows: DataFrame, other: DataFrame, keys: Keys, nulls_match: bool = False
-) -> DataFrame:
+def keep_absent(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key does not occur in ``other``: the matching anti join."""
-    flagged = flag_present(rows, other, keys, "_present", nulls_match)
-    return flagged.where("NOT _present").drop("_present")
+    return flag_present(rows, other, keys, "_present").where("NOT _present").drop("_present")

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.lookup import keep_absent
 from rollcall.sources.warehouse import Draft, Release
 
 _LAYER = "_layer"
@@ -49,5 +48,5 @@ def append_unseen(
     unseen = rows.distinct()
     if draft.has(table):
         dates = [date for (date,) in rows.select(part).distinct().collect()] if by_date else None
-        unseen = keep_absent(unseen, draft.read(table, dates), rows.columns, nulls_match=True)
+        unseen = unseen.subtract(draft.read(table, dates))
     return draft.append(table, unseen, part)

@@ -51,6 +51,15 @@ def test_a_new_delivery_of_the_same_members_is_applied(spark, warehouse, export,
     assert first["team_insert"] > second["team_insert"] == 0
 
 
+def test_an_export_counts_as_applied_only_for_its_own_tables(warehouse, awkward_dir, export):
+    with warehouse.transaction() as draft:
+        for table in ("roster", "team"):
+            draft.attach(f"trial_{table}", f"{awkward_dir}/{table}.parquet")
+    sync_directory(warehouse, SyncSettings(export, TableNames("trial_roster", "trial_team")))
+    sync_directory(warehouse, SyncSettings(export))
+    assert_matches_sql(warehouse.read("roster"), awkward_dir, roster_sql.ROSTER_SYNC)
+
+
 def test_a_strict_sync_publishes_its_rejects_with_the_tables(warehouse, awkward_dir, export):
     sync_directory(warehouse, SyncSettings(export, strict=True))
     assert_matches_sql(warehouse.read("roster"), awkward_dir, roster_sql.ROSTER_SYNC_STRICT)

@@ -46,12 +46,12 @@ def test_every_retried_item_is_loaded_or_put_back(spark, warehouse, awkward_dir)
     with warehouse.transaction() as draft:
         quarantine_import(draft, stored)
         outcomes = retry_rejected_contacts(draft)
-    judged = stored.where("bucket = 'contacts'").join(outcomes, ["batch_id", "item_pos"])
+    examined = stored.where("bucket = 'contacts'").join(outcomes, ["batch_id", "item_pos"])
     store, repaired = warehouse.read(TABLE), warehouse.read(REPAIRED_TABLE)
     put_back = store.where("bucket = 'contacts'")
 
     assert not repaired.isEmpty()
-    assert bag(repaired) == bag(judged.where("outcome = 'loaded'").select(repaired.columns))
-    assert bag(put_back.select("item")) == bag(judged.where("outcome != 'loaded'").select("item"))
+    assert bag(repaired) == bag(examined.where("outcome = 'loaded'").select(repaired.columns))
+    assert bag(put_back.select("item")) == bag(examined.where("outcome != 'loaded'").select("item"))
     assert put_back.select("batch_id").distinct().collect() == [(20,)]
     assert bag(store.where("bucket != 'contacts'")) == bag(stored.where("bucket != 'contacts'"))
