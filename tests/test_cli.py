@@ -1,3 +1,4 @@
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -5,7 +6,9 @@ import pytest
 from rollcall import cli
 from rollcall.jobs.feeds import RECORDS_TABLE
 from rollcall.queries import roster_sql, tables_sql
-from tests.helpers import assert_matches_sql
+from rollcall.sources.database import embedded_database
+from tests.helpers import assert_matches_sql, attach
+from tests.tables import write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +27,29 @@ def test_tables_are_attached_synced_and_exported(warehouse, sample_dir, capsys):
     assert list(Path(capsys.readouterr().out.strip().removeprefix("file:")).glob("*.xml"))
 
 
+def test_a_replay_catches_up_both_tables(warehouse, tmp_path):
+    now = datetime(2024, 3, 4, tzinfo=UTC)
+    member = ("ann@x.test", "Ann", "Ann Lee", "Lee", "1")
+    snapshots = [(name, "EX", now.date(), now, *member) for name in ("all", "core")]
+    tables = {"list_snapshots": snapshots, "roster": [], "team": [], "employees": []}
+    data_dir = write_tables(tmp_path, tables)
+    attach(warehouse, data_dir, "roster", "team", "employees")
+    lists = ["--roster-list", "all", "--team-list", "core"]
+    cli.main(["replay", warehouse.root, f"{data_dir}/list_snapshots.parquet", *lists])
+    assert warehouse.read("roster").count() == warehouse.read("team").count() == 1
+
+
+def test_a_database_is_synced_by_its_url(spark, sample_dir, tmp_path):
+    properties = tmp_path / "jdbc.properties"
+    properties.write_text("queryTimeout=60\n")
+    export = f"{sample_dir}/address_book.parquet"
+    with embedded_database(spark) as database:
+        for table in ("roster", "team", "employees"):
+            database.replace(table, spark.read.parquet(f"{sample_dir}/{table}.parquet"))
+        cli.main(["sync-database", database._url, export, "--properties", str(properties)])
+        assert_matches_sql(database.read("roster"), sample_dir, roster_sql.ROSTER_SYNC)
+
+
 def test_a_folder_of_xml_is_loaded(warehouse, tmp_path):
     (tmp_path / "monday.xml").write_text('<staff><person id="7" name="Ann Lee"/></staff>')
     cli.main(["load-xml", warehouse.root, str(tmp_path)])
