@@ -17,6 +17,10 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The absolute path with its special characters escaped, for tools other than Spark."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -7,6 +7,7 @@ the optimizer true sizes and lets later steps read only the columns they need.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,33 @@ from rollcall.session import is_local
 from rollcall.sources.files import FileSystem, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar["Scope | None"] = ContextVar("scratch_scope", default=None)
+
+
+class Scope:
+    """A ``with`` block that drops the tables materialized in it when it ends, also on failure.
+
+    Tables that are made outside any scope stay until the application ends.
+    """
+
+    def __enter__(self) -> "Scope":
+        self._tables: dict[OwnFolder, DataFrame] = {}
+        self._outer = _SCOPE.get()
+        _SCOPE.set(self)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _SCOPE.set(self._outer)
+        for folder in self._tables:
+            folder.remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that was materialized in this scope live on in the one around it."""
+        folder = next(folder for folder, own in self._tables.items() if own is table)
+        del self._tables[folder]
+        if self._outer:
+            self._outer._tables[folder] = table
+        return table
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -24,19 +52,16 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``rows`` now and return a scan of the result."""
-    return _write(rows, scratch_folder(rows.sparkSession, "table").path)
+    return _write(rows, scratch_folder(rows.sparkSession, "table"), **parquet_options)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table is dropped when the block ends, also on failure."""
-    folder = scratch_folder(rows.sparkSession, "staged")
-    try:
-        yield _write(rows, folder.path)
-    finally:
-        folder.remove()
+    """A scope that begins by materializing ``rows``."""
+    with Scope():
+        yield materialize(rows)
 
 
 class Spool:
@@ -50,16 +75,24 @@ class Spool:
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Write more rows and return a scan of just those."""
-        self._paths.append(scratch_folder(self._spark, "spool").path)
-        return _write(rows, self._paths[-1])
+        folder = scratch_folder(self._spark, "table")
+        self._paths.append(folder.path)
+        return _write(rows, folder)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*self._paths)
 
 
-def _write(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
+def _write(rows: DataFrame, folder: OwnFolder, **parquet_options: str) -> DataFrame:
+    try:
+        rows.write.mode("append").options(**parquet_options).parquet(folder.path)
+    except BaseException:
+        folder.remove()
+        raise
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    if scope := _SCOPE.get():
+        scope._tables[folder] = table
+    return table
 
 
 def _shared_folder(spark: SparkSession) -> str:
