@@ -1,7 +1,10 @@
 """Telling random strings from ordinary identifiers with two character Markov models."""
 
 import string
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +14,14 @@ from rollcall.llm.arrays import let, numbers, total
 from rollcall.llm.tables import bounded_sample, stage
 
 # The characters of keys and tokens. State 0 stands for the start and for any other character.
-ALPHABET = string.ascii_letters + string.digits + "+/_-"
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+ALPHABET = "".join(_CLASSES)
 _STATES = len(ALPHABET) + 1
-_SMOOTHING = 0.5
+_CLASS_OF_STATE = ("^", *(letters for letters in _CLASSES for _ in letters))
+
+# This share of a step's probability comes from steps between the same classes of characters, so
+# that a foreign word is not taken for random just because its letter pairs are new.
+_BACK_OFF = 0.25
 
 # Common parts of names in program code, so that any corpus yields some ordinary identifiers.
 CODE_WORDS = """
@@ -51,16 +59,12 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
 
     Only the counts of steps are collected, at most 2 x 67 x 67. Without samples, all scores are 0.
     """
-    steps = samples.select("is_random", F.explode(_steps(F.col("sample"))).alias("step"))
-    counts = {(kind, step): n for kind, step, n in steps.groupBy("is_random", "step").count().collect()}
-
-    def log_probabilities(is_random: bool) -> list[float]:
-        smoothed = [counts.get((is_random, step), 0) + _SMOOTHING for step in range(_STATES**2)]
-        leaving = [sum(smoothed[state * _STATES : (state + 1) * _STATES]) for state in range(_STATES)]
-        return [log(count / leaving[step // _STATES]) for step, count in enumerate(smoothed)]
-
-    pairs = zip(log_probabilities(True), log_probabilities(False))
-    return RandomnessModel(tuple(random - ordinary for random, ordinary in pairs))
+    steps = samples.select("is_random", F.explode(_steps(F.col("sample"))).alias("step")).dropna()
+    counts = {True: Counter(), False: Counter()}
+    for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
+        counts[is_random][divmod(step, _STATES)] = count
+    pairs = zip(_step_probabilities(counts[True]), _step_probabilities(counts[False]))
+    return RandomnessModel(tuple(log(random / ordinary) for random, ordinary in pairs))
 
 
 def labelled_samples(docs: DataFrame, per_kind: int = 10_000) -> DataFrame:
@@ -85,6 +89,22 @@ def labelled_samples(docs: DataFrame, per_kind: int = 10_000) -> DataFrame:
     return random.union(ordinary)
 
 
+def _step_probabilities(counts: Counter[tuple[int, int]]) -> Iterator[float]:
+    """P(to | from) for all pairs of states in order. Every step counts once more than it was seen."""
+    steps = list(product(range(_STATES), repeat=2))
+    leaving, leaving_class, between_classes = Counter(), Counter(), Counter()
+    for state, to in steps:
+        count = counts[state, to] + 1
+        leaving[state] += count
+        leaving_class[_CLASS_OF_STATE[state]] += count
+        between_classes[_CLASS_OF_STATE[state], _CLASS_OF_STATE[to]] += count
+    for state, to in steps:
+        own_class, next_class = _CLASS_OF_STATE[state], _CLASS_OF_STATE[to]
+        by_class = between_classes[own_class, next_class] / leaving_class[own_class]
+        by_state = (counts[state, to] + 1) / leaving[state]
+        yield (1 - _BACK_OFF) * by_state + _BACK_OFF * by_class / len(next_class)
+
+
 def _steps(token: Column) -> Column:
     """``from * _STATES + to`` for each character."""
     states = F.transform(F.split(token, ""), lambda letter: F.position(letter, F.lit(ALPHABET)))

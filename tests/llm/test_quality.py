@@ -66,7 +66,7 @@ def test_verdicts_agree_with_labels_that_were_never_seen(spark, larger_dir):
 
 
 def test_a_corpus_without_junk_is_kept_although_single_rules_object(spark):
-    without_stop_words = " ".join(word for word in words_of(prose("foreign")) if len(word) > 5)
+    without_stop_words = " ".join(word for word in words_of(prose("foreign", 200)) if len(word) > 5)
     judged = judge_quality(documents(spark, [*CLEAN, (100, without_stop_words), (101, prose(0).upper())]))
     assert judged.where("kept").count() == 102
     assert sum(judged.where(rule.vote() < 0).count() for rule in RULES) >= 2
