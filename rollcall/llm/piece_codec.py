@@ -25,6 +25,7 @@ from rollcall.sources.scratch import Scope
 # Arrow hashes the frequent words anew for each chunk, which larger chunks make up for.
 _CHUNK_BYTES = 4 << 20
 _IDS_PER_CHUNK = 1 << 20
+_TALLIES_HELD = 1 << 19
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, frequent_words: int = 500_000) -> DataFrame:
@@ -75,13 +76,20 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
 
 def _word_counts(docs: DataFrame, spelling: Spelling) -> DataFrame:
+    def summed(tallies: list[pa.Array]) -> list[pa.RecordBatch]:
+        counts = pa.Table.from_struct_array(pa.chunked_array(tallies))
+        sums = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+        return pa.table({"word": sums["values"], "count": sums["counts_sum"]}).to_batches()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [spelling.words(rows["text"]).values.value_counts() for rows in _in_chunks([batch])]
-            if parts:
-                counts = pa.Table.from_struct_array(pa.chunked_array(parts))
-                sums = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-                yield from pa.table({"word": sums["values"], "count": sums["counts_sum"]}).to_batches()
+        tallies = []
+        for rows in _in_chunks(batches):
+            tallies.append(spelling.words(rows["text"]).values.value_counts())
+            if sum(map(len, tallies)) > _TALLIES_HELD:
+                yield from summed(tallies)
+                tallies = []
+        if tallies:
+            yield from summed(tallies)
 
     counts = docs.select("text").mapInArrow(count, "word binary, count long")
     return counts.groupBy("word").agg(F.sum("count").alias("count"))

@@ -11,27 +11,31 @@ from rollcall.operators.lookup import lookup
 from rollcall.session import shuffle_partitions
 from rollcall.sources.scratch import materialize
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BLOCKS_PER_PARTITION = 8
+_FRUGAL = {
+    # Free a write's shuffle files at once. Nothing is lost, as recovery starts from its result.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python are held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free each write's shuffle files at once, and not at some later garbage collection.
-
-    Nothing is lost, as recovery starts from the written table.
-    """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the block's writes with settings that save the executors' disk and memory."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL}
+    for key, value in _FRUGAL.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, where they outlive any executor."""
-    with freeing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return materialize(rows, compression="zstd")
 
 

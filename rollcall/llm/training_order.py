@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollcall.llm.byte_pairs import BytePairTokenizer
 from rollcall.llm.hashing import permute
-from rollcall.llm.tables import freeing_shuffles, lay_end_to_end
+from rollcall.llm.tables import frugally, lay_end_to_end
 from rollcall.sources.files import FileSystem
 from rollcall.sources.scratch import Scope
 
@@ -99,7 +99,7 @@ def write_training_order(
             "draw": F.xxhash64(F.lit(key), "doc_id", "ids"),
         }
     )
-    with Scope(), freeing_shuffles(spark):
+    with Scope(), frugally(spark):
         stream = lay_end_to_end(encoded, "n_tokens", ["draw", "doc_id"])
         tokens = stream.agg(F.sum("n_tokens")).first()[0] or 0
         layout = Layout(
