@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.arrays import let
-from rollcall.llm.piece_model import PieceModel
+from rollcall.llm.piece_model import NO_MERGE, RANK_BYTES, PieceModel
 from rollcall.session import shuffle_partitions
 
 # Longer words are known by their SHA-256, which is one byte longer still and so equals no word.
 SHORT_WORD_BYTES = 31
 
-# A path's ids are set aside in parts of this size, so that extending it never copies them all.
-_PART_BYTES = 2048
+# A path's recent ids are set aside at this size, so that extending it seldom copies them all.
+_RECENT_BYTES = 2048
 
 
 def word_key(word: Column) -> Column:
@@ -31,7 +31,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     task that holds their word, and are never shuffled.
     """
     spark, reach = words.sparkSession, model.longest_piece
-    fields = ("rank", "born", "expiries") if model.is_bpe else ("score",)
+    fields = ("rank", "born", "expiries", "lifetimes") if model.is_bpe else ("score",)
 
     def windows(word: Column) -> Column:
         return F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: word.substr(at, F.lit(reach)))
@@ -54,30 +54,33 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 def _viterbi(edges: Column, model: PieceModel) -> Column:
     """The state is the survivors of the last few ends, latest first.
 
-    Every end has an edge of one byte, which comes first and opens it.
+    Every end has an edge of one byte, which comes first and opens it. Spark copies the state at each
+    step, so survivors are flat: their ids, and what the next contest asks of their last edge.
     """
-    wins = _merges_in_time if model.is_bpe else _scores_higher
+    wins, reach = _merges_in_time if model.is_bpe else _scores_higher, model.longest_piece
 
-    def path(last: Column, score: Column, parts: Column, ids: Column) -> Column:
-        return F.struct(last.alias("last"), score.alias("score"), parts.alias("parts"), ids.alias("ids"))
+    def path(settled: Column, recent: Column, last: Column, score: Column) -> Column:
+        known = ("length", "born", "expiries", "lifetimes")
+        facts = [last[name].alias(name) for name in known] if model.is_bpe else [score.alias("score")]
+        return F.struct(settled.alias("settled"), recent.alias("recent"), *facts)
+
+    def all_ids(survivor: Column) -> Column:
+        return F.concat(survivor.settled, survivor.recent)
 
     def extended(origin: Column, edge: Column) -> Column:
-        score = origin.score if model.is_bpe else origin.score + edge.score
-        grown = path(edge, score, origin.parts, F.concat(origin.ids, edge.id))
-        set_aside = path(edge, score, F.concat(origin.parts, F.array(origin.ids)), edge.id)
-        return F.array(F.when(F.length(origin.ids) < _PART_BYTES, grown).otherwise(set_aside))
+        score = origin.score + edge.score
+        grown = path(origin.settled, F.concat(origin.recent, edge.id), edge, score)
+        set_aside = path(all_ids(origin), edge.id, edge, score)
+        return F.when(F.length(origin.recent) < _RECENT_BYTES, grown).otherwise(set_aside)
 
     def relax(survivors: Column, edge: Column) -> Column:
-        opened = F.concat(extended(survivors[0], edge), F.slice(survivors, 1, model.longest_piece))
-        replaced = F.concat(extended(survivors[edge.length], edge), F.slice(survivors, 2, model.longest_piece))
+        in_reach = F.when(F.size(survivors) <= reach, survivors).otherwise(F.slice(survivors, 1, reach))
+        opened = F.array_prepend(in_reach, extended(survivors[0], edge))
+        replaced = F.array_prepend(F.slice(survivors, 2, reach), extended(survivors[edge.length], edge))
         return F.when(edge.length == 1, opened).when(wins(survivors, edge), replaced).otherwise(survivors)
 
-    def all_ids(survivors: Column) -> Column:
-        earlier = F.aggregate(survivors[0].parts, F.lit(b""), lambda ids, part: F.concat(ids, part))
-        return F.concat(earlier, survivors[0].ids)
-
-    empty = path(edges[0], F.lit(0).cast("float"), F.array().cast("array<binary>"), F.lit(b""))
-    return F.aggregate(edges, F.array(empty), relax, all_ids)
+    empty = path(F.lit(b""), F.lit(b""), edges[0], F.lit(0).cast("float"))
+    return F.aggregate(edges, F.array(empty), relax, lambda survivors: all_ids(survivors[0]))
 
 
 def _scores_higher(survivors: Column, edge: Column) -> Column:
@@ -90,8 +93,10 @@ def _merges_in_time(survivors: Column, edge: Column) -> Column:
     Until it does, the text before that symbol merges as if it stood alone, so its own survivor tells
     which suffixes are symbols and for how long. The one needed must outlast the merge's rank, and
     must not be gone before the last symbol is born. Among equal ranks the leftmost merge is first.
+    A whole character needs no merge, and always beats its fallback bytes.
     """
-    last = survivors[0].last
-    expiries, needed = survivors[last.length].last.expiries, edge.length - last.length
-    outlasts = F.get(expiries, needed - 1) > edge.rank
-    return (edge.rank < 0) | outlasts & (F.array_max(F.slice(expiries, 1, needed)) > last.born)
+    last = survivors[0]
+    before = survivors[last.length]
+    needed = (edge.length - last.length - 1) * RANK_BYTES + 1, F.lit(RANK_BYTES)
+    in_time = (before.expiries.substr(*needed) > edge.rank) & (before.lifetimes.substr(*needed) > last.born)
+    return in_time | (edge.rank == F.lit(NO_MERGE))

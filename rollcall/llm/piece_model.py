@@ -5,7 +5,7 @@ Pieces and words are UTF-8 bytes, in which a plain space stands for the model's
 
 import os
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,12 @@ from rollcall.llm.batches import offsets_of, raw_bytes
 
 ID_TYPE = np.dtype("<i4")
 
+# Ranks are big-endian bytes, which compare as the numbers do and which Spark never has to copy.
+RANK_BYTES = 3
+NO_MERGE = bytes(RANK_BYTES)
+
 _SPACE_MARK = "▁"
-_NEVER = np.iinfo(np.int32).max
+_NEVER = 256**RANK_BYTES - 1
 # How far below its rarest piece a unigram model scores what it has no piece for.
 _FALLBACK_PENALTY = 10.0
 _Kind = ModelProto.SentencePiece
@@ -28,9 +32,10 @@ _PIECES = pa.schema(
         "piece": pa.binary(),
         "id": pa.binary(),
         "score": pa.float32(),
-        "rank": pa.int32(),
-        "born": pa.int32(),
-        "expiries": pa.list_(pa.int32()),
+        "rank": pa.binary(),
+        "born": pa.binary(),
+        "expiries": pa.binary(),
+        "lifetimes": pa.binary(),
     }
 )
 
@@ -75,8 +80,9 @@ class PieceModel:
     """A BPE or unigram model that loses no text: it has byte fallback and does not normalise.
 
     ``pieces`` has each piece's bytes, packed ``id`` and ``score``. For BPE it also tells how merges
-    build the piece: the ``rank`` of the last merge (-1 for a character), the highest rank ``born``
-    among them all, and by length, the rank at which each suffix stops being the last symbol.
+    build the piece: the ``rank`` of the last merge, and the highest rank ``born`` among them all. For
+    each suffix by length, ``expiries`` has the highest rank that is merged while the suffix is the
+    last symbol, and ``lifetimes`` the highest up to then.
     """
 
     def __init__(self, path: str | os.PathLike):
@@ -122,9 +128,9 @@ def _piece_table(
     proto: ModelProto, surfaces: list[bytes], scores: dict[str, float], is_bpe: bool
 ) -> pa.Table:
     """A row per piece, and a fallback for each byte that is no piece of its own."""
-    order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    order = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1], 1)}
     ranks = {piece: order[score] for piece, score in scores.items() if len(piece) > 1}
-    fallback = {"score": min(order) - _FALLBACK_PENALTY, "rank": -1, "born": _NEVER, "expiries": [-1]}
+    fallback = {"score": min(order) - _FALLBACK_PENALTY}
     rows = {}
     for number, (surface, entry) in enumerate(zip(surfaces, proto.pieces)):
         row = {"piece": surface, "id": np.array(number, ID_TYPE).tobytes(), "score": entry.score}
@@ -139,7 +145,7 @@ def _piece_table(
 
 def _merge_history(piece: str, ranks: dict[str, int]) -> dict | None:
     """Merge a piece's own characters. If that ends elsewhere, no text ever yields the piece."""
-    symbols, expiries = list(piece), [-1] * len(piece.encode())
+    symbols, expiries = list(piece), [0] * len(piece.encode())
     while len(symbols) > 1:
         merges = enumerate(pairwise(symbols))
         rank, at = min((ranks.get(left + right, _NEVER), at) for at, (left, right) in merges)
@@ -148,7 +154,14 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> dict | None:
         last = len(symbols[-1].encode()) - 1
         expiries[last] = max(expiries[last], rank)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return {"rank": ranks.get(piece, -1), "born": max(expiries), "expiries": [*expiries[:-1], _NEVER]}
+    born, expiries[-1] = max(expiries), _NEVER
+    history = {
+        "rank": [ranks.get(piece, 0)],
+        "born": [born],
+        "expiries": expiries,
+        "lifetimes": accumulate(expiries, max),
+    }
+    return {name: b"".join(n.to_bytes(RANK_BYTES) for n in own) for name, own in history.items()}
 
 
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
