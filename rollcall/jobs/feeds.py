@@ -1,17 +1,21 @@
 """Loading XML personnel files. Bad files and records are set aside and never stop a load."""
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.frames import small_frame
-from rollcall.operators.xml_tables import discover_columns, parse_xml, xml_records
+from rollcall.operators.lookup import lookup
+from rollcall.operators.xml_tables import discover_columns, parse_xml, xml_flatten, xml_records
 from rollcall.plans import feeds
-from rollcall.sources.scratch import materialize, staged
+from rollcall.sources.scratch import Scope, Spool, materialize, staged
 from rollcall.sources.warehouse import Draft, Release
 
 RECORDS_TABLE = "personnel_records"
 REJECTS_TABLE = "personnel_rejects"
 
+_RECORD_KEY = ("doc_id", "record_pos")
+
 
 def load_feeds(
     draft: Draft, files: DataFrame, table: str = RECORDS_TABLE, file_key: str = "doc_id"
@@ -25,40 +29,78 @@ def load_feeds(
 
 def upsert_employees(draft: Draft, files: DataFrame, table: str = "employees") -> DataFrame:
     """Merge the files into the employees table. Returns its rows with their ``merge_action``."""
-    with staged(feeds.check_records(files.select("doc_id", "received_at", "xml_text"))) as checked:
+    with Scope() as scope:
+        checked = feeds.check_records(files.select("doc_id", "received_at", "xml_text"))
+        checked = materialize(checked)
         merged = materialize(feeds.merge_employees(draft.read(table), feeds.valid_records(checked)))
         draft.replace(table, merged.drop("merge_action"))
         draft.append(REJECTS_TABLE, feeds.rejects(checked))
-    return merged
+        return scope.keep(merged)
 
 
 def write_wide_table(
-    draft: Draft, files: DataFrame, table: str, path: str = feeds.RECORD_PATH
+    draft: Draft,
+    files: DataFrame,
+    table: str,
+    path: str = feeds.RECORD_PATH,
+    columns_per_group: int = 500,
 ) -> None:
-    """Write a table with a column for every field name in the files.
+    """Write a table with a column for every field name in the files, however many there are.
 
-    A second table, ``<table>_columns``, says which field each column holds.
+    The columns are stored in groups that join on ``(doc_id, record_pos)``. The first, ``table``,
+    has every record; ``<table>_1``, ``<table>_2``, ... have those with a value in their columns.
+    ``<table>_columns`` says which field each column holds, and in which ``column_group``.
     """
+    group = F.col("column_group")
     with staged(parse_xml(files.select("doc_id", "xml_text"), "xml_text", path)) as parsed:
-        labels = discover_columns(parsed, "doc_id")
-        draft.replace(table, xml_records(parsed, labels))
-    columns = [(name, position, label) for position, (name, label) in enumerate(labels.items())]
-    mapping = small_frame(draft.spark, columns, "field_name string, column_pos int, label string")
-    draft.replace(f"{table}_columns", mapping.coalesce(1))
+        found = discover_columns(parsed, "doc_id")
+        found = found.withColumn("column_group", F.expr(f"column_pos DIV {columns_per_group}"))
+        draft.replace(f"{table}_columns", found)
+        columns = draft.read(f"{table}_columns")
+
+        def write_group(number: int, records: DataFrame) -> None:
+            own = sorted(columns.where(group == number).collect(), key=itemgetter("column_pos"))
+            labels = {column.field_name: column.label for column in own}
+            draft.replace(_group_table(table, number), xml_records(records, labels))
+
+        write_group(0, parsed)
+        if further := _groups(columns)[1:]:
+            values = lookup(xml_flatten(parsed), columns.where(group > 0), ["field_name"], "inner")
+            fields = F.map_from_entries(F.collect_list(F.struct("field_name", "field_value")))
+            regrouped = values.groupBy(group, *_RECORD_KEY).agg(fields.alias("fields"))
+            # Sorted, so that each group's scan skips the files of the others.
+            regrouped = materialize(regrouped.orderBy(group, *_RECORD_KEY))
+            for number in further:
+                write_group(number, regrouped.where(group == number).drop("column_group"))
 
 
 def describe_wide_table(release: Release, table: str) -> DataFrame:
     """Per field column of a wide table: how many cells are filled or empty, and the longest."""
-    wide = release.read(table).drop("doc_id", "record_pos")
-    lengths = F.array(*map(F.length, wide.columns)).cast("array<int>")
-    figures = (
-        wide.select(F.posexplode(lengths).alias("column_pos", "length"))
-        .groupBy("column_pos")
-        .agg(
-            F.count("length").alias("filled_rows"),
-            F.count_if(F.col("length") == 0).alias("empty_rows"),
-            F.max("length").alias("max_length"),
+
+    def figures(number: int) -> DataFrame:
+        wide = release.read(_group_table(table, number)).drop(*_RECORD_KEY)
+        cells = F.map_from_arrays(F.lit(wide.columns), F.array(*wide.columns))
+        length = F.length("value")
+        return (
+            wide.select(F.explode(cells.cast("map<string, string>")).alias("label", "value"))
+            .groupBy("label")
+            .agg(
+                F.count(length).alias("filled_rows"),
+                F.count_if(length == 0).alias("empty_rows"),
+                F.max(length).alias("max_length"),
+            )
         )
-    )
-    described = release.read(f"{table}_columns").join(figures, "column_pos")
-    return described.select("field_name", *figures.columns)
+
+    columns = release.read(f"{table}_columns")
+    described = Spool(figures(0))
+    for number in _groups(columns)[1:]:
+        described.add(figures(number))
+    return columns.join(described.read(), "label").drop("label", "column_group")
+
+
+def _groups(columns: DataFrame) -> range:
+    return range((columns.agg(F.max("column_group")).first()[0] or 0) + 1)
+
+
+def _group_table(table: str, number: int) -> str:
+    return f"{table}_{number}" if number else table

@@ -1,6 +1,5 @@
 """Tables from columns of XML documents whose shape is not known in advance, and back."""
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.functions.text import strip
 from rollcall.functions.xml_values import record_xml
+from rollcall.operators.ordering import row_ordinal
 from rollcall.operators.xml_parser import OK, FieldReader, flat_fields, parse_batches
 
 _PARSED = "outcome string, record_pos int, fields map<string, string>"
@@ -80,27 +80,16 @@ def xml_merge(
     )
 
 
-def discover_columns(
-    parsed: DataFrame, id_column: str, max_columns: int = 10_000
-) -> dict[str, str]:
-    """Every field name in order of first appearance, each with a label that suits a column.
+def discover_columns(parsed: DataFrame, id_column: str) -> DataFrame:
+    """Every ``field_name``, with its ``column_pos`` by first appearance and a column ``label``.
 
     Labels are numbered because Spark cannot tell apart columns that differ only by case.
     """
-    firsts = (
-        xml_flatten(parsed)
-        .groupBy("field_name")
-        .agg(F.min(F.struct(id_column, "record_pos", "field_pos")).alias("first"))
-        .orderBy("first")
-        .take(max_columns + 1)
-    )
-    if len(firsts) > max_columns:
-        raise ValueError(f"more than {max_columns} field names; use xml_flatten for such data")
-    names = [row.field_name for row in firsts]
-    return {
-        name: f"f{position}_" + re.sub(r"[^0-9A-Za-z]+", "_", name.rpartition("}")[2])
-        for position, name in enumerate(names)
-    }
+    first = F.min(F.struct(id_column, "record_pos", "field_pos")).alias("first")
+    numbered = row_ordinal(xml_flatten(parsed).groupBy("field_name").agg(first), ["first"], "n")
+    plain = F.regexp_replace(F.substring_index("field_name", "}", -1), "[^0-9A-Za-z]+", "_")
+    label = F.format_string("f%d_%s", "n", plain).alias("label")
+    return numbered.select("field_name", F.col("n").cast("int").alias("column_pos"), label)
 
 
 def xml_encode(

@@ -1,35 +1,38 @@
 """Folders of XML files: reading landed feeds, and exporting tables."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.xml_values import record_vars
-from rollcall.operators.frames import small_frame
 from rollcall.operators.xml_parser import OK, var_fields
 from rollcall.operators.xml_tables import parse_xml
 from rollcall.sources.files import FileSystem
+from rollcall.sources.listing import empty_files
 from rollcall.sources.warehouse import Release, Warehouse
 
 _DECLARATION = 'version="1.0" encoding="UTF-8"'
 # Most consumers parse a document whole, so none may grow with the table.
 _RECORDS_PER_FILE = 100_000
-_EMPTY_FILE = "path string, content binary"
 
 
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.xml`` files below a folder, in the layout of the landing table.
 
-    A file named like ``123.xml`` has that ``doc_id``; any other gets a hash of its path. The
-    ``feed`` is the name of the file's own folder, and ``xml_text`` holds the undecoded bytes.
+    A file named like ``123.xml`` in the folder itself has that ``doc_id``. Any other gets a hash of
+    its path below the folder, so senders may reuse each other's names. The ``feed`` is the name of
+    the file's own folder, and ``xml_text`` holds the undecoded bytes.
     """
-    files = _xml_bytes(spark, folder)
-    filled = files.withColumn("path", F.input_file_name())
-    # Spark lists files without bytes but gives no row for them. They are failed transfers.
-    listed = small_frame(spark, [(path, b"") for path in files.inputFiles()], _EMPTY_FILE)
-    empty = listed.join(filled, "path", "left_anti")
-    number = F.regexp_extract("path", r"/(-?[0-9]+)\.xml$", 1).try_cast("bigint")
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        F.coalesce(number, F.xxhash64("path")).alias("doc_id"),
+    root = FileSystem(spark, folder).absolute(folder).rstrip("/")
+    # Spark gives no row for a file without bytes. Such files are failed transfers.
+    empty = empty_files(spark, folder).where(F.col("path").endswith(".xml"))
+    empty = empty.withColumn("content", F.lit(b""))
+    relative = F.substr("path", F.lit(len(root) + 2))
+    number = F.regexp_extract(relative, r"^(0|-?[1-9][0-9]*)\.xml$", 1).try_cast("bigint")
+    files = _xml_bytes(spark, folder).unionByName(empty, allowMissingColumns=True)
+    return files.select(
+        F.coalesce(number, F.xxhash64(relative)).alias("doc_id"),
         F.regexp_extract("path", r"([^/]*)/[^/]*$", 1).alias("feed"),
         F.col("modificationTime").alias("received_at"),
         F.col("content").alias("xml_text"),
@@ -53,6 +56,29 @@ def xml_write(rows: DataFrame, folder: str, keep_falsy: bool = False) -> None:
             files.write_text(f"{folder}/{name}", f"<?xml {_DECLARATION}?>\n<records/>\n")
 
 
+def replace_export(rows: DataFrame, folder: str, keep_falsy: bool = False) -> str | None:
+    """Write an export at a fixed path, for readers that know nothing of the warehouse.
+
+    It is written beside that path and renamed when whole. An earlier export is kept under a new
+    name, which is returned. A folder that holds anything else is refused.
+    """
+    files = FileSystem(rows.sparkSession, folder)
+    if any(not name.startswith(("part-", "_", ".")) for name in files.names(folder)):
+        raise FileExistsError(f"{folder} holds more than an export")
+    parent, _, name = files.absolute(folder).rpartition("/")
+    fresh = files.new_folder(parent, f"{name}.next")
+    try:
+        xml_write(rows, fresh.path, keep_falsy)
+    except BaseException:
+        fresh.remove()
+        raise
+    previous = f"{parent}/{name}.previous-{uuid4().hex}" if files.exists(folder) else None
+    if previous:
+        files.rename(folder, previous)
+    files.rename(fresh.path, folder)
+    return previous
+
+
 def publish_export(
     warehouse: Warehouse, name: str, rows: DataFrame, keep_falsy: bool = False
 ) -> str:

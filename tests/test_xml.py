@@ -10,11 +10,23 @@ from xml.parsers.expat import ExpatError
 
 import pytest
 
-from rollcall.jobs.feeds import RECORDS_TABLE, REJECTS_TABLE, load_feeds
+from rollcall.jobs.feeds import (
+    RECORDS_TABLE,
+    REJECTS_TABLE,
+    describe_wide_table,
+    load_feeds,
+    write_wide_table,
+)
 from rollcall.operators.frames import small_frame
 from rollcall.operators.xml_tables import discover_columns, parse_xml, xml_encode, xml_records
 from rollcall.queries import feeds, streams
-from rollcall.sources.xml_files import publish_export, read_export, read_xml_folder, xml_write
+from rollcall.sources.xml_files import (
+    publish_export,
+    read_export,
+    read_xml_folder,
+    replace_export,
+    xml_write,
+)
 from tests.helpers import bag, read_rows
 
 
@@ -198,8 +210,7 @@ def test_a_document_larger_than_a_batch_keeps_all_its_records(spark):
     text = "<r>" + "".join(f'<p n="{n}" f{n % 5}=""/>' for n in range(25_000)) + "</r>"
     parsed = parse_xml(small_frame(spark, [(1, text)], "id int, xml string"), "xml", "./p")
     assert bag(xml_records(parsed, ["n"])) == bag((1, n, str(n)) for n in range(25_000))
-    with pytest.raises(ValueError, match="field names"):
-        discover_columns(parsed, "id", max_columns=5)
+    assert discover_columns(parsed, "id").count() == 6
 
 
 def test_falsy_values_are_left_out_unless_kept(spark):
@@ -222,3 +233,50 @@ def test_an_export_replaces_the_last_and_every_file_is_a_document(spark, warehou
         assert minidom.parse(str(file)).documentElement.tagName == "records"
     with pytest.raises(FileExistsError):
         xml_write(spark.range(1), folder)
+
+
+def test_a_wide_table_takes_any_number_of_fields(spark, warehouse):
+    many = " ".join(f'a{n}="{n}"' for n in range(10_001))
+    rows = [(1, f"<staff><person {many}/><person/><person a10000=' '/></staff>")]
+    with warehouse.transaction() as draft:
+        write_wide_table(draft, small_frame(spark, rows, "doc_id long, xml_text string"), "wide")
+    expected = [(f"a{n}", n, 1, 0, len(str(n))) for n in range(10_000)] + [
+        ("a10000", 10_000, 2, 1, 5)
+    ]
+    assert bag(describe_wide_table(warehouse.latest(), "wide")) == bag(expected)
+    assert warehouse.read("wide").count() == 3
+    assert bag(warehouse.read("wide_20")) == bag([(1, 0, "10000"), (1, 2, "")])
+
+
+def test_senders_may_use_the_same_file_names(spark, tmp_path):
+    folder = tmp_path / "in box"
+    contents = {
+        "1.xml": "<a/>",
+        "01.xml": "",
+        "hr/1.xml": "<b/>",
+        "i t/1.xml": "<c/>",
+        "i t/é/2.xml": "",
+    }
+    for name, content in (contents | {"hr/notes.txt": ""}).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content)
+    found = {
+        row.doc_id: row.xml_text.decode() for row in read_xml_folder(spark, str(folder)).collect()
+    }
+    assert found[1] == "<a/>" and sorted(found.values()) == sorted(contents.values())
+
+
+def test_an_export_replaces_the_last_at_a_fixed_path(spark, tmp_path):
+    def values(folder):
+        return sorted(
+            n
+            for path in Path(folder).glob("*.xml")
+            for n in re.findall(r">(\d)<", path.read_text())
+        )
+
+    folder = str(tmp_path / "export")
+    assert replace_export(spark.range(1, 4), folder) is None
+    previous = replace_export(spark.range(8, 10), folder).removeprefix("file:")
+    assert (values(folder), values(previous)) == (["8", "9"], ["1", "2", "3"])
+    with pytest.raises(FileExistsError):
+        replace_export(spark.range(1), str(tmp_path))
