@@ -1,5 +1,7 @@
 """Moving a stored table to the newest key, so that old keys can be retired."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,14 +9,26 @@ from rollcall.operators.encryption import KeyRing, decrypt_columns, rotate_keys
 from rollcall.sources.warehouse import Draft
 
 
-def rotate_table(draft: Draft, table: str, ring: KeyRing, id_column: str = "value_id") -> DataFrame:
-    """Rewrite a table's ``sealed`` column under the newest key; all other columns stay.
+def rotate_table(
+    draft: Draft,
+    table: str,
+    ring: KeyRing,
+    id_column: str = "value_id",
+    also: Sequence[tuple[str, str]] = (),
+) -> DataFrame:
+    """Rewrite a table's ``sealed`` column under the newest key.
+
+    ``also`` names further (sealed, key id) columns to rewrite, such as previous values that would
+    otherwise keep an old key in use. All other columns stay.
 
     Returns a receipt read from the rewritten table: per row, an ``outcome`` of rotated, current
     or skipped, and a digest by which its text can be checked without being shown.
     """
     before = draft.read(table)
-    draft.replace(table, rotate_keys(before, ring))
+    rotated = rotate_keys(before, ring)
+    for sealed, key_id in also:
+        rotated = rotate_keys(rotated, ring, sealed, key_id)
+    draft.replace(table, rotated)
     after = decrypt_columns(draft.read(table), {"sealed": "_text"}, ring).select(
         id_column, "key_id", "sealed", F.sha2("_text", 256).alias("text_sha256")
     )

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from rollcall.functions.sealing import encrypted_equals, seal, unseal
-from rollcall.operators.lookup import lookup
-
-# A ring up to this size goes to every task as one map. A larger one is joined.
-_SMALL_RING = 100
 
 # Columns to change in place, or source columns each with the column to put the result in.
 Targets = Sequence[str] | Mapping[str, str]
@@ -25,7 +21,7 @@ class KeyRing:
 
     def __init__(self, keys: DataFrame):
         self._keys = keys.select("key_id", "key_bytes")
-        self._count, self.newest_id = keys.agg(F.count("*"), F.max("key_id")).first()
+        self.newest_id = keys.agg(F.max("key_id")).first()[0]
 
     def ids(self) -> DataFrame:
         return self._keys.select("key_id")
@@ -37,9 +33,11 @@ class KeyRing:
         return self._keys.where(F.col("key_id") == self.newest_id).select("key_bytes").scalar()
 
     def with_key(self, rows: DataFrame, key_id: str, name: str) -> DataFrame:
-        """Add each row's key as the column ``name``, null if unknown. Drop it after use."""
-        if self._count > _SMALL_RING:
-            return lookup(rows, self._keys.withColumnRenamed("key_bytes", name), {"key_id": key_id})
+        """Add each row's key as the column ``name``, null if unknown. Drop it after use.
+
+        A ring does not grow with the data. It reaches the tasks as one map, never by a join, which
+        would write keys to shuffle files.
+        """
         by_id = self._keys.coalesce(1).agg(F.map_from_entries(F.collect_list(F.struct("*"))))
         return rows.withColumn(name, F.try_element_at(by_id.scalar(), key_id))
 

@@ -13,6 +13,7 @@ from rollcall.functions.sealing import seal, unseal
 from rollcall.jobs.key_rotation import rotate_table
 from rollcall.operators.encryption import (
     KeyRing,
+    compare_sealed,
     decrypt_with_outcome,
     encrypt_columns,
     key_usage,
@@ -169,3 +170,22 @@ def test_settings_can_be_saved_twice_and_secrets_stay_sealed(spark, warehouse, a
     on_disk = pq.read_table([Path(uri.removeprefix("file:")) for uri in saved.inputFiles()])
     secrets = [row for row in on_disk.to_pylist() if row["sealed"]]
     assert {(row["setting_value"], row["key_id"]) for row in secrets} == {(None, ring.newest_id)}
+
+
+def test_keys_of_a_large_ring_enter_no_exchange(spark):
+    key = F.unhex(F.sha2(F.col("key_id").cast("string"), 256))
+    ids = spark.range(200).toDF("key_id")
+    rows = ids.withColumns({"a": seal(F.lit("same"), key), "b": seal(F.lit("same"), key)})
+    ring = KeyRing(ids.withColumn("key_bytes", key))
+    compared = compare_sealed(rows, ring, ("a", "key_id"), ("b", "key_id"), "equal")
+    assert "Exchange" not in final_plan(compared)
+    assert compared.where("equal").count() == 200
+
+
+def test_rotating_previous_values_too_frees_the_old_key(spark, sealed_dir, warehouse):
+    ring, prior = Dataset(spark, sealed_dir).key_ring(), ("prior_sealed", "prior_key_id")
+    attach(warehouse, sealed_dir, "sealed_fields")
+    with warehouse.transaction() as draft:
+        rotate_table(draft, "sealed_fields", ring, also=[prior])
+    usage = key_usage(warehouse.read("sealed_fields"), ring, [("sealed", "key_id"), prior])
+    assert dict(usage.select("key_id", "retirable").collect()) == {1: True, 2: False}
