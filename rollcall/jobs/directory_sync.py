@@ -3,8 +3,9 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollcall import schemas
@@ -35,8 +36,10 @@ log = logging.getLogger(__name__)
 class SyncSettings:
     """What to sync.
 
-    export_id: the name under which the export is recorded as applied. By default it is derived
-        from the export's files, so a restart finds it and a new delivery does not.
+    export_date: the day that the export shows. A table takes it only if no sync, replay or stream
+        has applied that day or a later one. An export without a date is taken for today's.
+    export_id: the name under which the export is recorded as applied. By default that is its date,
+        or else a digest of its location and content.
     lists: the mailing lists to read, each with the group of the table that it feeds.
     strict: sync each table with its own list only, and skip it if that list is empty. Missing
         emails then match nobody, and unrecognisable contacts go to the error store.
@@ -46,6 +49,7 @@ class SyncSettings:
     tables: TableNames = DEFAULT_NAMES
     export_format: str = "parquet"
     export_id: str | None = None
+    export_date: date | None = None
     lists: Mapping[str, int] = field(default_factory=SYNCED_LISTS.copy)
     roster_compare: Comparison = fold
     team_policy: TeamPolicy = STANDARD
@@ -62,12 +66,18 @@ def sync_directory(
     """Sync and publish both tables, or neither. Returns each ``step`` with its ``row_count``.
 
     It is safe to start the job again after it has stopped at any point: an export that is
-    recorded as applied changes nothing, and its earlier report is returned. ``on_stage`` is
-    told of each finished stage, for a progress display or a heartbeat.
+    recorded as applied changes nothing, and its earlier report is returned. A table that is already
+    past the export's date reports no steps. ``on_stage`` is told of each finished stage, for a
+    progress display or a heartbeat.
     """
     spark, names = warehouse.spark, settings.tables
     write_roster = sync.sync_roster_strictly if settings.strict else sync.sync_roster_table
     write_team = sync.sync_team_strictly if settings.strict else sync.sync_team_table
+    given_day = settings.export_date and settings.export_date.isoformat()
+    day = given_day or datetime.now(UTC).date().isoformat()
+
+    def is_due(release: Release, table: str) -> bool:
+        return not given_day or given_day > sync.last_applied(release, table)
 
     def reached(stage: str) -> None:
         log.info("Sync of %s: %s", settings.export_path, stage)
@@ -79,19 +89,25 @@ def sync_directory(
         pages = read_address_book(
             spark, settings.export_path, settings.export_format, schemas.LIST_PAGES
         )
-        export_id = settings.export_id or export_identity(spark, settings.export_path)
+        export_id = settings.export_id or given_day or export_identity(pages, settings.export_path)
         run = (export_id, names.roster, names.team)
         reached(CHECKED)
         if draft.has(RUNS_TABLE) and not _report(draft, run).isEmpty():
             log.info("Export %s has been applied before; nothing to do", export_id)
             return _report(draft, run)
 
-        with staged(export_contacts(pages, settings.lists, keep_nulls=settings.strict)) as contacts:
-            counts = {"contacts": contacts.count()}
+        listed = Observation()
+        contacts = export_contacts(pages, settings.lists, keep_nulls=settings.strict)
+        with staged(contacts.observe(listed, F.count("*").alias("contacts"))) as contacts:
+            counts = listed.get
             reached(CONTACTS_STAGED)
-            counts |= write_roster(draft, contacts, names, settings.roster_compare)
+            if is_due(draft, names.roster):
+                counts |= write_roster(draft, contacts, names, settings.roster_compare)
+                sync.mark_applied(draft, names.roster, day)
             reached(ROSTER_WRITTEN)
-            counts |= write_team(draft, contacts, names, settings.team_policy)
+            if is_due(draft, names.team):
+                counts |= write_team(draft, contacts, names, settings.team_policy)
+                sync.mark_applied(draft, names.team, day)
             reached(TEAM_WRITTEN)
         rows = [(*run, step, count) for step, count in counts.items()]
         draft.append(RUNS_TABLE, small_frame(spark, rows, _RUNS_COLUMNS).coalesce(1))

@@ -11,7 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.jobs.sync import DEFAULT_NAMES, TableNames, sync_roster_table, sync_team_strictly
+from rollcall.jobs.sync import (
+    DEFAULT_NAMES,
+    TableNames,
+    last_applied,
+    mark_applied,
+    sync_roster_table,
+    sync_team_strictly,
+)
 from rollcall.plans.contacts import SYNCED_LISTS, TEAM_GROUP, dated_contacts, of_group
 from rollcall.sources.scratch import scratch_folder
 from rollcall.sources.warehouse import Draft, Release, Warehouse
@@ -46,11 +53,6 @@ def replay_team(
     _replay(warehouse, names.team, contacts, partial(sync_team_strictly, names=names))
 
 
-def last_applied(release: Release, table: str) -> str:
-    """The ISO date of the newest export applied to a table; empty before the first."""
-    return release.marks.get(_mark(table), "")
-
-
 def hold(draft: Draft, contacts: DataFrame) -> None:
     """Add dated contacts to those that are waiting."""
     draft.append(WAITING_TABLE, contacts, part=F.col("snapshot_date").cast("string"))
@@ -64,7 +66,7 @@ def apply_dates(
         with warehouse.transaction() as draft:
             if date > last_applied(draft, table):
                 counts = sync(draft, waiting.read(WAITING_TABLE, [date]).drop("snapshot_date"))
-                draft.marks[_mark(table)] = date
+                mark_applied(draft, table, date)
                 log.info("Applied the export of %s to %s: %s", date, table, counts)
 
 
@@ -79,7 +81,3 @@ def _replay(warehouse: Warehouse, table: str, contacts: DataFrame, sync: Sync) -
         apply_dates(warehouse, table, waiting, waiting.parts(WAITING_TABLE), sync)
     finally:
         folder.remove()
-
-
-def _mark(table: str) -> str:
-    return f"{table}.last_export"

@@ -10,20 +10,23 @@ from rollcall.operators import frames
 from rollcall.plans import roster
 from rollcall.plans.contacts import ROSTER_GROUP, of_group
 from rollcall.queries.dataset import Dataset
+from rollcall.sources.scratch import staged
 
 
 def roster_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newcomers, link employee ids, apply new surnames, and follow returners and leavers."""
     data = Dataset(spark, data_dir)
-    synced = roster.sync_roster(data["roster"], data.contacts(), data["employees"])
-    return data.publish("roster", synced)
+    with staged(data.contacts()) as contacts:
+        synced = roster.sync_roster(data["roster"], contacts, data["employees"])
+        return data.publish("roster", synced)
 
 
 def roster_sync_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster sync where case and trailing spaces tell people apart."""
     data = Dataset(spark, data_dir)
-    synced = roster.sync_roster(data["roster"], data.contacts(), data["employees"], exact)
-    return data.publish("roster", synced)
+    with staged(data.contacts()) as contacts:
+        synced = roster.sync_roster(data["roster"], contacts, data["employees"], exact)
+        return data.publish("roster", synced)
 
 
 def roster_sync_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ from rollcall.operators import frames
 from rollcall.plans import team
 from rollcall.plans.contacts import TEAM_GROUP, of_group
 from rollcall.queries.dataset import Dataset
+from rollcall.sources.scratch import staged
 
 
 def team_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newcomers with initials and ids, and deactivate the leavers of managed teams."""
     data = Dataset(spark, data_dir)
-    return data.publish("team", team.sync_team(data["team"], data.contacts()))
+    with staged(data.contacts()) as contacts:
+        return data.publish("team", team.sync_team(data["team"], contacts))
 
 
 def team_sync_strict(spark: SparkSession, data_dir: str) -> DataFrame:

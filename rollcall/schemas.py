@@ -27,17 +27,25 @@ SETTING_CHANGES = (
 )
 ERROR_STORE = "bucket string, batch_id bigint, item_pos bigint, item string"
 
+_SAME_KIND = dict.fromkeys(["byte", "short", "long"], "integer")
+_SAME_KIND |= dict.fromkeys(["char", "varchar"], "string")
+
 
 class SchemaError(ValueError):
     """A table lacks a column that a job needs, or has one of the wrong type."""
 
 
 def require_columns(table: DataFrame, declared: str, name: str) -> None:
-    """Raise unless ``table`` has every declared column, nested ones too. Others may exist."""
-    present = _field_paths(table.schema)
-    missing = [path for path in _field_paths(StructType.fromDDL(declared)) if path not in present]
-    if missing:
+    """Raise unless ``table`` has every declared column, nested ones too. Others may exist.
+
+    Any integer type passes for another, and a column of nothing but nulls for any type.
+    """
+    present, wanted = _kinds(table.schema), _kinds(StructType.fromDDL(declared))
+    if missing := [path for path in wanted if path not in present]:
         raise SchemaError(f"{name} lacks the column(s) {', '.join(missing)}")
+    for path, kind in wanted.items():
+        if present[path] not in (kind, "void"):
+            raise SchemaError(f"the column {path} of {name} is {present[path]}, not {kind}")
 
 
 def require_same_columns(rows: DataFrame, schema: StructType, name: str) -> None:
@@ -51,12 +59,13 @@ def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 
 
-def _field_paths(data_type: DataType, prefix: str = "") -> list[str]:
+def _kinds(data_type: DataType, prefix: str = "") -> dict[str, str]:
+    """The kind of type of every column and nested field, by its path."""
     if isinstance(data_type, ArrayType):
-        return _field_paths(data_type.elementType, prefix)
-    paths = []
+        return _kinds(data_type.elementType, prefix)
+    kinds = {}
     if isinstance(data_type, StructType):
         for field in data_type:
-            path = prefix + field.name.lower()
-            paths += [path, *_field_paths(field.dataType, f"{path}.")]
-    return paths
+            path, kind = prefix + field.name.lower(), field.dataType.typeName()
+            kinds |= {path: _SAME_KIND.get(kind, kind)} | _kinds(field.dataType, f"{path}.")
+    return kinds

@@ -1,9 +1,12 @@
 """Reading an export of the mail directory."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
+from rollcall.sources.files import FileSystem
 
 
 def read_address_book(
@@ -22,10 +25,12 @@ def read_address_book(
     return spark.read.load(path, file_format, schema=declared)
 
 
-def export_identity(spark: SparkSession, path: str) -> str:
-    """A name for one delivery of an export, from its files' paths, sizes and times.
+def export_identity(pages: DataFrame, path: str) -> str:
+    """A name for an export without a date, from its location and its pages in any order.
 
-    Content plays no part: tomorrow's export is a new one even if nobody joined or left.
+    File names and times play no part, so uploading it again does not make it a new export.
     """
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+    page_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28, 0)")
+    content = pages.agg(F.sum(page_hash)).first()[0]
+    location = FileSystem(pages.sparkSession, path).absolute(path)
+    return sha256(f"{location} {content}".encode()).hexdigest()[:32]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.columns import ColumnOrName, named
 from rollcall.operators.ordering import row_ordinal
+from rollcall.sources.scratch import Scope
 
 
 class TableStore(Protocol):
@@ -31,9 +32,10 @@ def table_append(
     With ``order_by``, each row gets its line number within the upload. Rows that already have
     one keep it, so that rejects taken out earlier leave gaps.
     """
-    if order_by and index_label not in rows.columns:
-        rows = _indexed(rows, order_by, index_label)
-    store.append(name, rows)
+    with Scope():
+        if order_by and index_label not in rows.columns:
+            rows = _indexed(rows, order_by, index_label)
+        store.append(name, rows)
 
 
 def table_replace(store: TableStore, name: str, rows: DataFrame) -> None:
@@ -45,7 +47,8 @@ def table_create(
     store: TableStore, name: str, rows: DataFrame, order_by: Sequence[ColumnOrName]
 ) -> None:
     """Create or replace a table whose first column, ``index``, counts its rows from 0."""
-    store.replace(name, _indexed(rows, order_by, "index"))
+    with Scope():
+        store.replace(name, _indexed(rows, order_by, "index"))
 
 
 def _indexed(rows: DataFrame, order_by: Sequence[ColumnOrName], label: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall import schemas
 from rollcall.jobs import replay
-from rollcall.jobs.sync import DEFAULT_NAMES, TableNames, sync_roster_table
+from rollcall.jobs.sync import DEFAULT_NAMES, TableNames, last_applied, sync_roster_table
 from rollcall.plans.contacts import SYNCED_LISTS, dated_contacts
 from rollcall.sources.quarantine import as_items, quarantine_append
 from rollcall.sources.warehouse import Draft, Warehouse
@@ -41,7 +41,7 @@ def follow_exports(
         if oldest is None:
             return
         contacts = dated_contacts(snapshots, lists)
-        applied = replay.last_applied(draft, names.roster)
+        applied = last_applied(draft, names.roster)
         if oldest <= applied:
             quarantine_append(draft, as_items(contacts.where(date <= applied)), LATE_BUCKET)
         replay.hold(draft, contacts.where(date > applied))

@@ -1,8 +1,10 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from rollcall.session import build_session
+from rollcall.sources import scratch
 from rollcall.sources.warehouse import Warehouse
 from tests.tables import LAYOUTS, awkward_tables, write_tables
 
@@ -26,13 +28,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +70,17 @@ def estimated_dir(request):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def scratch_folders(monkeypatch):
+    """The folders of all tables that are materialized during the test."""
+    made, make = [], scratch.scratch_folder
+
+    def record(spark, label):
+        folder = make(spark, label)
+        made.append(Path(folder.path.removeprefix("file:")))
+        return folder
+
+    monkeypatch.setattr(scratch, "scratch_folder", record)
+    return made

@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.jobs import directory_sync as job
 from rollcall.jobs.directory_sync import SyncSettings, sync_directory
+from rollcall.jobs.replay import replay_roster, replay_team
 from rollcall.jobs.sync import TableNames
 from rollcall.queries import roster_sql, runs_sql, team_sql
 from rollcall.schemas import SchemaError
@@ -99,3 +101,44 @@ def test_bad_inputs_stop_the_sync_before_any_write(spark, warehouse, awkward_dir
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         sync_directory(warehouse, SyncSettings(str(tmp_path / "nowhere")))
     assert not Path(tmp_path, "warehouse", "data").exists()
+
+
+def test_an_export_that_is_uploaded_again_changes_nothing(spark, warehouse, export, tmp_path):
+    inbox, pages = str(tmp_path / "inbox"), spark.read.parquet(export)
+    for upload, release in [
+        (pages, 2),
+        (pages.repartition(3), 2),
+        (pages.where("page_no % 2 = 0"), 3),
+    ]:
+        upload.write.mode("overwrite").parquet(inbox)
+        sync_directory(warehouse, SyncSettings(inbox))
+        assert warehouse.latest().number == release
+
+
+def test_dated_exports_are_applied_once_and_in_order(warehouse, export):
+    def rewrites_roster(day):
+        before = warehouse.latest().folders("roster")
+        sync_directory(warehouse, SyncSettings(export, export_date=date(2024, 4, day)))
+        return warehouse.latest().folders("roster") != before
+
+    assert [rewrites_roster(day) for day in (2, 2, 3, 1)] == [True, False, True, False]
+
+
+def test_a_replay_does_not_undo_a_newer_sync(spark, warehouse, awkward_dir, export):
+    sync_directory(warehouse, SyncSettings(export))
+    for replay in (replay_roster, replay_team):
+        replay(warehouse, spark.read.parquet(f"{awkward_dir}/list_snapshots.parquet"))
+    assert warehouse.latest().number == 2
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_sync_leaves_no_scratch_table(warehouse, export, strict, scratch_folders):
+    sync_directory(warehouse, SyncSettings(export, strict=strict))
+    assert scratch_folders and not any(folder.exists() for folder in scratch_folders)
+
+
+def test_a_column_of_the_wrong_type_is_named(warehouse, export):
+    flags = F.col("active").cast("boolean")
+    warehouse.replace("roster", warehouse.read("roster").withColumn("active", flags))
+    with pytest.raises(SchemaError, match="active of roster is boolean"):
+        sync_directory(warehouse, SyncSettings(export))

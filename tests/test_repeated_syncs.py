@@ -47,7 +47,7 @@ def test_every_dated_export_is_applied_to_the_team(spark, data_dir):
 def test_a_stopped_replay_goes_on_with_the_next_date(spark, warehouse, awkward_dir, monkeypatch):
     def fail_on_third_date(draft, contacts, names):
         counts = sync.sync_roster_table(draft, contacts, names)
-        if replay.last_applied(draft, "roster") == "2024-03-05":
+        if sync.last_applied(draft, "roster") == "2024-03-05":
             raise ConnectionError
         return counts
 
@@ -56,7 +56,7 @@ def test_a_stopped_replay_goes_on_with_the_next_date(spark, warehouse, awkward_d
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(replay, "sync_roster_table", fail_on_third_date)
         replay.replay_roster(warehouse, snapshots)
-    assert replay.last_applied(warehouse.latest(), "roster") == "2024-03-05"
+    assert sync.last_applied(warehouse.latest(), "roster") == "2024-03-05"
 
     replay.replay_roster(warehouse, snapshots)
     finished = warehouse.latest().number
