@@ -1,17 +1,18 @@
-"""Finding sets with nearly the same elements, by MinHash."""
+"""Finding sets with nearly the same elements, by MinHash and their rarest elements."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.frames import spread
-from rollcall.operators.lookup import keep_present
+from rollcall.operators.lookup import keep_present, lookup
+from rollcall.operators.similarity.signatures import join_signatures
 from rollcall.sources.scratch import materialize
 
 # Sets with similarity 0.8 agree on at least one of these bands with probability 0.999.
 _BANDS = 18
 _HASHES_PER_BAND = 5
-# The lowest bits of every hash say which element it stems from.
-_TAG_BITS = 16
+# Elements of similar frequency are ranked in this many lots, so that no window spans a whole set.
+_LOTS = 256
 
 
 def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -27,16 +28,8 @@ def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     # A set too small to gain an element and stay similar can only pair with its equals.
     can_vary = F.col("size") / (F.col("size") + 1) >= threshold
-    banded = originals.where(can_vary).select(
-        F.struct("set_id", "content", "size").alias("set"), F.explode("bands").alias("band")
-    )
     candidates = materialize(
-        banded.toDF("a", "band")
-        .join(banded.toDF("b", "band"), "band")
-        .where(F.col("a.set_id") < F.col("b.set_id"))
-        .where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= threshold)
-        .select("a", "b")
-        .distinct()
+        _candidates(materialize(originals.where(can_vary)), members, threshold)
     )
     near = _measure_sets(candidates, members).where(F.col("similarity") >= threshold)
     repeated = sketches.groupBy("content").count().where(F.col("count") > 1)
@@ -62,11 +55,7 @@ def _sketches(members: DataFrame) -> DataFrame:
     hashed = members.withColumns(
         {"low": F.xxhash64("element"), "high": F.xxhash64(F.lit(1), "element")}
     )
-    tag = _tag(F.col("low"))
-    minima = [
-        F.min(F.shiftleft(F.xxhash64("low", F.lit(seed)), _TAG_BITS).bitwiseOR(tag))
-        for seed in range(_BANDS * _HASHES_PER_BAND)
-    ]
+    minima = [F.min(F.xxhash64("low", F.lit(seed))) for seed in range(_BANDS * _HASHES_PER_BAND)]
     sketched = hashed.groupBy("set_id").agg(
         F.count("*").alias("size"),
         F.concat_ws(":", F.hex(F.bit_xor("low")), F.hex(F.bit_xor("high"))).alias("content"),
@@ -76,19 +65,38 @@ def _sketches(members: DataFrame) -> DataFrame:
 
 
 def _band_keys(minima: Column) -> Column:
-    """A band counts only if it has sampled two elements or more.
-
-    One element in common says next to nothing about similarity, and would pair all the small
-    sets that hold something popular, such as a shared mailbox.
-    """
     starts = range(1, _BANDS * _HASHES_PER_BAND, _HASHES_PER_BAND)
-    bands = F.array(*[F.slice(minima, start, _HASHES_PER_BAND) for start in starts])
-    varied = F.filter(bands, lambda band: F.exists(band, lambda each: _tag(each) != _tag(band[0])))
-    return F.transform(varied, lambda band: F.xxhash64(band))
+    return F.array(*[F.xxhash64(F.slice(minima, start, _HASHES_PER_BAND)) for start in starts])
+
 
+def _candidates(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b)`` for sets that share both a band and one of their rarest elements.
 
-def _tag(hashed: Column) -> Column:
-    return hashed.bitwiseAND((1 << _TAG_BITS) - 1)
+    Similar sets have too few elements of their own to fill their rarest places with (prefix
+    filtering; Xiao et al., 2008), so this loses no pair. Sets that share only popular elements,
+    such as a few common mailboxes, never meet.
+    """
+    members = keep_present(members, sets, ["set_id"])
+    tier = F.floor(2 * F.log2(F.count("*")))
+    rarity = (tier * _LOTS + F.pmod(F.xxhash64("element"), _LOTS)).alias("rank")
+    ranked = materialize(lookup(members, members.groupBy("element").agg(rarity), ["element"]))
+    rarer = F.sum("count").over(Window.partitionBy("set_id").orderBy("rank")) - F.col("count")
+    lots = ranked.groupBy("set_id", "rank").count().withColumn("rarer", rarer).join(sets, "set_id")
+
+    def is_early(least_overlap: float) -> Column:
+        return F.col("size") - F.col("rarer") >= F.col("size") * least_overlap - 1e-6
+
+    shared = ranked.where(F.col("rank") >= _LOTS)
+    early = lookup(shared, lots.where(is_early(threshold)), ["set_id", "rank"], "inner")
+    signed = materialize(early).withColumn("band", F.explode("bands"))
+    entry = F.struct("size", "set_id", "content"), F.xxhash64("band", "element")
+    smaller = signed.where(is_early(2 * threshold / (1 + threshold))).select(*entry)
+    return (
+        join_signatures(smaller, signed.select(*entry))
+        .toDF("a", "b")
+        .where((F.col("a") < F.col("b")) & (F.col("a.size") / F.col("b.size") >= threshold))
+        .distinct()
+    )
 
 
 def _measure_sets(candidates: DataFrame, members: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from rollcall.operators.similarity import sets
 from rollcall.operators.similarity.edits import within_two_edits
 from rollcall.operators.similarity.trigrams import similar_trigrams
 from rollcall.queries import audits, directory, directory_sql
+from rollcall.sources.scratch import materialize
 from tests import brute_force
 from tests.brute_force import edit_distance, fold, jaccard, joined, trigrams
 from tests.helpers import bag, read_rows, run_sql
@@ -62,10 +63,11 @@ def test_similar_and_equal_sets_are_paired(spark):
     assert bag(found) == bag(pair for pair in measured if pair[2] >= 0.8)
 
 
-def test_an_element_that_is_in_every_set_pairs_none_of_them(spark):
-    members = spark.range(80_000).selectExpr("id div 4 set_id", "if(id % 4 = 0, 0, id) element")
-    bands = sets._sketches(members).selectExpr("explode(bands)")
-    assert bands.count() == bands.distinct().count() > 0
+@pytest.mark.parametrize(("shared", "size"), [(1, 4), (3, 6), (5, 6)])
+def test_elements_that_are_in_every_set_pair_none_of_them(spark, shared, size):
+    element = f"if(id % {size} < {shared}, id % {size}, id) element"
+    members = spark.range(20_000 * size).selectExpr(f"id div {size} set_id", element)
+    assert sets._candidates(materialize(sets._sketches(members)), members, 0.8).isEmpty()
 
 
 def test_similar_lists_are_found_with_their_true_similarity(spark, larger_dir):
