@@ -4,33 +4,49 @@ Every loop below runs until it is done, with no limit on depth. Each pass is wri
 shared scratch folder, so plans stay small and a lost executor costs at most one pass.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.lookup import flag_present, keep_present, lookup
-from rollcall.sources.scratch import Spool, materialize
+from rollcall.operators.lookup import (
+    flag_present,
+    keep_absent,
+    keep_present,
+    lookup,
+    multiplying_join,
+)
+from rollcall.sources.scratch import Scope, Spool, materialize
 
 # Long strides pay off while there are at most this many paths per edge and step of depth.
 _STRIDE_GROWTH = 4
 
 
-def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+def shortest_paths(
+    edges: DataFrame, sources: DataFrame | None = None, until_return: bool = False
+) -> DataFrame:
     """``(src, dst, steps)`` for every pair that one or more edges connect.
 
     ``sources`` has a column ``src`` and limits where paths start. Without it, the paths found so
     far serve as strides for the next pass, which doubles the depth each time. In a graph that
-    branches too much for that to save work, the strides stop growing.
+    branches too much for that to save work, the strides stop growing. With ``until_return``, the
+    search from a node may end as soon as it has come back to that node.
     """
     strides = materialize(edges.select("src", "dst").distinct().withColumn("steps", F.lit(1)))
     edge_count = path_count = strides.count()
     paths = Spool(strides if sources is None else keep_present(strides, sources, ["src"]))
     frontier = paths.read()
     depth = stride = 1
-    while not frontier.isEmpty():
-        onward = strides.toDF("via", "dst", "steps")
+    doubling = sources is None
+    while True:
+        returned = paths.read().where(F.col("src") == F.col("dst"))
+        wanted = keep_absent(frontier, returned, ["src"]) if until_return else frontier
+        if wanted.isEmpty():
+            return paths.read()
+        # Strides must start from every node, so none retires while they grow.
+        ends = (frontier if doubling else wanted).select("src", F.col("dst").alias("via"))
         reached = (
-            frontier.select("src", F.col("dst").alias("via"))
-            .join(onward, "via")
+            multiplying_join(ends, strides.toDF("via", "dst", "steps"), "via")
             .groupBy("src", "dst")
             .agg((F.min("steps") + depth).alias("steps"))
         )
@@ -38,35 +54,58 @@ def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFr
         depth += stride
         frontier = found.where(F.col("steps") == depth)
         path_count += found.count()
-        if sources is None and path_count <= _STRIDE_GROWTH * depth * edge_count:
+        doubling = doubling and path_count <= _STRIDE_GROWTH * depth * edge_count
+        if doubling:
             strides, stride = paths.read(), depth
-    return paths.read()
 
 
 def loops(edges: DataFrame, hub_paths: int = 1_000) -> DataFrame:
     """``(node, loop_id, shortest_loop)`` for every node that can reach itself.
 
-    Nodes that reach each other share a ``loop_id``. A *hub* is a node through which more than
-    ``hub_paths`` two-step paths lead. Searching through it would pair each of its predecessors
-    with each successor, so loops through hubs are found by searching from the hubs instead.
+    Nodes that reach each other share a ``loop_id``, and paths are searched only among them. A *hub*
+    is a node through which more than ``hub_paths`` two-step paths lead. Searching through it would
+    pair each of its predecessors with each successor, so loops through hubs are found by searching
+    from the hubs instead.
     """
-    edges = materialize(edges.select("src", "dst").distinct())
+    looping = loop_edges(edges)
+    edges = looping.select("src", "dst")
     incoming = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("incoming"))
-    outgoing = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("outgoing"))
-    is_hub = F.col("incoming").cast("double") * F.col("outgoing") > hub_paths
-    passable = materialize(incoming.join(outgoing, "node").select("node", is_hub.alias("hub")))
+    outgoing = looping.groupBy(F.col("src").alias("node"), "loop_id").count()
+    is_hub = (F.col("incoming").cast("double") * F.col("count") > hub_paths).alias("hub")
+    nodes = materialize(incoming.join(outgoing, "node").select("node", "loop_id", is_hub))
 
-    paths = shortest_paths(_between(edges, passable.where(~F.col("hub"))))
-    circuits = _circuits(paths, _reversed(paths), through_hub=False)
-    hubs = passable.where("hub").select(F.col("node").alias("src"))
+    paths = shortest_paths(_between(edges, nodes.where(~F.col("hub"))), until_return=True)
+    circuits = paths.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"), "steps")
+    hubs = nodes.where("hub").select(F.col("node").alias("src"))
     if not hubs.isEmpty():
-        core = _between(edges, passable)
-        outward, inward = shortest_paths(core, hubs), shortest_paths(_reversed(core), hubs)
-        circuits = circuits.unionByName(_circuits(outward, inward, through_hub=True))
-    return circuits.groupBy("node").agg(
-        F.max(F.struct("through_hub", "anchor"))["anchor"].alias("loop_id"),
-        F.min("steps").alias("shortest_loop"),
-    )
+        outward, inward = shortest_paths(edges, hubs), shortest_paths(_reversed(edges), hubs)
+        circuits = circuits.unionByName(_circuits(outward, inward))
+    shortest = circuits.groupBy("node").agg(F.min("steps").alias("shortest_loop"))
+    return nodes.drop("hub").join(shortest, "node")
+
+
+def loop_edges(edges: DataFrame) -> DataFrame:
+    """``(src, dst, loop_id)`` for the distinct edges that lie on a loop. No path is ever listed.
+
+    In a shuffled order, every node learns the first node that it reaches and the first that reaches
+    it. If these are the same, that node names its loop group. Nodes of one group agree on both, so
+    edges whose ends disagree are dropped, and the pieces that remain are shuffled anew.
+    """
+    edges = materialize(edges.select("src", "dst").distinct())
+    found = Spool(edges.withColumn("loop_id", F.col("src")).limit(0))
+    for seed in count():
+        with Scope() as scope:
+            entered = keep_present(edges, edges, {"dst": "src"})
+            edges = materialize(keep_present(entered, edges, {"src": "dst"}))
+            if edges.isEmpty():
+                return found.read()
+            firsts = _first_reached(edges, seed)
+            for end in ("src", "dst"):
+                edges = lookup(edges, firsts.toDF("node", f"{end}_firsts"), {"node": end})
+            agreeing = scope.keep(materialize(edges.where("src_firsts = dst_firsts")))
+        ahead, behind = F.col("src_firsts.ahead"), F.col("src_firsts.behind")
+        found.add(agreeing.where(ahead == behind).select("src", "dst", ahead.alias("loop_id")))
+        edges = agreeing.where(ahead != behind).select("src", "dst")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -131,13 +170,30 @@ def _shuffled(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
 
-def _circuits(outward: DataFrame, inward: DataFrame, through_hub: bool) -> DataFrame:
-    """The length of the shortest way from each anchor to a node and back."""
-    there, back = outward.toDF("anchor", "node", "there"), inward.toDF("anchor", "node", "back")
-    way_back = F.when(F.col("anchor") == F.col("node"), 0).otherwise(F.col("back"))
-    return there.join(back, ["anchor", "node"]).select(
-        "anchor",
-        "node",
-        (F.col("there") + way_back).alias("steps"),
-        F.lit(through_hub).alias("through_hub"),
-    )
+def _first_reached(edges: DataFrame, seed: int) -> DataFrame:
+    """Per node, the first nodes ``ahead`` of it and ``behind`` it in a shuffled order, or itself.
+
+    A node learns from its neighbours and from the best node it knows, which shortens long chains.
+    """
+    steps = edges.select("src", "dst", F.lit(True)).union(edges.select("dst", "src", F.lit(False)))
+    steps = steps.toDF("node", "first", "forward")
+    known = steps.select("node", "node", F.explode(F.lit([True, False]))).toDF(*steps.columns)
+    known = known.distinct()
+    while True:
+        asked = steps.withColumn("own", F.lit(False)).union(known.withColumn("own", F.lit(True)))
+        told = lookup(asked, known.toDF("key", "told", "way"), {"key": "first", "way": "forward"})
+        best = F.min(_shuffled("told", seed))["node"].alias("first")
+        before = F.max(F.when(F.col("own"), F.col("first"))).alias("before")
+        learned = materialize(told.groupBy("node", "forward").agg(best, before))
+        known = learned.select(*steps.columns)
+        if learned.where("first != before").isEmpty():
+            ahead, behind = F.max_by("first", "forward"), F.min_by("first", "forward")
+            return known.groupBy("node").agg(F.struct(ahead.alias("ahead"), behind.alias("behind")))
+
+
+def _circuits(outward: DataFrame, inward: DataFrame) -> DataFrame:
+    """``(node, steps)`` of the shortest way from each hub to a node and back."""
+    there, back = outward.toDF("hub", "node", "there"), inward.toDF("hub", "node", "back")
+    way_back = F.when(F.col("hub") == F.col("node"), 0).otherwise(F.col("back"))
+    steps = (F.col("there") + way_back).alias("steps")
+    return there.join(back, ["hub", "node"]).select("node", steps)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import ColumnOrName, as_column
+from rollcall.session import shuffle_partitions
 
 # Key columns of the table, each with the value that probes it; a list if the names are equal.
 Keys = Mapping[str, ColumnOrName] | Sequence[str]
@@ -49,3 +50,26 @@ def keep_present(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
 def keep_absent(rows: DataFrame, other: DataFrame, keys: Keys) -> DataFrame:
     """The rows whose key does not occur in ``other``: the matching anti join."""
     return flag_present(rows, other, keys, "_present").where("NOT _present").drop("_present")
+
+
+def multiplying_join(left: DataFrame, right: DataFrame, key: str, block: int = 128) -> DataFrame:
+    """An inner join of distinct rows for keys that may be frequent on both sides.
+
+    Adaptive execution sizes tasks by their input and cannot see a key's product. So each side of a
+    key is dealt into blocks of about ``block`` rows, and every pair of blocks is joined on its own.
+    """
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = lookup(rows, blocks, [key]).fillna(1, [own, other])
+        copies = counted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        placed = copies.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        return placed.repartition(shuffle_partitions(rows.sparkSession), *cell)
+
+    cell = [key, "_left", "_right"]
+    sides = left.select(key, F.lit(1), F.lit(0)).union(right.select(key, F.lit(0), F.lit(1)))
+    counts = (F.ceil(F.sum(side) / block).alias(side) for side in cell[1:])
+    blocks = sides.toDF(*cell).groupBy(key).agg(*counts).where("_left * _right > 1")
+    joined = dealt(left, "_left", "_right").join(
+        dealt(right, "_right", "_left").hint("merge"), cell
+    )
+    return joined.drop("_left", "_right")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import fold
 from rollcall.operators.graph import loops, shortest_paths
-from rollcall.operators.lookup import keep_absent, lookup
+from rollcall.operators.lookup import keep_absent, lookup, multiplying_join
 from rollcall.operators.ordering import running_sum
 from rollcall.operators.similarity.sets import similar_sets
 from rollcall.plans.contacts import mailing_lists, with_address
@@ -68,10 +68,10 @@ def dangling_sublists(pages: DataFrame) -> DataFrame:
 
 def expand_lists(pages: DataFrame) -> DataFrame:
     """Every address that each list reaches, with the fewest lists to pass through."""
-    direct = list_addresses(pages).distinct()
+    direct = materialize(list_addresses(pages).distinct())
     paths = shortest_paths(containment(pages)).toDF("entry_name", "sublist", "depth")
-    inherited = direct.toDF("sublist", "address").join(paths, "sublist").drop("sublist")
-    reached = direct.withColumn("depth", F.lit(0)).unionByName(inherited)
+    inherited = multiplying_join(direct.toDF("sublist", "address"), paths, "sublist")
+    reached = direct.withColumn("depth", F.lit(0)).unionByName(inherited.drop("sublist"))
     return reached.groupBy("entry_name", "address").agg(F.min("depth").alias("depth"))
 
 

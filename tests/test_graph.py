@@ -2,9 +2,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.operators import graph
 from rollcall.operators.frames import small_frame
+from rollcall.operators.lookup import multiplying_join
 from tests.helpers import bag
 
 EDGES = "src int, dst int"
@@ -73,3 +75,16 @@ def test_chains_end_unless_they_run_into_a_loop(spark):
     links = chain + [(50, 30), (60, 61)] + ring(100, 3) + [(99, 100), (98, 99), (200, 200)]
     expected = [(node, 37, 37 - node) for node in range(37)] + [(50, 37, 8), (60, 61, 1)]
     assert bag(graph.chain_ends(small_frame(spark, links, EDGES))) == bag(expected)
+
+
+def test_paths_are_not_searched_along_a_chain_between_two_loops(spark):
+    on_loops = ring(0, 3) + ring(60, 2)
+    edges = on_loops + [(node, node + 1) for node in range(2, 60)]
+    assert bag(graph.loop_edges(small_frame(spark, edges, EDGES)).drop("loop_id")) == bag(on_loops)
+
+
+def test_the_product_of_one_key_is_spread_over_tasks(spark):
+    left, right = (spark.range(2003).selectExpr("id DIV 2000 AS key", f"id AS {n}") for n in "ab")
+    tasks = multiplying_join(left, right, "key").groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 2000**2 + 3**2 and max(sizes) < sum(sizes) / 4
