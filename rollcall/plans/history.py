@@ -169,34 +169,29 @@ def _newest_details() -> Column:
 
 def _spells(snapshots: DataFrame) -> DataFrame:
     """Membership spells, each with the export before it and whether it is the person's first."""
-    sightings = (
-        with_address(mailing_lists(snapshots))
-        .groupBy("entry_name", "address")
-        .agg(F.sort_array(F.collect_set("snapshot_date")).alias("seen"))
-    )
-    calendars = (
-        mailing_lists(snapshots)
-        .select("entry_name", "snapshot_date")
-        .distinct()
-        .groupBy("entry_name")
-        .agg(F.sort_array(F.collect_list("snapshot_date")).alias("calendar"))
+    rows, export = mailing_lists(snapshots), ["entry_name", "snapshot_date"]
+    by_date = Window.partitionBy("entry_name").orderBy("snapshot_date")
+    calendars = rows.select(*export).distinct().withColumns(
+        {
+            "number": F.row_number().over(by_date),
+            "previous": F.lag("snapshot_date").over(by_date),
+            "next": F.lead("snapshot_date").over(by_date),
+        }
     )
-    held = F.transform("seen", lambda day: (F.array_position("calendar", day) - 1).cast("int"))
-    starts = F.filter("held", lambda index: ~F.array_contains("held", index - 1))
-    ends = F.filter("held", lambda index: ~F.array_contains("held", index + 1))
-    start, end = F.col("start"), F.col("end")
+    sightings = with_address(rows).select(*export, "address").distinct()
+    person = Window.partitionBy("entry_name", "address")
+    missed = F.col("number") - F.row_number().over(person.orderBy("number"))
     return (
-        lookup(sightings, calendars, ["entry_name"])
-        .withColumn("held", held)
-        .select("*", F.inline(F.arrays_zip(starts, ends)).alias("start", "end"))
-        .select(
-            "entry_name",
-            "address",
-            F.get("calendar", start).alias("first_seen"),
-            F.get("calendar", end).alias("last_seen"),
-            F.get("calendar", end + 1).alias("left_on"),
-            (end - start + 1).cast("long").alias("exports"),
-            F.get("calendar", start - 1).alias("absent_on"),
-            (start == F.get("held", 0)).alias("is_first"),
+        lookup(sightings, calendars, export)
+        .withColumn("missed", missed)
+        .groupBy("entry_name", "address", "missed")
+        .agg(
+            F.min("snapshot_date").alias("first_seen"),
+            F.max("snapshot_date").alias("last_seen"),
+            F.max_by("next", "number").alias("left_on"),
+            F.count("*").alias("exports"),
+            F.min_by("previous", "number").alias("absent_on"),
         )
+        .withColumn("is_first", F.col("missed") == F.min("missed").over(person))
+        .drop("missed")
     )
