@@ -10,6 +10,7 @@ visible in the same step, which is what lets a restarted job apply its input exa
 
 import json
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -24,6 +25,9 @@ from rollcall.sources.files import FileSystem, OwnFolder
 
 _PART = "rollcall_part"
 
+# So many appended folders of one generation are merged into one of the next.
+_MERGED_AT_ONCE = 8
+
 
 class MissingTableError(LookupError):
     """A job names a table that does not exist."""
@@ -100,17 +104,28 @@ class Draft(Release):
         self._define(name, rows.schema, self._write(rows, part))
 
     def append(self, name: str, rows: DataFrame, part: Column | None = None) -> DataFrame:
-        """Add rows with a table's own columns, creating it if need be. Returns them as written."""
+        """Add rows with a table's own columns, creating it if need be. Returns them as written.
+
+        Folders are merged as they pile up: n appends leave O(log n) folders for each part, and
+        rewrite each row O(log n) times.
+        """
         if not self.has(name):
             self._define(name, rows.schema, {})
         require_same_columns(rows, self.schema(name), name)
         added = self._write(rows, part)
-        self.folders(name).update(added)
+        self._add(name, added, part, generation=0)
         return self._scan(name, added)
 
+    def replace_parts(
+        self, name: str, rows: DataFrame, part: Column, parts: Collection[str]
+    ) -> None:
+        """Let ``rows`` take the place of some parts, and leave the others untouched."""
+        if self.has(name):
+            self.drop_parts(name, parts)
+        self.append(name, rows, part)
+
     def drop_parts(self, name: str, parts: Collection[str]) -> None:
-        kept = {path: part for path, part in self.folders(name).items() if part not in parts}
-        self._define(name, self.schema(name), kept)
+        self._forget(name, [path for path, part in self.folders(name).items() if part in parts])
 
     def new_folder(self) -> str:
         """An empty folder that is removed again if the draft is discarded."""
@@ -124,6 +139,27 @@ class Draft(Release):
     def _define(self, name: str, schema: StructType, folders: dict[str, str | None]) -> None:
         self._tables[name] = {"schema": schema.jsonValue(), "folders": folders}
 
+    def _add(
+        self, name: str, folders: dict[str, str | None], part: Column | None, generation: int
+    ) -> None:
+        generations = self._table(name).setdefault("generations", {})
+        generations.update(dict.fromkeys(folders, generation))
+        self.folders(name).update(folders)
+        peers = defaultdict(list)
+        for path, label in self.folders(name).items():
+            if generations.get(path) == generation:
+                peers[label].append(path)
+        due = [path for paths in peers.values() if len(paths) >= _MERGED_AT_ONCE for path in paths]
+        if due:
+            merged = self._write(self._scan(name, due), part)
+            self._forget(name, due)
+            self._add(name, merged, part, generation + 1)
+
+    def _forget(self, name: str, paths: Collection[str]) -> None:
+        for path in paths:
+            del self.folders(name)[path]
+            self._table(name).get("generations", {}).pop(path, None)
+
     def _write(self, rows: DataFrame, part: Column | None) -> dict[str, str | None]:
         folder = self.new_folder()
         if part is None:

@@ -15,9 +15,10 @@ from rollcall.plans import history
 from rollcall.plans.contacts import SYNCED_LISTS, dated_contacts, mailing_lists, with_address
 from rollcall.plans.profiles import delay_seconds
 from rollcall.plans.roster import newcomers
+from rollcall.sources.scratch import staged
 from rollcall.sources.warehouse import Draft, Warehouse
 from rollcall.streaming.runner import Inbox, publish_batches
-from rollcall.streaming.sinks import KeyedTable, append_unseen
+from rollcall.streaming.sinks import KeyedTable, append_unseen, date_part, hash_part, parts_of
 
 DATED_CONTACTS = "dated_contacts"
 NEWCOMER_ALERTS = "newcomer_alerts"
@@ -25,7 +26,7 @@ DEPARTURES = "departures"
 LATEST_CONTACTS = KeyedTable("latest_contacts", ("address",))
 LIST_SIZES = KeyedTable("list_sizes", ("entry_name", "snapshot_date"))
 
-_SIGHTINGS = KeyedTable("last_sightings", ("entry_name", "address"))
+_SIGHTINGS = "last_sightings"
 _COUNTED_ADDRESSES = "counted_addresses"
 _SECONDS_PER_HOUR = 3_600
 
@@ -36,7 +37,7 @@ def ingest_contacts(
     """Clean the members of the synced lists into ``DATED_CONTACTS``, each once per date."""
 
     def write(draft: Draft, contacts: DataFrame) -> None:
-        append_unseen(draft, DATED_CONTACTS, contacts, "snapshot_date")
+        append_unseen(draft, DATED_CONTACTS, contacts, date_part("snapshot_date"))
 
     contacts = dated_contacts(_snapshots(warehouse, inbox), lists)
     return publish_batches(contacts, inbox, warehouse, DATED_CONTACTS, write)
@@ -53,7 +54,8 @@ def alert_on_newcomers(
     def write(draft: Draft, contacts: DataFrame) -> None:
         people = contacts.drop("snapshot_date", "phone").distinct()
         unknown = newcomers(draft.read(roster_table), people)
-        append_unseen(draft, NEWCOMER_ALERTS, unknown.select("email", "first_name", "last_name"))
+        alerts = unknown.select("email", "first_name", "last_name")
+        append_unseen(draft, NEWCOMER_ALERTS, alerts, hash_part(*alerts.columns))
 
     contacts = dated_contacts(_snapshots(warehouse, inbox), lists)
     return publish_batches(contacts, inbox, warehouse, NEWCOMER_ALERTS, write)
@@ -69,12 +71,21 @@ def track_departures(warehouse: Warehouse, inbox: Inbox, grace_days: int = 7) ->
     """Keep in ``DEPARTURES`` who has been missing from a list for the grace period.
 
     An entry is withdrawn when its person returns, or when a late row closes the gap. Each new
-    export ages everyone absent from it, so departures are derived afresh from the last sightings.
+    export ages everyone absent from it, so a list's departures are derived afresh from its last
+    sightings. Both tables have parts by list, and a batch reads and rewrites only its own.
     """
-
-    def write(draft: Draft, updated: DataFrame) -> None:
-        _SIGHTINGS.upsert(draft, updated)
-        draft.replace(DEPARTURES, history.departures(_SIGHTINGS.read(draft), grace_days))
+    part = hash_part("entry_name")
+
+    def write(draft: Draft, batch: DataFrame) -> None:
+        with staged(batch) as current:
+            touched = parts_of(current, part)
+            if draft.has(_SIGHTINGS):
+                stored = draft.read(_SIGHTINGS, touched)
+                same = [stored[key].eqNullSafe(current[key]) for key in ("entry_name", "address")]
+                current = current.unionByName(stored.join(current, same, "left_anti"))
+            draft.replace_parts(_SIGHTINGS, current, part, touched)
+        departures = history.departures(draft.read(_SIGHTINGS, touched), grace_days)
+        draft.replace_parts(DEPARTURES, departures, part, touched)
 
     sightings = history.last_sightings(_snapshots(warehouse, inbox))
     return publish_batches(sightings, inbox, warehouse, DEPARTURES, write)
@@ -89,7 +100,8 @@ def monitor_list_sizes(warehouse: Warehouse, inbox: Inbox, late_hours: int = 48)
 
     def write(draft: Draft, rows: DataFrame) -> None:
         addresses = with_address(rows).select(*keys, "address")
-        new_addresses = append_unseen(draft, _COUNTED_ADDRESSES, addresses, "snapshot_date")
+        part = date_part("snapshot_date")
+        new_addresses = append_unseen(draft, _COUNTED_ADDRESSES, addresses, part)
         arrived = rows.groupBy(*keys).agg(
             F.count("*").alias("row_count"),
             F.count_if(delay_seconds() >= late_hours * _SECONDS_PER_HOUR).alias("late_rows"),

@@ -9,6 +9,7 @@ from rollcall.jobs.feeds import load_feeds
 from rollcall.plans.feeds import content_hash
 from rollcall.sources.warehouse import Draft, Warehouse
 from rollcall.streaming.runner import Inbox, publish_batches
+from rollcall.streaming.sinks import append_unseen, hash_part
 
 RECORDS_BY_CONTENT = "personnel_records_by_content"
 LOADED_FILES = "personnel_files"
@@ -24,9 +25,8 @@ def load_arriving_feeds(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     def write(draft: Draft, files: DataFrame) -> None:
         hashes = files.dropna(subset=["content_hash"]).groupBy("content_hash")
         firsts = hashes.agg(F.min("doc_id").alias("doc_id"))
-        if draft.has(LOADED_FILES):
-            firsts = firsts.join(draft.read(LOADED_FILES), "content_hash", "left_anti")
-        firsts = draft.append(LOADED_FILES, firsts)
+        part = hash_part("content_hash")
+        firsts = append_unseen(draft, LOADED_FILES, firsts, part, keys=["content_hash"])
         new = files.join(firsts, firsts.columns, "left_semi").dropDuplicates(firsts.columns)
         missing = files.where(F.col("xml_text").isNull())
         load_feeds(draft, new.unionByName(missing), RECORDS_BY_CONTENT, file_key="content_hash")

@@ -1,13 +1,16 @@
 """Merging a batch into a table at a cost that follows the batch rather than the table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.sources.scratch import staged
 from rollcall.sources.warehouse import Draft, Release
 
 _LAYER = "_layer"
+_HASH_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -24,10 +27,13 @@ class KeyedTable:
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Insert rows with unique keys, or replace the stored ones. Null keys equal each other."""
-        layer = len(draft.folders(self.name)) if draft.has(self.name) else 0
+        mark = f"{self.name}.newest_layer"
+        stored = len(draft.folders(self.name)) if draft.has(self.name) else 0
+        draft.marks[mark] = layer = draft.marks.get(mark, stored - 1) + 1
         draft.append(self.name, rows.withColumn(_LAYER, F.lit(layer)))
         if layer + 1 >= self.max_layers:
             draft.replace(self.name, self.read(draft).withColumn(_LAYER, F.lit(0)))
+            draft.marks[mark] = 0
 
     def read(self, release: Release) -> DataFrame:
         layers = release.read(self.name)
@@ -36,17 +42,30 @@ class KeyedTable:
         return layers.groupBy(*self.keys).agg(*newest)
 
 
+def hash_part(*keys: str) -> Column:
+    """The label of one of a fixed number of parts; rows with equal keys get the same."""
+    return F.pmod(F.xxhash64(*keys), _HASH_PARTS).cast("string")
+
+
+def date_part(date: str) -> Column:
+    return F.col(date).cast("string")
+
+
+def parts_of(rows: DataFrame, part: Column) -> list[str]:
+    return [label for (label,) in rows.select(part).distinct().collect()]
+
+
 def append_unseen(
-    draft: Draft, table: str, rows: DataFrame, by_date: str | None = None
+    draft: Draft, table: str, rows: DataFrame, part: Column, keys: Sequence[str] | None = None
 ) -> DataFrame:
-    """Append the distinct rows that a table lacks, and return them.
+    """Append one row for each key that a table lacks, and return them. Null keys equal each other.
 
-    Repeats can come any time later, so ``dropDuplicates`` would have to keep the whole table as
-    state. With ``by_date`` the table has a part per date, and only those of the batch are read.
+    By default all columns are the key. ``part`` must follow from it, and only the batch's own parts
+    are read. Repeats can come any time later, so no watermark could bound a stream's state.
     """
-    part = F.col(by_date).cast("string") if by_date else None
-    unseen = rows.distinct()
-    if draft.has(table):
-        dates = [date for (date,) in rows.select(part).distinct().collect()] if by_date else None
-        unseen = unseen.subtract(draft.read(table, dates))
-    return draft.append(table, unseen, part)
+    keys = list(keys or rows.columns)
+    with staged(rows.dropDuplicates(keys)) as unseen:
+        if draft.has(table):
+            seen = draft.read(table, parts_of(unseen, part)).select(F.struct(*keys).alias("_seen"))
+            unseen = unseen.join(seen, F.struct(*keys) == F.col("_seen"), "left_anti")
+        return draft.append(table, unseen, part)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollcall.jobs.feeds import REJECTS_TABLE
-from rollcall.jobs.replay import last_applied
+from rollcall.jobs.sync import last_applied
 from rollcall.operators.frames import small_frame
 from rollcall.queries import streams_sql
 from rollcall.sources import quarantine
+from rollcall.sources.warehouse import Release
 from rollcall.streaming import exports, feeds, roster, settings
 from rollcall.streaming.runner import Inbox
 from rollcall.streaming.sinks import KeyedTable
@@ -137,3 +138,30 @@ def test_upserts_are_folded_without_changing_the_table(spark, warehouse):
             table.upsert(draft, small_frame(spark, [(key, value)], "key string, value int"))
     assert len(warehouse.latest().folders("t")) == 1
     assert dict(table.read(warehouse.latest()).collect()) == {"b": 2, "a": 3, None: 4}
+
+
+def test_a_batch_of_one_list_reads_and_writes_one_part(warehouse, deliver, monkeypatch):
+    rows = [
+        (f"list {n}", *listed(day, name)[1:])
+        for n in range(12)
+        for day, name in [(1, "a"), (20, "b")]
+    ]
+    deliver(exports.track_departures, rows)
+    before, read, parts_read = warehouse.latest().folders(exports.DEPARTURES), Release.read, []
+
+    def record(release, name, parts=None):
+        parts_read.append(parts)
+        return read(release, name, parts)
+
+    monkeypatch.setattr(Release, "read", record)
+    deliver(exports.track_departures, [("list 0", *listed(21, "a")[1:])])
+    assert {len(parts) for parts in parts_read} == {1}
+    assert len(before.keys() - warehouse.latest().folders(exports.DEPARTURES).keys()) == 1
+    assert warehouse.read(exports.DEPARTURES).count() == 11
+
+
+def test_many_small_batches_leave_few_folders(spark, warehouse):
+    for batch in range(30):
+        warehouse.append("t", spark.range(batch, batch + 1, numPartitions=1))
+    assert len(warehouse.latest().folders("t")) == 3 + 6
+    assert bag(warehouse.read("t")) == bag(spark.range(30))
