@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -23,7 +24,7 @@ from rollcall.session import build_session
 from rollcall.sources.address_book import read_address_book
 from rollcall.sources.database import Database
 from rollcall.sources.warehouse import Warehouse
-from rollcall.sources.xml_files import publish_export, read_xml_folder
+from rollcall.sources.xml_files import publish_export, read_xml_folder, replace_export
 from rollcall.streaming import exports, feeds, roster, settings
 from rollcall.streaming.runner import Inbox
 
@@ -77,6 +78,7 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
         tables=_names(args),
         export_format=args.export_format,
         export_id=args.export_id,
+        export_date=args.export_date,
         lists=_lists(args),
         team_policy=_policy(args),
         strict=args.strict,
@@ -89,7 +91,8 @@ def _sync_database(spark: SparkSession, args: Namespace) -> None:
     lines = args.properties.read_text().splitlines() if args.properties else []
     database = Database(spark, args.url, dict(_setting(line) for line in lines if line))
     pages = read_address_book(spark, args.export, args.export_format, schemas.LIST_PAGES)
-    sync_database(database, export_contacts(pages, _lists(args)), _names(args), _policy(args))
+    contacts = export_contacts(pages, _lists(args))
+    sync_database(database, contacts, _names(args), _policy(args), dict(args.column))
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -112,13 +115,17 @@ def _load_xml(spark: SparkSession, args: Namespace) -> None:
 def _export_xml(spark: SparkSession, args: Namespace) -> None:
     """Export a table as XML, and print the folder."""
     warehouse = Warehouse(spark, args.warehouse)
-    print(publish_export(warehouse, args.table, warehouse.read(args.table)))
+    rows = warehouse.read(args.table)
+    if args.to:
+        replace_export(rows, args.to)
+    print(args.to or publish_export(warehouse, args.table, rows))
 
 
 def _rotate_keys(spark: SparkSession, args: Namespace) -> None:
     """Re-encrypt a table of sealed fields under the newest key."""
+    ring = KeyRing(spark.read.parquet(args.key_ring))
     with Warehouse(spark, args.warehouse).transaction() as draft:
-        receipt = rotate_table(draft, args.table, KeyRing(spark.read.parquet(args.key_ring)))
+        receipt = rotate_table(draft, args.table, ring, also=args.also)
     receipt.groupBy("outcome").count().show()
 
 
@@ -186,14 +193,22 @@ def _parser() -> ArgumentParser:
     command("unused", _unused, "warehouse")
     sync = command("sync", _sync, "warehouse", "export")
     sync.add_argument("--export-id", help="the name under which to record the export as applied")
+    sync.add_argument("--export-date", type=date.fromisoformat, help="the day that it shows")
     sync.add_argument("--strict", action="store_true", help="turn the rules' pitfalls off")
     database = command("sync-database", _sync_database, "url", "export")
     database.add_argument("--properties", type=Path, help="a file of KEY=VALUE lines for JDBC")
+    database.add_argument(
+        "--column", type=_setting, action="append", default=[], metavar="TABLE.COLUMN=NAME"
+    )
     replay = command("replay", _replay, "warehouse", "snapshots")
     load = command("load-xml", _load_xml, "warehouse", "folder")
     load.add_argument("--merge-into", metavar="TABLE", help="upsert into this table of employees")
-    command("export-xml", _export_xml, "warehouse", "table")
-    command("rotate-keys", _rotate_keys, "warehouse", "table", "key_ring")
+    export = command("export-xml", _export_xml, "warehouse", "table")
+    export.add_argument("--to", metavar="FOLDER", help="replace the export at this fixed path")
+    rotate = command("rotate-keys", _rotate_keys, "warehouse", "table", "key_ring")
+    rotate.add_argument(
+        "--also", nargs=2, action="append", default=[], metavar=("SEALED", "KEY_ID")
+    )
     command("retry-rejects", _retry_rejects, "warehouse")
     stream = command("stream", _stream, "warehouse", "inbox")
     stream.add_argument("job", choices=_STREAMS)
