@@ -88,7 +88,9 @@ def signatures(bags: Bags, size: int, seed: int = 0) -> np.ndarray:
     drawn = 0
     while len(streams):
         burst = min(max(_POINTS_PER_PASS // len(streams), 1), size)
-        timing = scramble(streams + np.arange(drawn, drawn + burst, dtype=np.uint64)[:, None] * STEP)
+        timing = scramble(
+            streams + np.arange(drawn, drawn + burst, dtype=np.uint64)[:, None] * STEP
+        )
         descent = scramble(timing)
         drawn += burst
 

@@ -111,9 +111,12 @@ def embedding_duplicates(
         nodes = nodes.agg(F.min("vec_id").alias("least_id"), F.count("*").alias("copies"))
         nodes = stage_numbered(nodes).withColumnRenamed("row", "node")
         largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-        buckets = Hyperplanes.sized_for(largest, threshold, miss, seed).buckets(vector, F.col("space"))
-        leaders = elect_leaders(stage(nodes.select("node", buckets.alias("buckets"))))
-        candidates = stage(nodes.select("node", "space", "copies", "embedding").join(leaders, "node"))
+        planes = Hyperplanes.sized_for(largest, threshold, miss, seed)
+        hashed = nodes.select("node", planes.buckets(vector, F.col("space")).alias("buckets"))
+        leaders = elect_leaders(stage(hashed))
+        candidates = stage(
+            nodes.select("node", "space", "copies", "embedding").join(leaders, "node")
+        )
 
         members = _clustered(candidates, threshold)
         found = tiles(members.withColumn("cost", F.lit(1)), block_vectors)
@@ -131,7 +134,8 @@ def embedding_duplicates(
 def _clustered(candidates: DataFrame, threshold: float) -> DataFrame:
     """A row per node and star. ``cluster`` is the best leader within half the linking angle.
 
-    Other nodes are clusters of their own. Leaders may be in each other's, so those ids are negative.
+    Other nodes are clusters of their own. Leaders may be in each other's, so those ids are
+    negative.
     """
 
     @F.arrow_udf("double")
@@ -147,7 +151,9 @@ def _clustered(candidates: DataFrame, threshold: float) -> DataFrame:
     is_close = cosine("embedding", "centre") >= cos(acos(threshold) / 2) + _ROUNDING
     members = members.withColumn("close", is_close).drop("centre", "space")
     # A node has at most one leader per table, which bounds this window.
-    best = F.min_by("leader", F.when(F.col("close"), F.col("rank"))).over(Window.partitionBy("node"))
+    best = F.min_by("leader", F.when(F.col("close"), F.col("rank"))).over(
+        Window.partitionBy("node")
+    )
     return stage(members.withColumn("cluster", F.coalesce(best, -1 - F.col("node"))))
 
 
@@ -169,12 +175,16 @@ def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
         lesser = stars[stars < tile["leader"][0].as_py()]
         linked &= overlaps(left["leaders"], right["leaders"], lesser) == 0
 
-    links = np.concatenate([linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked])
+    links = np.concatenate(
+        [linked @ right["copies"].to_numpy(), left["copies"].to_numpy() @ linked]
+    )
     nodes = np.concatenate([left["node"].to_numpy(), right["node"].to_numpy()])
     rows, columns = np.nonzero(linked)
     ends, roots = find_roots(rows, columns + len(left))
     both = np.concatenate(clusters)
-    return pa.table({"node": nodes[ends], "links": links[ends], "src": both[ends], "dst": both[roots]})
+    return pa.table(
+        {"node": nodes[ends], "links": links[ends], "src": both[ends], "dst": both[roots]}
+    )
 
 
 def _summarise(nodes: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:

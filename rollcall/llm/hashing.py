@@ -20,8 +20,8 @@ def permute(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
     """Where a keyed permutation of 0 to ``size - 1`` sends each number.
 
     An eight-round Feistel network permutes the least range of an even number of bits that covers
-    ``size``. Results beyond ``size`` go through it again until they land inside, which takes at most
-    four passes on average (cycle-walking; Black and Rogaway, 2002). No table is ever held.
+    ``size``. Results beyond ``size`` go through it again until they land inside, which takes at
+    most four passes on average (cycle-walking; Black and Rogaway, 2002). No table is ever held.
     """
     if ((numbers < 0) | (numbers >= size)).any():
         raise ValueError(f"only numbers from 0 to {size - 1} can be permuted")

@@ -14,12 +14,13 @@ from rollcall.sources.scratch import Scope
 
 # Requests are admitted in lots, so that no window grows with the number of nodes.
 _LOTS_PER_GAIN = 1024
+_LOT = ["shard", "to", "lot"]
 
 
 def propagate_labels(
     nodes: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, passes: int = 4
 ) -> DataFrame:
-    """Improve the ``shard`` in ``(node, size, shard, fixed)`` for undirected ``(src, dst, weight)``.
+    """Improve ``(node, size, shard, fixed)`` for the undirected links ``(src, dst, weight)``.
 
     No pass adds to the weight of the links that are cut. No shard's size is moved beyond ``slack``
     from the mean, or further beyond if it starts there. Fixed nodes never move. In the first pass
@@ -31,7 +32,9 @@ def propagate_labels(
         loads[shard] = load
     with Scope() as scope:
         onward = F.struct("src", "dst", F.lit(False).alias("hub"))
-        back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("hub"))
+        back = F.struct(
+            F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("hub")
+        )
         edges = stage(links.where("src != dst").select(F.inline(F.array(onward, back)), "weight"))
         linked = edges.groupBy(F.col("src").alias("node")).agg(F.max("hub").alias("stays"))
         state = stage(nodes.select("node", "size", "shard", "fixed").join(linked, "node"))
@@ -40,7 +43,7 @@ def propagate_labels(
             admitted = stage(_admit(requests, loads, slack))
             for shard, change in _net_flows(admitted).collect():
                 loads[shard] += change
-            moves = requests.join(admitted, ["shard", "to", "lot"], "left_semi").select("node", "to")
+            moves = requests.join(admitted, _LOT, "left_semi").select("node", "to")
             stays = F.xxhash64(F.lit(turn), "node") < 0
             state = state.join(moves, "node", "left").withColumn("shard", F.coalesce("to", "shard"))
             state = stage(state.withColumn("stays", stays).drop("to"))
@@ -96,14 +99,14 @@ def _admit(requests: DataFrame, loads: list[int], slack: float) -> DataFrame:
     upward = F.when(F.col("shard") == low, F.col("size")).otherwise(-F.col("size"))
     fits = F.sum(upward).over(pair.orderBy("place")).between(-quota(high, low), quota(low, high))
     return (
-        requests.groupBy("shard", "to", "lot")
+        requests.groupBy(_LOT)
         .agg(F.sum("size").alias("size"))
         .withColumns({"low": low, "high": high})
         .withColumn("place", 2 * ahead - F.col("size"))
         .withColumn("fitting", F.when(fits, F.col("place")))
         .withColumn("last", F.max("fitting").over(pair))
         .where("place <= last")
-        .select("shard", "to", "lot", "size")
+        .select(*_LOT, "size")
     )
 
 

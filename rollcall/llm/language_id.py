@@ -51,8 +51,8 @@ _LEVELS = ("suffix", "domain", "host")
 
 
 def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float = 5.0) -> DataFrame:
-    """A row per row of ``(page_id, url, html)``: ``page_id``, ``lang``, its ``probability``, and the
-    evidence: ``text_lang``, ``declared``, ``site_lang``, ``host`` and ``suffix``.
+    """A row per row of ``(page_id, url, html)``: ``page_id``, ``lang``, its ``probability``, and
+    the evidence: ``text_lang``, ``declared``, ``site_lang``, ``host`` and ``suffix``.
 
     At each level of the address, the level above counts as ``smoothing`` pages. A page never counts
     towards its own prior. Scripts, styles, comments, menus and footers are not text.
@@ -66,7 +66,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel, smoothing: float
     languages = model.languages
     evidence = stage(_evidence(pages, model))
     votes = F.array(*(F.sum(F.col("vote")[n]) for n in range(len(languages))))
-    corpus, declared = _corpus_rates(evidence.groupBy("claim").agg(votes).collect(), languages, smoothing)
+    corpus, declared = _corpus_rates(
+        evidence.groupBy("claim").agg(votes).collect(), languages, smoothing
+    )
 
     hosts = stage(evidence.dropna(subset=["host"]).groupBy(*_LEVELS).agg(votes.alias("vote")))
     sites = hosts.withColumnRenamed("vote", "host_votes")
@@ -110,7 +112,9 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         primary_language(part(html, _DECLARED)).alias("declared"),
         model.log_likelihoods(F.regexp_replace(html, _MARKUP, " ")).alias("scores"),
     )
-    scaled = let(F.array_max(scores), lambda best: F.transform(scores, lambda own: F.exp(own - best)))
+    scaled = let(
+        F.array_max(scores), lambda best: F.transform(scores, lambda own: F.exp(own - best))
+    )
     has_text = (F.array_min(scores) < 0).cast("double")
     claim = F.zeroifnull(F.array_position(F.lit(list(model.languages)), F.col("declared"))) - 1
     return (
@@ -157,4 +161,6 @@ def _product(first: str, *others: Column | str) -> Column:
 
 
 def _normalised(weights: Column) -> Column:
-    return let(weights, lambda own: let(total(own), lambda sum_: F.transform(own, lambda w: w / sum_)))
+    return let(
+        weights, lambda own: let(total(own), lambda sum_: F.transform(own, lambda w: w / sum_))
+    )

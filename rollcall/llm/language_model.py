@@ -53,11 +53,13 @@ def primary_language(tag: Column) -> Column:
 
 
 def fit_language_model(docs: DataFrame, docs_per_language: int = 1000) -> LanguageModel:
-    """Train on a sample of ``(text, lang)``; rows with a null or without a language tag are ignored.
+    """Train on a sample of ``(text, lang)``. Rows without a text or language tag are ignored.
 
     Without any usable row, the model knows only the language ``und``.
     """
-    labelled = docs.select(primary_language(F.col("lang")).alias("lang"), F.col("text").cast("string"))
+    labelled = docs.select(
+        primary_language(F.col("lang")).alias("lang"), F.col("text").cast("string")
+    )
     with Scope():
         sample = bounded_sample(labelled.dropna(subset=["lang"]), docs_per_language, by=["lang"])
         partial = sample.mapInArrow(_count_trigrams, "lang string, bucket long, count long")

@@ -24,7 +24,7 @@ _CELL_BITS = 10
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix holds ``volume`` times the corpus's words, and no source over ``max_epochs`` times."""
+    """A mix of ``volume`` times the corpus's words, with no source over ``max_epochs`` times."""
 
     volume: float = 1.5
     max_epochs: float = 2.0
@@ -67,8 +67,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     texts have size 0 and are never taken; long ones span several blocks. Rows with null or repeated
     ids are documents of their own. An empty table gives an empty mix. Reruns agree.
     """
-    mix = _plan(docs, F.col("doc_id"), weights, recipe)
-    return Mix(mix.documents.withColumnRenamed("payload", "doc_id"), mix.pieces)
+    rows, sources, pieces = _plan(docs, F.col("doc_id"), weights, recipe)
+    columns = "doc_id", "size", "source_size", "target", "taken", "source", "uses"
+    return Mix(lookup(rows, sources, ["source"], nulls_match=True).select(*columns), pieces)
 
 
 def resample(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -76,8 +77,8 @@ def resample(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Texts stay whole, so a source can exceed its target by less than one document.
     """
-    planned = _plan(docs, whole_row(docs), weights, recipe).documents
-    return planned.select(F.inline(F.array_repeat("payload", F.col("uses").cast("int"))))
+    rows, _, _ = _plan(docs, whole_row(docs), weights, recipe)
+    return rows.select(F.inline(F.array_repeat("payload", F.col("uses").cast("int"))))
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -101,7 +102,9 @@ def schedule(sources: DataFrame) -> DataFrame:
     The sources divide the points 0 to n - 1 into intervals, and slots visit the points in van der
     Corput order. Any first t slots then miss a source's share by O(log t) blocks at most.
     """
-    sources = sources.where("blocks > 0").select("source", "blocks", F.xxhash64("source").alias("draw"))
+    sources = sources.where("blocks > 0").select(
+        "source", "blocks", F.xxhash64("source").alias("draw")
+    )
     intervals = stage(lay_end_to_end(sources, "blocks", ["draw", "source"]))
     slots = intervals.agg(F.sum("blocks")).first()[0] or 0
     point, start, end = F.col("id"), F.col("start"), F.col("start") + F.col("blocks")
@@ -133,7 +136,10 @@ def _visited_before(point: Column, bound: Column, bits: int) -> Column:
     return F.aggregate(powers, F.lit(0).cast("long"), add_progression)
 
 
-def _plan(docs: DataFrame, payload: Column, weights: DataFrame, recipe: Recipe) -> Mix:
+def _plan(
+    docs: DataFrame, payload: Column, weights: DataFrame, recipe: Recipe
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows with their ``payload`` and what is taken of them, the sources, and the pieces."""
     rows = stage_numbered(
         docs.select(
             "doc_id",
@@ -153,14 +159,14 @@ def _plan(docs: DataFrame, payload: Column, weights: DataFrame, recipe: Recipe)
     usage = pieces.groupBy("row").agg(
         F.sum("words").alias("taken"), F.count_if(F.col("first_word") == 0).alias("uses")
     )
-    documents = lookup(lookup(rows, usage, ["row"]), sources, ["source"], nulls_match=True)
-    columns = "payload", "size", "source_size", "target", "taken", "source", "uses"
-    return Mix(documents.select(*columns).fillna(0, ["taken", "uses"]), pieces.drop("row"))
+    return lookup(rows, usage, ["row"]).fillna(0, ["taken", "uses"]), sources, pieces.drop("row")
 
 
 def _pieces(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     words = recipe.block_words
-    quota = F.least(F.round("target").cast("long"), F.floor(F.col("source_size") * recipe.max_epochs))
+    quota = F.least(
+        F.round("target").cast("long"), F.floor(F.col("source_size") * recipe.max_epochs)
+    )
     quotas = sources.select("source", "source_size", quota.alias("quota")).where("quota > 0")
     slots = schedule(quotas.withColumn("blocks", F.expr(f"(quota - 1) DIV {words} + 1")))
 
@@ -169,12 +175,13 @@ def _pieces(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) DIV source_size))"))
         .withColumn("draw", F.xxhash64("epoch", "draw"))
     )
+    spanned = F.expr(f"sequence(start DIV {words}, (stop - 1) DIV {words})")
     placed = (
         lay_end_to_end(readings, "size", ["draw", "doc_id", "row"], by=["source", "epoch"])
         .withColumn("start", F.expr("epoch * source_size + start"))
         .withColumn("stop", F.expr("least(start + size, quota)"))
         .where("start < stop")
-        .withColumn("block", F.expr(f"explode(sequence(start DIV {words}, (stop - 1) DIV {words}))"))
+        .withColumn("block", F.explode(spanned))
     )
     opening = F.col("block") * words
     first = F.greatest("start", opening)

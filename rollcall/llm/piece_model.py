@@ -80,9 +80,9 @@ class PieceModel:
     """A BPE or unigram model that loses no text: it has byte fallback and does not normalise.
 
     ``pieces`` has each piece's bytes, packed ``id`` and ``score``. For BPE it also tells how merges
-    build the piece: the ``rank`` of the last merge, and the highest rank ``born`` among them all. For
-    each suffix by length, ``expiries`` has the highest rank that is merged while the suffix is the
-    last symbol, and ``lifetimes`` the highest up to then.
+    build the piece: the ``rank`` of the last merge, and the highest rank ``born`` among them all.
+    For each suffix by length, ``expiries`` has the highest rank that is merged while the suffix is
+    the last symbol, and ``lifetimes`` the highest up to then.
     """
 
     def __init__(self, path: str | os.PathLike):
@@ -90,22 +90,28 @@ class PieceModel:
         _require_lossless(proto)
         self.is_bpe = proto.trainer_spec.model_type == TrainerSpec.BPE
         surfaces = [_surface(entry, proto.trainer_spec.unk_surface) for entry in proto.pieces]
-        normal = [(s, entry) for s, entry in zip(surfaces, proto.pieces) if entry.type == _Kind.NORMAL]
-        self.pieces = _piece_table(proto, surfaces, {s.decode(): e.score for s, e in normal}, self.is_bpe)
+        normal = [
+            (s, entry) for s, entry in zip(surfaces, proto.pieces) if entry.type == _Kind.NORMAL
+        ]
+        self.pieces = _piece_table(
+            proto, surfaces, {s.decode(): e.score for s, e in normal}, self.is_bpe
+        )
         self.longest_piece = pc.max(pc.binary_length(self.pieces["piece"])).as_py()
 
         data, offsets = raw_bytes(self.pieces["piece"].combine_chunks())
         glued = np.zeros(1 << 16, bool)
         glued[np.delete(_byte_pairs(data), offsets[1:-1] - 1)] = True
-        self.spelling = Spelling(
-            glued, pa.array(surfaces), proto.trainer_spec.unk_id, proto.normalizer_spec.add_dummy_prefix
-        )
+        unknown_id, prefixed = proto.trainer_spec.unk_id, proto.normalizer_spec.add_dummy_prefix
+        self.spelling = Spelling(glued, pa.array(surfaces), unknown_id, prefixed)
 
 
 def _require_lossless(proto: ModelProto) -> None:
     trainer, normalizer = proto.trainer_spec, proto.normalizer_spec
     faults = {
-        "is neither BPE nor unigram": trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
+        "is neither BPE nor unigram": trainer.model_type not in (
+            TrainerSpec.BPE,
+            TrainerSpec.UNIGRAM,
+        ),
         "has no byte fallback": not trainer.byte_fallback,
         "normalises text": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
         "marks spaces as suffixes": trainer.treat_whitespace_as_suffix,

@@ -136,5 +136,7 @@ def _judge(docs: DataFrame, payload: Column, rules: Sequence[Rule], cutoff: floa
     for rule, evidence in zip(rules, model.evidence().tolist()):
         log_odds += F.get(F.lit(evidence), rule.vote() - JUNK)
     base_failed = (F.col("n_words") < MIN_WORDS) | (2 * F.col("n_repeat_words") > F.col("n_words"))
-    judged = measured.withColumns({"base_failed": base_failed, "quality": 1 / (1 + F.exp(-log_odds))})
+    judged = measured.withColumns(
+        {"base_failed": base_failed, "quality": 1 / (1 + F.exp(-log_odds))}
+    )
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= cutoff))

@@ -28,7 +28,8 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     docs = Dataset(spark, data_dir)["documents"]
-    return mix_sources(docs, cyclic_weights(docs, settings.SOURCE_WEIGHTS), settings.RECIPE).documents
+    weights = cyclic_weights(docs, settings.SOURCE_WEIGHTS)
+    return mix_sources(docs, weights, settings.RECIPE).documents
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter(spans, lambda span: span.kind.isin(*kinds))
 
     def listed(some: Column) -> Column:
-        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")

@@ -71,18 +71,24 @@ def labelled_samples(docs: DataFrame, per_kind: int = 10_000) -> DataFrame:
     """``(sample, is_random)`` for a corpus that has no hand-labelled secrets.
 
     There are at most ``per_kind`` each of hash digests in the usual alphabets of keys, identifiers
-    made of ``CODE_WORDS``, and identifiers made of the words of a sample of ``docs``. The last teach
-    the model what long words look like in the corpus's own languages.
+    made of ``CODE_WORDS``, and identifiers made of the words of a sample of ``docs``. The last
+    teach the model what long words look like in the corpus's own languages.
     """
     draws = docs.sparkSession.range(per_kind)
-    random = draws.select(_random_string(F.col("id")).alias("sample"), F.lit(True).alias("is_random"))
+    random = draws.select(
+        _random_string(F.col("id")).alias("sample"), F.lit(True).alias("is_random")
+    )
 
     picks = (F.pmod(F.xxhash64("id", F.lit(place)), len(CODE_WORDS)) for place in range(3))
-    from_code = draws.select(F.array(*(F.get(F.lit(CODE_WORDS), pick) for pick in picks)).alias("words"))
+    from_code = draws.select(
+        F.array(*(F.get(F.lit(CODE_WORDS), pick) for pick in picks)).alias("words")
+    )
     texts = bounded_sample(docs.select("text"), -(-per_kind // _SAMPLES_PER_DOCUMENT))
     words = F.array_join(F.regexp_extract_all("text", F.lit(_CORPUS_WORD), 0), " ")
     phrases = texts.select(F.explode(F.regexp_extract_all(words, F.lit(r"\S+ \S+ \S+"), 0)))
-    from_corpus = bounded_sample(stage(phrases), per_kind).select(F.split("col", " ").alias("words"))
+    from_corpus = bounded_sample(stage(phrases), per_kind).select(
+        F.split("col", " ").alias("words")
+    )
 
     identifier = _identifier(F.col("words")).alias("sample")
     ordinary = from_code.union(from_corpus).select(identifier, F.lit(False).alias("is_random"))
@@ -90,7 +96,7 @@ def labelled_samples(docs: DataFrame, per_kind: int = 10_000) -> DataFrame:
 
 
 def _step_probabilities(counts: Counter[tuple[int, int]]) -> Iterator[float]:
-    """P(to | from) for all pairs of states in order. Every step counts once more than it was seen."""
+    """P(to | from) for all pairs of states in order, with one added to every count."""
     steps = list(product(range(_STATES), repeat=2))
     leaving, leaving_class, between_classes = Counter(), Counter(), Counter()
     for state, to in steps:
@@ -110,7 +116,9 @@ def _steps(token: Column) -> Column:
     states = F.transform(F.split(token, ""), lambda letter: F.position(letter, F.lit(ALPHABET)))
     return let(
         states,
-        lambda own: F.transform(own, lambda to, at: F.zeroifnull(F.get(own, at - 1)) * _STATES + to),
+        lambda own: F.transform(
+            own, lambda to, at: F.zeroifnull(F.get(own, at - 1)) * _STATES + to
+        ),
     )
 
 

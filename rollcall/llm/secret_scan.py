@@ -39,9 +39,13 @@ class Detector:
             return F.regexp_extract(match, self.pattern, self.group) if self.group else match
 
         def span(match: Column, end: Column) -> Column:
-            start = (end - F.length(value(match))).alias("start")
-            fields = start, F.lit(rank).alias("rank"), end.alias("end"), F.lit(self.kind).alias("kind")
-            return F.when(self.accepts(value(match)), F.struct(*fields))
+            found = F.struct(
+                (end - F.length(value(match))).alias("start"),
+                F.lit(rank).alias("rank"),
+                end.alias("end"),
+                F.lit(self.kind).alias("kind"),
+            )
+            return F.when(self.accepts(value(match)), found)
 
         def locate(matches: Column) -> Column:
             gaps = F.slice(F.split(text, self.pattern), 1, F.size(matches))
@@ -53,13 +57,12 @@ class Detector:
         return let(F.regexp_extract_all(text, F.lit(self.pattern), 0), locate)
 
 
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+
 KNOWN_SHAPES = (
-    Detector(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        accepts=lambda value: F.length(value) >= 6,
-    ),
+    Detector("assign", _ASSIGNMENT, group=2, accepts=lambda value: F.length(value) >= 6),
     Detector("access", "AKIA[A-Z0-9]{16,}"),
     Detector("hex", "[0-9a-f]{24,}"),
 )
@@ -84,7 +87,7 @@ class SecretScanner:
             return cls(fit_randomness_model(labelled_samples(docs, samples_per_kind)))
 
     def spans(self, text: Column) -> Column:
-        """An array of ``(kind, start, end)`` by start, then kind; spans of different kinds may overlap.
+        """An array of ``(kind, start, end)`` by start, then kind. Different kinds may overlap.
 
         Positions count code points from 0, and ends are exclusive.
         """
@@ -95,7 +98,9 @@ class SecretScanner:
 
         random = Detector("random", f"[A-Za-z0-9+/_-]{{{self.min_length},}}", accepts=looks_random)
         text = F.coalesce(text, F.lit(""))
-        found = (detector.spans(text, rank) for rank, detector in enumerate([*KNOWN_SHAPES, random]))
+        found = (
+            detector.spans(text, rank) for rank, detector in enumerate([*KNOWN_SHAPES, random])
+        )
         return F.transform(
             F.sort_array(F.concat(*found)),
             lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
@@ -114,7 +119,9 @@ class SecretScanner:
         text = F.col("text").cast("string")
 
         def masked(spans: Column) -> Column:
-            return F.when(F.size(spans) == 0, text).otherwise(F.array_join(_outside(text, spans), mask))
+            return F.when(F.size(spans) == 0, text).otherwise(
+                F.array_join(_outside(text, spans), mask)
+            )
 
         return docs.withColumn("text", let(self.spans(text), masked))
 

@@ -20,16 +20,22 @@ from rollcall.sources.scratch import Scope
 _LINKING_LINES = 3
 _LONG_LINE_BYTES = 40
 
-# A lane is a line of nodes, cut into stretches: (first byte, shard).
+# How rows that lie end to end are cut up: each stretch's first byte and its shard.
 Stretches = list[tuple[float, int]]
+_STRETCHES = "array<array<double>>"
 
+_SHUFFLED = ("draw", "doc_id", "row")
 
-def shard_documents(docs: DataFrame, shards: int, slack: float = 0.02, passes: int = 4) -> DataFrame:
+
+def shard_documents(
+    docs: DataFrame, shards: int, slack: float = 0.02, passes: int = 4
+) -> DataFrame:
     """A row per input row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
-    A document's size is its UTF-8 bytes plus one for a separator. Shards differ from their mean size
-    by at most ``slack`` times it, or by the largest document if that is more. Equal texts share a
-    shard unless no shard has room for them all. Slots count from 0 in each shard, in shuffled order.
+    A document's size is its UTF-8 bytes plus one for a separator. Shards differ from their mean
+    size by at most ``slack`` times it, plus the largest document. Equal texts
+    share a shard unless no shard has room for them all. Slots count from 0 in each shard, in
+    shuffled order.
 
     Null counts as the empty text, of size 1 and checksum 0. Long texts are never split. Rows with
     null or repeated ids get slots of their own. An empty table gives no row. Reruns agree.
@@ -47,34 +53,41 @@ def shard_documents(docs: DataFrame, shards: int, slack: float = 0.02, passes: i
                 _linking_lines(text).alias("lines"),
             )
         )
-        groups = rows.groupBy("group").agg(F.sum("size").alias("size"), F.min("lines").alias("lines"))
-        groups = stage(groups)
-        mean = (groups.agg(F.sum("size")).first()[0] or 0) / shards
-        # Fewer than shards / slack groups can be this large.
-        is_large = F.col("size") > slack * mean
-        large, room = _place_large(groups.where(is_large).select("size", "group").collect(), shards, mean)
-
-        nodes = groups.select(F.col("group").alias("node"), "size", "lines", is_large.alias("fixed"))
-        small = lay_end_to_end(nodes.where("NOT fixed").drop("lines"), "size", ["node"])
-        rest = list(zip(accumulate(room, initial=0.0), range(shards)))
-        small = small.withColumn("shard", _shard_at(_stretches(rest))).drop("start")
-
+        totals = F.sum("size").alias("size"), F.min("lines").alias("lines")
+        groups = stage(rows.groupBy(F.col("group").alias("node")).agg(*totals))
         rows = rows.drop("lines").withColumn("draw", F.xxhash64("doc_id", "group"))
-        order = ["draw", "doc_id", "row"]
-        in_large = F.col("group").isin(list(large))
-        pinned = lay_end_to_end(rows.where(in_large), "size", order, by=["group"])
-        own = F.from_json(F.lit(json.dumps(large)), "map<string, array<array<double>>>")
-        pinned = stage(pinned.withColumn("shard", _shard_at(own[F.col("group").cast("string")])).drop("start"))
-
-        placed = propagate_labels(
-            stage(small.unionByName(_parts(pinned))), _links(nodes), shards, slack, passes
-        )
-        free = lookup(rows.where(~in_large), placed.select("node", "shard"), {"node": "group"})
-        slotted = lay_end_to_end(free.unionByName(pinned).withColumn("one", F.lit(1)), "one", order, by=["shard"])
+        nodes, pinned = _first_placement(rows, groups, shards, slack)
+        nodes = propagate_labels(nodes, _links(groups), shards, slack, passes)
+
+        homes = nodes.where("NOT fixed").select("node", "shard")
+        placed = lookup(rows, homes, {"node": "group"}, "inner").unionByName(pinned)
+        slotted = lay_end_to_end(placed.withColumn("one", F.lit(1)), "one", _SHUFFLED, by=["shard"])
         columns = "doc_id", "size", "text_crc32", "shard", F.col("start").alias("slot")
         return scope.keep(stage(slotted.select(*columns)))
 
 
+def _first_placement(
+    rows: DataFrame, groups: DataFrame, shards: int, slack: float
+) -> tuple[DataFrame, DataFrame]:
+    """Evenly placed ``(node, size, shard, fixed)``, and the rows of large groups with their shard.
+
+    Groups larger than the slack are placed first, and for good. There are fewer than ``shards /
+    slack`` of them. The others are laid end to end and fill the room that is left.
+    """
+    mean = (groups.agg(F.sum("size")).first()[0] or 0) / shards
+    sizes, is_large = groups.select("size", "node"), F.col("size") > slack * mean
+    large, room = _place_large(sizes.where(is_large).collect(), shards, mean)
+
+    own = F.from_json(F.lit(json.dumps(large)), f"map<string, {_STRETCHES}>")
+    pinned = lay_end_to_end(rows.where(F.col("group").isin(*large)), "size", _SHUFFLED, ["group"])
+    pinned = stage(_cut_up(pinned, own[F.col("group").cast("string")]))
+
+    rest = json.dumps(list(zip(accumulate(room, initial=0.0), range(shards))))
+    small = lay_end_to_end(sizes.where(~is_large), "size", ["node"])
+    small = _cut_up(small, F.from_json(F.lit(rest), _STRETCHES)).withColumn("fixed", F.lit(False))
+    return stage(small.unionByName(_parts(pinned))), pinned
+
+
 def _linking_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: F.octet_length(line) >= _LONG_LINE_BYTES)
     hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
@@ -84,8 +97,8 @@ def _linking_lines(text: Column) -> Column:
 def _links(nodes: DataFrame) -> DataFrame:
     """A star for each shared line, around its largest node. A rare line is the stronger link."""
     uses = nodes.select("node", "size", F.explode("lines").alias("line"))
-    hub = F.max_by("node", F.struct("size", "node"))
-    stars = uses.groupBy("line").agg(hub.alias("dst"), F.count("*").alias("users")).where("users > 1")
+    hub = F.max_by("node", F.struct("size", "node")).alias("dst")
+    stars = uses.groupBy("line").agg(hub, F.count("*").alias("users")).where("users > 1")
     weight = F.ceil(64 / F.log2("users")).alias("weight")
     return lookup(uses, stars, ["line"], "inner").select(F.col("node").alias("src"), "dst", weight)
 
@@ -118,11 +131,8 @@ def _parts(pinned: DataFrame) -> DataFrame:
     return parts.select(node.alias("node"), "size", "shard", F.lit(True).alias("fixed"))
 
 
-def _stretches(stretches: Stretches) -> Column:
-    return F.from_json(F.lit(json.dumps(stretches)), "array<array<double>>")
-
-
-def _shard_at(stretches: Column) -> Column:
-    """The shard of the stretch in which a row's middle byte lies."""
+def _cut_up(rows: DataFrame, stretches: Column) -> DataFrame:
+    """Trade each row's ``start`` for the ``shard`` of the stretch in which its middle lies."""
     middle = F.col("start") + F.col("size") / 2
-    return F.element_at(F.filter(stretches, lambda stretch: stretch[0] <= middle), -1)[1].cast("int")
+    begun = F.filter(stretches, lambda stretch: stretch[0] <= middle)
+    return rows.withColumn("shard", F.element_at(begun, -1)[1].cast("int")).drop("start")

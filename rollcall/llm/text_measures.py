@@ -51,7 +51,9 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         return over_words(values.to_numpy(zero_copy_only=False)[codes])
 
     lines = pc.split_pattern(texts, "\n")
-    lines, line_owners = coded_items(lines, pc.not_equal(pc.ascii_trim_whitespace(lines.flatten()), ""))
+    lines, line_owners = coded_items(
+        lines, pc.not_equal(pc.ascii_trim_whitespace(lines.flatten()), "")
+    )
     seen_before = pd.Index(_own_codes(lines, line_owners)).duplicated()
     own_words = _own_codes(words, owners)
     counts = {

@@ -57,7 +57,7 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """``(limit, tokens, docs_cut)`` if every document is cut to the limit, be it a length or not."""
+    """``(limit, tokens, docs_cut)`` for any limits to which every document might be cut."""
     limit = F.col("limit")
     asked = histogram.withColumn("limit", F.explode(F.lit(list(limits)).cast("array<long>")))
     fitting = F.when(F.col("length") <= limit, F.struct("length", "truncated_total", "docs_longer"))

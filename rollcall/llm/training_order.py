@@ -115,7 +115,9 @@ def write_training_order(
         shards = range(max(layout.shards, 1))
         per_pass = -(-len(shards) // passes)
         for first in shards[::per_pass]:
-            _write_shards(pieces, shards[first : first + per_pass], layout, files.uri(folder), folder)
+            _write_shards(
+                pieces, shards[first : first + per_pass], layout, files.uri(folder), folder
+            )
     files.write_text(f"{folder}/layout.json", json.dumps(asdict(layout), indent=2))
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{folder}/index")
 
@@ -132,7 +134,9 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(uri)
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            slots = range(layout.sequences)[max(shard * per_shard, first_slot) : (shard + 1) * per_shard]
+            slots = range(layout.sequences)[
+                max(shard * per_shard, first_slot) : (shard + 1) * per_shard
+            ]
             if slots:
                 name, byte_offset = layout.locate(slots[0])
                 with store.open_input_file(f"{root}/{name}") as source:

@@ -13,4 +13,6 @@ def test_a_graph_that_no_task_can_hold_gets_the_right_components(spark):
     nodes = {node for link in links for node in link}
     assert len(found) == len(nodes)
     assert least_reachable(nodes, found) == least_reachable(nodes, links)
-    assert len({component for _, component in found}) == len(set(least_reachable(nodes, links).values()))
+    assert len({component for _, component in found}) == len(
+        set(least_reachable(nodes, links).values())
+    )

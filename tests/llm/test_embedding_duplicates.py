@@ -17,9 +17,17 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 def rows():
     """Strangers, and groups that are equal, tight, loose, borderline or a chain; in two labels."""
     draw = np.random.default_rng(0)
-    groups = [draw.normal(size=(150, 32)), draw.normal(size=32) + draw.normal(0, 0.2, (25, 32)).cumsum(0)]
-    groups += [draw.normal(size=32) + draw.normal(0, noise, (60, 32)) for noise in (0, 0.03, 0.14, 0.27)]
-    return [(n, vector.tolist(), n % 3 // 2) for n, vector in enumerate(draw.permutation(np.vstack(groups)))]
+    groups = [
+        draw.normal(size=(150, 32)),
+        draw.normal(size=32) + draw.normal(0, 0.2, (25, 32)).cumsum(0),
+    ]
+    groups += [
+        draw.normal(size=32) + draw.normal(0, noise, (60, 32)) for noise in (0, 0.03, 0.14, 0.27)
+    ]
+    return [
+        (n, vector.tolist(), n % 3 // 2)
+        for n, vector in enumerate(draw.permutation(np.vstack(groups)))
+    ]
 
 
 def test_links_and_components_equal_those_of_comparing_all_pairs(spark, rows):
@@ -46,7 +54,9 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
         cosine = 0.93 + (1e-9 if pair < 700 else -1e-9)
         second = cosine * first + (1 - cosine**2) ** 0.5 * across
         rows += [(2 * pair, first.tolist(), 0), (2 * pair + 1, second.tolist(), 0)]
-    linked = embedding_duplicates(spark.createDataFrame(rows, SCHEMA)).where("n_links > 0").collect()
+    linked = embedding_duplicates(
+        spark.createDataFrame(rows, SCHEMA)
+    ).where("n_links > 0").collect()
     assert len(linked) >= 0.99 * 1400 and max(linked)["vec_id"] < 1400
 
 
@@ -59,10 +69,22 @@ def test_the_chance_of_a_miss_does_not_grow_with_the_table(vectors):
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0, 0.0], 1), (None, [5.0], 1)]
+    rows += [
+        (20, [1.0, 2.0], None),
+        (21, [1.0, 2.0], None),
+        (22, [1.0, 2.0, 0.0], 1),
+        (None, [5.0], 1),
+    ]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e200, 2e200], 1), (None, [1e-200, 2e-200], 1)]
-    table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS node", "2 AS digest", "3 AS kept")
+    rows += [
+        (30, [1.0, 2.0], 1),
+        (30, [1.0, 2.0], 1),
+        (31, [1e200, 2e200], 1),
+        (None, [1e-200, 2e-200], 1),
+    ]
+    table = spark.createDataFrame(rows, SCHEMA).selectExpr(
+        "*", "1 AS node", "2 AS digest", "3 AS kept"
+    )
     group = [(30, 3, 30, True), (30, 3, 30, True), (31, 3, 30, False), (None, 3, 30, False)]
     assert bag(embedding_duplicates(table)) == bag(alone + group)
 

@@ -36,7 +36,13 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, ENGLISH, "en"), (2, GERMAN, "DE"), (3, FRENCH, "fr_FR"), (4, GERMAN, None), (5, None, "es")]
+    rows = [
+        (1, ENGLISH, "en"),
+        (2, GERMAN, "DE"),
+        (3, FRENCH, "fr_FR"),
+        (4, GERMAN, None),
+        (5, None, "es"),
+    ]
     return fit_language_model(documents(spark, rows, clashing=True))
 
 
@@ -44,7 +50,9 @@ def model(spark):
 def identified(spark, model):
     rows = [(None, *page) for page in BACKGROUND]
     rows += [(n, url, html) for n, (url, html, _) in enumerate(CASES.values())]
-    pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS host", "2 AS lang", "3 AS vote")
+    pages = spark.createDataFrame(rows, PAGES).selectExpr(
+        "*", "1 AS host", "2 AS lang", "3 AS vote"
+    )
     return records(identify_languages(pages, model))
 
 
@@ -54,11 +62,17 @@ def test_each_kind_of_evidence_can_decide(identified, page_id, case):
 
 
 def test_the_posterior_is_the_product_that_bayes_rule_gives(spark, model):
-    rows = [(1, "a.site.com", GERMAN), (2, "b.site.com", ENGLISH), (3, "a.site.com", "<html lang=de>")]
+    rows = [
+        (1, "a.site.com", GERMAN),
+        (2, "b.site.com", ENGLISH),
+        (3, "a.site.com", "<html lang=de>"),
+    ]
     found = identify_languages(spark.createDataFrame(rows, PAGES), model, smoothing=3)
     german, english, french = 2 / 5, 2 / 5, 1 / 5
     for pages in ([1, 1], [1, 1], [1, 0]):
-        german, english, french = ((n + 3 * p) / (sum(pages) + 3) for n, p in zip([*pages, 0], [german, english, french]))
+        german, english, french = (
+            (n + 3 * p) / (sum(pages) + 3) for n, p in zip([*pages, 0], [german, english, french])
+        )
     right, wrong = 0.9 + 0.1 / 3, 0.1 / 3
     expected = german * right / (german * right + (english + french) * wrong)
     assert found.where("page_id = 3").first()["probability"] == pytest.approx(expected)
@@ -72,8 +86,12 @@ def test_every_row_gets_a_probability(identified):
 def test_held_out_documents_are_recognised_by_their_text_alone(spark, larger_dir):
     docs = spark.read.parquet(f"{larger_dir}/documents.parquet")
     held_out = F.xxhash64("text") % 2 == 0
-    pages = docs.where(held_out).selectExpr("lang AS page_id", "CAST(NULL AS STRING) AS url", "text AS html")
-    found = identify_languages(pages, fit_language_model(docs.where(~held_out), docs_per_language=30))
+    pages = docs.where(held_out).selectExpr(
+        "lang AS page_id", "CAST(NULL AS STRING) AS url", "text AS html"
+    )
+    found = identify_languages(
+        pages, fit_language_model(docs.where(~held_out), docs_per_language=30)
+    )
     assert found.agg(F.avg((F.col("lang") == F.col("page_id")).cast("int"))).first()[0] > 0.98
 
 

@@ -54,7 +54,9 @@ def mix(docs, weights):
 
 def test_each_source_gives_its_target_to_the_word(mix):
     sizes, targets = plain_targets(ROWS)
-    assert bag((r["doc_id"], r["size"]) for r in mix[0]) == bag((r[0], len(words_of(r[1]))) for r in ROWS)
+    assert bag((r["doc_id"], r["size"]) for r in mix[0]) == bag(
+        (r[0], len(words_of(r[1]))) for r in ROWS
+    )
     taken = Counter()
     for row in mix[0]:
         assert row["source_size"] == sizes[row["source"]]
@@ -77,7 +79,9 @@ def test_blocks_are_full_except_for_the_last_of_each_source(mix):
 
 def test_every_head_of_the_schedule_has_nearly_the_weights(spark):
     blocks = {"a": 3000, "b": 1100, None: 37, "d": 1}
-    slots = sorted(schedule(spark.createDataFrame(blocks.items(), "source string, blocks long")).collect())
+    slots = sorted(
+        schedule(spark.createDataFrame(blocks.items(), "source string, blocks long")).collect()
+    )
     assert [slot for slot, _, _ in slots] == list(range(4138))
     seen = Counter()
     for slot, source, block in slots:
@@ -90,14 +94,18 @@ def test_every_head_of_the_schedule_has_nearly_the_weights(spark):
 def test_resampling_follows_the_plan_whatever_the_partitions(docs, weights, mix):
     drawn = resample(docs.repartition(7), weights, RECIPE)
     planned = [(row["doc_id"], row["size"]) for row in mix[0] for _ in range(row["uses"])]
-    assert bag((row["doc_id"], len(words_of(row["text"]))) for row in records(drawn)) == bag(planned)
+    assert bag(
+        (row["doc_id"], len(words_of(row["text"]))) for row in records(drawn)
+    ) == bag(planned)
     assert_carries_clashing_columns(drawn, docs)
 
 
 def test_sources_without_weight_give_nothing_and_the_rest_stop_at_their_cap(spark):
     docs = documents(spark, [(1, "a b c", "en", "x"), (2, prose(2), "en", "y")])
     weights = spark.createDataFrame([("x", 1.0), ("z", 9.0)], "source string, weight double")
-    assert dict(mix_sources(docs, weights).documents.select("doc_id", "taken").collect()) == {1: 6, 2: 0}
+    assert dict(
+        mix_sources(docs, weights).documents.select("doc_id", "taken").collect()
+    ) == {1: 6, 2: 0}
 
 
 def test_an_empty_table_gives_an_empty_mix(no_documents):

@@ -10,7 +10,14 @@ from rollcall.llm.bag_minhash import shingle_bags, signatures
 from rollcall.llm.buckets import tiles
 from rollcall.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from tests.helpers import bag
-from tests.llm.corpus import assert_carries_clashing_columns, documents, edited, odd_rows, prose, words_of
+from tests.llm.corpus import (
+    assert_carries_clashing_columns,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    words_of,
+)
 from tests.llm.graphs import least_reachable
 
 
@@ -64,13 +71,19 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, block_shingles):
     links = [(a, b) for a, b in pairs if resemblance(bags[a], bags[b]) >= 0.8]
     classes = least_reachable(range(len(texts)), links)
     sizes = Counter(classes.values())
-    found = duplicate_classes(documents(spark, enumerate(texts)), Similarity(block_shingles=block_shingles))
+    found = duplicate_classes(
+        documents(spark, enumerate(texts)), Similarity(block_shingles=block_shingles)
+    )
     assert bag(found) == bag((n, own, sizes[own], n == own) for n, own in classes.items())
 
 
 def test_templates_and_copies_are_settled_without_comparing_pairs(spark, monkeypatch):
     compared = []
-    monkeypatch.setattr(near_duplicates, "tiles", lambda rows, cost: compared.append(rows.count()) or tiles(rows, cost))
+    monkeypatch.setattr(
+        near_duplicates,
+        "tiles",
+        lambda rows, cost: compared.append(rows.count()) or tiles(rows, cost),
+    )
     texts = [f"{prose('template', 170)} {prose(n, 30)}" for n in range(1500)]
     texts += [edited(prose("family", 200), n, 1) for n in range(1500)]
     found = duplicate_classes(documents(spark, enumerate(texts)))
@@ -80,12 +93,21 @@ def test_templates_and_copies_are_settled_without_comparing_pairs(spark, monkeyp
 
 def test_odd_rows_and_a_pair_right_at_the_threshold(spark):
     words = [f"w{n}" for n in range(14)]
-    rows = [*odd_rows(), (1, " ".join(words)), (2, " ".join(words[:12])), (3, "ONE"), (4, prose("unnamed"))]
+    rows = [
+        *odd_rows(),
+        (1, " ".join(words)),
+        (2, " ".join(words[:12])),
+        (3, "ONE"),
+        (4, prose("unnamed")),
+    ]
     assert bag(duplicate_classes(documents(spark, rows, clashing=True))) == bag(
         [
             *[(n, n, 1, True) for n in (900, None, 903, 904, 905)],
             *[(n, n, 2, True) for n in (901, 903, 1, -(2**63), 4)],
-            *[(n, first, 2, False) for n, first in [(902, 901), (903, 903), (2, 1), (3, -(2**63)), (None, 4)]],
+            *[
+                (n, first, 2, False)
+                for n, first in [(902, 901), (903, 903), (2, 1), (3, -(2**63)), (None, 4)]
+            ],
         ]
     )
 
@@ -93,7 +115,9 @@ def test_odd_rows_and_a_pair_right_at_the_threshold(spark):
 def test_one_whole_row_of_each_class_stays(spark):
     docs = documents(spark, [*odd_rows(), (7, edited(prose("same id"), 0, 1))], clashing=True)
     left = drop_near_duplicates(docs)
-    assert bag(left.select("doc_id")) == bag((n,) for n in (7, 900, 901, None, None, 903, 904, 905, -(2**63)))
+    assert bag(left.select("doc_id")) == bag(
+        (n,) for n in (7, 900, 901, None, None, 903, 904, 905, -(2**63))
+    )
     assert_carries_clashing_columns(left, docs)
 
 

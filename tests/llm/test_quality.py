@@ -26,7 +26,9 @@ def base_measures(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
+    )
     symbols = sum(letter in "#*$%&|<>" for letter in text)
     failed = len(words) < 50 or 100 * repeats > 50 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -34,13 +36,31 @@ def base_measures(text):
 
 def test_measures_equal_plain_counts(spark):
     draw = random.Random(0)
-    parts = ["a", "b", "A", "🙂", "#", "<", " ", " ", " ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0"]
+    parts = [
+        "a",
+        "b",
+        "A",
+        "🙂",
+        "#",
+        "<",
+        " ",
+        " ",
+        " ",
+        "\n",
+        "\r\n",
+        "\t",
+        "\x1c",
+        "\x85",
+        "\xa0",
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randrange(400))) for _ in range(300)]
     texts += ["a b", "c a b", "c", "a a a a", prose(1, 49), prose(1, 50)]
     texts += [" ".join(["x"] * repeats + [f"w{n}" for n in range(30)]) for repeats in (30, 31)]
     rows = [*enumerate(texts), *odd_rows()]
     judged = judge_quality(documents(spark, rows, clashing=True))
-    assert bag(judged.select("doc_id", *BASE)) == bag((row[0], *base_measures(row[1])) for row in rows)
+    assert bag(judged.select("doc_id", *BASE)) == bag(
+        (row[0], *base_measures(row[1])) for row in rows
+    )
     assert judged.where("kept IS NULL OR (base_failed AND kept)").count() == 0
 
 
@@ -59,15 +79,23 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, larger_dir):
-    kept = dict(queries.quality_verdicts(spark, larger_dir).where("n_words >= 50").select("doc_id", "kept").collect())
-    outcomes = Counter((row["quality"], kept.get(row["doc_id"])) for row in read_rows(larger_dir, "labels"))
+    kept = dict(
+        queries.quality_verdicts(
+            spark, larger_dir
+        ).where("n_words >= 50").select("doc_id", "kept").collect()
+    )
+    outcomes = Counter(
+        (row["quality"], kept.get(row["doc_id"])) for row in read_rows(larger_dir, "labels")
+    )
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
 
 
 def test_a_corpus_without_junk_is_kept_although_single_rules_object(spark):
     without_stop_words = " ".join(word for word in words_of(prose("foreign", 200)) if len(word) > 5)
-    judged = judge_quality(documents(spark, [*CLEAN, (100, without_stop_words), (101, prose(0).upper())]))
+    judged = judge_quality(
+        documents(spark, [*CLEAN, (100, without_stop_words), (101, prose(0).upper())])
+    )
     assert judged.where("kept").count() == 102
     assert sum(judged.where(rule.vote() < 0).count() for rule in RULES) >= 2
 
@@ -81,4 +109,6 @@ def test_junk_is_dropped_and_other_rows_pass_unchanged(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_a_word(spark, rows):
-    assert [row.kept for row in judge_quality(documents(spark, rows)).collect()] == [False] * len(rows)
+    assert [
+        row.kept for row in judge_quality(documents(spark, rows)).collect()
+    ] == [False] * len(rows)

@@ -22,8 +22,8 @@ FRAGMENTS = [
 HELD_OUT_NAMES = """
     AbstractSingletonProxyFactoryBean internationalization getElementsByTagName MAX_RETRY_ATTEMPTS
     spark_sql_shuffle_partitions usr/share/applications content-security-policy XMLHttpRequestUpload
-    2024-04-01-quarterly-report ConcurrentModificationException Donaudampfschifffahrt 4111111111111111
-    ---------------------------- test_handles_utf8_input com/products/kitchen/12345
+    2024-04-01-quarterly-report ConcurrentModificationException Donaudampfschifffahrt
+    4111111111111111 ---------------------------- test_handles_utf8_input com/products/kitchen/12345
 """.split()
 
 
@@ -41,7 +41,12 @@ def known_spans(text):
 def rows():
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 400))) for _ in range(200)]
-    texts += ["token=token: abcdefgh", f"🙂token={'0a' * 12}", "password: hunter22 é " * 20_000, "f" * 200_000]
+    texts += [
+        "token=token: abcdefgh",
+        f"🙂token={'0a' * 12}",
+        "password: hunter22 é " * 20_000,
+        "f" * 200_000,
+    ]
     return [*enumerate(texts), *odd_rows()]
 
 
@@ -67,7 +72,10 @@ def test_the_query_reports_what_plain_regular_expressions_find(spark, rows, tmp_
 
 def test_held_out_keys_are_flagged_and_held_out_names_are_not(spark, scanner):
     draw = random.Random(1)
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits]
+    alphabets = [
+        string.ascii_letters + string.digits + "+/",
+        string.ascii_lowercase + string.digits,
+    ]
     alphabets += [string.ascii_uppercase + "234567", string.digits + "ABCDEF"]
     keys = ["".join(draw.choices(letters, k=draw.randint(24, 48))) for letters in alphabets * 100]
     texts = [*keys, *HELD_OUT_NAMES, prose("held out", 5000).replace("a ", "a")]
@@ -79,7 +87,9 @@ def test_held_out_keys_are_flagged_and_held_out_names_are_not(spark, scanner):
 def test_the_model_learns_from_the_labels_it_is_given(spark):
     samples = [("abababab", True), ("aaaabbbb", False), (None, True), ("ab", None)] * 100
     model = fit_randomness_model(spark.createDataFrame(samples, "sample string, is_random boolean"))
-    scanned = SecretScanner(model).scan(documents(spark, [(1, "ab" * 12 + "z"), (2, "a" * 9 + "b" * 9)]))
+    scanned = SecretScanner(model).scan(
+        documents(spark, [(1, "ab" * 12 + "z"), (2, "a" * 9 + "b" * 9)])
+    )
     kinds = {row["doc_id"]: [span["kind"] for span in row["spans"]] for row in records(scanned)}
     assert kinds == {1: ["hex", "random"], 2: []}
 

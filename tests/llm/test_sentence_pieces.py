@@ -47,7 +47,10 @@ def test_hard_texts_get_the_ids_of_the_library(spark, model, library, frequent_w
     draw = random.Random(frequent_words)
     pieces = [library.id_to_piece(n).replace("▁", " ") for n in range(259, len(library))]
     texts = ["".join(draw.choices(pieces, k=60)) for _ in range(400)]
-    texts += ["".join(draw.choices(letters, k=300)) for letters in ["ab", "el ", "=- ", "   t", ".*/"] * 10]
+    texts += [
+        "".join(draw.choices(letters, k=300))
+        for letters in ["ab", "el ", "=- ", "   t", ".*/"] * 10
+    ]
     texts += [mark * n + "x" for mark in " -=a\r" for n in range(40)]
     texts += ["a▁b", "ab" * 30_000, " " * 3000, "𐍈𐍈 �"]
     rows = [*enumerate(texts), *odd_rows()]
@@ -64,7 +67,9 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(spark, model_file, t
     (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
     rows = [(n, f"{prose(n)}  é 𐍈\t日本") for n in range(40)]
     encoded = encode_documents(documents(spark, rows), PieceModel(tmp_path / "unigram.model"))
-    assert_encodes_like(SentencePieceProcessor(model_proto=proto.SerializeToString()), encoded, rows)
+    assert_encodes_like(
+        SentencePieceProcessor(model_proto=proto.SerializeToString()), encoded, rows
+    )
 
 
 def test_decoding_restores_texts_and_tolerates_odd_ids(spark, model, library):
@@ -72,7 +77,9 @@ def test_decoding_restores_texts_and_tolerates_odd_ids(spark, model, library):
     cases += [(None, None), ([1, *library.encode(" hi"), 2], " hi"), ([3 + 0xE2], "�")]
     cases += [([*library.encode("a"), odd], "a ⁇ ") for odd in (None, 0, -1, 32_000)]
     table = spark.createDataFrame(cases, "ids array<int>, text string")
-    assert all(text == found for text, found in table.select("text", decode(F.col("ids"), model)).collect())
+    assert all(
+        text == found for text, found in table.select("text", decode(F.col("ids"), model)).collect()
+    )
 
 
 def test_a_model_that_loses_text_is_refused(model_file, tmp_path):
