@@ -1,14 +1,13 @@
 """Near-duplicate documents by BagMinHash, banding and exact multiset overlap.
 
 1. Equal texts become one node, and nodes that share a band of their signatures form stars.
-2. Each member of a star is compared with its leader. That joins a group of n copies with about n
+2. Each node is compared with its best leader. That joins a group of n copies with about n
    comparisons.
 3. In stars that still hold several clusters, members with too many shingles of their own are ruled
    out by counting. That settles documents which only share a template or a passage.
 4. The rest are compared across clusters, tile by tile, so no bucket is ever cut short.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.bag_minhash import band_keys, shingle_bags, signatures
-from rollcall.llm.batches import as_lists, map_texts, runs_of
-from rollcall.llm.buckets import elect_leaders, flatten, in_divided_stars, overlaps, tile_sides, tiles
+from rollcall.llm.batches import map_texts
+from rollcall.llm.bloom import maybe_among
+from rollcall.llm.buckets import (
+    elect_leaders,
+    flatten,
+    in_divided_stars,
+    overlaps,
+    tile_sides,
+    tiles,
+)
 from rollcall.llm.components import components, find_roots, with_component
 from rollcall.llm.tables import digest, stage, stage_numbered, whole_row
 from rollcall.operators.lookup import lookup
@@ -26,7 +33,6 @@ from rollcall.sources.scratch import Scope
 
 # What a member costs a tile besides its shingles; it bounds the matrix of overlaps.
 _MEMBER_COST = 400
-_SHINGLES_PER_CHUNK = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -76,12 +82,16 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``duplicate_classes`` keeps, unchanged; of null texts, one row per id."""
-    kept = _classify(docs, similarity).where("kept")
-    keyed = docs.select("doc_id", digest(F.col("text")).alias("digest"), whole_row(docs).alias("doc"))
+    """The rows that ``duplicate_classes`` keeps, unchanged."""
+    classified = _classify(docs, similarity)
+    keyed = docs.select(
+        "doc_id", digest(F.col("text")).alias("digest"), whole_row(docs).alias("doc")
+    )
+    suspect = maybe_among(classified.where("NOT kept"), "digest") & F.isnotnull("digest")
     key = F.struct("doc_id", "digest").alias("key")
-    once = keyed.select(key, "doc").dropDuplicates(["key"])
-    return once.join(kept.select(key), "key", "left_semi").select("doc.*")
+    once = keyed.where(suspect).select(key, "doc").dropDuplicates(["key"])
+    cleared = once.join(classified.where("kept").select(key), "key", "left_semi")
+    return keyed.where(~suspect).select("doc.*").union(cleared.select("doc.*"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,7 +111,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .withColumn("node", F.col("first.row"))
         )
         wanted = texts.select("node", "first.doc_id", "digest").join(elect_leaders(texts), "node")
-        fetched = lookup(docs, stage(wanted), ["doc_id", "digest"], "inner", nulls_match=True)
+        wanted = stage(wanted)
+        fetched = docs.where(maybe_among(wanted, "doc_id"))
+        fetched = lookup(fetched, wanted, ["doc_id", "digest"], "inner", nulls_match=True)
         bags = fetched.dropDuplicates(["node"]).withColumn("bag", similarity.bag(text))
         bags = stage(bags.select("node", "leaders", "bag", F.size("bag").alias("size")))
 
@@ -124,74 +136,50 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _connect(bags: DataFrame, similarity: Similarity) -> DataFrame:
     """The components of all links within stars."""
-    members = bags.withColumn("leader", F.explode("leaders")).where("leader != node").drop("leaders")
-    leaders = bags.select(F.col("node").alias("leader"), F.col("bag").alias("leader_bag"))
+    led = bags.withColumn("leader", F.col("leaders")[0]).where("leader != node")
+    leaders = bags.where(F.array_contains("leaders", F.col("node")))
+    leaders = leaders.selectExpr("node AS leader", "bag AS leader_bag")
     union = F.size(F.array_union("bag", "leader_bag"))
     resemblance = (F.col("size") + F.size("leader_bag") - union) / union
-    similar = lookup(members, leaders, ["leader"], "inner").where(resemblance >= similarity.threshold)
+    similar = lookup(led, leaders, ["leader"], "inner").where(resemblance >= similarity.threshold)
     links = stage(similar.selectExpr("node AS src", "leader AS dst"))
 
-    members = with_component(members, components(links), "node")
-    members = members.withColumnRenamed("component", "cluster")
-    contenders = _contenders(members.withColumn("cost", F.col("size") + _MEMBER_COST), similarity)
+    contenders = _contenders(with_component(bags, components(links), "node"), similarity.threshold)
     across = tiles(contenders, similarity.block_shingles).applyInArrow(
         lambda tile: _tile_links(tile, similarity.threshold), "src long, dst long"
     )
     return components(links.unionByName(stage(across)))
 
 
-def _contenders(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with other clusters of their star to link with one.
+def _contenders(nodes: DataFrame, t: float) -> DataFrame:
+    """A row for each node and star in which it might still link with another cluster.
 
-    A link needs an overlap of ``t`` times a bag's size, and of ``t / (1 + t)`` times both sizes. A
-    large star is counted by many tasks, each of which takes a range of the shingles.
+    A link at threshold ``t`` needs an overlap of ``t`` times a bag's size, and of ``t / (1 + t)``
+    times both sizes. No overlap exceeds the number of a bag's shingles that other clusters have.
     """
-    members = stage(in_divided_stars(members))
-    ranges = F.ceil(F.col("star_cost") / similarity.block_shingles).alias("ranges")
-    shared = (
-        members.select("leader", "node", "cluster", "size", "bag", ranges)
-        .mapInArrow(_split_bags, "leader long, node long, cluster long, size int, range long, bag array<long>")
-        .groupBy("leader", "range")
-        .applyInArrow(_count_shared, "leader long, node long, size int, shared long")
-        .groupBy("leader", "node", "size")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    nodes = nodes.withColumnRenamed("component", "cluster")
+    cost = (F.col("size") + _MEMBER_COST).alias("cost")
+    members = nodes.select(F.explode("leaders").alias("leader"), "node", "cluster", "size", cost)
+    members = stage(in_divided_stars(members).select(*members.columns))
+    bags = stage(nodes.select("node", "cluster", "bag").join(members, "node", "left_semi"))
+
+    uses = bags.select("node", "cluster", F.explode("bag").alias("shingle"))
+    crossing = uses.groupBy("shingle").agg((F.min("cluster") < F.max("cluster")).alias("crosses"))
+    shared = lookup(uses, crossing.where("crosses"), ["shingle"], "inner").groupBy("node").count()
     # Half a shingle of leeway keeps rounding from ruling out a pair right at the threshold.
-    t, most = similarity.threshold, F.col("shared") + 0.5
-    able = stage(shared.where(most >= t * F.col("size")))
+    most = F.col("count") + 0.5
+    able = stage(members.join(shared, "node").where(most >= t * F.col("size")))
     smallest = able.groupBy("leader").agg(F.min("size").alias("smallest"))
     able = lookup(able, smallest, ["leader"]).where(most >= t / (1 + t) * F.expr("size + smallest"))
-    contenders = members.join(able, ["leader", "node"], "left_semi")
-    return stage(contenders.select("leader", "node", "cluster", "size", "cost", "bag"))
-
-
-def _split_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each member and range of shingles in which it has any."""
-    for batch in batches:
-        for rows in runs_of(batch["size"].to_numpy(), _SHINGLES_PER_CHUNK):
-            members = batch[rows]
-            elements, owners = flatten(members["bag"])
-            ranges = elements % members["ranges"].to_numpy()[owners]
-            order = np.lexsort((ranges, owners))
-            elements, ranges = elements[order], ranges[order]
-            starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(ranges, prepend=-1))
-            parts = members.select(["leader", "node", "cluster", "size"]).take(owners[starts])
-            parts = parts.append_column("range", pa.array(ranges[starts]))
-            yield parts.append_column("bag", as_lists(elements, np.append(starts, len(elements))))
-
-
-def _count_shared(members: pa.Table) -> pa.Table:
-    elements, owners = flatten(members["bag"])
-    is_shared = np.isin(elements, _in_several_clusters(members))
-    shared = np.bincount(owners[is_shared], minlength=len(members))
-    return members.select(["leader", "node", "size"]).append_column("shared", pa.array(shared))
+    return stage(able.select(*members.columns).join(bags.drop("cluster"), "node"))
 
 
 def _in_several_clusters(members: pa.Table) -> np.ndarray:
     elements, owners = flatten(members["bag"])
     order = np.argsort(elements)
     elements, clusters = elements[order], members["cluster"].to_numpy()[owners[order]]
-    return np.unique(elements[1:][(elements[1:] == elements[:-1]) & (clusters[1:] != clusters[:-1])])
+    crosses = (elements[1:] == elements[:-1]) & (clusters[1:] != clusters[:-1])
+    return np.unique(elements[1:][crosses])
 
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
