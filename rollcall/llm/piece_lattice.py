@@ -19,6 +19,9 @@ SHORT_WORD_BYTES = 31
 # A path's recent ids are set aside at this size, so that extending it seldom copies them all.
 _RECENT_BYTES = 2048
 
+# A byte of a word grows into some 500 bytes of edges, which a task should sort without spilling.
+_BYTES_PER_TASK = 200_000
+
 
 def word_key(word: Column) -> Column:
     return F.when(F.length(word) <= SHORT_WORD_BYTES, word).otherwise(F.unhex(F.sha2(word, 256)))
@@ -28,23 +31,27 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``(key, count, ids)`` with the packed ids of each of the distinct ``(word, count)``.
 
     The piece table is broadcast; its size is the model's. So edges are made and grouped within the
-    task that holds their word, and are never shuffled.
+    task that holds their word, and are never shuffled. ``words`` is read twice, so stage it.
     """
     spark, reach = words.sparkSession, model.longest_piece
     fields = ("rank", "born", "expiries", "lifetimes") if model.is_bpe else ("score",)
+    total_bytes = words.agg(F.sum(F.length("word"))).first()[0] or 0
+    tasks = max(total_bytes // _BYTES_PER_TASK, shuffle_partitions(spark))
 
     def windows(word: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: word.substr(at, F.lit(reach)))
+        starts = F.sequence(F.lit(1), F.length(word))
+        return F.transform(starts, lambda start: word.substr(start, F.lit(reach)))
 
+    pieces = spark.createDataFrame(model.pieces.select(["piece", "id", *fields]))
     edge = F.struct((F.col("start") + F.col("length")).alias("end"), "length", "id", *fields)
     lattices = (
         words.withColumn("key", word_key(F.col("word")))
-        .repartition(shuffle_partitions(spark), "key")
+        .repartition(tasks, "key")
         .sortWithinPartitions("key")
         .select("key", "count", F.posexplode(let(F.col("word"), windows)).alias("start", "window"))
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
         .withColumn("piece", F.substr("window", F.lit(1), "length"))
-        .join(F.broadcast(spark.createDataFrame(model.pieces.select(["piece", "id", *fields]))), "piece")
+        .join(F.broadcast(pieces), "piece")
         .groupBy("key", "count")
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
@@ -54,14 +61,14 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 def _viterbi(edges: Column, model: PieceModel) -> Column:
     """The state is the survivors of the last few ends, latest first.
 
-    Every end has an edge of one byte, which comes first and opens it. Spark copies the state at each
-    step, so survivors are flat: their ids, and what the next contest asks of their last edge.
+    Every end has an edge of one byte, which comes first and opens it. Spark copies the state at
+    each step, so survivors are flat: their ids, and what the next contest asks of their last edge.
     """
     wins, reach = _merges_in_time if model.is_bpe else _scores_higher, model.longest_piece
 
     def path(settled: Column, recent: Column, last: Column, score: Column) -> Column:
-        known = ("length", "born", "expiries", "lifetimes")
-        facts = [last[name].alias(name) for name in known] if model.is_bpe else [score.alias("score")]
+        merging = [last[name].alias(name) for name in ("length", "born", "expiries", "lifetimes")]
+        facts = merging if model.is_bpe else [score.alias("score")]
         return F.struct(settled.alias("settled"), recent.alias("recent"), *facts)
 
     def all_ids(survivor: Column) -> Column:
@@ -74,10 +81,12 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
         return F.when(F.length(origin.recent) < _RECENT_BYTES, grown).otherwise(set_aside)
 
     def relax(survivors: Column, edge: Column) -> Column:
-        in_reach = F.when(F.size(survivors) <= reach, survivors).otherwise(F.slice(survivors, 1, reach))
-        opened = F.array_prepend(in_reach, extended(survivors[0], edge))
-        replaced = F.array_prepend(F.slice(survivors, 2, reach), extended(survivors[edge.length], edge))
-        return F.when(edge.length == 1, opened).when(wins(survivors, edge), replaced).otherwise(survivors)
+        window = F.when(F.size(survivors) > reach, F.slice(survivors, 1, reach))
+        opened = F.array_prepend(window.otherwise(survivors), extended(survivors[0], edge))
+        challenger = extended(survivors[edge.length], edge)
+        replaced = F.array_prepend(F.slice(survivors, 2, reach), challenger)
+        changed = F.when(edge.length == 1, opened).when(wins(survivors, edge), replaced)
+        return changed.otherwise(survivors)
 
     empty = path(F.lit(b""), F.lit(b""), edges[0], F.lit(0).cast("float"))
     return F.aggregate(edges, F.array(empty), relax, lambda survivors: all_ids(survivors[0]))
@@ -90,13 +99,14 @@ def _scores_higher(survivors: Column, edge: Column) -> Column:
 def _merges_in_time(survivors: Column, edge: Column) -> Column:
     """Whether BPE joins the path's last symbol with the bytes before it to form ``edge``.
 
-    Until it does, the text before that symbol merges as if it stood alone, so its own survivor tells
-    which suffixes are symbols and for how long. The one needed must outlast the merge's rank, and
-    must not be gone before the last symbol is born. Among equal ranks the leftmost merge is first.
-    A whole character needs no merge, and always beats its fallback bytes.
+    Until it does, the text before that symbol merges as if it stood alone, so its own survivor
+    tells which suffixes are symbols and for how long. The one needed must outlast the merge's rank,
+    and must not be gone before the last symbol is born. Among equal ranks the leftmost merge is
+    first. A whole character needs no merge, and always beats its fallback bytes.
     """
     last = survivors[0]
     before = survivors[last.length]
     needed = (edge.length - last.length - 1) * RANK_BYTES + 1, F.lit(RANK_BYTES)
-    in_time = (before.expiries.substr(*needed) > edge.rank) & (before.lifetimes.substr(*needed) > last.born)
-    return in_time | (edge.rank == F.lit(NO_MERGE))
+    outlasts = before.expiries.substr(*needed) > edge.rank
+    coexists = before.lifetimes.substr(*needed) > last.born
+    return outlasts & coexists | (edge.rank == F.lit(NO_MERGE))
