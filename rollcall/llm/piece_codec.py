@@ -8,7 +8,6 @@ look words up and put their ids in a row.
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -27,8 +26,13 @@ _CHUNK_BYTES = 4 << 20
 _IDS_PER_CHUNK = 1 << 20
 _TALLIES_HELD = 1 << 19
 
+# 128 bits that stand for a text. With the id in them, copies spread over the tasks of a join.
+_DOCUMENT = ("row_hash", "text_hash")
 
-def encode_documents(docs: DataFrame, model: PieceModel, frequent_words: int = 500_000) -> DataFrame:
+
+def encode_documents(
+    docs: DataFrame, model: PieceModel, frequent_words: int = 500_000
+) -> DataFrame:
     """A row per input row: ``doc_id``, ``ids`` and ``lossless`` (the ids decode to the text).
 
     At most ``frequent_words`` words of up to 31 bytes are broadcast; the number never changes the
@@ -38,24 +42,26 @@ def encode_documents(docs: DataFrame, model: PieceModel, frequent_words: int = 5
     are encoded whole. Ids may be null or repeated. An empty table gives no row.
     """
     spelling = model.spelling
-    docs = docs.select("doc_id", F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("doc"))
+    hashes = {"row_hash": F.xxhash64("doc_id", "text"), "text_hash": F.xxhash64("text")}
+    docs = docs.select("doc_id", F.col("text").cast("string")).withColumns(hashes)
     with Scope() as scope:
-        lexicon = stage(segment_words(_word_counts(docs, spelling), model))
+        lexicon = stage(segment_words(stage(_word_counts(docs, spelling)), model))
         frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(lexicon, frequent_words))
-        rare = lookup(_rare_words(docs, spelling, frequent), lexicon, {"key": word_key(F.col("word"))})
-        glossaries = rare.groupBy("doc").agg(F.collect_list(F.struct("word", "ids")).alias("glossary"))
-        glossaries = scope.keep(stage(glossaries))
+        rare = _rare_words(docs, spelling, frequent)
+        rare = lookup(rare, lexicon, {"key": word_key(F.col("word"))})
+        in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
+        rare_ids = scope.keep(stage(rare.groupBy(*_DOCUMENT).agg(in_order.alias("rare_ids"))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_chunks(batches):
-            own = pa.Table.from_struct_array(rows["glossary"].flatten()).cast(frequent.value.schema)
-            ids = _look_up(spelling.words(rows["text"]), pa.concat_tables([frequent.value, own]))
+            ids = _spliced(spelling.words(rows["text"]), frequent.value, rows["rare_ids"].flatten())
             ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=rows["text"].is_null())
             lossless = pc.equal(spelling.decode(ids), rows["text"]).fill_null(True)
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "lossless": lossless})
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, lossless boolean"
-    return lookup(docs, glossaries, ["doc"]).mapInArrow(encode, schema)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, ids array<int>, lossless boolean"
+    return lookup(docs, rare_ids, _DOCUMENT).mapInArrow(encode, schema)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -69,7 +75,8 @@ def decode(ids: Column, model: PieceModel) -> Column:
     @F.arrow_udf("string")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            for rows in runs_of(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_PER_CHUNK):
+            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+            for rows in runs_of(lengths, _IDS_PER_CHUNK):
                 yield spelling.decode(lists[rows])
 
     return spell(ids)
@@ -102,27 +109,35 @@ def _most_frequent(lexicon: DataFrame, limit: int) -> pa.Table:
     sizes = sorted(short.groupBy("tier").count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
     fitting = [tier for (tier, _), total in zip(sizes, totals) if total <= limit]
-    return short.where(F.col("tier").isin(fitting)).select(F.col("key").alias("word"), "ids").toArrow()
+    return short.where(F.col("tier").isin(fitting)).selectExpr("key AS word", "ids").toArrow()
 
 
 def _rare_words(docs: DataFrame, spelling: Spelling, frequent: Broadcast) -> DataFrame:
-    """``(doc, word)``. Should two documents have one hash, each merely gets words it does not use."""
+    """Each use of a ``word`` that is not broadcast, with its document and its ``place`` there."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_chunks(batches):
             words = spelling.words(rows["text"])
             is_rare = pc.invert(pc.is_in(words.values, frequent.value["word"]))
-            owners = pc.list_parent_indices(words).filter(is_rare)
-            yield pa.record_batch({"doc": rows["doc"].take(owners), "word": words.values.filter(is_rare)})
-
-    return docs.select("doc", "text").mapInArrow(pick, "doc long, word binary").distinct()
-
-
-def _look_up(words: pa.ListArray, lexicon: pa.Table) -> pa.ListArray:
-    entries = pc.index_in(words.values, lexicon["word"])
-    if entries.null_count:
+            found = pc.indices_nonzero(is_rare).cast(pa.int32())
+            owners = pc.list_parent_indices(words).take(found)
+            yield (
+                rows.select(_DOCUMENT)
+                .take(owners)
+                .append_column("place", pc.subtract(found, words.offsets.take(owners)))
+                .append_column("word", words.values.take(found))
+            )
+
+    schema = "row_hash long, text_hash long, place int, word binary"
+    return docs.drop("doc_id").mapInArrow(pick, schema)
+
+
+def _spliced(words: pa.ListArray, frequent: pa.Table, rare_ids: pa.Array) -> pa.ListArray:
+    """Look the frequent words up, and fill the gaps with ``rare_ids`` in order."""
+    known = frequent["ids"].combine_chunks().take(pc.index_in(words.values, frequent["word"]))
+    if known.null_count != len(rare_ids) or rare_ids.null_count:
         raise RuntimeError("the documents changed while they were being encoded")
-    packed, offsets = raw_bytes(lexicon["ids"].combine_chunks().take(entries))
+    packed, offsets = raw_bytes(pc.replace_with_mask(known, known.is_null(), rare_ids))
     return as_lists(packed.view(ID_TYPE), offsets[words.offsets.to_numpy()] // ID_TYPE.itemsize)
 
 
