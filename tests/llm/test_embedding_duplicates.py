@@ -54,9 +54,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
         cosine = 0.93 + (1e-9 if pair < 700 else -1e-9)
         second = cosine * first + (1 - cosine**2) ** 0.5 * across
         rows += [(2 * pair, first.tolist(), 0), (2 * pair + 1, second.tolist(), 0)]
-    linked = embedding_duplicates(
-        spark.createDataFrame(rows, SCHEMA)
-    ).where("n_links > 0").collect()
+    found = embedding_duplicates(spark.createDataFrame(rows, SCHEMA))
+    linked = found.where("n_links > 0").collect()
     assert len(linked) >= 0.99 * 1400 and max(linked)["vec_id"] < 1400
 
 

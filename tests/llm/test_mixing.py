@@ -94,18 +94,16 @@ def test_every_head_of_the_schedule_has_nearly_the_weights(spark):
 def test_resampling_follows_the_plan_whatever_the_partitions(docs, weights, mix):
     drawn = resample(docs.repartition(7), weights, RECIPE)
     planned = [(row["doc_id"], row["size"]) for row in mix[0] for _ in range(row["uses"])]
-    assert bag(
-        (row["doc_id"], len(words_of(row["text"]))) for row in records(drawn)
-    ) == bag(planned)
+    found = [(row["doc_id"], len(words_of(row["text"]))) for row in records(drawn)]
+    assert bag(found) == bag(planned)
     assert_carries_clashing_columns(drawn, docs)
 
 
 def test_sources_without_weight_give_nothing_and_the_rest_stop_at_their_cap(spark):
     docs = documents(spark, [(1, "a b c", "en", "x"), (2, prose(2), "en", "y")])
     weights = spark.createDataFrame([("x", 1.0), ("z", 9.0)], "source string, weight double")
-    assert dict(
-        mix_sources(docs, weights).documents.select("doc_id", "taken").collect()
-    ) == {1: 6, 2: 0}
+    planned = mix_sources(docs, weights).documents
+    assert dict(planned.select("doc_id", "taken").collect()) == {1: 6, 2: 0}
 
 
 def test_an_empty_table_gives_an_empty_mix(no_documents):

@@ -79,11 +79,8 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, larger_dir):
-    kept = dict(
-        queries.quality_verdicts(
-            spark, larger_dir
-        ).where("n_words >= 50").select("doc_id", "kept").collect()
-    )
+    judged = queries.quality_verdicts(spark, larger_dir)
+    kept = dict(judged.where("n_words >= 50").select("doc_id", "kept").collect())
     outcomes = Counter(
         (row["quality"], kept.get(row["doc_id"])) for row in read_rows(larger_dir, "labels")
     )
@@ -109,6 +106,5 @@ def test_junk_is_dropped_and_other_rows_pass_unchanged(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_a_word(spark, rows):
-    assert [
-        row.kept for row in judge_quality(documents(spark, rows)).collect()
-    ] == [False] * len(rows)
+    judged = judge_quality(documents(spark, rows))
+    assert [row.kept for row in judged.collect()] == [False] * len(rows)
