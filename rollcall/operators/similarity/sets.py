@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.operators.frames import spread
 from rollcall.operators.lookup import keep_present, lookup
 from rollcall.operators.similarity.signatures import join_signatures
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import Scope, materialize
 
 # Sets with similarity 0.8 agree on at least one of these bands with probability 0.999.
 _BANDS = 18
@@ -22,16 +22,15 @@ def similar_sets(members: DataFrame, threshold: float = 0.8) -> DataFrame:
     are always found. Other pairs are found by MinHash, which is tuned for thresholds from 0.8
     up. No set is ever gathered in one place: sketches and overlaps are partial aggregates.
     """
-    members = materialize(members.select("set_id", "element").distinct())
-    sketches = materialize(_sketches(members))
-    originals = sketches.groupBy("content", "size", "bands").agg(F.min("set_id").alias("set_id"))
-
     # A set too small to gain an element and stay similar can only pair with its equals.
     can_vary = F.col("size") / (F.col("size") + 1) >= threshold
-    candidates = materialize(
-        _candidates(materialize(originals.where(can_vary)), members, threshold)
-    )
-    near = _measure_sets(candidates, members).where(F.col("similarity") >= threshold)
+    with Scope() as scope:
+        members = materialize(members.select("set_id", "element").distinct())
+        sketches = scope.keep(materialize(_sketches(members)))
+        contents = sketches.where(can_vary).groupBy("content", "size", "bands")
+        originals = materialize(contents.agg(F.min("set_id").alias("set_id")))
+        measured = _measure_sets(materialize(_candidates(originals, members, threshold)), members)
+        near = scope.keep(materialize(measured.where(F.col("similarity") >= threshold)))
     repeated = sketches.groupBy("content").count().where(F.col("count") > 1)
     equal = repeated.select(
         F.col("content").alias("a"), F.col("content").alias("b"), F.lit(1.0).alias("similarity")

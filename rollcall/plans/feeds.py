@@ -10,6 +10,7 @@ from rollcall.operators.lookup import keep_absent, lookup
 from rollcall.operators.matching import MatchRule, update_from
 from rollcall.operators.xml_parser import OK
 from rollcall.operators.xml_tables import field_value, parse_xml
+from rollcall.sources.scratch import materialize
 
 RECORD_PATH = "person"
 FIELDS = ("id", "action", "name", "email", "phone", "hired", "department")
@@ -65,7 +66,7 @@ def rejects(checked: DataFrame) -> DataFrame:
 def validation_report(files: DataFrame) -> DataFrame:
     """Per file: whether it parses, how many records fail each check, and whose copy it is."""
     hashed = files.select("doc_id", content_hash().alias("content_hash"), "xml_text")
-    counts = (
+    counts = materialize(
         check_records(hashed)
         .groupBy("doc_id", "outcome", "content_hash")
         .agg(
@@ -74,7 +75,7 @@ def validation_report(files: DataFrame) -> DataFrame:
             *[F.count_if(check).alias(check) for check in _CHECKS],
         )
     )
-    originals = hashed.groupBy("content_hash").agg(F.min("doc_id").alias("copy_of"))
+    originals = counts.groupBy("content_hash").agg(F.min("doc_id").alias("copy_of"))
     traced = lookup(counts, originals, ["content_hash"]).drop("content_hash")
     return traced.withColumn("copy_of", F.nullif("copy_of", "doc_id"))
 

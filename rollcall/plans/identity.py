@@ -9,7 +9,7 @@ from rollcall.operators.frames import union_distinct
 from rollcall.operators.graph import chain_ends, connected_components
 from rollcall.operators.lookup import lookup
 from rollcall.plans.contacts import with_address
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import Scope, materialize
 
 
 def identity_clusters(members: DataFrame, roster: DataFrame, team: DataFrame) -> DataFrame:
@@ -25,16 +25,14 @@ def identity_clusters(members: DataFrame, roster: DataFrame, team: DataFrame) ->
     present = full_name("first_name", "last_name")
     former = F.when(is_filled("maiden_name"), full_name("first_name", "maiden_name"))
     sources = [(members, present), (roster, present), (roster, former), (team, F.col("full_name"))]
-    pairs = materialize(union_distinct([pairs_of(people, name) for people, name in sources]))
-
-    # Tying each address to the lowest one of the same name links namesakes without pairing them.
-    anchors = pairs.groupBy("name").agg(F.min("address").alias("dst"))
-    edges = lookup(pairs, anchors, ["name"]).select(F.col("address").alias("src"), "dst")
-    labelled = materialize(
-        lookup(pairs, connected_components(edges), {"node": "address"}).withColumn(
-            "component", F.coalesce("component", "address")
-        )
-    )
+    with Scope() as scope:
+        pairs = materialize(union_distinct([pairs_of(people, name) for people, name in sources]))
+        # Tying each address to the lowest of the same name links namesakes without pairing them.
+        anchors = pairs.groupBy("name").agg(F.min("address").alias("dst"))
+        edges = lookup(pairs, anchors, ["name"]).select(F.col("address").alias("src"), "dst")
+        labelled = lookup(pairs, connected_components(edges), {"node": "address"})
+        labelled = labelled.withColumn("component", F.coalesce("component", "address"))
+        labelled = scope.keep(materialize(labelled))
     clusters = labelled.groupBy("component").agg(
         F.min("address").alias("cluster_address"), F.count("*").alias("cluster_size")
     )

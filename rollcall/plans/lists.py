@@ -9,7 +9,7 @@ from rollcall.operators.lookup import keep_absent, lookup, multiplying_join
 from rollcall.operators.ordering import running_sum
 from rollcall.operators.similarity.sets import similar_sets
 from rollcall.plans.contacts import mailing_lists, with_address
-from rollcall.sources.scratch import materialize
+from rollcall.sources.scratch import Scope, materialize
 
 
 def number_members(pages: DataFrame) -> DataFrame:
@@ -77,7 +77,9 @@ def expand_lists(pages: DataFrame) -> DataFrame:
 
 def list_loops(pages: DataFrame) -> DataFrame:
     """The lists that contain themselves, grouped with those on loops that they share."""
-    looping = materialize(loops(containment(pages)).withColumnRenamed("node", "entry_name"))
+    with Scope() as scope:
+        looping = loops(containment(pages)).withColumnRenamed("node", "entry_name")
+        looping = scope.keep(materialize(looping))
     groups = looping.groupBy("loop_id").agg(
         F.min("entry_name").alias("loop_name"), F.count("*").alias("loop_size")
     )

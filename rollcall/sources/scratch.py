@@ -37,12 +37,20 @@ class Scope:
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a table that was materialized in this scope live on in the one around it."""
-        folder = next(folder for folder, own in self._tables.items() if own is table)
-        del self._tables[folder]
+        folder = self._release(table)
         if self._outer:
             self._outer._tables[folder] = table
         return table
 
+    def drop(self, table: DataFrame) -> None:
+        """Drop one of this scope's tables early."""
+        self._release(table).remove()
+
+    def _release(self, table: DataFrame) -> OwnFolder:
+        folder = next(folder for folder, own in self._tables.items() if own is table)
+        del self._tables[folder]
+        return folder
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder that all executors see. It goes when the application ends."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollcall.sources.scratch import Scope
 from rollcall.sources.warehouse import Draft, Warehouse
 
 # State has an entry per person or setting, which is too much for the executors' heaps.
@@ -54,7 +55,7 @@ def publish_batches(
     mark = f"{name}.last_batch"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as draft:
+        with warehouse.transaction() as draft, Scope():
             published = draft.marks.get(mark, -1)
             if batch_id > published:
                 write(draft, batch)

@@ -16,3 +16,9 @@ def test_a_failure_leaves_no_table(spark, scratch_folders):
     with pytest.raises(Exception, match="on purpose"), Scope():
         materialize(materialize(spark.range(3)).selectExpr("int(raise_error('on purpose')) AS id"))
     assert [folder.exists() for folder in scratch_folders] == [False, False]
+
+
+def test_a_table_can_be_dropped_early(spark, scratch_folders):
+    with Scope() as scope:
+        scope.drop(materialize(spark.range(3)))
+        assert not scratch_folders[0].exists()
