@@ -87,16 +87,16 @@ def loops(edges: DataFrame, hub_paths: int = 1_000) -> DataFrame:
 def loop_edges(edges: DataFrame) -> DataFrame:
     """``(src, dst, loop_id)`` for the distinct edges that lie on a loop. No path is ever listed.
 
-    In a shuffled order, every node learns the first node that it reaches and the first that reaches
-    it. If these are the same, that node names its loop group. Nodes of one group agree on both, so
-    edges whose ends disagree are dropped, and the pieces that remain are shuffled anew.
+    Chains and trees that lead nowhere, or come from nowhere, are cut off first. Then, in a shuffled
+    order, every node learns the first node that it reaches and the first that reaches it. If these
+    are the same, that node names its loop group. Nodes of one group agree on both, so edges whose
+    ends disagree are dropped, and the pieces that remain are shuffled anew.
     """
     edges = materialize(edges.select("src", "dst").distinct())
     found = Spool(edges.withColumn("loop_id", F.col("src")).limit(0))
     for seed in count():
         with Scope() as scope:
-            entered = keep_present(edges, edges, {"dst": "src"})
-            edges = materialize(keep_present(entered, edges, {"src": "dst"}))
+            edges = _reversed(_without_dead_ends(_reversed(_without_dead_ends(edges))))
             if edges.isEmpty():
                 return found.read()
             firsts = _first_reached(edges, seed)
@@ -170,6 +170,14 @@ def _shuffled(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
 
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Drop the edges after which there is no way on, or only a single one that comes to an end."""
+    exits = edges.groupBy("src").agg(F.min("dst").alias("dst"), F.count("*").alias("exits"))
+    exits = materialize(exits)
+    doomed = keep_absent(chain_ends(exits.where("exits = 1")), exits, {"src": "dst"})
+    return materialize(keep_present(edges, keep_absent(exits, doomed, ["src"]), {"src": "dst"}))
+
+
 def _first_reached(edges: DataFrame, seed: int) -> DataFrame:
     """Per node, the first nodes ``ahead`` of it and ``behind`` it in a shuffled order, or itself.
 

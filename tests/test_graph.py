@@ -1,12 +1,14 @@
 import random
 from collections import defaultdict
 
+import pyarrow.dataset
 import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators import graph
 from rollcall.operators.frames import small_frame
 from rollcall.operators.lookup import multiplying_join
+from rollcall.sources.files import OwnFolder
 from tests.helpers import bag
 
 EDGES = "src int, dst int"
@@ -88,3 +90,10 @@ def test_the_product_of_one_key_is_spread_over_tasks(spark):
     tasks = multiplying_join(left, right, "key").groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in tasks.collect()]
     assert sum(sizes) == 2000**2 + 3**2 and max(sizes) < sum(sizes) / 4
+
+
+def test_a_chain_without_loops_costs_about_n_log_n_rows(spark, monkeypatch, scratch_folders):
+    monkeypatch.setattr(OwnFolder, "remove", lambda folder: None)
+    assert graph.loops(spark.range(256).selectExpr("id AS src", "id + 1 AS dst")).isEmpty()
+    written = sum(pyarrow.dataset.dataset(folder).count_rows() for folder in scratch_folders)
+    assert written < 2 * 256 * 8
