@@ -63,11 +63,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in ``sf_dir``. An empty table gives no row."""
-    docs = Dataset(spark, sf_dir)["documents"]
+    docs = given = Dataset(spark, sf_dir)["documents"]
     with Scope() as whole_run:
         for _, apply in STAGES:
             with Scope() as one_stage:
-                docs = one_stage.keep(stage(apply(spark, docs, sf_dir)))
+                result = one_stage.keep(stage(apply(spark, docs, sf_dir)))
+            if docs is not given:
+                whole_run.drop(docs)
+            docs = result
         return whole_run.keep(docs)
 
 

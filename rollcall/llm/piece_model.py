@@ -25,6 +25,7 @@ _SPACE_MARK = "▁"
 _NEVER = 256**RANK_BYTES - 1
 # How far below its rarest piece a unigram model scores what it has no piece for.
 _FALLBACK_PENALTY = 10.0
+_MODEL_TYPES = (TrainerSpec.BPE, TrainerSpec.UNIGRAM)
 _Kind = ModelProto.SentencePiece
 
 _PIECES = pa.schema(
@@ -90,12 +91,7 @@ class PieceModel:
         _require_lossless(proto)
         self.is_bpe = proto.trainer_spec.model_type == TrainerSpec.BPE
         surfaces = [_surface(entry, proto.trainer_spec.unk_surface) for entry in proto.pieces]
-        normal = [
-            (s, entry) for s, entry in zip(surfaces, proto.pieces) if entry.type == _Kind.NORMAL
-        ]
-        self.pieces = _piece_table(
-            proto, surfaces, {s.decode(): e.score for s, e in normal}, self.is_bpe
-        )
+        self.pieces = _piece_table(proto, surfaces, self.is_bpe)
         self.longest_piece = pc.max(pc.binary_length(self.pieces["piece"])).as_py()
 
         data, offsets = raw_bytes(self.pieces["piece"].combine_chunks())
@@ -108,10 +104,7 @@ class PieceModel:
 def _require_lossless(proto: ModelProto) -> None:
     trainer, normalizer = proto.trainer_spec, proto.normalizer_spec
     faults = {
-        "is neither BPE nor unigram": trainer.model_type not in (
-            TrainerSpec.BPE,
-            TrainerSpec.UNIGRAM,
-        ),
+        "is neither BPE nor unigram": trainer.model_type not in _MODEL_TYPES,
         "has no byte fallback": not trainer.byte_fallback,
         "normalises text": normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces,
         "marks spaces as suffixes": trainer.treat_whitespace_as_suffix,
@@ -130,15 +123,15 @@ def _surface(entry: _Kind, unknown: str) -> bytes:
     return text.replace(_SPACE_MARK, " ").encode()
 
 
-def _piece_table(
-    proto: ModelProto, surfaces: list[bytes], scores: dict[str, float], is_bpe: bool
-) -> pa.Table:
+def _piece_table(proto: ModelProto, surfaces: list[bytes], is_bpe: bool) -> pa.Table:
     """A row per piece, and a fallback for each byte that is no piece of its own."""
+    entries = list(zip(surfaces, proto.pieces))
+    scores = {text.decode(): entry.score for text, entry in entries if entry.type == _Kind.NORMAL}
     order = {score: rank for rank, score in enumerate(sorted(set(scores.values()))[::-1], 1)}
     ranks = {piece: order[score] for piece, score in scores.items() if len(piece) > 1}
     fallback = {"score": min(order) - _FALLBACK_PENALTY}
     rows = {}
-    for number, (surface, entry) in enumerate(zip(surfaces, proto.pieces)):
+    for number, (surface, entry) in enumerate(entries):
         row = {"piece": surface, "id": np.array(number, ID_TYPE).tobytes(), "score": entry.score}
         if entry.type == _Kind.BYTE:
             rows.setdefault(surface, row | fallback)
