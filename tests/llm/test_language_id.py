@@ -56,7 +56,7 @@ def identified(spark, model):
     return records(identify_languages(pages, model))
 
 
-@pytest.mark.parametrize(("page_id", "case"), enumerate(CASES))
+@pytest.mark.parametrize(("page_id", "case"), list(enumerate(CASES)))
 def test_each_kind_of_evidence_can_decide(identified, page_id, case):
     assert [row["lang"] for row in identified if row["page_id"] == page_id] == [CASES[case][2]]
 
