@@ -17,6 +17,7 @@ from rollcall.operators.ordering import row_ordinal
 from rollcall.sources.scratch import Scope
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_READING_ORDER = ("draw", "doc_id", "row")
 
 # Points find their source by an equi-join on cells of 2 ** _CELL_BITS consecutive points.
 _CELL_BITS = 10
@@ -68,17 +69,27 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     ids are documents of their own. An empty table gives an empty mix. Reruns agree.
     """
     rows, sources, pieces = _plan(docs, F.col("doc_id"), weights, recipe)
+    usage = pieces.groupBy("row").agg(
+        F.sum("words").alias("taken"), F.count_if(F.col("first_word") == 0).alias("uses")
+    )
+    documents = lookup(lookup(rows, usage, ["row"]), sources, ["source"], nulls_match=True)
     columns = "doc_id", "size", "source_size", "target", "taken", "source", "uses"
-    return Mix(lookup(rows, sources, ["source"], nulls_match=True).select(*columns), pieces)
+    return Mix(documents.select(*columns).fillna(0, ["taken", "uses"]), pieces.drop("draw", "row"))
 
 
 def resample(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, each once for every time that ``mix_sources`` uses it.
 
-    Texts stay whole, so a source can exceed its target by less than one document.
+    Texts stay whole, so a source can exceed its target by less than one document. They are joined
+    only with one row per source: the last document that its blocks reach tells how often each
+    other one is read.
     """
-    rows, _, _ = _plan(docs, whole_row(docs), weights, recipe)
-    return rows.select(F.inline(F.array_repeat("payload", F.col("uses").cast("int"))))
+    rows, _, pieces = _plan(docs, whole_row(docs), weights, recipe)
+    ends = pieces.groupBy("source").agg(F.max(F.struct("epoch", *_READING_ORDER)).alias("last"))
+    drawn = lookup(rows.where("size > 0"), stage(ends), ["source"], "inner", nulls_match=True)
+    drawn = _reshuffled(drawn.withColumn("epoch", F.col("last.epoch")))
+    uses = F.col("epoch") + (F.struct("epoch", *_READING_ORDER) <= F.col("last")).cast("int")
+    return drawn.select(F.inline(F.array_repeat("payload", uses.cast("int"))))
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -139,7 +150,7 @@ def _visited_before(point: Column, bound: Column, bits: int) -> Column:
 def _plan(
     docs: DataFrame, payload: Column, weights: DataFrame, recipe: Recipe
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The rows with their ``payload`` and what is taken of them, the sources, and the pieces."""
+    """The rows with their ``payload``, the sources with their targets, and the pieces."""
     rows = stage_numbered(
         docs.select(
             "doc_id",
@@ -155,11 +166,11 @@ def _plan(
         sources = lookup(sizes, weights, ["source"], nulls_match=True)
         sources = stage(sources.withColumn("weight", F.zeroifnull("weight").cast("double")))
         sources = source_targets(scope.keep(sources), recipe)
-        pieces = scope.keep(stage(_pieces(rows.drop("payload"), sources, recipe)))
-    usage = pieces.groupBy("row").agg(
-        F.sum("words").alias("taken"), F.count_if(F.col("first_word") == 0).alias("uses")
-    )
-    return lookup(rows, usage, ["row"]).fillna(0, ["taken", "uses"]), sources, pieces.drop("row")
+        return rows, sources, scope.keep(stage(_pieces(rows.drop("payload"), sources, recipe)))
+
+
+def _reshuffled(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("draw", F.xxhash64("epoch", "draw"))
 
 
 def _pieces(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -170,14 +181,12 @@ def _pieces(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     quotas = sources.select("source", "source_size", quota.alias("quota")).where("quota > 0")
     slots = schedule(quotas.withColumn("blocks", F.expr(f"(quota - 1) DIV {words} + 1")))
 
-    readings = (
-        lookup(rows.where("size > 0"), quotas, ["source"], "inner", nulls_match=True)
-        .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) DIV source_size))"))
-        .withColumn("draw", F.xxhash64("epoch", "draw"))
-    )
+    epochs = F.expr("sequence(0, (quota - 1) DIV source_size)")
+    drawn = lookup(rows.where("size > 0"), quotas, ["source"], "inner", nulls_match=True)
+    readings = _reshuffled(drawn.withColumn("epoch", F.explode(epochs)))
     spanned = F.expr(f"sequence(start DIV {words}, (stop - 1) DIV {words})")
     placed = (
-        lay_end_to_end(readings, "size", ["draw", "doc_id", "row"], by=["source", "epoch"])
+        lay_end_to_end(readings, "size", _READING_ORDER, by=["source", "epoch"])
         .withColumn("start", F.expr("epoch * source_size + start"))
         .withColumn("stop", F.expr("least(start + size, quota)"))
         .where("start < stop")
@@ -193,5 +202,6 @@ def _pieces(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
         (first - F.col("start")).alias("first_word"),
         "epoch",
         "source",
+        "draw",
         "row",
     )
