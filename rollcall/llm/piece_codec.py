@@ -2,7 +2,8 @@
 
 Each distinct word goes through the lattice once. Frequent words would be hot join keys, so a fixed
 number of them is broadcast. The others reach the documents that use them by a join, and tasks only
-look words up and put their ids in a row.
+look words up and put their ids in a row. No text is shuffled: a document enters that join as the
+frequency ranks of its words, most of which take one byte.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +14,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from rollcall.llm import varints
 from rollcall.llm.batches import as_lists, chunks, raw_bytes, runs_of
 from rollcall.llm.piece_lattice import SHORT_WORD_BYTES, segment_words, word_key
 from rollcall.llm.piece_model import ID_TYPE, PieceModel, Spelling
@@ -28,12 +31,17 @@ _TALLIES_HELD = 1 << 19
 
 # 128 bits that stand for a text. With the id in them, copies spread over the tasks of a join.
 _DOCUMENT = ("row_hash", "text_hash")
+_SPARK_HASH_SEED = 42
+
+# The rank of every word that is not broadcast. The others count from 1.
+_RARE = 0
 
 
 def encode_documents(
     docs: DataFrame, model: PieceModel, frequent_words: int = 500_000
 ) -> DataFrame:
-    """A row per input row: ``doc_id``, ``ids`` and ``lossless`` (the ids decode to the text).
+    """A row per input row: ``doc_id``, ``ids`` and ``lossless``, which is true if the ids decode to
+    a text with the same 64-bit hash.
 
     At most ``frequent_words`` words of up to 31 bytes are broadcast; the number never changes the
     result. As in SentencePiece, the only text that is lost is U+2581, which turns into a space.
@@ -53,15 +61,18 @@ def encode_documents(
         rare_ids = scope.keep(stage(rare.groupBy(*_DOCUMENT).agg(in_order.alias("rare_ids"))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _in_chunks(batches):
-            ids = _spliced(spelling.words(rows["text"]), frequent.value, rows["rare_ids"].flatten())
-            ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=rows["text"].is_null())
-            lossless = pc.equal(spelling.decode(ids), rows["text"]).fill_null(True)
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "lossless": lossless})
+        for batch in batches:
+            for run in runs_of(batch["bytes"].fill_null(0).to_numpy(), _CHUNK_BYTES):
+                rows = batch[run]
+                ids = _spliced(varints.unpack(rows["ranks"]), frequent.value, rows["rare_ids"])
+                no_text = rows["bytes"].is_null()
+                ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=no_text)
+                lossless = _hash_to(spelling.decode(ids), rows["text_hash"])
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids, "lossless": lossless})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, ids array<int>, lossless boolean"
-    return lookup(docs, rare_ids, _DOCUMENT).mapInArrow(encode, schema)
+    return lookup(_ranked(docs, spelling, frequent), rare_ids, _DOCUMENT).mapInArrow(encode, schema)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -103,13 +114,14 @@ def _word_counts(docs: DataFrame, spelling: Spelling) -> DataFrame:
 
 
 def _most_frequent(lexicon: DataFrame, limit: int) -> pa.Table:
-    """``(word, ids)`` of as many whole frequency tiers as fit. There are at most 253 tiers."""
+    """``(word, ids)`` of as many of the at most 253 frequency tiers as fit, commonest first."""
     short = lexicon.where(F.length("key") <= SHORT_WORD_BYTES)
     short = short.withColumn("tier", F.floor(4 * F.log2("count")))
     sizes = sorted(short.groupBy("tier").count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
     fitting = [tier for (tier, _), total in zip(sizes, totals) if total <= limit]
-    return short.where(F.col("tier").isin(fitting)).selectExpr("key AS word", "ids").toArrow()
+    chosen = short.where(F.col("tier").isin(fitting)).selectExpr("key AS word", "ids", "tier")
+    return chosen.toArrow().sort_by([("tier", "descending")]).drop("tier")
 
 
 def _rare_words(docs: DataFrame, spelling: Spelling, frequent: Broadcast) -> DataFrame:
@@ -132,13 +144,35 @@ def _rare_words(docs: DataFrame, spelling: Spelling, frequent: Broadcast) -> Dat
     return docs.drop("doc_id").mapInArrow(pick, schema)
 
 
-def _spliced(words: pa.ListArray, frequent: pa.Table, rare_ids: pa.Array) -> pa.ListArray:
-    """Look the frequent words up, and fill the gaps with ``rare_ids`` in order."""
-    known = frequent["ids"].combine_chunks().take(pc.index_in(words.values, frequent["word"]))
+def _ranked(docs: DataFrame, spelling: Spelling, frequent: Broadcast) -> DataFrame:
+    """Trade each text for its length in ``bytes`` and the packed ``ranks`` of its words."""
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_chunks(batches):
+            words = spelling.words(rows["text"])
+            places = pc.index_in(words.values, frequent.value["word"]).fill_null(_RARE - 1)
+            ranks = varints.pack(as_lists(places.to_numpy() + 1, words.offsets.to_numpy()))
+            sized = rows.drop_columns("text").append_column("bytes", pc.binary_length(rows["text"]))
+            yield sized.append_column("ranks", ranks)
+
+    return docs.mapInArrow(rank, f"{docs.drop('text').schema.toDDL()}, bytes int, ranks binary")
+
+
+def _hash_to(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+    """Whether each text is null or has the hash that Spark's ``xxhash64`` gave."""
+    pairs = zip(texts.cast(pa.binary()).to_pylist(), hashes.view(pa.uint64()).to_pylist())
+    equal = [text is None or xxh64_intdigest(text, _SPARK_HASH_SEED) == own for text, own in pairs]
+    return pa.array(equal, pa.bool_())
+
+
+def _spliced(ranks: pa.ListArray, frequent: pa.Table, rare: pa.ListArray) -> pa.ListArray:
+    """Look the frequent words up, and fill the gaps with the ids of the ``rare`` ones in order."""
+    flat, rare_ids = ranks.values.to_numpy(), rare.flatten()
+    known = frequent["ids"].combine_chunks().take(pa.array(flat - 1, mask=flat == _RARE))
     if known.null_count != len(rare_ids) or rare_ids.null_count:
         raise RuntimeError("the documents changed while they were being encoded")
     packed, offsets = raw_bytes(pc.replace_with_mask(known, known.is_null(), rare_ids))
-    return as_lists(packed.view(ID_TYPE), offsets[words.offsets.to_numpy()] // ID_TYPE.itemsize)
+    return as_lists(packed.view(ID_TYPE), offsets[ranks.offsets.to_numpy()] // ID_TYPE.itemsize)
 
 
 def _in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

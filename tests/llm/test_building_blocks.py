@@ -1,7 +1,11 @@
 from itertools import accumulate
 
+import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rollcall.llm import varints
 from rollcall.llm.arrays import prefix_scan
 from rollcall.llm.bloom import maybe_among
 from rollcall.llm.tables import bounded_sample, stage
@@ -30,6 +34,15 @@ def test_a_sample_is_bounded_per_group_and_ignores_partitions(spark):
     assert bag(sample) == bag(bounded_sample(rows.repartition(3), 50, by=["kind"]))
 
 
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**31 - 1))))
+def test_packed_numbers_come_back_and_small_ones_take_one_byte(lists):
+    packed = varints.pack(pa.array(lists, pa.list_(pa.int32())))
+    assert varints.unpack(packed).to_pylist() == lists
+    assert varints.unpack(packed[1:]).to_pylist() == lists[1:]
+    widths = [sum(max(-(-n.bit_length() // 7), 1) for n in own) for own in lists]
+    assert [len(own) for own in packed.to_pylist()] == widths
+
+
 def test_staging_leaves_the_session_as_it_was(spark):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(setting)
