@@ -159,7 +159,7 @@ def _plan(
             F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw"),
             payload.alias("payload"),
         )
-    )
+    ).withColumn("row", F.xxhash64("row"))
     with Scope() as scope:
         sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
         weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
@@ -186,7 +186,7 @@ def _pieces(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     readings = _reshuffled(drawn.withColumn("epoch", F.explode(epochs)))
     spanned = F.expr(f"sequence(start DIV {words}, (stop - 1) DIV {words})")
     placed = (
-        lay_end_to_end(readings, "size", _READING_ORDER, by=["source", "epoch"])
+        lay_end_to_end(readings, "size", _READING_ORDER, by=["source", "epoch"], repeats=True)
         .withColumn("start", F.expr("epoch * source_size + start"))
         .withColumn("stop", F.expr("least(start + size, quota)"))
         .where("start < stop")

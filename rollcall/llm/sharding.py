@@ -24,8 +24,6 @@ _LONG_LINE_BYTES = 40
 Stretches = list[tuple[float, int]]
 _STRETCHES = "array<array<double>>"
 
-_SHUFFLED = ("draw", "doc_id", "row")
-
 
 def shard_documents(
     docs: DataFrame, shards: int, slack: float = 0.02, passes: int = 4
@@ -55,13 +53,14 @@ def shard_documents(
         )
         totals = F.sum("size").alias("size"), F.min("lines").alias("lines")
         groups = stage(rows.groupBy(F.col("group").alias("node")).agg(*totals))
-        rows = rows.drop("lines").withColumn("draw", F.xxhash64("doc_id", "group"))
+        draws = {"draw": F.xxhash64("doc_id", "group"), "row": F.xxhash64("row")}
+        rows = rows.drop("lines").withColumns(draws)
         nodes, pinned = _first_placement(rows, groups, shards, slack)
         nodes = propagate_labels(nodes, _links(groups), shards, slack, passes)
 
         homes = nodes.where("NOT fixed").select("node", "shard")
         placed = lookup(rows, homes, {"node": "group"}, "inner").unionByName(pinned)
-        slotted = lay_end_to_end(placed.withColumn("one", F.lit(1)), "one", _SHUFFLED, by=["shard"])
+        slotted = _shuffled(stage(placed).withColumn("one", F.lit(1)), "one", by="shard")
         columns = "doc_id", "size", "text_crc32", "shard", F.col("start").alias("slot")
         return scope.keep(stage(slotted.select(*columns)))
 
@@ -79,7 +78,7 @@ def _first_placement(
     large, room = _place_large(sizes.where(is_large).collect(), shards, mean)
 
     own = F.from_json(F.lit(json.dumps(large)), f"map<string, {_STRETCHES}>")
-    pinned = lay_end_to_end(rows.where(F.col("group").isin(*large)), "size", _SHUFFLED, ["group"])
+    pinned = _shuffled(rows.where(F.col("group").isin(*large)), "size", by="group")
     pinned = stage(_cut_up(pinned, own[F.col("group").cast("string")]))
 
     rest = json.dumps(list(zip(accumulate(room, initial=0.0), range(shards))))
@@ -88,6 +87,10 @@ def _first_placement(
     return stage(small.unionByName(_parts(pinned))), pinned
 
 
+def _shuffled(rows: DataFrame, size: str, by: str) -> DataFrame:
+    return lay_end_to_end(rows, size, ["draw", "doc_id", "row"], [by], repeats=True)
+
+
 def _linking_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: F.octet_length(line) >= _LONG_LINE_BYTES)
     hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))

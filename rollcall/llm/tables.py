@@ -55,12 +55,15 @@ def digest(text: Column) -> Column:
 
 
 def lay_end_to_end(
-    rows: DataFrame, size: str, order: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame, size: str, order: Sequence[str], by: Sequence[str] = (), repeats: bool = False
 ) -> DataFrame:
     """Add ``start``: the sum of ``size`` over the earlier rows of the same ``by`` group.
 
     The first ``order`` column must be a 64-bit hash. Its leading bits cut each group into even
     blocks without sampling, and only one total per block is carried across the cuts.
+
+    With ``repeats``, any number of rows may share that hash. The last ``order`` column must then be
+    another hash, which divides them among blocks. That takes two more reads of the first one.
     """
 
     def sum_before(partition: Sequence[str], ordering: Sequence[str]) -> Column:
@@ -70,10 +73,12 @@ def lay_end_to_end(
     bits = (_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
     block = [*by, "_block"]
     blocks = rows.withColumn("_block", F.shiftright(order[0], 64 - bits))
+    if repeats:
+        blocks = _split_crowds(blocks, F.col(order[0]), F.col(order[-1]), 2**bits)
     blocks = stage(blocks.withColumn("start", sum_before(block, order)))
     totals = blocks.groupBy(*block).agg(F.sum(size).alias(size))
     carries = totals.select(*block, sum_before(by, ["_block"]).alias("_carry"))
-    # Without groups there are 2 ** bits carries, however many rows there are.
+    # Without groups there are at most 5 * 2 ** bits carries, however many rows there are.
     placed = lookup(blocks, carries if by else F.broadcast(carries), block, nulls_match=True)
     return placed.withColumn("start", F.col("start") + F.col("_carry")).drop("_block", "_carry")
 
@@ -92,3 +97,19 @@ def bounded_sample(rows: DataFrame, size: int, by: Sequence[str] = ()) -> DataFr
     place = F.row_number().over(Window.partitionBy(*by).orderBy(ticket, *rows.columns))
     ranked = counted.where(ticket < 2 * size).distinct().withColumn("_place", place)
     return ranked.where(F.col("_place") <= size).select(*rows.columns)
+
+
+def _split_crowds(blocks: DataFrame, draw: Column, tie: Column, count: int) -> DataFrame:
+    """Refine ``_block``, in order, so that a ``draw`` that fills several blocks gets as many.
+
+    Fewer than ``count`` draws can be that frequent, which bounds the broadcast.
+    """
+    per_block = blocks.count() // count + 1
+    shares = blocks.groupBy("_block", draw).agg(F.ceil(F.count("*") / per_block).alias("shares"))
+    by_draw = F.map_from_entries(F.collect_list(F.struct(draw, "shares"))).alias("_crowds")
+    crowds = shares.where("shares > 1").groupBy("_block").agg(by_draw)
+    passed = F.size(F.map_filter("_crowds", lambda crowded, _: crowded < draw))
+    share = F.floor(tie / 2.0**64 * F.try_element_at("_crowds", draw))
+    refined = F.struct("_block", passed.alias("passed"), share.alias("share"))
+    crowded = lookup(blocks, F.broadcast(crowds), ["_block"])
+    return crowded.withColumn("_block", refined).drop("_crowds")

@@ -80,6 +80,7 @@ def write_training_order(
     The files depend on the rows and the ``key`` alone. ``layout.json`` is written last and marks
     the folder as complete. Shards are written in several ``passes``, which divides the shuffle
     space that is held at a time. PyArrow must be able to reach the folder from the executors.
+    ``docs`` is encoded once but read more often, so pass a stored table.
 
     Each document is followed by an end mark, and the last sequence is padded with it. Null and
     empty texts give the mark alone. Long texts run on over many sequences, repeated rows are
@@ -92,15 +93,17 @@ def write_training_order(
     if files.names(folder):
         raise FileExistsError(f"{folder} is not empty")
     encoded = docs.select(
-        F.col("doc_id").cast("long"), tokenizer.packed(F.col("text")).alias("ids")
+        F.col("doc_id").cast("long"),
+        tokenizer.packed(F.col("text")).alias("ids"),
+        F.xxhash64(F.lit(key), "doc_id", "text").alias("draw"),
     ).withColumns(
         {
             "n_tokens": (F.length("ids") / tokenizer.id_bytes).cast("long"),
-            "draw": F.xxhash64(F.lit(key), "doc_id", "ids"),
+            "origin": F.xxhash64(F.spark_partition_id()),
         }
     )
     with Scope(), frugally(spark):
-        stream = lay_end_to_end(encoded, "n_tokens", ["draw", "doc_id"])
+        stream = lay_end_to_end(encoded, "n_tokens", ["draw", "doc_id", "origin"], repeats=True)
         tokens = stream.agg(F.sum("n_tokens")).first()[0] or 0
         layout = Layout(
             vocabulary=tokenizer.name,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.llm import varints
 from rollcall.llm.arrays import prefix_scan
 from rollcall.llm.bloom import maybe_among
-from rollcall.llm.tables import bounded_sample, stage
+from rollcall.llm.tables import bounded_sample, lay_end_to_end, stage
 from tests.helpers import bag
 
 
@@ -43,6 +43,16 @@ def test_packed_numbers_come_back_and_small_ones_take_one_byte(lists):
     assert [len(own) for own in packed.to_pylist()] == widths
 
 
+def test_rows_that_share_a_hash_are_laid_out_in_order_by_many_blocks(spark, scratch_folders):
+    draw = "if(id < 4000, id % 2 * 10, if(id < 4030, id - 4010, xxhash64(id)))"
+    rows = spark.range(6000).selectExpr(f"{draw} AS draw", "xxhash64(id) AS tie", "id % 7 AS size")
+    placed = sorted(lay_end_to_end(rows, "size", ["draw", "tie"], repeats=True).collect())
+    starts = accumulate((row["size"] for row in placed[:-1]), initial=0)
+    assert len(placed) == 6000 and [row["start"] for row in placed] == list(starts)
+    blocks = spark.read.parquet(str(scratch_folders[0])).groupBy("_block").count()
+    assert blocks.agg(F.max("count")).first()[0] < 100
+
+
 def test_staging_leaves_the_session_as_it_was(spark):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(setting)
