@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -71,8 +72,6 @@ def sync_directory(
     progress display or a heartbeat.
     """
     spark, names = warehouse.spark, settings.tables
-    write_roster = sync.sync_roster_strictly if settings.strict else sync.sync_roster_table
-    write_team = sync.sync_team_strictly if settings.strict else sync.sync_team_table
     given_day = settings.export_date and settings.export_date.isoformat()
     day = given_day or datetime.now(UTC).date().isoformat()
 
@@ -100,6 +99,7 @@ def sync_directory(
         contacts = export_contacts(pages, settings.lists, keep_nulls=settings.strict)
         with staged(contacts.observe(listed, F.count("*").alias("contacts"))) as contacts:
             counts = listed.get
+            write_roster, write_team = _writers(settings.strict, counts["contacts"])
             reached(CONTACTS_STAGED)
             if is_due(draft, names.roster):
                 counts |= write_roster(draft, contacts, names, settings.roster_compare)
@@ -115,6 +115,14 @@ def sync_directory(
     return _report(draft, run)
 
 
+def _writers(strict: bool, contact_count: int) -> list[Callable[..., dict[str, int]]]:
+    """The syncs of roster and team. Strict ones use only some contacts, so the count is no help."""
+    if strict:
+        return [sync.sync_roster_strictly, sync.sync_team_strictly]
+    standard = sync.sync_roster_table, sync.sync_team_table
+    return [partial(write, contact_count=contact_count) for write in standard]
+
+
 def _check_tables(release: Release, names: TableNames) -> None:
     needed = {
         names.roster: schemas.ROSTER,

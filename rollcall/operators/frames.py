@@ -16,13 +16,15 @@ from rollcall.functions.text import Comparison, fold, strip
 from rollcall.operators.lookup import keep_absent
 from rollcall.session import shuffle_partitions
 
-_COPIES_PER_CHUNK = 10_000
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return project_new_rows(spark.range(0).select(), schema)
 
 
+def is_empty(rows: DataFrame, known_count: int | None = None) -> bool:
+    return rows.isEmpty() if known_count is None else known_count == 0
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A handful of Python rows as a DataFrame of known size that needs no Python workers."""
     struct = StructType.fromDDL(schema)
@@ -104,16 +106,3 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     everything = F.xxhash64(*map(named, rows.columns))
     return rows.repartition(shuffle_partitions(rows.sparkSession), everything)
-
-
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Replace each row by as many as its column ``copies`` says, and drop that column.
-
-    Copies are made in chunks, so even one row with a huge count is shared among many tasks.
-    """
-    values = [named(name) for name in rows.columns if name != copies]
-    totals = rows.groupBy(*values).agg(F.sum(copies).alias(copies)).where(F.col(copies) > 0)
-    starts = F.sequence(F.lit(1), F.col(copies), F.lit(_COPIES_PER_CHUNK))
-    chunks = spread(totals.withColumn("_start", F.explode(starts)))
-    end = F.least(F.col(copies), F.col("_start") + _COPIES_PER_CHUNK - 1)
-    return chunks.withColumn("_copy", F.explode(F.sequence("_start", end))).select(*values)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import ColumnOrName
+from rollcall.operators.frames import spread
 from rollcall.operators.lookup import lookup
 from rollcall.session import shuffle_partitions
 from rollcall.sources.scratch import materialize
@@ -25,6 +26,8 @@ _POSITION_MASK = (1 << 33) - 1
 _BLOCKS_PER_PARTITION = 8
 _MAX_BLOCKS = 10_000
 
+_COPIES_PER_CHUNK = 10_000
+
 
 def row_ordinal(
     rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 0
@@ -35,17 +38,29 @@ def row_ordinal(
     they came from, so masses of identical rows are no burden on one task. The sorted rows are
     written down before they are counted, because range bounds differ from run to run.
     """
-    blocks = materialize(
-        rows.withColumn("_block", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_block")
-        .sortWithinPartitions(*order_by)
-        .withColumn("_block", F.spark_partition_id())
-        .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
-    )
+    blocks = _sorted_blocks(rows, order_by, name)
     before = _sum_of_earlier_blocks(blocks, F.lit(1)) + start
     return blocks.withColumn(name, before + F.col(name)).drop("_block")
 
 
+def numbered_copies(
+    rows: DataFrame, copies: str, order_by: Sequence[ColumnOrName], name: str, start: int = 0
+) -> DataFrame:
+    """Replace each row by as many as its column ``copies`` says, numbered as by ``row_ordinal``.
+
+    Each row gets its range of numbers before it is copied, so no copy is ever sorted or shuffled.
+    Copies are made in chunks, so even one row with a huge count is shared among many tasks.
+    """
+    count, number = F.col(copies), F.col(name)
+    blocks = _sorted_blocks(rows.where(count > 0), order_by, name)
+    local = F.zeroifnull(F.sum(count).over(_preceding(["_block"], number.asc())))
+    ranges = blocks.withColumn(name, _sum_of_earlier_blocks(blocks, count) + local + start)
+    ranges = ranges.withColumn("_last", number + count - 1).drop("_block", copies)
+    chunks = ranges.withColumn(name, F.explode(F.sequence(name, "_last", F.lit(_COPIES_PER_CHUNK))))
+    numbers = F.sequence(name, F.least("_last", number + _COPIES_PER_CHUNK - 1))
+    return spread(chunks).withColumn(name, F.explode(numbers)).drop("_last")
+
+
 def running_sum(
     rows: DataFrame, value: str, name: str, order: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -81,6 +96,17 @@ def following_min(
     return placed.withColumn(name, F.least(name, "_carry")).drop("_block", "_carry")
 
 
+def _sorted_blocks(rows: DataFrame, order_by: Sequence[ColumnOrName], position: str) -> DataFrame:
+    """Write the rows down in order, each with its ``_block`` and its ``position`` in that."""
+    return materialize(
+        rows.withColumn("_block", F.spark_partition_id())
+        .repartitionByRange(*order_by, "_block")
+        .sortWithinPartitions(*order_by)
+        .withColumn("_block", F.spark_partition_id())
+        .withColumn(position, F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK))
+    )
+
+
 def _with_carry(rows: DataFrame, totals: DataFrame, carry: Column, by: Sequence[str]) -> DataFrame:
     carried = totals.select(*by, "_block", carry.alias("_carry")).dropna(subset=["_carry"])
     return lookup(rows, carried, [*by, "_block"], nulls_match=True)

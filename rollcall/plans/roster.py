@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.functions.people import NO_PHONE, lookup_name
 from rollcall.functions.text import Comparison, fold, null_if_any
-from rollcall.operators.frames import project_new_rows
+from rollcall.operators.frames import is_empty, project_new_rows
+from rollcall.operators.lookup import lookup
 from rollcall.operators.matching import MatchRule, anti_match_any, semi_match_any, update_from
 from rollcall.plans.contacts import ROSTER_GROUP, of_group
 
@@ -64,9 +65,7 @@ def link_employees(
     ).drop("_name")
 
 
-def rename(
-    roster: DataFrame, contacts: DataFrame, compare: Comparison = fold, flag: str | None = None
-) -> DataFrame:
+def rename(roster: DataFrame, contacts: DataFrame, compare: Comparison = fold) -> DataFrame:
     """Give active rows both surnames of the contact whose former surname they still carry."""
     return update_from(
         roster,
@@ -75,7 +74,6 @@ def rename(
         assign=["maiden_name", "last_name"],
         order_by=["last_name", "maiden_name"],
         where=F.col("active") == 1,
-        flag=flag,
         compare=compare,
     )
 
@@ -102,20 +100,26 @@ def sync_roster(
 
 
 def trace_sync(
-    roster: DataFrame, contacts: DataFrame, employees: DataFrame, compare: Comparison = fold
+    roster: DataFrame,
+    contacts: DataFrame,
+    employees: DataFrame,
+    compare: Comparison = fold,
+    contact_count: int | None = None,
 ) -> DataFrame:
-    """``sync_roster`` with a record on each row of what happened to it."""
+    """``sync_roster`` with a record on each row of what happened to it.
+
+    A caller who knows the ``contact_count`` saves the job that looks for a first contact.
+    """
     schemas.require_columns(roster, schemas.ROSTER, "the roster")
     schemas.require_columns(employees, schemas.EMPLOYEE_NAMES, "the employees table")
     before = F.struct(*SYNCED_COLUMNS)
-    if contacts.isEmpty():
+    if is_empty(contacts, contact_count):
         return roster.withColumns({"_before": before} | dict.fromkeys(_STEP_FLAGS, F.lit(False)))
     return (
         insert_newcomers(roster, contacts, compare, flag="_inserted")
         .withColumn("_before", before)
         .transform(link_employees, employees, compare, flag="_linked")
-        .transform(rename, contacts, compare, flag="_renamed")
-        .transform(_follow_lists, contacts, [0, 1], compare)
+        .transform(_rename_and_follow_lists, contacts, compare)
     )
 
 
@@ -183,6 +187,32 @@ def _follow_lists(
     """
     rules = [SAME_NAME.where(_OWN_LIST), FORMER_NAME, SAME_EMAIL]
     flagged = semi_match_any(roster, contacts, rules, "_listed", compare=compare)
-    active = F.col("active")
-    followed = F.when(active.isin(states), F.col("_listed").cast("int")).otherwise(active)
-    return flagged.withColumn("active", followed).drop("_listed")
+    return flagged.withColumn("active", _followed(F.col("_listed"), states)).drop("_listed")
+
+
+def _rename_and_follow_lists(
+    roster: DataFrame, contacts: DataFrame, compare: Comparison
+) -> DataFrame:
+    """``rename`` and then ``_follow_lists``, with a single lookup by name.
+
+    A renamed row needs no second one: it bears a listed contact's name, unless its surname is null.
+    """
+    own, former, new = F.expr(_OWN_LIST), F.col("_former"), F.col("_new")
+    surname = F.when(former, F.col("maiden_name")).when(own, F.col("last_name"))
+    surnames = F.when(former & own, F.struct("last_name", "maiden_name"))
+    names = (
+        contacts.withColumn("_former", F.explode(F.lit([False, True])))
+        .groupBy(compare(surname).alias("last"), compare("first_name").alias("first"))
+        .agg(F.min(surnames).alias("_new"), F.lit(True).alias("_named"))
+    )
+    found = lookup(roster, names, {"last": compare("last_name"), "first": compare("first_name")})
+    hit = new.isNotNull() & F.col("active").eqNullSafe(1)
+    taken = {n: F.when(hit, new[n]).otherwise(F.col(n)) for n in ("maiden_name", "last_name")}
+    renamed = found.withColumns(taken | {"_renamed": hit}).drop("_new")
+    flagged = semi_match_any(renamed, contacts, [SAME_EMAIL], "_mailed", compare=compare)
+    listed = F.col("_mailed") | (F.isnotnull("_named") & F.isnotnull("last_name"))
+    return flagged.withColumn("active", _followed(listed, [0, 1])).drop("_named", "_mailed")
+
+
+def _followed(listed: Column, states: list[int]) -> Column:
+    return F.when(F.col("active").isin(states), listed.cast("int")).otherwise(F.col("active"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.functions.people import NO_PHONE, address, full_name, initials
 from rollcall.functions.text import Comparison, fold, is_filled
-from rollcall.operators.frames import in_scope, project_new_rows, repeat_rows, scope_filter
+from rollcall.operators.frames import in_scope, is_empty, project_new_rows, scope_filter
 from rollcall.operators.lookup import lookup
 from rollcall.operators.matching import (
     MatchRule,
@@ -22,7 +22,7 @@ from rollcall.operators.matching import (
     semi_match_any,
     update_from,
 )
-from rollcall.operators.ordering import row_ordinal, running_sum
+from rollcall.operators.ordering import numbered_copies, row_ordinal, running_sum
 from rollcall.plans.contacts import TEAM_GROUP, of_group
 from rollcall.sources.scratch import materialize
 
@@ -98,9 +98,11 @@ def resolve_initials(people: DataFrame, team: DataFrame, compare: Comparison = f
 def new_rows(team: DataFrame, contacts: DataFrame, policy: TeamPolicy = STANDARD) -> DataFrame:
     """The rows to append for contacts that match no stored row, with ids above all stored ones."""
     joining = _newcomers(team, contacts, policy)
-    rows = repeat_rows(joining, "copies") if policy.fan_out else joining.drop("copies")
-    highest = team.agg(F.max("member_id")).first()[0] or 0
-    numbered = row_ordinal(rows, _NEWCOMER_COLUMNS, "member_id", start=highest + 1)
+    first_id = (team.agg(F.max("member_id")).first()[0] or 0) + 1
+    if policy.fan_out:
+        numbered = numbered_copies(joining, "copies", _NEWCOMER_COLUMNS, "member_id", first_id)
+    else:
+        numbered = row_ordinal(joining.drop("copies"), _NEWCOMER_COLUMNS, "member_id", first_id)
     defaults = {"team": policy.team, "position": policy.position, "status": ACTIVE}
     return project_new_rows(numbered, team.schema, defaults)
 
@@ -115,10 +117,18 @@ def sync_team(team: DataFrame, contacts: DataFrame, policy: TeamPolicy = STANDAR
     return untraced(trace_sync(team, contacts, policy))
 
 
-def trace_sync(team: DataFrame, contacts: DataFrame, policy: TeamPolicy = STANDARD) -> DataFrame:
-    """``sync_team`` with a record on each row of what happened to it."""
+def trace_sync(
+    team: DataFrame,
+    contacts: DataFrame,
+    policy: TeamPolicy = STANDARD,
+    contact_count: int | None = None,
+) -> DataFrame:
+    """``sync_team`` with a record on each row of what happened to it.
+
+    A caller who knows the ``contact_count`` saves the job that looks for a first contact.
+    """
     schemas.require_columns(team, schemas.TEAM, "the team table")
-    if contacts.isEmpty():
+    if is_empty(contacts, contact_count):
         return team.withColumns({"_departed": F.lit(False), "_inserted": F.lit(False)})
     stored = _trace_departures(team, contacts, policy).withColumn("_inserted", F.lit(False))
     flags = {"_departed": F.lit(False), "_inserted": F.lit(True)}

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.operators import frames
 from rollcall.operators.frames import small_frame
-from rollcall.operators.ordering import following_min, row_ordinal, running_sum
+from rollcall.operators.ordering import following_min, numbered_copies, row_ordinal, running_sum
 from tests.brute_force import nulls_first
 from tests.helpers import bag
 
@@ -44,11 +44,21 @@ def test_odd_column_names_pass_through(spark):
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     rows = small_frame(spark, [("a", 95_001), ("a", 2), (None, 1), ("b", 0)], "v string, n bigint")
-    copies = frames.repeat_rows(rows, "n")
-    assert dict(copies.groupBy("v").count().collect()) == {"a": 95_003, None: 1}
+    copies = numbered_copies(rows, "n", ["v"], "id", start=5)
+    assert bag(copies) == bag([(None, 5), *(("a", 6 + n) for n in range(95_003))])
     assert copies.where("v = 'a'").select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_copies_are_numbered_across_blocks_without_being_written_down(spark, scratch_folders):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(300).selectExpr("-id AS v", "id % 5 AS n")
+    expected = [-v for v in reversed(range(300)) for _ in range(v % 5)]
+    copies = numbered_copies(rows, "n", ["v"], "id").select("id", "v")
+    assert sorted(copies.collect()) == list(enumerate(expected))
+    assert [spark.read.parquet(str(folder)).count() for folder in scratch_folders] == [240]
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_row_numbers_follow_code_points_with_nulls_first(spark, partitions):
     values = random.Random(1).choices([None, "", "Z", "a", "é", "￮", "😀"], k=200)
