@@ -28,6 +28,11 @@ _FALLBACK_PENALTY = 10.0
 _MODEL_TYPES = (TrainerSpec.BPE, TrainerSpec.UNIGRAM)
 _Kind = ModelProto.SentencePiece
 
+# Two neighbouring bytes are in no piece, only inside longer pieces, or a piece themselves.
+_APART, _DEPENDS, _GLUED = range(3)
+# No piece of several bytes holds this one, so it can stand for whatever lies beyond a piece.
+_BEYOND = 0xFF
+
 _PIECES = pa.schema(
     {
         "piece": pa.binary(),
@@ -45,10 +50,12 @@ _PIECES = pa.schema(
 class Spelling:
     """What tasks need to cut texts into words and to spell out ids.
 
-    ``glued`` tells for each pair of bytes whether any piece holds it.
+    ``bonds`` tells for each pair of bytes whether a piece can reach across it. Where that depends
+    on the bytes around it, ``contexts`` has the pair with its two neighbours in each such piece.
     """
 
-    glued: np.ndarray
+    bonds: np.ndarray
+    contexts: pa.Array
     surfaces: pa.Array
     unknown_id: int
     leading_space: bool
@@ -59,9 +66,12 @@ class Spelling:
         if self.leading_space:
             texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
         data, offsets = raw_bytes(texts)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self.glued[_byte_pairs(data)]
+        bonds = self.bonds.take(_byte_pairs(data))
+        is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
+        unsure = np.flatnonzero(bonds == _DEPENDS) + 1
+        is_cut[unsure] = ~self._within_a_piece(_contexts_at(unsure, data, is_cut))
+        is_cut[1:-1] |= bonds == _APART
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
@@ -76,6 +86,12 @@ class Spelling:
         texts = [text.removeprefix(prefix).decode(errors="replace") for text in spelled.to_pylist()]
         return pc.if_else(ids.is_valid(), pa.array(texts, pa.string()), None)
 
+    def _within_a_piece(self, contexts: np.ndarray) -> np.ndarray:
+        """A piece may hold both neighbours of a pair, begin with the pair, or end with it."""
+        forms = np.concatenate([contexts, contexts | _BEYOND << 24, contexts | _BEYOND])
+        known = pc.is_in(forms, self.contexts).to_numpy(zero_copy_only=False)
+        return known.reshape(3, len(contexts)).any(axis=0)
+
 
 class PieceModel:
     """A BPE or unigram model that loses no text: it has byte fallback and does not normalise.
@@ -94,11 +110,9 @@ class PieceModel:
         self.pieces = _piece_table(proto, surfaces, self.is_bpe)
         self.longest_piece = pc.max(pc.binary_length(self.pieces["piece"])).as_py()
 
-        data, offsets = raw_bytes(self.pieces["piece"].combine_chunks())
-        glued = np.zeros(1 << 16, bool)
-        glued[np.delete(_byte_pairs(data), offsets[1:-1] - 1)] = True
+        bonds, contexts = _bonds(self.pieces["piece"].combine_chunks())
         unknown_id, prefixed = proto.trainer_spec.unk_id, proto.normalizer_spec.add_dummy_prefix
-        self.spelling = Spelling(glued, pa.array(surfaces), unknown_id, prefixed)
+        self.spelling = Spelling(bonds, contexts, pa.array(surfaces), unknown_id, prefixed)
 
 
 def _require_lossless(proto: ModelProto) -> None:
@@ -163,5 +177,26 @@ def _merge_history(piece: str, ranks: dict[str, int]) -> dict | None:
     return {name: b"".join(n.to_bytes(RANK_BYTES) for n in own) for name, own in history.items()}
 
 
+def _bonds(pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    data, offsets = raw_bytes(pieces)
+    pairs, is_border = _byte_pairs(data), np.zeros(len(data) + 1, bool)
+    is_border[offsets] = True
+    inner = np.flatnonzero(~is_border)
+    bonds = np.full(1 << 16, _APART, np.uint8)
+    bonds[pairs[inner - 1]] = _DEPENDS
+    bonds[pairs[offsets[:-1][np.diff(offsets) == 2]]] = _GLUED
+    unsure = inner[bonds[pairs[inner - 1]] == _DEPENDS]
+    return bonds, pa.array(np.unique(_contexts_at(unsure, data, is_border)))
+
+
+def _contexts_at(places: np.ndarray, data: np.ndarray, is_border: np.ndarray) -> np.ndarray:
+    """The two bytes before and the two after each place as one number, never across a border."""
+    first, left, right, last = (
+        data.take(places + shift, mode="clip").astype(np.uint32) for shift in (-2, -1, 0, 1)
+    )
+    first[is_border[places - 1]] = last[is_border[places + 1]] = _BEYOND
+    return first << 24 | left << 16 | right << 8 | last
+
+
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -58,6 +59,20 @@ def test_hard_texts_get_the_ids_of_the_library(spark, model, library, frequent_w
     assert_encodes_like(library, encoded, rows)
 
 
+def test_texts_are_cut_only_where_no_piece_lies_across_whatever_their_neighbours(model):
+    draw, pieces = random.Random(0), set(model.pieces["piece"].to_pylist())
+    texts = ["".join(draw.choices("ghnwayiu é日", k=draw.randrange(9))) for _ in range(3000)]
+    texts += ["Mea", "nw", "hile", "Meanwhile", "xnwx"]
+    together = model.spelling.words(pa.array(texts)).to_pylist()
+    assert together[-2] == [b" Meanwhile"] and not any(b"nw" in word for word in together[-1])
+    for text, words in zip(texts, together):
+        assert model.spelling.words(pa.array([text])).to_pylist() == [words]
+        for cut in range(1, len(words)):
+            left, right = b"".join(words[:cut]), b"".join(words[cut:])
+            spans = {left[a:] + right[: b + 1] for a in range(len(left)) for b in range(len(right))}
+            assert not spans & pieces
+
+
 def test_a_unigram_model_takes_the_path_with_the_best_score(spark, model_file, tmp_path):
     # Made-up scores in steps of 1/8, which add up exactly and often tie.
     proto, draw = ModelProto.FromString(model_file.read_bytes()), random.Random(0)
