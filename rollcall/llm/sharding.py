@@ -16,8 +16,6 @@ from rollcall.llm.tables import lay_end_to_end, stage, stage_numbered
 from rollcall.operators.lookup import lookup
 from rollcall.sources.scratch import Scope
 
-# A text is linked through the few lines with the least hashes, which its near copies mostly share.
-_LINKING_LINES = 3
 _LONG_LINE_BYTES = 40
 
 # How rows that lie end to end are cut up: each stretch's first byte and its shard.
@@ -92,9 +90,9 @@ def _shuffled(rows: DataFrame, size: str, by: str) -> DataFrame:
 
 
 def _linking_lines(text: Column) -> Column:
+    """The hash of every long line, once each, as any of them may turn out to be shared."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.octet_length(line) >= _LONG_LINE_BYTES)
-    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
-    return F.slice(F.sort_array(hashes), 1, _LINKING_LINES)
+    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
 def _links(nodes: DataFrame) -> DataFrame:

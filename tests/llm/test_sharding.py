@@ -52,6 +52,13 @@ def test_most_near_copies_end_up_together(placed):
     assert sum(together) > 0.6 * len(together)
 
 
+def test_long_documents_that_share_one_passage_end_up_together(spark):
+    rows = [(n, f"{prose(n, 1500)}\n{prose(f'passage {n // 2}', 30)}") for n in range(600)]
+    shard = dict(shard_documents(documents(spark, rows), 4).select("doc_id", "shard").collect())
+    together = [shard[n] == shard[n + 1] for n in range(0, 600, 2)]
+    assert sum(together) > 0.8 * len(together)
+
+
 def test_the_result_does_not_depend_on_partitions(spark, placed):
     again = shard_documents(documents(spark, ROWS[::-1]).repartition(3), shards=8)
     assert bag(again) == bag([row[name] for name in again.columns] for row in placed)
