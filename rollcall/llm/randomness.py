@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from rollcall.llm.arrays import let, numbers, total
 from rollcall.llm.tables import bounded_sample, stage
 
+_SEPARATORS = "+/_-"
+
 # The characters of keys and tokens. State 0 stands for the start and for any other character.
-_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, _SEPARATORS)
 ALPHABET = "".join(_CLASSES)
 _STATES = len(ALPHABET) + 1
 _CLASS_OF_STATE = ("^", *(letters for letters in _CLASSES for _ in letters))
@@ -38,6 +40,7 @@ CODE_WORDS = """
 
 _CORPUS_WORD = r"(?<![\w+/=-])[A-Z]?[a-z]{2,30}(?![\w+/=-])"
 _SAMPLES_PER_DOCUMENT = 50
+_SEARCH = "struct<ahead:double,behind:double,start:double,letter:int,lettered:double,best:double>"
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,47 @@ class RandomnessModel:
             lambda table: total(F.transform(_steps(token), lambda step: table[step])),
         )
 
+    def best_stretch(self, token: Column, min_length: int, cost_per_char: float) -> Column:
+        """The highest ratio of a stretch of ``token``, less ``cost_per_char`` times its length.
+
+        A stretch is any run of the parts between separators that has ``min_length`` or more
+        characters, a letter among them. It scores as if it stood alone. Null if there is none.
+
+        A score is a difference of running totals, so one pass finds the best: ``ahead`` is the
+        total at the stretch's end, and ``behind`` at its latest possible start. ``start`` is what
+        the best start so far adds, and ``lettered`` the same for starts that a letter follows.
+        """
+
+        def is_edge(state: Column) -> Column:
+            return ~F.zeroifnull(state).between(1, len(ALPHABET) - len(_SEPARATORS))
+
+        def search(table: Column, steps: Column) -> Column:
+            def gain(step: Column) -> Column:
+                return table[step] - cost_per_char
+
+            def advance(seen: Column, at: Column) -> Column:
+                first = at - min_length + 1
+                entry = F.get(steps, first)
+                ahead = seen.ahead + gain(steps[at])
+                behind = seen.behind + F.coalesce(gain(entry), F.lit(0.0))
+                opened = F.when(is_edge(F.floor(entry / _STATES)), gain(entry % _STATES) - behind)
+                start = F.greatest(seen.start, opened)
+                is_letter = (steps[at] % _STATES).between(1, len(string.ascii_letters))
+                letter = F.when(is_letter, at).otherwise(seen.letter)
+                lettered = F.when(letter >= first, start).otherwise(seen.lettered)
+                closed = F.when(is_edge(F.get(steps, at + 1) % _STATES), lettered + ahead)
+                best = F.greatest(seen.best, closed)
+                return F.struct(ahead, behind, start, letter, lettered, best).cast(_SEARCH)
+
+            places = F.sequence(F.lit(0), F.size(steps) - 1)
+            nothing = F.struct(*map(F.lit, (0, 0, None, None, None, None))).cast(_SEARCH)
+            return F.aggregate(places, nothing, advance, lambda seen: seen.best)
+
+        return let(
+            numbers(self.step_ratios),
+            lambda table: let(_steps(token), lambda steps: search(table, steps)),
+        )
+
 
 def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Train on ``(sample, is_random)``; rows with a null are ignored.

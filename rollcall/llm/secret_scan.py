@@ -1,7 +1,7 @@
 """Finding and redacting credentials, with column expressions alone and without a shuffle.
 
 Three patterns find secrets of known shapes. Any other long token is a secret if the character
-models of ``randomness`` take it for a random string.
+models of ``randomness`` take it, or a stretch of it between separators, for a random string.
 """
 
 from collections.abc import Callable
@@ -74,6 +74,8 @@ class SecretScanner:
 
     These are tokens of ``min_length`` or more key characters, a letter among them, whose
     log-likelihood ratio reaches ``margin`` and ``margin_per_char`` more for each character.
+    Words joined to such a key by ``+``, ``/``, ``_`` or ``-`` do not hide it, as every stretch
+    between these is scored. The span covers the words too, since they might belong to the key.
     """
 
     model: RandomnessModel
@@ -93,8 +95,8 @@ class SecretScanner:
         """
 
         def looks_random(token: Column) -> Column:
-            needed = self.margin + self.margin_per_char * F.length(token)
-            return token.rlike("[A-Za-z]") & (self.model.log_likelihood_ratio(token) >= needed)
+            score = self.model.best_stretch(token, self.min_length, self.margin_per_char)
+            return F.coalesce(score >= self.margin, F.lit(False))
 
         random = Detector("random", f"[A-Za-z0-9+/_-]{{{self.min_length},}}", accepts=looks_random)
         text = F.coalesce(text, F.lit(""))

@@ -4,11 +4,12 @@ import random
 import re
 import string
 from hashlib import sha256
+from itertools import combinations, pairwise
 
 import pytest
 
 from rollcall.llm import queries
-from rollcall.llm.randomness import fit_randomness_model
+from rollcall.llm.randomness import ALPHABET, fit_randomness_model
 from rollcall.llm.secret_scan import SecretScanner
 from tests.helpers import bag, final_plan
 from tests.llm.corpus import assert_carries_clashing_columns, documents, odd_rows, prose, records
@@ -84,6 +85,45 @@ def test_held_out_keys_are_flagged_and_held_out_names_are_not(spark, scanner):
     assert flagged <= set(keys) and len(flagged) >= 0.95 * len(keys)
 
 
+def test_words_joined_to_a_key_do_not_hide_it(spark, scanner):
+    # The keys, prefixes and addresses are made up for the test.
+    draw, base62 = random.Random(2), string.ascii_letters + string.digits
+    keys = ["".join(draw.choices(base62, k=24)) for _ in range(100)]
+    keys += [f"{key[:8]}-{key[8:16]}_{key[16:]}" for key in keys]
+    forms = ["{}", "sk_live_{}", "https://example.com/api/v1/account/reset/{}"]
+    forms += ["{}-default-session-manager", "static/images/{}/source/version", "find+the+file+{}"]
+    # A row of dashes is left out: once a letter is joined to it, the models take it for random.
+    names = [name for name in HELD_OUT_NAMES if name.strip("-")]
+    texts = [form.format(value) for form in forms for value in [*keys, *names]]
+    redacted = records(scanner.redact(documents(spark, enumerate(texts))))
+    left = {texts[row["doc_id"]]: row["text"] for row in redacted}
+    found = [key for key in keys if left[key] == "[REDACTED]"]
+    assert len(found) >= 0.9 * len(keys)
+    for form in forms:
+        kept = form[: form.rfind(".") + 1]
+        assert {left[form.format(key)] for key in found} == {f"{kept}[REDACTED]"}
+        assert all(left[form.format(name)] == form.format(name) for name in names)
+
+
+def test_the_best_stretch_is_the_best_of_all_that_lie_between_separators(spark, scanner):
+    def score(stretch):
+        states = [0, *(ALPHABET.index(letter) + 1 for letter in stretch)]
+        steps = (state * (len(ALPHABET) + 1) + to for state, to in pairwise(states))
+        return sum(scanner.model.step_ratios[step] - 0.25 for step in steps)
+
+    def best(token):
+        cuts = [-1, *(cut.start() for cut in re.finditer("[+/_-]", token)), len(token)]
+        stretches = (token[before + 1 : after] for before, after in combinations(cuts, 2))
+        fitting = (own for own in stretches if len(own) >= 6 and re.search("[A-Za-z]", own))
+        return max(map(score, fitting), default=None)
+
+    draw, alphabets = random.Random(3), [ALPHABET, "aeXq7+/_-", "0123456789/-z"]
+    tokens = ["".join(draw.choices(own, k=draw.randint(1, 60))) for own in alphabets * 100]
+    docs = documents(spark, enumerate(tokens))
+    scores = dict(docs.select("text", scanner.model.best_stretch(docs.text, 6, 0.25)).collect())
+    assert scores == pytest.approx({token: best(token) for token in tokens})
+
+
 def test_the_model_learns_from_the_labels_it_is_given(spark):
     samples = [("abababab", True), ("aaaabbbb", False), (None, True), ("ab", None)] * 100
     model = fit_randomness_model(spark.createDataFrame(samples, "sample string, is_random boolean"))
