@@ -28,7 +28,7 @@ class Detector:
     group: int = 0
     accepts: Callable[[Column], Column] = lambda value: F.lit(True)
 
-    def spans(self, text: Column, rank: int) -> Column:
+    def spans(self, text: Column, rank: int, whole_matches: bool = False) -> Column:
         """``(start, rank, end, kind)`` of the leftmost non-overlapping matches that are accepted.
 
         Spark does not tell where matches lie, so their ends are summed up from their lengths and
@@ -40,7 +40,7 @@ class Detector:
 
         def span(match: Column, end: Column) -> Column:
             found = F.struct(
-                (end - F.length(value(match))).alias("start"),
+                (end - F.length(match if whole_matches else value(match))).alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(self.kind).alias("kind"),
@@ -88,10 +88,11 @@ class SecretScanner:
         with Scope():
             return cls(fit_randomness_model(labelled_samples(docs, samples_per_kind)))
 
-    def spans(self, text: Column) -> Column:
+    def spans(self, text: Column, whole_matches: bool = False) -> Column:
         """An array of ``(kind, start, end)`` by start, then kind. Different kinds may overlap.
 
-        Positions count code points from 0, and ends are exclusive.
+        Positions count code points from 0, and ends are exclusive. The span of an assignment is its
+        value, or with ``whole_matches`` everything from its name on.
         """
 
         def looks_random(token: Column) -> Column:
@@ -100,21 +101,20 @@ class SecretScanner:
 
         random = Detector("random", f"[A-Za-z0-9+/_-]{{{self.min_length},}}", accepts=looks_random)
         text = F.coalesce(text, F.lit(""))
-        found = (
-            detector.spans(text, rank) for rank, detector in enumerate([*KNOWN_SHAPES, random])
-        )
+        detectors = enumerate([*KNOWN_SHAPES, random])
+        found = (detector.spans(text, rank, whole_matches) for rank, detector in detectors)
         return F.transform(
             F.sort_array(F.concat(*found)),
             lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
         )
 
-    def scan(self, docs: DataFrame) -> DataFrame:
+    def scan(self, docs: DataFrame, whole_matches: bool = False) -> DataFrame:
         """``(doc_id, spans)`` for each input row, be its id null or repeated.
 
         Null and empty texts have no span, long ones are searched whole, and an empty table gives no
         row.
         """
-        return docs.select("doc_id", self.spans(F.col("text")).alias("spans"))
+        return docs.select("doc_id", self.spans(F.col("text"), whole_matches).alias("spans"))
 
     def redact(self, docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
         """``docs`` with each run of overlapping spans replaced by ``mask``. Null stays null."""

@@ -30,7 +30,7 @@ HELD_OUT_NAMES = """
 
 def known_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -71,6 +71,12 @@ def test_the_query_reports_what_plain_regular_expressions_find(spark, rows, tmp_
     assert bag(found) == bag(expected)
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_masked(spark, scanner):
+    docs = documents(spark, [(1, 'é token = "hunter22", secret=short')])
+    assert scanner.scan(docs, whole_matches=True).first().spans == [("assign", 2, 19)]
+    assert scanner.redact(docs).first().text == 'é token = "[REDACTED]", secret=short'
+
+
 def test_held_out_keys_are_flagged_and_held_out_names_are_not(spark, scanner):
     draw = random.Random(1)
     alphabets = [
