@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import character_runs
-from rollcall.operators.frames import spread
 from rollcall.operators.lookup import lookup
-from rollcall.operators.similarity.signatures import distinct_texts, join_signatures
-from rollcall.sources.scratch import materialize
+from rollcall.operators.similarity.signatures import distinct_texts
+from rollcall.session import setting, sort_partitions
+from rollcall.sources.scratch import Scope, materialize
 
 # A signature is this many of a text's rarest trigrams.
 _TRIGRAMS_PER_SIGNATURE = 3
@@ -15,6 +15,10 @@ _TRIGRAMS_PER_SIGNATURE = 3
 _TRIGRAMS_PER_CLASS = 40
 # Guards products such as 0.6 * 15 against floating-point error before they are made whole.
 _SLACK = 1e-9
+# About how many signatures a name has for each character. It only sizes the tasks.
+_SIGNATURES_PER_CHARACTER = 5
+# When this is off, tables that are partitioned by one of their join keys are joined as they lie.
+_PARTITION_BY_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def similar_trigrams(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -30,38 +34,79 @@ def similar_trigrams(left: DataFrame, right: DataFrame, threshold: float) -> Dat
         raise ValueError("the threshold must lie between 0.1 and 1")
     sides = distinct_texts(left).withColumn("is_left", F.lit(True))
     sides = sides.unionByName(distinct_texts(right).withColumn("is_left", F.lit(False)))
-    trigrams = sides.withColumn("trigram", F.explode(character_runs("text", 3)))
-    frequencies = trigrams.groupBy("trigram").count()
+    with Scope() as scope:
+        sides = materialize(sides)
+        characters = sides.agg(F.sum(F.length("text"))).first()[0] or 0
+        ranked = scope.keep(materialize(_ranked(sides, characters)))
+        candidates = scope.keep(_candidates(ranked, characters, threshold))
+    lefts, rights = _sides(ranked)
+    pairs = candidates.join(lefts.toDF("left", "a", "left_number"), "left_number")
+    pairs = pairs.join(rights.toDF("right", "b", "right_number"), "right_number")
+    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
+    measured = pairs.select("left", "right", similarity.alias("similarity"))
+    return measured.where(F.col("similarity") >= threshold)
+
+
+def _ranked(sides: DataFrame, characters: int) -> DataFrame:
+    """Give each text its ``tokens``, the ids of its trigrams rarest first, and a ``number``."""
+    dealt = sides.repartition(sort_partitions(sides.sparkSession, characters), "text")
+    trigrams = dealt.withColumn("trigram", F.explode(character_runs("text", 3)))
+    # With its true size known, this is broadcast if it fits, and no trigram is shuffled.
+    frequencies = materialize(trigrams.groupBy("trigram").count())
     token = F.struct("count", F.xxhash64("trigram").alias("id"))
-    rarest_first = F.sort_array(F.collect_list(token))
-    ranked = materialize(
+    return (
         lookup(trigrams, frequencies, ["trigram"])
         .groupBy("is_left", "text")
-        .agg(rarest_first["id"].alias("tokens"))
+        .agg(F.sort_array(F.collect_list(token))["id"].alias("tokens"))
         .withColumn("number", F.monotonically_increasing_id())
     )
-    lefts, rights = (ranked.where(side).drop("is_left") for side in ("is_left", "NOT is_left"))
-    candidates = join_signatures(
-        _rare_combinations(lefts, threshold), _rare_combinations(rights, threshold)
-    )
+
+
+def _sides(ranked: DataFrame) -> list[DataFrame]:
+    return [ranked.where(side).drop("is_left") for side in ("is_left", "NOT is_left")]
+
+
+def _candidates(ranked: DataFrame, characters: int, threshold: float) -> DataFrame:
+    """Write down the numbers of the pairs that share a signature and may be similar enough.
+
+    Pairs that share one by chance grow with the square of the texts, so the join itself drops
+    them. Each bit in which two bitmaps differ stands for at least one trigram that only one of
+    the texts has. That bounds their similarity from above, and no similar pair is lost.
+    """
+    spark = ranked.sparkSession
+    a, b = (_rare_combinations(side, characters, threshold) for side in _sides(ranked))
+    sizes = F.col("a.size") + F.col("b.size")
+    unshared = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
     pairs = (
-        candidates.distinct()
-        .toDF("left_number", "right_number")
-        .join(lefts.toDF("left", "a", "left_number"), "left_number")
-        .join(rights.toDF("right", "b", "right_number"), "right_number")
+        a.alias("a")
+        .join(b.alias("b").hint("merge"), ["signature", "lead"])
+        .where(sizes - unshared >= (sizes + unshared) * threshold - _SLACK)
+        .select(F.col("a.number").alias("left_number"), F.col("b.number").alias("right_number"))
     )
-    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    measured = pairs.select("left", "right", similarity.alias("similarity"))
-    return measured.where(F.col("similarity") >= threshold)
+    with setting(spark, _PARTITION_BY_ALL_KEYS, "false"):
+        return materialize(pairs.distinct())
+
+
+def _bitmap(half: int) -> Column:
+    """One half of 128 bits, of which each of a text's ``tokens`` sets one."""
+
+    def with_bit(bits: Column, token: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(token, 64).cast("int"))
+        return F.when(F.getbit(token, F.lit(6)) == half, bits.bitwiseOR(bit)).otherwise(bits)
 
+    return F.aggregate("tokens", F.lit(0).cast("long"), with_bit)
 
-def _rare_combinations(ranked: DataFrame, threshold: float) -> DataFrame:
+
+def _rare_combinations(ranked: DataFrame, characters: int, threshold: float) -> DataFrame:
     """Signatures from ``tokens``, a text's trigram ids with the rarest first.
 
     Both texts of a pair must use the same number of classes, so each offers every number from
     that of its smallest possible partner up to its own. Among ``spare * classes + 1`` shared
     tokens, some class then has enough for a signature. Filler tokens, common to all, serve
     texts that are too short to share that many.
+
+    A text is shuffled once for each token that can ``lead`` a signature. Its far more numerous
+    signatures are made after that, in the task that joins them.
     """
     spare = _TRIGRAMS_PER_SIGNATURE - 1
     size = F.size("tokens")
@@ -72,23 +117,29 @@ def _rare_combinations(ranked: DataFrame, threshold: float) -> DataFrame:
 
     padded = F.concat("tokens", F.lit(list(range(spare))).cast("array<bigint>"))
     front = F.slice(padded, 1, size - overlap + 1 + spare * F.col("classes"))
-    rows = (
-        spread(ranked)
+    pool = F.filter(front, lambda token: F.pmod(token, "classes") == F.col("class"))
+    spark = ranked.sparkSession
+    pools = (
+        ranked.repartition(sort_partitions(spark, characters), "number")
+        .withColumns({"size": size, "low": _bitmap(0), "high": _bitmap(1)})
         .withColumn("bits", F.explode(F.sequence(class_bits(overlap), class_bits(size))))
         .withColumn("classes", F.pow(F.lit(2), "bits").cast("int"))
         .withColumn("class", F.explode(F.sequence(F.lit(0), F.col("classes") - 1)))
-        .select(
-            "number",
-            F.col("bits").alias("signature"),
-            F.filter(front, lambda token: F.pmod(token, "classes") == F.col("class")).alias("pool"),
-            F.lit(-1).alias("taken"),
-        )
+        .withColumns({"signature": F.col("bits"), "pool": pool})
+    )
+    rows = (
+        pools.select("*", F.posexplode_outer("pool").alias("taken", "lead"))
+        .where(F.col("taken") < F.size("pool") - spare)
+        .withColumn("pool", F.slice("pool", F.col("taken") + 2, F.size("pool")))
+        .repartition(sort_partitions(spark, characters * _SIGNATURES_PER_CHARACTER), "lead")
+        .withColumn("taken", F.lit(-1))
     )
-    for _ in range(_TRIGRAMS_PER_SIGNATURE):
+    for _ in range(spare):
+        extended = {"signature": F.xxhash64("signature", "lead", "token"), "taken": F.col("place")}
         rows = (
-            rows.select("*", F.posexplode("pool").alias("position", "token"))
-            .where(F.col("position") > F.col("taken"))
-            .select("number", F.xxhash64("signature", "token"), "pool", "position")
-            .toDF(*rows.columns)
+            rows.select("*", F.posexplode("pool").alias("place", "token"))
+            .where(F.col("place") > F.col("taken"))
+            .withColumns(extended)
+            .drop("place", "token")
         )
-    return rows.select("number", "signature")
+    return rows.select("number", "size", "low", "high", "lead", "signature")

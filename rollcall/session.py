@@ -1,10 +1,13 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SORTED_ROWS_PER_TASK = 1_000_000
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -35,6 +38,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def sort_partitions(spark: SparkSession, rows: int) -> int:
+    """Into how many pieces to divide so many narrow rows for each to be sorted in memory."""
+    return max(shuffle_partitions(spark), ceil(rows / _SORTED_ROWS_PER_TASK))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value for the length of the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

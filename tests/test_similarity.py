@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations, product
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollcall.operators.frames import small_frame
@@ -51,6 +52,19 @@ def test_no_pair_with_similar_trigrams_is_missed(spark, threshold):
     assert bag(found) == bag(pair for pair in measured if pair[2] >= threshold)
 
 
+def test_texts_that_only_share_rare_trigrams_are_not_kept_as_candidates(spark, scratch_folders):
+    # All texts share the rarest trigrams of their group, but only one pair is similar.
+    marks = ["".join(chr(0x4E00 + 6 * group + n) for n in range(6)) for group in range(200)]
+    left = [f"{mark} abcdefghijklm" for mark in marks] + ["annabel leigh"]
+    right = [f"{mark} nopqrstuvwxyz" for mark in marks] + ["annabel leight"]
+    before = spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition")
+    found = similar_trigrams(column(spark, left), column(spark, right), 0.6)
+    assert found.collect() == [("annabel leigh", "annabel leight", 11 / 12)]
+    kept = [pq.read_table(folder) for folder in scratch_folders if folder.exists()]
+    assert [table.num_rows for table in kept if "left_number" in table.column_names] == [1]
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == before
+
+
 def test_similar_and_equal_sets_are_paired(spark):
     rng = random.Random(3)
     held = []
