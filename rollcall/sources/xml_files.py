@@ -93,7 +93,7 @@ def publish_export(
 def read_export(release: Release, name: str) -> DataFrame:
     """Parse a published export back into text columns. A damaged file is an error."""
     export = release.marks[_export_mark(name)]
-    documents = _xml_bytes(release.spark, export["folder"]).select("path", "content")
+    documents = _cut_after_records(_xml_bytes(release.spark, export["folder"]))
     parsed = parse_xml(documents, "content", "record", read_fields=var_fields)
     damaged = F.raise_error(F.concat(F.lit("malformed export file "), "path"))
     is_record = F.when(F.col("outcome") == OK, F.col("record_pos").isNotNull()).otherwise(damaged)
@@ -101,6 +101,23 @@ def read_export(release: Release, name: str) -> DataFrame:
     return parsed.where(is_record).select(values)
 
 
+def _cut_after_records(files: DataFrame) -> DataFrame:
+    """Each export file as many small documents, as a parsed tree is many times its text's size.
+
+    Values are escaped, so the closing tag occurs only where a record ends. A file keeps its own
+    head and tail, so damage anywhere in it leaves a document that does not parse.
+    """
+    pieces = F.split(F.try_validate_utf8(F.col("content").cast("string")), "</record>")
+    opening = F.when(F.col("pos") > 0, "<records>").otherwise("")
+    closing = F.when(F.col("pos") < F.col("last"), "</record></records>").otherwise("")
+    return (
+        files.select("path", pieces.alias("pieces"))
+        .withColumn("last", F.size("pieces") - 1)
+        .select("path", "last", F.posexplode_outer("pieces").alias("pos", "piece"))
+        .select("path", F.concat(opening, "piece", closing).alias("content"))
+    )
+
+
 def _export_mark(name: str) -> str:
     return f"{name}.xml_export"
 

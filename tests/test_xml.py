@@ -20,6 +20,7 @@ from rollcall.jobs.feeds import (
 from rollcall.operators.frames import small_frame
 from rollcall.operators.xml_tables import discover_columns, parse_xml, xml_encode, xml_records
 from rollcall.queries import feeds, streams
+from rollcall.sources import xml_files
 from rollcall.sources.xml_files import (
     publish_export,
     read_export,
@@ -235,6 +236,30 @@ def test_an_export_replaces_the_last_and_every_file_is_a_document(spark, warehou
         xml_write(spark.range(1), folder)
 
 
+def test_an_export_is_parsed_in_pieces_that_do_not_grow_with_it(spark, warehouse, monkeypatch):
+    def measured(documents, xml_column, *others, **options):
+        sizes.extend(len(row[xml_column]) for row in documents.collect())
+        return parse_xml(documents, xml_column, *others, **options)
+
+    sizes, rows = [], [(text,) for text in ["</record>", None, " é🙂 ", "<records>", None]] * 400
+    publish_export(warehouse, "notes", small_frame(spark, rows, "note string").coalesce(1))
+    monkeypatch.setattr(xml_files, "parse_xml", measured)
+    assert bag(read_export(warehouse.latest(), "notes")) == bag(rows)
+    assert max(sizes) < 300
+
+
+@pytest.mark.parametrize(
+    ("whole", "broken"), [(b"</records>", b""), (b"</record>", b""), (b">2<", b">\xff<")]
+)
+def test_a_damaged_export_file_is_an_error(spark, warehouse, whole, broken):
+    # The damage is made up for the test.
+    folder = publish_export(warehouse, "numbers", spark.range(1, 4, numPartitions=1))
+    (file,) = Path(folder.removeprefix("file:")).glob("*.xml")
+    file.with_name("part-damaged.xml").write_bytes(file.read_bytes().replace(whole, broken, 1))
+    with pytest.raises(Exception, match="malformed export file .*part-damaged"):
+        read_export(warehouse.latest(), "numbers").collect()
+
+
 def test_a_wide_table_takes_any_number_of_fields(spark, warehouse):
     many = " ".join(f'a{n}="{n}"' for n in range(10_001))
     rows = [(1, f"<staff><person {many}/><person/><person a10000=' '/></staff>")]
