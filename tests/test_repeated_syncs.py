@@ -91,6 +91,26 @@ def test_surnames_that_keep_changing(spark, tmp_path, surnames, stored, changing
     assert bag(roster.roster_sync_until_stable(spark, data_dir)) == bag(expected)
 
 
+def test_only_unsettled_rows_are_synced_again(spark, tmp_path, monkeypatch):
+    def counted(rows, *others, **options):
+        sizes.append(rows.count())
+        return trace_sync(rows, *others, **options)
+
+    # Al returns, is renamed by the second run, and so leaves a namesake for the third to insert.
+    members = [(f"{n}@x", "Bo", f"Bo {n}", str(n), "1") for n in range(50)]
+    members += [("a@x", "Al", "Al (A) B", "B", "1"), ("other@x", "Al", "Al A", "A", "2")]
+    stored = [(1, f"{n}@X", "Bo", None, str(n), "1", None, None) for n in range(60)]
+    tables = {
+        "address_book": [(1, "EX", "strategic", members, None)],
+        "roster": [*stored, (0, "A@X", "Al", None, "A", "1", None, None)],
+        "employees": [],
+    }
+    data_dir, sizes, trace_sync = write_tables(tmp_path, tables), [], sync.roster.trace_sync
+    monkeypatch.setattr(sync.roster, "trace_sync", counted)
+    assert bag(roster.roster_sync_until_stable(spark, data_dir)) == bag(settled_roster(data_dir))
+    assert sizes == [61, 1, 1, 2]
+
+
 def test_strict_syncs_set_unrecognisable_contacts_aside(spark, warehouse, tmp_path):
     members = [(None, None, "Room 1", None, "1"), (None, "Al", "Al", None, "2")]
     pages = [(1, "EX", "strategic", members, None), (2, "EX", "CostAssurance", members, None)]
