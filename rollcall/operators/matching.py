@@ -149,6 +149,9 @@ def _key_tables(
     """The right side's keys with the left side's probes, once per set of left columns.
 
     Rules that read the same left columns share one table, and so one shuffle of the left side.
+
+    The keys grow with their table, so they are hashed partition by partition. They are never
+    gathered for a broadcast, and the left rows stream past them without being sorted.
     """
     offers = defaultdict(list)
     for rule in rules:
@@ -156,4 +159,4 @@ def _key_tables(
         offers[rule.left].append(F.when(F.expr(rule.right_filter or "true"), key))
     for left_columns, keys in offers.items():
         probes = _keys(left_columns, compare) | {name: name for name in within}
-        yield right.select(*within, F.inline(F.array(*keys))), probes
+        yield right.select(*within, F.inline(F.array(*keys))).hint("shuffle_hash"), probes

@@ -83,3 +83,9 @@ def test_a_key_on_a_third_of_the_rows_is_split_among_tasks(as_if_large, match):
 
     plan = final_plan(match(table("none"), table("n/a"), RULES))
     assert plan.count("Join(skew=true)") == plan.count("Join") == 2
+
+
+@pytest.mark.parametrize("match", [semi_match_any, anti_match_any])
+def test_keys_are_not_gathered_for_a_broadcast(spark, match):
+    rows = spark.range(1_000).select(*[F.bin("id").alias(name) for name in "abc"])
+    assert "Broadcast" not in final_plan(match(rows, rows.where("length(a) < 8"), RULES))
