@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import exact
 from rollcall.operators.frames import small_frame
 from rollcall.operators.matching import MatchRule, anti_match_any, semi_match_any, update_from
+from rollcall.plans.audits import flag_on_roster
 from tests.brute_force import same
 from tests.helpers import bag, final_plan
 
@@ -89,3 +90,12 @@ def test_a_key_on_a_third_of_the_rows_is_split_among_tasks(as_if_large, match):
 def test_keys_are_not_gathered_for_a_broadcast(spark, match):
     rows = spark.range(1_000).select(*[F.bin("id").alias(name) for name in "abc"])
     assert "Broadcast" not in final_plan(match(rows, rows.where("length(a) < 8"), RULES))
+
+
+def test_members_are_flagged_without_being_sorted(as_if_large):
+    columns = [F.bin("id").alias(name) for name in ("email", "first_name", "last_name")]
+    members = as_if_large.range(1_000).select(*columns)
+    roster = as_if_large.range(300).select(*columns, (F.col("id") % 2).alias("active"))
+    flagged = flag_on_roster(members, roster)
+    assert "Sort" not in final_plan(flagged)
+    assert flagged.where("on_roster").count() == 150
