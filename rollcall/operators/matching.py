@@ -118,7 +118,7 @@ def update_from(
         winner = F.min_by(F.struct(*_aliased(values)), F.struct(*order_by))
     else:
         winner = F.struct(*[F.min(value).alias(name) for name, value in values.items()])
-    winners = _per_key(source, rule, compare, winner.alias("_winner"))
+    winners = _per_key(source, rule, compare, winner.alias("_winner")).hint("shuffle_hash")
 
     new = F.col("_winner")
     hit = new.isNotNull() if where is None else new.isNotNull() & where.eqNullSafe(True)

@@ -214,6 +214,7 @@ def _rename_and_follow_lists(
     """``rename`` and then ``_follow_lists``, with a single lookup by name.
 
     A renamed row needs no second one: it bears a listed contact's name, unless its surname is null.
+    Only the rows that are not listed by name are shuffled once more, to be looked up by email.
     """
     own, former, new = F.expr(_OWN_LIST), F.col("_former"), F.col("_new")
     surname = F.when(former, F.col("maiden_name")).when(own, F.col("last_name"))
@@ -222,14 +223,18 @@ def _rename_and_follow_lists(
         contacts.withColumn("_former", F.explode(F.lit([False, True])))
         .groupBy(compare(surname).alias("last"), compare("first_name").alias("first"))
         .agg(F.min(surnames).alias("_new"), F.lit(True).alias("_named"))
+        .hint("shuffle_hash")
     )
     found = lookup(roster, names, {"last": compare("last_name"), "first": compare("first_name")})
     hit = new.isNotNull() & F.col("active").eqNullSafe(1)
     taken = {n: F.when(hit, new[n]).otherwise(F.col(n)) for n in ("maiden_name", "last_name")}
     renamed = found.withColumns(taken | {"_renamed": hit}).drop("_new")
-    flagged = semi_match_any(renamed, contacts, [SAME_EMAIL], "_mailed", compare=compare)
-    listed = F.col("_mailed") | (F.isnotnull("_named") & F.isnotnull("last_name"))
-    return flagged.withColumn("active", _followed(listed, [0, 1])).drop("_named", "_mailed")
+    by_name = F.when(F.isnotnull("last_name"), F.col("_named")).isNotNull()
+    others = renamed.where(~by_name)
+    mailed = semi_match_any(others, contacts, [SAME_EMAIL], "_listed", compare=compare)
+    flagged = renamed.where(by_name).withColumn("_listed", F.lit(True)).unionByName(mailed)
+    followed = flagged.withColumn("active", _followed(F.col("_listed"), [0, 1]))
+    return followed.drop("_named", "_listed")
 
 
 def _followed(listed: Column, states: list[int]) -> Column:

@@ -7,6 +7,8 @@ from rollcall.functions.text import exact
 from rollcall.operators.frames import small_frame
 from rollcall.operators.matching import MatchRule, anti_match_any, semi_match_any, update_from
 from rollcall.plans.audits import flag_on_roster
+from rollcall.plans.roster import sync_roster
+from rollcall.queries.dataset import Dataset
 from tests.brute_force import same
 from tests.helpers import bag, final_plan
 
@@ -99,3 +101,10 @@ def test_members_are_flagged_without_being_sorted(as_if_large):
     flagged = flag_on_roster(members, roster)
     assert "Sort" not in final_plan(flagged)
     assert flagged.where("on_roster").count() == 150
+
+
+def test_a_sync_links_the_roster_once_and_never_sorts_it(as_if_large, awkward_dir):
+    data = Dataset(as_if_large, awkward_dir)
+    plan = final_plan(sync_roster(data["roster"], data.contacts(), data["employees"]))
+    assert "SortMergeJoin" not in plan
+    assert plan.count("ReadSchema: struct<employee_id:bigint,name:string>") == 1
