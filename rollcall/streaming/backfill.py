@@ -36,8 +36,9 @@ def backfill(
     waiting = files.new_folder(f"{inbox_folder.rstrip('/')}.backfill", "waiting")
     landing = files.new_folder(inbox_folder, "backfill")
     try:
-        parted = history.withColumn(_DELIVERY, delivery)
-        parted.write.mode("append").partitionBy(_DELIVERY).parquet(waiting.path)
+        parted = history.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY)
+        # The inbox keeps this copy of the whole history, so it is packed tightly.
+        parted.parquet(waiting.path, mode="append", compression="zstd")
         if not files.names(waiting.path, _DELIVERY):
             # Even without history the job gets a batch, so that its tables exist.
             history.write.parquet(f"{waiting.path}/{_DELIVERY}=0")
