@@ -26,6 +26,7 @@ from rollcall.plans.contacts import (
     with_address,
 )
 from rollcall.plans.roster import CONTACT_TO_ROW, ROW_TO_CONTACT
+from rollcall.session import sort_partitions
 from rollcall.sources.scratch import materialize
 
 _DETAILS = ("first_name", "last_name", "phone")
@@ -89,12 +90,24 @@ def membership_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def contact_history(snapshots: DataFrame) -> DataFrame:
-    """The periods in which each address had one name and phone, taken from all lists."""
+    """The periods in which each address had one name and phone, taken from all lists.
+
+    Choosing a day's version takes a sort, and exports compress so well that one file split is too
+    much for that. So the rows are first dealt out by their number. Each split's own choice is
+    made before an address is brought together, which keeps a shared mailbox out of one task.
+    """
+    partitions = sort_partitions(snapshots.sparkSession, snapshots.count())
     by_date = Window.partitionBy("address").orderBy("valid_from")
     days = (
         with_address(snapshots)
-        .groupBy("address", F.col("snapshot_date").alias("valid_from"))
-        .agg(_newest_details().alias("version"))
+        .select("address", "snapshot_date", "received_at", *_DETAILS)
+        .withColumn("split", F.spark_partition_id())
+        .repartition(partitions, "address", "split")
+        .groupBy("address", F.col("snapshot_date").alias("valid_from"), "split")
+        .agg(F.min(_details_by_age()).alias("newest"))
+        .repartition(partitions, "address")
+        .groupBy("address", "valid_from")
+        .agg(F.min("newest")["details"].alias("version"))
         .withColumn("previous", F.lag("version").over(by_date))
     )
     same_surname = F.col("version.last_name").eqNullSafe(F.col("previous.last_name"))
@@ -163,8 +176,12 @@ def reconcile_lists(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def _newest_details() -> Column:
     """Aggregate: the details from the latest export and arrival, the lowest of them on a tie."""
+    return F.min(_details_by_age())["details"]
+
+
+def _details_by_age() -> Column:
     age = [-F.unix_date("snapshot_date"), -F.unix_micros("received_at")]
-    return F.min(F.struct(*age, F.struct(*_DETAILS).alias("details")))["details"]
+    return F.struct(*age, F.struct(*_DETAILS).alias("details"))
 
 
 def _spells(snapshots: DataFrame) -> DataFrame:
